@@ -1,0 +1,24 @@
+"""Keeping a table for several passes."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory or on disk until the block ends.
+
+    The lineage stays, so a lost executor's part is computed again. Rows that a caller has
+    already cached are left as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
