@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.logic import first_match
+from kerbline.operators.cleaning import scope_rules
 from kerbline.operators.derive import with_log_scale, with_service_name
 from kerbline.operators.joins import join_groups
-from kerbline.operators.quantiles import grouped_quantiles, sketch_quantiles, value_counts
+from kerbline.operators.quantiles import (
+    grouped_quantiles,
+    merge_equal_values,
+    sketch_quantiles,
+    weighted_values,
+)
 from kerbline.study import DEFAULT_STUDY, Study
 
 BOX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
+_HOURLY = "earnings_per_hour"
 _SERVICE = ["hvfhs_license_num"]
 
 
@@ -26,7 +33,7 @@ def box_figures(
     if rank_error:
         boxes = _sketched_boxes(trips, study, rank_error)
     else:
-        boxes = grouped_quantiles(counts, _SERVICE, BOX)
+        boxes = grouped_quantiles(counts, _SERVICE, BOX, few_groups=True)
 
     value, side = F.col("value"), _side(F.col("value"))
     inside = F.when(side.isNull(), value)
@@ -51,9 +58,9 @@ def box_figures(
 
 def box_outliers(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The trips beyond their service's whiskers, with the ``side`` they lie on."""
-    boxes = grouped_quantiles(_log_hourly_counts(trips, study), _SERVICE, BOX)
+    boxes = grouped_quantiles(_log_hourly_counts(trips, study), _SERVICE, BOX, few_groups=True)
     return (
-        join_groups(with_log_scale(trips, "earnings_per_hour"), F.broadcast(boxes), _SERVICE)
+        join_groups(with_log_scale(trips, _HOURLY), F.broadcast(boxes), _SERVICE)
         .withColumn("side", _side(F.col("log_earnings_per_hour")))
         .dropna(subset="side")
         .drop("rows", *BOX)
@@ -68,7 +75,9 @@ def gap_by_zone(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """
     groups = ["pulocationid", *_SERVICE]
     shares = {"p10": 0.1, "median": 0.5}
-    quantiles = grouped_quantiles(value_counts(trips, "earnings_per_hour", groups), groups, shares)
+    rules = scope_rules(study)
+    values = weighted_values(trips.where(rules["zone"] & rules["service"]), _HOURLY, groups)
+    quantiles = grouped_quantiles(values, groups, shares, few_groups=True)
     prefixes = {code: name.lower() for code, name in study.services.items()}
 
     def of_service(code: str, figure: str) -> Column:
@@ -86,13 +95,13 @@ def gap_by_zone(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def _log_hourly_counts(trips: DataFrame, study: Study) -> DataFrame:
     """Value counts of the study's services only, which bounds the boxes that are broadcast."""
-    counts = value_counts(with_service_name(trips, study), "earnings_per_hour", _SERVICE)
-    return counts.withColumn("value", F.log1p("value")).dropna(subset="value")
+    values = weighted_values(with_service_name(trips, study), _HOURLY, _SERVICE)
+    return merge_equal_values(values).withColumn("value", F.log1p("value"))
 
 
 def _sketched_boxes(trips: DataFrame, study: Study, rank_error: float) -> DataFrame:
     """The logarithm keeps the order of the values, so it is taken of the quartiles alone."""
-    sketch = sketch_quantiles(F.col("earnings_per_hour"), list(BOX.values()), rank_error)
+    sketch = sketch_quantiles(F.col(_HOURLY), list(BOX.values()), rank_error)
     quartiles = (F.log1p(sketch[slot]).alias(name) for slot, name in enumerate(BOX))
     return with_service_name(trips, study).groupBy(*_SERVICE).agg(*quartiles)
 

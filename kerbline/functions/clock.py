@@ -12,7 +12,7 @@ UNKNOWN = "unknown"
 
 def hour_start(moment: Column | str) -> Column:
     """The time cut down to the start of its hour."""
-    return F.timestamp_add("HOUR", F.hour(moment), F.to_date(moment).cast("timestamp_ntz"))
+    return F.to_date(moment).cast("timestamp_ntz") + F.hour(moment) * F.expr("INTERVAL 1 HOUR")
 
 
 def day_label(moment: Column | str) -> Column:

@@ -19,20 +19,20 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def to_cents(amount: Column) -> Column:
-    """Dollars to two places as they would be written, halves away from zero; null if not finite.
+def to_cents(amount: str) -> Column:
+    """A dollar column to two places as written, halves away from zero; null if not finite.
 
     This equals ``round(amount, 2)``, so 1.005 gives 1.01, but the built-in prints and parses a
-    decimal for every row. An amount reads as at least half a cent past ``cents`` exactly when it
-    is at least the double nearest to that half, and one division yields that double.
+    decimal for every row. An amount reads as at least half a cent past its whole cents exactly
+    when it is at least the double nearest to that half, and one division yields that double.
     """
-    size = F.abs(amount)
-    cents = F.floor(size * 100)
-    carry = (size >= (cents + 0.5) / 100).cast("long")
-    signed_cents = F.signum(amount).cast("long") * (cents + carry)
-    return F.when(size < _HALF_CENTS_EXACT_BELOW, signed_cents / 100).when(
-        size < math.inf, F.round(amount, 2)
-    )
+    size = f"abs(`{amount}`)"
+    cents = f"floor({size} * 100)"
+    carry = f"bigint({size} >= ({cents} + 0.5D) / 100)"
+    return F.expr(f"""CASE
+        WHEN {size} < {_HALF_CENTS_EXACT_BELOW}D
+            THEN bigint(sign(`{amount}`)) * ({cents} + {carry}) / 100
+        WHEN {size} < double('inf') THEN round(`{amount}`, 2) END""")
 
 
 def whole_cents(amount: str) -> Column:

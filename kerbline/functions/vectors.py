@@ -33,12 +33,15 @@ def hot_slot(vector: Column | str) -> Column:
 
 
 def nonzero_positions(vector: Column | str) -> Column:
-    """The positions of a sparse or dense vector's non-zero entries, ascending."""
+    """The positions of an assembled vector's non-zero entries, ascending.
+
+    The assembler stores no zeros in a sparse vector, but makes a well-filled vector dense.
+    """
     parts = F.unwrap_udt(vector)
-    stored = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, slot: slot))
-    return F.filter(stored, lambda _, slot: parts["values"][slot] != 0)
+    of_dense = F.transform(parts["values"], lambda entry, slot: F.when(entry != 0, slot))
+    return F.coalesce(parts["indices"], F.array_compact(of_dense))
 
 
 def nonzero_amounts(vector: Column | str) -> Column:
-    """The non-zero entries of a sparse or dense vector, in the order of their positions."""
+    """The non-zero entries of an assembled vector, in the order of their positions."""
     return F.array_remove(F.unwrap_udt(vector)["values"], 0.0)

@@ -6,12 +6,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.concurrency import together
 from kerbline.functions.logic import all_of
 from kerbline.operators.derive import with_earnings, with_time_parts
-from kerbline.operators.encoding import TRIP_CATEGORIES, fit_levels
-from kerbline.operators.fitted import Encoding
+from kerbline.operators.encoding import TRIP_CATEGORIES
+from kerbline.operators.fitted import fit_encoding
 from kerbline.operators.holidays import with_holiday_flag
-from kerbline.operators.scaling import fit_scales
 from kerbline.operators.weather import WEATHER_MEASURES, fit_weather_encoding, join_weather
 from kerbline.study import Period
 
@@ -80,9 +80,10 @@ def trip_vectors(
     refuse_missing_weather: bool = False,
 ) -> DataFrame:
     """``trip_features`` and a ``features`` vector, encoded on the given trips and weather."""
-    encoding = Encoding(
-        fit_scales(trips, ["trip_miles"]), fit_levels(with_time_parts(trips), TRIP_CATEGORIES)
+    encoding, encoded_weather = together(
+        trips.sparkSession,
+        lambda: fit_encoding(with_time_parts(trips), ["trip_miles"], list(TRIP_CATEGORIES)),
+        lambda: fit_weather_encoding(weather).apply(weather),
     )
-    encoded_weather = fit_weather_encoding(weather).apply(weather)
     rows = trip_features(trips, encoded_weather, holidays, period, refuse_missing_weather)
     return with_feature_vector(encoding.apply(rows))

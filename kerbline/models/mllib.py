@@ -49,9 +49,9 @@ def fit_boosted_trees(train: DataFrame, linear: LinearModel, **settings: float)
     """Fit trees on the rows that ``linear`` was fitted on. ``settings`` go to ``GBTRegressor``."""
     label = linear.design.label
     regressor = GBTRegressor(labelCol=label, **{**TREE_SETTINGS, **settings})
-    examples = _with_tree_features(train, linear).select("features", label).dropna(subset=label)
-    with cached(examples):
-        return BoostedTrees(linear, regressor.fit(examples))
+    examples = _with_tree_features(train, linear).dropna(subset=label)
+    with cached(examples, ["features", label]) as kept:
+        return BoostedTrees(linear, regressor.fit(kept))
 
 
 def _with_tree_features(rows: DataFrame, linear: LinearModel) -> DataFrame:

@@ -88,49 +88,45 @@ def _products(design: Design) -> list[tuple[str, str]]:
     return list(combinations_with_replacement(numbers, 2))[1:]
 
 
-def _grouping_sets(categories: tuple[str, ...]) -> list[tuple[str, ...]]:
-    """At most three sets that each omit a third of the categories, so that every pair is in one.
+def _grouping_sets(keys: list[str]) -> list[list[str]]:
+    """At most three sets that each omit a third of the keys, so that every pair is in one.
 
-    One set per pair would copy each row many times. A single set of all categories would have so
-    many combinations that the tasks' partial sums are hardly fewer than their rows.
+    One set per pair would copy each row many times. A single set of all keys would have so many
+    combinations that the tasks' partial sums are hardly fewer than their rows.
     """
-    thirds = (categories[start::3] for start in range(3))
-    sets = (tuple(name for name in categories if name not in third) for third in thirds)
-    return list(sets) if len(categories) > 2 else [categories]
+    if len(keys) < 3:
+        return [keys]
+    return [[key for key in keys if key not in keys[start::3]] for start in range(3)]
 
 
 def _term_pairs(rows: DataFrame, design: Design, segment: Column) -> DataFrame:
     """Per segment and pair of indicators their count; for one with itself, the numeric sums too."""
-    numbers = {name: F.col(name).cast("double") for name in (*design.measures, design.label)}
-    factors = {INTERCEPT: F.lit(1.0), **{name: F.col(name) for name in numbers}}
-    products = {f"sum_{no}": factors[a] * factors[b] for no, (a, b) in enumerate(_products(design))}
-    sets = _grouping_sets(design.categories)
-    cells = (
-        rows.dropna(subset=[design.label, *design.features])
-        .withColumns({**numbers, "_segment": segment})
-        .groupingSets([["_segment", *names] for names in sets], "_segment", *design.categories)
-        .agg(
-            F.count("*").alias("_rows"),
-            *(F.sum(product).alias(name) for name, product in products.items()),
-        )
+    keys = {f"key_{no}": name for no, name in enumerate(design.categories)}
+    numbers = {name: f"x_{no}" for no, name in enumerate((*design.measures, design.label))}
+    plain = rows.select(segment, *keys.values(), *(F.col(name).cast("double") for name in numbers))
+    plain = plain.toDF("segment", *keys, *numbers.values()).dropna(subset=[*keys, *numbers.values()])
+
+    factors = {INTERCEPT: "1", **numbers}
+    sums = {f"sum_{no}": f"{factors[a]} * {factors[b]}" for no, (a, b) in enumerate(_products(design))}
+    sets = _grouping_sets(list(keys))
+    cells = plain.groupingSets([["segment", *names] for names in sets], "segment", *keys).agg(
+        F.expr("count(*) AS rows"),
+        *(F.expr(f"sum({product}) AS {name}") for name, product in sums.items()),
     )
 
-    def term(category: str) -> Column:
-        if category == INTERCEPT:
-            return F.lit(INTERCEPT)
-        return F.concat(F.lit(category + LEVEL_MARK), F.col(category).cast("string"))
+    def pair(left: str, right: str) -> str:
+        """SQL for a pair's terms, in the cells of just one of the sets that have it."""
+        owner = next(names for names in sets if {left, right} <= {"one", *names})
+        present = (f"{key} IS {'NOT NULL' if key in owner else 'NULL'}" for key in keys)
+        return f"if({' AND '.join(present) or 'true'}, struct({left} AS a, {right} AS b), NULL)"
 
-    def pair(left: str, right: str) -> Column:
-        """A pair's terms, in the cells of just one of the sets that have it."""
-        owner = next(names for names in sets if {left, right} <= {INTERCEPT, *names})
-        present = F.array(*(F.isnotnull(name) for name in design.categories))
-        is_owner = present == F.lit([name in owner for name in design.categories])
-        return F.when(is_owner, F.struct(term(left).alias("_left"), term(right).alias("_right")))
-
-    wanted = [(INTERCEPT, INTERCEPT), *combinations_with_replacement(design.categories, 2)]
-    totals = F.when(F.col("_left") == F.col("_right"), F.array(*map(F.sum, products)))
+    terms = {key: F.concat(F.lit(name + LEVEL_MARK), key) for key, name in keys.items()}
+    wanted = [("one", "one"), *combinations_with_replacement(keys, 2)]
+    listed = f"inline(array_compact(array({', '.join(pair(*names) for names in wanted)})))"
+    totals = f"if(a = b, array({', '.join(f'sum({name})' for name in sums)}), NULL) AS totals"
     return (
-        cells.select("*", F.inline(F.array_compact(F.array(*(pair(*names) for names in wanted)))))
-        .groupBy("_segment", "_left", "_right")
-        .agg(F.sum("_rows"), totals)
+        cells.withColumns({"one": F.lit(INTERCEPT), **terms})
+        .selectExpr("*", listed)
+        .groupBy("segment", "a", "b")
+        .agg(F.sum("rows"), F.expr(totals))
     )

@@ -1,6 +1,6 @@
 """Keeping a table for several passes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk until the block ends.
+def cached(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """Keep some columns of a table in memory or on disk until the block ends.
 
-    The lineage stays, so a lost executor's part is computed again. Rows that a caller has
-    already cached are left as they are.
+    The lineage stays, so a lost executor's part is computed again. A table that the caller has
+    already cached is used as it is.
     """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    narrow = rows.select(*columns).persist()
     try:
-        yield rows
+        yield narrow
     finally:
-        rows.unpersist()
+        narrow.unpersist()

@@ -18,7 +18,8 @@ def with_earnings(trips: DataFrame) -> DataFrame:
     """
     takings = F.col("driver_pay") + F.col("tips")
     hourly = F.try_divide(takings, F.col("trip_time") / SECONDS_PER_HOUR)
-    return trips.withColumns({"earnings": to_cents(takings), "earnings_per_hour": to_cents(hourly)})
+    amounts = {"earnings": takings, "earnings_per_hour": hourly}
+    return trips.withColumns(amounts).withColumns({name: to_cents(name) for name in amounts})
 
 
 def with_time_parts(trips: DataFrame, moment: str = "pickup_datetime") -> DataFrame:

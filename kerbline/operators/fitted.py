@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kerbline.operators.encoding import with_one_hot
-from kerbline.operators.scaling import Scale, standardise
+from kerbline.concurrency import together
+from kerbline.operators.encoding import fit_levels, with_one_hot
+from kerbline.operators.scaling import Scale, fit_scales, standardise
 
 
 @dataclass(frozen=True)
@@ -25,3 +27,10 @@ class Encoding:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the z-scores, indexes and one-hot vectors."""
         return with_one_hot(standardise(rows, self.scales), self.levels)
+
+
+def fit_encoding(rows: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
+    scales, levels = together(
+        rows.sparkSession, lambda: fit_scales(rows, measures), lambda: fit_levels(rows, categories)
+    )
+    return Encoding(scales, levels)

@@ -72,7 +72,15 @@ class Trim:
         return cls(tuple(Fence(**fence) for fence in saved["fences"]), saved["rows_left"])
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return within_fences(rows, self.fences)
+        """Keep the rows within all fences.
+
+        The columns first pass through a one-row generator, which no filter is pushed past. Spark
+        would otherwise copy a derived column's whole formula into each comparison, and the stage
+        would outgrow what the JVM compiles, which makes it many times slower.
+        """
+        names = list(dict.fromkeys(fence.column_name for fence in self.fences))
+        computed = rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
+        return within_fences(computed, self.fences).select(rows.columns)
 
     def steps(self) -> list[dict]:
         """Each fence's figures, with its ``step_no`` from 1 and the ``rows_out`` it left."""
@@ -110,10 +118,12 @@ def fit_trim(
     passes run over a cached copy of just these columns, with the earlier fences as literals.
     """
     fences: list[Fence] = []
-    with cached(rows if rows.columns == list(columns) else rows.select(*columns)) as measures:
+    with cached(rows, columns) as measures:
+        survivors = measures
         for column in columns:
-            fences.append(fit_fence(within_fences(measures, fences), column, rank_error))
-        trim = Trim(tuple(fences), within_fences(measures, fences).count())
+            fences.append(fit_fence(survivors, column, rank_error))
+            survivors = survivors.where(fences[-1].admits())
+        trim = Trim(tuple(fences), survivors.count())
     for step in trim.steps():
         log.info("%s: %d rows removed", step["column_name"], step["rows_in"] - step["rows_out"])
     return trim

@@ -6,13 +6,12 @@ total over the bands shows which one holds a wanted rank, and only that band is
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.logic import any_of
 from kerbline.functions.numbers import finite, is_finite
 from kerbline.operators.joins import join_groups
 
@@ -21,8 +20,8 @@ QUARTILES = (0.25, 0.75)
 # With the fine bands, amounts in cents up to $250 and whole seconds up to 3,500 have a band each,
 # so the exact quartiles of trip measures take one pass. Other values just take a further one.
 _FINE_BANDS = 2**17
-_COARSE_BANDS = 2**12
-_HALF_OF_BANDS_BELOW = 100.0
+_APPROXIMATE_BANDS = 2**12
+_BANDS_PER_GROUP = 2**8
 
 
 @dataclass(frozen=True)
@@ -44,86 +43,85 @@ def column_quantiles(
     """
     if not 0 <= rank_error < 1:
         raise ValueError(f"the rank error must be at least 0 and below 1, got {rank_error}")
-    measures = F.array(*(finite(F.col(name).cast("double")) for name in columns))
+    measures = F.array(*(finite(F.col(name)).cast("double") for name in columns))
     values = rows.select(F.posexplode(measures).alias("column_no", "value"))
 
-    bands = _histogram(values, _band(_COARSE_BANDS if rank_error else _FINE_BANDS))
-    ranks = (F.greatest(F.ceil(F.col("total") * share), F.lit(1)) for share in shares)
-    found = bands.where(F.col("band").isNull() | any_of(map(_holds, ranks))).collect()
+    bands = _histogram(values, _band(_APPROXIMATE_BANDS if rank_error else _FINE_BANDS))
+    ranks = (f"greatest(ceil(total * {share}D), 1)" for share in shares)
+    found = bands.where(f"band IS NULL OR {_holds(ranks)}").collect()
 
     result = {}
     for column_no, name in enumerate(columns):
         own = [band for band in found if band.column_no == column_no]
-        total = own[0].total if own else 0
-        own_values = rows.select(F.lit(column_no), F.col(name).cast("double")).toDF(*values.columns)
-        quantiles = {
-            share: _value_at(own_values, own, max(math.ceil(total * share), 1), rank_error * total)
-            for share in shares
-        }
-        result[name] = ColumnQuantiles(total + sum(band.nulls for band in own), quantiles)
+        quantiles = {share: _search(rows, name, own, share, rank_error) for share in shares}
+        counted = (own[0].total if own else 0) + sum(band.nulls for band in own)
+        result[name] = ColumnQuantiles(counted, quantiles)
     return result
 
 
 def sketch_quantiles(value: Column, shares: Sequence[float], rank_error: float = 0.01) -> Column:
     """Aggregate: Spark's one-pass estimate of quantiles, as an array of values that occur."""
-    return F.percentile_approx(finite(value.cast("double")), shares, math.ceil(2 / rank_error))
+    return F.percentile_approx(finite(value).cast("double"), shares, math.ceil(2 / rank_error))
 
 
-def value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """How many ``rows`` each group has of each finite ``value``.
+def weighted_values(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The groups and each finite ``value`` of a column, standing for one of the ``rows`` each."""
+    values = rows.select(*by, F.col(column).cast("double").alias("value"), F.lit(1).alias("rows"))
+    return values.where(is_finite(F.col("value")))
 
-    The value is part of the key, so a group that holds most rows is still spread over all tasks.
-    """
-    value = F.col(column).cast("double")
-    known = rows.select(*by, value.alias("value")).where(is_finite(F.col("value")))
-    return known.groupBy(*by, "value").agg(F.count("*").alias("rows"))
+
+def merge_equal_values(values: DataFrame) -> DataFrame:
+    """Add up the ``rows`` of each value. It is part of the key, so a big group stays spread out."""
+    return values.groupBy(*values.drop("rows").columns).agg(F.sum("rows").alias("rows"))
 
 
 def grouped_quantiles(
-    counts: DataFrame, by: Sequence[str], shares: Mapping[str, float]
+    values: DataFrame, by: Sequence[str], shares: Mapping[str, float], few_groups: bool = False
 ) -> DataFrame:
-    """From ``value_counts``, each group's number of ``rows`` and one column per named share.
+    """From ``weighted_values``, each group's number of ``rows`` and one column per named share.
 
-    The quantiles are exact, and interpolated linearly at position ``1 + share * (n - 1)``.
+    The quantiles are exact, and interpolated linearly at position ``1 + share * (n - 1)``. The
+    values are read twice. A caller that knows its groups to be few says so: the bands to look
+    into, at most two per group and share, are then broadcast and the other values never shuffled.
     """
-    banded = counts.withColumn("band", _band(_COARSE_BANDS))
-    band_rows = banded.groupBy(*by, "band").agg(F.sum("rows").alias("rows"))
-    offsets = {name: (F.col("total") - 1) * share for name, share in shares.items()}
-    ranks = [side(offset) + 1 for offset in offsets.values() for side in (F.floor, F.ceil)]
-    wanted = _with_running_total(band_rows, by).where(any_of(map(_holds, ranks))).drop("rows")
-
-    within_band = Window.partitionBy(*by, "band").orderBy("value")
-    so_far = F.sum("rows").over(within_band.rowsBetween(Window.unboundedPreceding, 0))
-    near = join_groups(banded, wanted, [*by, "band"]).withColumn(
-        "before", F.col("before") + so_far - F.col("rows")
-    )
+    offsets = {name: f"(total - 1) * {share}D" for name, share in shares.items()}
+    ranks = [f"{side}({offset}) + 1" for offset in offsets.values() for side in ("floor", "ceil")]
 
-    def interpolated(offset: Column) -> Column:
+    banded = values.withColumn("band", _band(_BANDS_PER_GROUP))
+    bands = _with_running_total(merge_equal_values(banded.drop("value")), by)
+    wanted = bands.where(_holds(ranks)).drop("rows")
+    near = join_groups(banded, F.broadcast(wanted) if few_groups else wanted, [*by, "band"])
+
+    up_to_value = F.sum("rows").over(Window.partitionBy(*by, "band").orderBy("value"))
+    ranked = merge_equal_values(near).withColumn("before", F.expr("before - rows") + up_to_value)
+
+    def interpolated(offset: str) -> Column:
         below, above = (
-            F.max(F.when(_holds(side(offset) + 1), F.col("value"))) for side in (F.floor, F.ceil)
+            f"max(value) FILTER (WHERE {_holds([f'{side}({offset}) + 1'])})"
+            for side in ("floor", "ceil")
         )
-        return below + F.max(offset - F.floor(offset)) * (above - below)
+        return F.expr(f"{below} + max({offset} % 1) * ({above} - {below})")
 
-    return near.groupBy(*by).agg(
+    return ranked.groupBy(*by).agg(
         F.max("total").alias("rows"),
         *(interpolated(offset).alias(name) for name, offset in offsets.items()),
     )
 
 
-def _band(bands_per_sign: int) -> Column:
-    """A band number that never falls as ``value`` rises. Bands widen away from zero."""
-    value = F.col("value")
-    beyond = F.ceil(bands_per_sign * _HALF_OF_BANDS_BELOW / (F.abs(value) + _HALF_OF_BANDS_BELOW))
-    return F.when(value < 0, beyond - bands_per_sign - 1).otherwise(bands_per_sign - beyond)
+def _band(per_sign: int) -> Column:
+    """A band number that never falls as ``value`` rises. Half the bands lie within 100 of zero."""
+    from_zero = f"{per_sign} - ceil({per_sign} * 100D / (abs(value) + 100))"
+    return F.expr(f"if(value < 0, -1 - ({from_zero}), {from_zero})")
 
 
 def _histogram(values: DataFrame, band: Column) -> DataFrame:
-    bands = values.groupBy("column_no", band.alias("band")).agg(
-        F.count("value").alias("rows"),
-        (F.count("*") - F.count("value")).alias("nulls"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    figures = (
+        "count(value) AS rows",
+        "count(*) - count(value) AS nulls",
+        "min(value) AS low",
+        "max(value) AS high",
     )
+    bands = values.groupBy("column_no", band.alias("band")).agg(*map(F.expr, figures))
     return _with_running_total(bands, ["column_no"])
 
 
@@ -131,26 +129,33 @@ def _with_running_total(bands: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the rows ``before`` each band and the group's ``total``. A window sees only bands."""
     in_order = Window.partitionBy(*by).orderBy("band")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return bands.withColumns(
-        {"before": F.sum("rows").over(in_order) - F.col("rows"), "total": F.sum("rows").over(whole)}
-    )
+    rows = F.col("rows")
+    summed = F.sum(rows)
+    return bands.withColumns({"before": summed.over(in_order) - rows, "total": summed.over(whole)})
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("before")).between(1, F.col("rows"))
+def _holds(ranks: Iterable[str]) -> str:
+    """SQL for whether a band's or a value's rows include one of some ranks."""
+    return " OR ".join(f"{rank} - before BETWEEN 1 AND rows" for rank in ranks)
 
 
-def _value_at(values: DataFrame, bands: list[Row], rank: int, tolerance: float) -> float | None:
-    """Cut the band that holds a rank into even parts until it is one value or small enough.
+def _search(
+    rows: DataFrame, column: str, bands: list[Row], share: float, rank_error: float
+) -> float | None:
+    """Cut the band that holds a quantile into even parts until it is one value or small enough.
 
     A band's lowest and highest value always land in different parts, so the search ends.
     """
-    band = next((band for band in bands if 0 < rank - band.before <= band.rows), None)
-    if band is None:
+    total = bands[0].total if bands else 0
+    if not total:
         return None
-    while band.low < band.high and band.rows > tolerance:
+    rank = max(math.ceil(total * share), 1)
+    (band,) = (band for band in bands if 0 < rank - band.before <= band.rows)
+    while band.low < band.high and band.rows > rank_error * total:
         rank -= band.before
-        inside = values.where(F.col("value").between(band.low, band.high))
+        value = F.col(column).cast("double")
+        inside = rows.where(value.between(band.low, band.high))
+        values = inside.select(F.lit(0).alias("column_no"), value.alias("value"))
         part = F.floor((F.col("value") - band.low) / (band.high - band.low) * _FINE_BANDS)
-        (band,) = _histogram(inside, part).where(_holds(F.lit(rank))).collect()
+        (band,) = _histogram(values, part).where(_holds([str(rank)])).collect()
     return band.low

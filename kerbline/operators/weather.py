@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import finite
-from kerbline.operators.encoding import fit_levels
-from kerbline.operators.fitted import Encoding
+from kerbline.operators.fitted import Encoding, fit_encoding
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.profiling import null_counts
-from kerbline.operators.scaling import fit_scales
 from kerbline.study import Period
 
 log = logging.getLogger(__name__)
@@ -45,7 +43,7 @@ def weather_of_period(export: DataFrame, period: Period) -> DataFrame:
 
 def fit_weather_encoding(weather: DataFrame) -> Encoding:
     """Scales and levels over weather rows, so that a busy hour counts no more than a quiet one."""
-    return Encoding(fit_scales(weather, WEATHER_MEASURES), fit_levels(weather, ["preciptype"]))
+    return fit_encoding(weather, WEATHER_MEASURES, ["preciptype"])
 
 
 def join_weather(trips: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:

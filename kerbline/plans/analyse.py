@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.analysis import maps, services, summaries
-from kerbline.operators.zones import map_zones
+from kerbline.concurrency import together
+from kerbline.operators.zones import geojson_features, map_zones, write_geojson
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.results import save
@@ -29,13 +30,27 @@ def analyse(
         outputs[name] = save(rows, f"{folder}/{name}")
         return outputs[name]
 
-    zones = write("zones", map_zones(inputs.zone_lookup(), inputs.zone_shapes()))
-    by_zone = write("zone_summary", summaries.by_zone(trips))
-    write("earnings_map", maps.earnings_layer(by_zone, zones))
-    write("demand_map", maps.demand_layer(by_zone, zones))
-    write("service_box", services.box_figures(trips, study))
-    slots = write("hour_weekday", summaries.by_hour_and_weekday(trips))
-    write("hourly_chart", summaries.pivot_weekdays(slots))
+    def write_maps() -> None:
+        zones, by_zone = together(
+            table.spark,
+            lambda: write("zones", map_zones(inputs.zone_lookup(), inputs.zone_shapes())),
+            lambda: write("zone_summary", summaries.by_zone(trips)),
+        )
+        together(
+            table.spark,
+            lambda: write("earnings_map", maps.earnings_layer(by_zone, zones)),
+            lambda: write("demand_map", maps.demand_layer(by_zone, zones)),
+            lambda: write_geojson(geojson_features(zones), f"{folder}/zones.geojsonl"),
+        )
+
+    def write_hourly_chart() -> None:
+        slots = write("hour_weekday", summaries.by_hour_and_weekday(trips))
+        write("hourly_chart", summaries.pivot_weekdays(slots))
+
+    def write_box_plot() -> None:
+        write("service_box", services.box_figures(trips, study))
+
+    together(table.spark, write_maps, write_hourly_chart, write_box_plot)
     return outputs
 
 

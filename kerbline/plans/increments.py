@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.analysis import summaries
+from kerbline.operators.caching import cached
 from kerbline.operators.derive import with_earnings
-from kerbline.operators.encoding import fit_levels
-from kerbline.operators.fitted import Encoding
-from kerbline.operators.outliers import DEFAULT_RANK_ERROR, Trim, fit_trim
-from kerbline.operators.scaling import fit_scales
+from kerbline.operators.fitted import Encoding, fit_encoding
+from kerbline.operators.outliers import (
+    DEFAULT_RANK_ERROR,
+    TRIMMED_COLUMNS,
+    Trim,
+    fit_trim,
+    within_fences,
+)
 from kerbline.sources import storage
 from kerbline.sources.monthly import read_by_month, write_trips_of_period
 from kerbline.sources.snapshots import SnapshotTable
@@ -46,9 +51,10 @@ class GrowingTripStore:
     def start(self, trips: DataFrame, period: Period, rank_error: float = DEFAULT_RANK_ERROR) -> None:
         """Fit fences, scale and zone ranks on a period's trips, save them, and store the trips."""
         history = with_earnings(trips.where(period.contains("pickup_datetime")))
-        trim = fit_trim(history, rank_error=rank_error)
-        kept = trim.apply(history)
-        encoding = Encoding(fit_scales(kept, ["trip_miles"]), fit_levels(kept, ["pulocationid"]))
+        with cached(history, ["pulocationid", *TRIMMED_COLUMNS]) as measures:
+            trim = fit_trim(measures, rank_error=rank_error)
+            kept = within_fences(measures, trim.fences)
+            encoding = fit_encoding(kept, ["trip_miles"], ["pulocationid"])
         fitted = {"trim": asdict(trim), "encoding": asdict(encoding)}
         storage.write_json(self.spark, self._fitted_file, fitted)
         self.append(trips, period)

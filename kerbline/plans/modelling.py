@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.concurrency import together
 from kerbline.functions.constants import constant
 from kerbline.functions.vectors import hot_slot, vector_width, width_metadata
 from kerbline.models import features, scoring, studies
@@ -58,14 +59,17 @@ def compare_models(table: CuratedTable, folder: str) -> DataFrame:
     under ``folder``.
     """
     rows = model_input(table)
-    for row in rows.select("features", LABEL, "month").take(PREVIEW_ROWS):
-        log.info("model input: %s", row)
-    left_out = table.read().count() - rows.count()
-    log.info("%d curated rows are left out for lack of weather", left_out)
-
     *train_months, test_month = table.manifest()["months"]
     split = split_by_month(rows, train_months, test_month)
-    models = studies.fit_penalties(split.train, COMPARED_PENALTIES)
+    models, preview, left_out = together(
+        table.spark,
+        lambda: studies.fit_penalties(split.train, COMPARED_PENALTIES),
+        lambda: rows.select("features", LABEL, "month").take(PREVIEW_ROWS),
+        lambda: table.read().count() - rows.count(),
+    )
+    log.info("some rows of the model input: %s", preview)
+    log.info("%d curated rows are left out for lack of weather", left_out)
+
     predictions = write_holdout(split.test, models, folder)
     metrics = studies.scorecard(models, predictions, "model", LABEL)
     columns = ["model", "train_rows", "test_rows", "intercept", "rmse", "r2"]
@@ -81,9 +85,13 @@ def write_holdout(
     """
     for name, model in models.items():
         model.save(test.sparkSession, f"{folder}/{name}_model.json")
-    save(test.select(LABEL), f"{folder}/actuals")
     scored = {name: scoring.predict(test, model) for name, model in models.items()}
-    return _write_predictions(scored, folder, keep)
+    predictions, _ = together(
+        test.sparkSession,
+        lambda: _write_predictions(scored, folder, keep),
+        lambda: save(test.select(LABEL), f"{folder}/actuals"),
+    )
+    return predictions
 
 
 def benchmark_trees(split: Split, folder: str, **tree_settings: float) -> DataFrame:
@@ -100,8 +108,9 @@ def benchmark_trees(split: Split, folder: str, **tree_settings: float) -> DataFr
 def _write_predictions(
     scored: Mapping[str, DataFrame], folder: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    stored = []
-    for name, rows in scored.items():
-        predictions = save(rows.select(*keep, LABEL, "prediction"), f"{folder}/{name}_predictions")
-        stored.append(predictions.select(F.lit(name).alias("model"), "*"))
-    return reduce(DataFrame.union, stored)
+    def write(name: str) -> DataFrame:
+        rows = scored[name].select(*keep, LABEL, "prediction")
+        return save(rows, f"{folder}/{name}_predictions").select(F.lit(name).alias("model"), "*")
+
+    spark = next(iter(scored.values())).sparkSession
+    return reduce(DataFrame.union, together(spark, *(partial(write, name) for name in scored)))

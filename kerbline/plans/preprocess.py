@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbline.concurrency import together
 from kerbline.functions.vectors import hot_slot, vector_width
 from kerbline.operators import cleaning, outliers
 from kerbline.operators.caching import cached
@@ -17,7 +18,7 @@ from kerbline.operators.fitted import Encoding
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, TRIMMED_COLUMNS, Trim
 from kerbline.operators.profiling import funnel
-from kerbline.operators.scaling import fit_scales
+from kerbline.operators.scaling import Scale, fit_scales
 from kerbline.operators.weather import (
     fit_weather_encoding,
     join_weather,
@@ -61,14 +62,21 @@ def fit_curation(
     after the four raw measures are trimmed, and before the two earnings figures are.
     """
     in_scope = cleaning.trips_in_scope(raw, study)
-    levels = fit_levels(with_time_parts(in_scope), TRIP_CATEGORIES)
 
-    valid = with_earnings(cleaning.plausible_trips(in_scope, study))
-    with cached(valid.select(*TRIMMED_COLUMNS)) as measures:
-        trim = outliers.fit_trim(measures, TRIMMED_COLUMNS, rank_error)
-        raw_fences = (fence for fence in trim.fences if fence.column_name in cleaning.TRIP_MEASURES)
-        scales = fit_scales(outliers.within_fences(measures, raw_fences), STANDARDISED_COLUMNS)
-    return Curation(trim, Encoding(scales, levels), fit_weather_encoding(weather))
+    def fit_measures() -> tuple[Trim, dict[str, Scale]]:
+        valid = with_earnings(cleaning.plausible_trips(in_scope, study))
+        with cached(valid, TRIMMED_COLUMNS) as measures:
+            trim = outliers.fit_trim(measures, TRIMMED_COLUMNS, rank_error)
+            first = (fence for fence in trim.fences if fence.column_name in cleaning.TRIP_MEASURES)
+            return trim, fit_scales(outliers.within_fences(measures, first), STANDARDISED_COLUMNS)
+
+    (trim, scales), levels, weather_encoding = together(
+        raw.sparkSession,
+        fit_measures,
+        lambda: fit_levels(with_time_parts(in_scope), list(TRIP_CATEGORIES)),
+        lambda: fit_weather_encoding(weather),
+    )
+    return Curation(trim, Encoding(scales, levels), weather_encoding)
 
 
 def curate(
@@ -80,7 +88,9 @@ def curate(
 ) -> DataFrame:
     """Turn raw trips into curated rows, in one scan and with no shuffle."""
     kept = curation.trim.apply(with_earnings(cleaning.valid_trips(raw, study)))
-    rows = join_weather(with_time_parts(kept), curation.weather.apply(weather))
+    # A write by month needs this order. Sorting now spares it a sort of rows widened by vectors.
+    rows = with_time_parts(kept).sortWithinPartitions("month")
+    rows = join_weather(rows, curation.weather.apply(weather))
     rows = curation.trips.apply(with_holiday_flag(rows, holidays, study.period))
 
     columns = [F.col(field.name).cast(field.dataType) for field in CURATED_TRIPS]
@@ -99,7 +109,12 @@ def preprocess(
     """Write the curated table. Log and return the shapes per stage and the weather's null counts."""
     raw, export = inputs.trips(), inputs.weather()
     weather = weather_of_period(export, study.period)
-    curation = fit_curation(raw, weather, study, rank_error)
+    curation, stages, weather_nulls = together(
+        inputs.spark,
+        lambda: fit_curation(raw, weather, study, rank_error),
+        lambda: funnel(raw, cleaning.cleaning_stages(study)).collect(),
+        lambda: report_missing_readings(export),
+    )
     table.write(
         curate(raw, weather, inputs.holidays(), curation, study),
         study.period.months,
@@ -107,15 +122,11 @@ def preprocess(
         curation=asdict(curation),
     )
 
-    shapes = _shapes_by_stage(raw, curation.trim, table.read(), study)
+    shapes = _shapes_by_stage(raw, stages, curation.trim, table.read())
     raw_rows, _ = shapes["raw"]
     share_kept = curation.trim.rows_left / raw_rows if raw_rows else None
     log.info("rows and columns by stage: %s; share of trips kept: %s", shapes, share_kept)
-    return {
-        "shapes": shapes,
-        "share_kept": share_kept,
-        "weather_nulls": report_missing_readings(export),
-    }
+    return {"shapes": shapes, "share_kept": share_kept, "weather_nulls": weather_nulls}
 
 
 def settings_of(inputs: DataFolder, study: Study, rank_error: float) -> dict:
@@ -138,10 +149,9 @@ def vectors_as_indexes(curated: DataFrame) -> DataFrame:
 
 
 def _shapes_by_stage(
-    raw: DataFrame, trim: Trim, curated: DataFrame, study: Study
+    raw: DataFrame, stages: list[Row], trim: Trim, curated: DataFrame
 ) -> dict[str, tuple[int, int]]:
     narrow = cleaning.drop_unused_columns(raw)
-    stages = funnel(raw, cleaning.cleaning_stages(study)).collect()
     shapes = {
         stage.stage: (stage.rows_left, len((narrow if stage.stage_no else raw).columns))
         for stage in stages
