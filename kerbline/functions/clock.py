@@ -11,8 +11,13 @@ UNKNOWN = "unknown"
 
 
 def hour_start(moment: Column | str) -> Column:
-    """The time cut down to the start of its hour."""
-    return F.to_date(moment).cast("timestamp_ntz") + F.hour(moment) * F.expr("INTERVAL 1 HOUR")
+    """The time cut down to the start of its hour.
+
+    A tumbling window is plain integer arithmetic, but it drops rows without a time, so those get
+    a stand-in on the way in and null again on the way out.
+    """
+    known = F.coalesce(moment, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.when(F.isnotnull(moment), F.window(known, "1 hour")["start"])
 
 
 def day_label(moment: Column | str) -> Column:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.constants import level_position
+from kerbline.models import scoring
 from kerbline.models.linear import LEAST_SQUARES, LinearModel, Penalty
-from kerbline.operators.caching import cached
+from kerbline.models.split import Split
+from kerbline.operators.reuse import cached
 
 TREE_SETTINGS = {"maxIter": 10, "maxDepth": 5, "maxBins": 256, "stepSize": 0.25, "seed": 42}
 
@@ -30,7 +32,20 @@ def fit_on_vectors(
         maxIter=1000,
         tol=1e-10,
     )
-    return regression.fit(train)
+    # The estimator reads its rows again for a training summary, and once per step when it iterates.
+    with cached(train.dropna(subset=label), ["features", label]) as examples:
+        return regression.fit(examples)
+
+
+def vector_model_errors(
+    split: Split, penalty: Penalty = LEAST_SQUARES, label: str = "earnings"
+) -> DataFrame:
+    """The held-out ``rmse`` and ``r2`` of ``fit_on_vectors``; null if there is nothing to fit."""
+    if split.train.isEmpty():
+        scored = split.test.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = fit_on_vectors(split.train, penalty, label).transform(split.test)
+    return scored.agg(scoring.rmse(label), scoring.r2(label))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from kerbline.functions.constants import constant, level_position
 from kerbline.functions.numbers import varies
 from kerbline.models.design import INTERCEPT
 from kerbline.models.linear import LinearModel
+from kerbline.operators.reuse import computed_once
 
 
 def predict(rows: DataFrame, model: LinearModel, seen_only: bool = False) -> DataFrame:
@@ -90,4 +91,6 @@ def _predict(
         prediction = sum((weight(name) * F.col(name) for name in design.measures), prediction)
         prediction = sum(map(level_weight, design.categories), prediction)
     scored = rows.withColumn("prediction", prediction)
-    return scored.dropna(subset="prediction") if seen_only else scored
+    if seen_only:
+        return computed_once(scored, ["prediction"]).where(F.isnotnull("prediction"))
+    return scored

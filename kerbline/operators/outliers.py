@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.logic import all_of
-from kerbline.operators.caching import cached
+from kerbline.operators.reuse import cached, computed_once
 from kerbline.operators.cleaning import TRIP_MEASURES
 from kerbline.operators.quantiles import QUARTILES, ColumnQuantiles, column_quantiles
 
@@ -72,15 +72,9 @@ class Trim:
         return cls(tuple(Fence(**fence) for fence in saved["fences"]), saved["rows_left"])
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows within all fences.
-
-        The columns first pass through a one-row generator, which no filter is pushed past. Spark
-        would otherwise copy a derived column's whole formula into each comparison, and the stage
-        would outgrow what the JVM compiles, which makes it many times slower.
-        """
-        names = list(dict.fromkeys(fence.column_name for fence in self.fences))
-        computed = rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
-        return within_fences(computed, self.fences).select(rows.columns)
+        """Keep the rows within all fences."""
+        columns = sorted({fence.column_name for fence in self.fences})
+        return within_fences(computed_once(rows, columns), self.fences)
 
     def steps(self) -> list[dict]:
         """Each fence's figures, with its ``step_no`` from 1 and the ``rows_out`` it left."""

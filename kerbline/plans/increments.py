@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.analysis import summaries
-from kerbline.operators.caching import cached
+from kerbline.operators.reuse import cached
 from kerbline.operators.derive import with_earnings
 from kerbline.operators.fitted import Encoding, fit_encoding
 from kerbline.operators.outliers import (
@@ -36,6 +36,16 @@ STORED_TRIPS = schemas.layout(
     earnings_per_hour=schemas.DOUBLE,
 )
 
+STORED_SUMS = schemas.layout(
+    pulocationid=schemas.LONG,
+    hvfhs_license_num=schemas.TEXT,
+    trip_count=schemas.LONG,
+    rated_trips=schemas.LONG,
+    hourly_cents=schemas.DOUBLE,
+    month_bits=schemas.INT,
+    last_pickup=schemas.CLOCK,
+)
+
 
 @dataclass(frozen=True)
 class GrowingTripStore:
@@ -83,7 +93,7 @@ class ZoneSummaryStore:
     KEYS = ("pulocationid", "hvfhs_license_num")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = SnapshotTable(spark, folder)
+        self._table = SnapshotTable(spark, folder, STORED_SUMS)
 
     def merged_deliveries(self) -> list[str]:
         return self._table.notes().get("deliveries", [])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.concurrency import together
 from kerbline.functions.vectors import hot_slot, vector_width
 from kerbline.operators import cleaning, outliers
-from kerbline.operators.caching import cached
+from kerbline.operators.reuse import cached
 from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.encoding import TRIP_CATEGORIES, fit_levels
 from kerbline.operators.fitted import Encoding

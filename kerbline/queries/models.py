@@ -11,7 +11,7 @@ from kerbline.analysis.places import with_borough
 from kerbline.models import scoring, studies
 from kerbline.models.design import EARNINGS_DESIGN
 from kerbline.models.linear import ELASTIC_NET, LASSO, RIDGE, fit
-from kerbline.models.mllib import fit_on_vectors
+from kerbline.models.mllib import vector_model_errors
 from kerbline.models.moments import measure
 from kerbline.models.split import Split, split_by_pickup
 from kerbline.plans import modelling
@@ -64,9 +64,7 @@ def fit_ridge_and_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of MLlib's least-squares estimator on the assembled feature vectors."""
-    train, test = split_by_pickup(feature_vectors(spark, data_dir))
-    label = EARNINGS_DESIGN.label
-    return fit_on_vectors(train).transform(test).agg(scoring.rmse(label), scoring.r2(label))
+    return vector_model_errors(split_by_pickup(feature_vectors(spark, data_dir)))
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,17 +18,14 @@ class SnapshotTable:
 
     spark: SparkSession
     folder: str
-
-    def exists(self) -> bool:
-        return self._latest() is not None
+    schema: StructType
 
     def read(self) -> DataFrame:
-        """The current version. It stays readable until the second publication from now."""
+        """The current version, or no rows. It stays readable until it is two versions old."""
         commit = self._latest()
         if commit is None:
-            raise FileNotFoundError(f"nothing has been published to {self.folder}")
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.schema(schema).parquet(self._slot(commit["version"]))
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._slot(commit["version"]))
 
     def notes(self) -> dict:
         """What was noted with the current version."""
@@ -40,7 +37,7 @@ class SnapshotTable:
         latest = self._latest()
         version = latest["version"] + 1 if latest else 0
         rows.write.parquet(self._slot(version), mode="overwrite")
-        commit = {"version": version, "notes": notes, "schema": rows.schema.jsonValue()}
+        commit = {"version": version, "notes": notes}
         storage.write_json(self.spark, self._commit_file(version), commit)
 
     def _latest(self) -> dict | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from kerbline.sources import storage
 from kerbline.sources.monthly import read_by_month
 from kerbline.sources.snapshots import SnapshotTable
 
@@ -40,7 +41,7 @@ def append_by_month(rows: DataFrame, folder: str, interval: str | None = None) -
 
 def keep_current(aggregate: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Replace a stored table by the whole aggregate after each batch; for thousands of keys."""
-    table = SnapshotTable(aggregate.sparkSession, data_folder(folder))
+    table = SnapshotTable(aggregate.sparkSession, data_folder(folder), aggregate.schema)
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(
         lambda rows, batch_no: table.publish(rows, batch_no=batch_no)
     )
@@ -54,15 +55,17 @@ def log_corrections(
 
     Reading gives each key's row from the last batch that changed it.
     """
-    store = data_folder(folder)
+    spark, store = aggregate.sparkSession, data_folder(folder)
 
     def write(rows: DataFrame, batch_no: int) -> None:
         rows.write.parquet(f"{store}/batch_no={batch_no}", mode="overwrite")
 
     def read() -> DataFrame:
+        if not storage.exists(spark, store):
+            return spark.createDataFrame([], aggregate.schema)
         schema = StructType([*aggregate.schema, StructField("batch_no", LongType())])
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
-        versions = aggregate.sparkSession.read.schema(schema).parquet(store).withColumn("age", age)
+        versions = spark.read.schema(schema).parquet(store).withColumn("age", age)
         return versions.where(F.col("age") == 1).select(aggregate.columns)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
