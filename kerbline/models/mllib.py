@@ -18,7 +18,13 @@ from kerbline.models.linear import LEAST_SQUARES, LinearModel, Penalty
 from kerbline.models.split import Split
 from kerbline.operators.reuse import cached
 
-TREE_SETTINGS = {"maxIter": 10, "maxDepth": 5, "maxBins": 256, "stepSize": 0.25, "seed": 42}
+TREE_SETTINGS = {
+    "maxIter": 8,
+    "maxDepth": 4,
+    "stepSize": 0.3,
+    "minInstancesPerNode": 50,
+    "seed": 42,
+}
 
 
 def fit_on_vectors(
@@ -50,32 +56,43 @@ def vector_model_errors(
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosted regression trees on the same features as a linear model."""
+    """Gradient-boosted regression trees whose first guess is a linear model's prediction.
+
+    Started from the mean, most trees would go into a staircase for the slope of distance, at one
+    pass over the rows per tree level. Started from the linear model, all that they gain lies in
+    interactions and curves, which is what comparing the two is meant to measure.
+    """
 
     linear: LinearModel
     trees: GBTRegressionModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows whose levels all occur in training."""
-        return self.trees.transform(_with_tree_features(rows, self.linear)).drop("features")
+        corrected = self.trees.transform(_first_guess(rows, self.linear))
+        prediction = F.col("prediction") + F.col("correction")
+        return corrected.select(*rows.columns, prediction.alias("prediction"))
 
 
 def fit_boosted_trees(train: DataFrame, linear: LinearModel, **settings: float) -> BoostedTrees:
     """Fit trees on the rows that ``linear`` was fitted on. ``settings`` go to ``GBTRegressor``."""
-    label = linear.design.label
-    regressor = GBTRegressor(labelCol=label, **{**TREE_SETTINGS, **settings})
-    examples = _with_tree_features(train, linear).dropna(subset=label)
-    with cached(examples, ["features", label]) as kept:
-        return BoostedTrees(linear, regressor.fit(kept))
+    regressor = GBTRegressor(
+        labelCol="residual", predictionCol="correction", **(TREE_SETTINGS | settings)
+    )
+    residual = F.col(linear.design.label) - F.col("prediction")
+    labelled = _first_guess(train.dropna(subset=linear.design.label), linear)
+    with cached(labelled.withColumn("residual", residual), ["features", "residual"]) as examples:
+        return BoostedTrees(linear, regressor.fit(examples))
+
 
+def _first_guess(rows: DataFrame, linear: LinearModel) -> DataFrame:
+    """Add the linear ``prediction`` and the trees' ``features``.
 
-def _with_tree_features(rows: DataFrame, linear: LinearModel) -> DataFrame:
-    """Add ``features``: the measures, and each level's rank by its weight in the linear model."""
+    A level enters by the rank of its linear weight, so one split can part dear zones from cheap.
+    """
     ranks = {}
     for category in linear.design.categories:
         weights = linear.level_weights(category)
         by_weight = sorted(weights, key=weights.get)
         ranks[f"_{category}_rank"] = level_position(rows.schema[category], by_weight)
-    inputs = [*linear.design.measures, *ranks]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
-    return assembler.transform(rows.withColumns(ranks)).drop(*ranks)
+    assembler = VectorAssembler(inputCols=[*linear.design.measures, *ranks], outputCol="features")
+    return assembler.transform(scoring.predict(rows, linear, seen_only=True).withColumns(ranks))

@@ -15,7 +15,7 @@ def minimise(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     it, coordinate descent (Friedman, Hastie and Tibshirani, 2010) picks the non-zero weights.
     """
     if not l1:
-        return _shortest_solution(curvature, pull)
+        return np.linalg.pinv(curvature, _COLLINEAR, hermitian=True) @ pull
     weights = np.zeros_like(pull)
     tolerance = _TOLERANCE * max(l1, np.abs(pull).max(initial=0))
     for _ in range(_MAX_SWEEPS):
@@ -33,18 +33,18 @@ def minimise(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
 
 
 def _move_together(weights: np.ndarray, curvature: np.ndarray, pull: np.ndarray, l1: float) -> None:
-    """Move the non-zero weights towards their joint optimum, stopping where one reaches zero.
+    """Move the non-zero weights to their joint optimum, dropping those that reach zero on the way.
 
     A category's indicators are nearly collinear, so one coordinate at a time would only creep.
+    Where they are exactly so, the slight damping gives a very long step, which ends at a zero.
     """
-    kept = np.flatnonzero(weights)
-    among_kept, start = curvature[np.ix_(kept, kept)], weights[kept]
-    step = _shortest_solution(among_kept, pull[kept] - l1 * np.sign(start) - among_kept @ start)
-    crosses = start * (start + step) < 0
-    reach = np.divide(-start, step, out=np.full_like(start, np.inf), where=crosses)
-    length = reach.min(initial=1.0)
-    weights[kept] = np.where(reach <= length, 0.0, start + length * step)
-
-
-def _shortest_solution(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.pinv(matrix, _COLLINEAR, hermitian=True) @ target
+    length = 0.0
+    while length < 1.0:
+        kept = np.flatnonzero(weights)
+        among_kept, start = curvature[np.ix_(kept, kept)], weights[kept]
+        slope = pull[kept] - l1 * np.sign(start) - among_kept @ start
+        step = np.linalg.solve(among_kept + _COLLINEAR * np.eye(kept.size), slope)
+        crosses = start * (start + step) < 0
+        reach = np.divide(-start, step, out=np.full_like(start, np.inf), where=crosses)
+        length = reach.min(initial=1.0)
+        weights[kept] = np.where(reach <= length, 0.0, start + length * step)

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +66,23 @@ class GrowingTripStore:
             trim = fit_trim(measures, rank_error=rank_error)
             kept = within_fences(measures, trim.fences)
             encoding = fit_encoding(kept, ["trip_miles"], ["pulocationid"])
-        fitted = {"trim": asdict(trim), "encoding": asdict(encoding)}
+        fitted = {"trim": asdict(trim), "encoding": asdict(encoding), "start": str(period.start)}
         storage.write_json(self.spark, self._fitted_file, fitted)
         self.append(trips, period)
 
     def append(self, trips: DataFrame, period: Period) -> None:
-        """Store a period's trips under the saved fit. Only its months' folders are written."""
+        """Store a period's trips under the saved fit. Only its months' folders are written.
+
+        A folder is replaced as a whole and carries no year, so a period that starts within a
+        month or reaches past the store's twelfth month is refused.
+        """
         fitted = storage.read_json(self.spark, self._fitted_file)
         if fitted is None:
             raise FileNotFoundError(f"the store at {self.folder} has not been started")
+        months_so_far = Period(date.fromisoformat(fitted["start"]), period.end).by_month()
+        if len(months_so_far) > 12 or not set(period.by_month()) <= set(months_so_far):
+            raise ValueError(f"{period} would replace other days' trips in {self.folder}")
+
         kept = Trim.from_dict(fitted["trim"]).apply(with_earnings(trips))
         rows = Encoding.from_dict(fitted["encoding"]).apply(kept)
         columns = [name for name in STORED_TRIPS.names if name != "month"]
