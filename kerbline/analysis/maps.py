@@ -70,9 +70,10 @@ def demand_layer(summary: DataFrame, zones: DataFrame) -> DataFrame:
 def coverage(trips: DataFrame, lookup: DataFrame, shapes: DataFrame) -> DataFrame:
     """For every zone id in any of the three tables, whether and how the maps would show it."""
     pickups = trips.groupBy(F.col("pulocationid").alias("locationid"))
+    shape_counts = shapes.groupBy("locationid").agg(F.count("*").alias("shape_count"))
     ids = (
         pickups.agg(F.count("*").alias("trip_count"))
-        .join(shapes.groupBy("locationid").agg(F.count("*").alias("shape_count")), "locationid", "full")
+        .join(shape_counts, "locationid", "full")
         .join(lookup.select("locationid", F.lit(True).alias("in_lookup")), "locationid", "full")
         .dropna(subset="locationid")
         .fillna({"trip_count": 0, "shape_count": 0, "in_lookup": False})

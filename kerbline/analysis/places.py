@@ -117,8 +117,8 @@ def net_of_return_drive(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
 def trimming_losses(trips: DataFrame, trim: Trim) -> DataFrame:
     """Per zone, the trips that the fences keep and the mean earnings before and after."""
     kept = F.col("kept")
-    judged = trips.withColumn("kept", all_of(fence.admits() for fence in trim.fences))
-    return judged.groupBy("pulocationid").agg(
+    checked = trips.withColumn("kept", all_of(fence.admits() for fence in trim.fences))
+    return checked.groupBy("pulocationid").agg(
         F.count("*").alias("valid_trips"),
         F.count_if(kept).alias("kept_trips"),
         (F.count_if(kept) / F.count("*")).alias("kept_share"),

@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (CuratedTableNotReady, ValueError) as refusal:
+    except (CuratedTableNotReady, FileExistsError, ValueError) as refusal:
         print(f"kerbline: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rerun", action="store_true", help="run finished stages too")
     period = DEFAULT_STUDY.period
     run.add_argument("--start", type=date.fromisoformat, default=period.start, help="first day")
-    run.add_argument("--end", type=date.fromisoformat, default=period.end, help="day after the last")
+    run.add_argument("--end", type=date.fromisoformat, default=period.end, help="not included")
     run.add_argument(
         "--rank-error", type=float, default=DEFAULT_RANK_ERROR, help="of the quartiles; 0 is exact"
     )

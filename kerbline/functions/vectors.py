@@ -32,6 +32,11 @@ def hot_slot(vector: Column | str) -> Column:
     return F.get(F.unwrap_udt(vector)["indices"], 0)
 
 
+def encoded_index(vector: Column | str) -> Column:
+    """The position that ``one_hot`` made a vector from."""
+    return F.coalesce(hot_slot(vector), vector_width(vector))
+
+
 def nonzero_positions(vector: Column | str) -> Column:
     """The positions of an assembled vector's non-zero entries, ascending.
 

@@ -24,7 +24,7 @@ class Penalty:
     """MLlib's ``regParam`` and ``elasticNetParam``, with the same meaning.
 
     With ``b`` the weights times their features' deviations and ``s`` the label's deviation, a fit
-    minimises ``MSE / 2 + strength * (l1_share * sum(|b|) + (1 - l1_share) * sum(b * b) / (2 * s))``.
+    minimises ``MSE / 2 + strength * (l1_share * sum|b| + (1 - l1_share) * sum(b * b) / (2 * s))``.
     """
 
     strength: float = 0.0

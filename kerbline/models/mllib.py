@@ -39,7 +39,7 @@ def fit_on_vectors(
         tol=1e-10,
     )
     # The estimator reads its rows again for a training summary, and once per step when it iterates.
-    with cached(train.dropna(subset=label), ["features", label]) as examples:
+    with cached(train.select("features", label).dropna()) as examples:
         return regression.fit(examples)
 
 
@@ -80,7 +80,7 @@ def fit_boosted_trees(train: DataFrame, linear: LinearModel, **settings: float)
     )
     residual = F.col(linear.design.label) - F.col("prediction")
     labelled = _first_guess(train.dropna(subset=linear.design.label), linear)
-    with cached(labelled.withColumn("residual", residual), ["features", "residual"]) as examples:
+    with cached(labelled.select("features", residual.alias("residual"))) as examples:
         return BoostedTrees(linear, regressor.fit(examples))
 
 

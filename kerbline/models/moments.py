@@ -1,7 +1,8 @@
-"""Sums of products of all pairs of a design's terms, from one aggregation.
+"""The sums of products of a design's terms, from one aggregation.
 
 No vector is made for a row. The product of two indicators sums to a count per pair of levels, and
 that of an indicator and a number to a sum per level, so grouping by the categories gives them all.
+What is shuffled and collected grows with the number of levels, not with the number of rows.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from kerbline.models.design import INTERCEPT, LEVEL_MARK, Design
 
-# The most pairs of terms that are collected, over all segments, and the most terms in one model.
+# The most sums that are collected, over all segments, and the most indicators in one model.
 MAX_TERM_PAIRS = 2_000_000
-MAX_TERMS = 4096
+MAX_INDICATORS = 4096
+_TOO_WIDE = "too many levels or segments to solve for directly; fit with models.mllib instead"
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,14 @@ class Moments:
 
     @property
     def rows(self) -> int:
-        return int(self.sums[INTERCEPT, INTERCEPT])
+        return self.sums[INTERCEPT, INTERCEPT]
 
     @cached_property
     def terms(self) -> list[str]:
         """The intercept, the measures, the indicators in text order, and last the label."""
         indicators = sorted({term for pair in self.sums for term in pair if LEVEL_MARK in term})
-        if len(indicators) > MAX_TERMS:
-            raise ValueError(f"{len(indicators)} levels are too many to solve for; use models.mllib")
+        if len(indicators) > MAX_INDICATORS:
+            raise ValueError(_TOO_WIDE)
         return [INTERCEPT, *self.design.measures, *indicators, self.design.label]
 
     @cached_property
@@ -65,68 +67,78 @@ def measure(rows: DataFrame, design: Design) -> Moments:
 
 def measure_segments(rows: DataFrame, design: Design, segment: Column) -> dict[Hashable, Moments]:
     """The moments of each value of ``segment`` that has rows, all from the same pass."""
-    pairs = _term_pairs(rows, design, segment).limit(MAX_TERM_PAIRS + 1).collect()
-    if len(pairs) > MAX_TERM_PAIRS:
-        raise ValueError("the segments and levels are too many to solve for; use models.mllib")
+    pairs = _sum_by_term_pair(_sum_by_cell(rows, design, segment), design)
+    collected = pairs.take(MAX_TERM_PAIRS + 1)
+    if len(collected) > MAX_TERM_PAIRS:
+        raise ValueError(_TOO_WIDE)
 
-    products = _products(design)
+    products = _products(design).values()
     sums: dict[Hashable, Counter] = defaultdict(Counter)
-    for key, left, right, count, totals in pairs:
+    for key, left, right, count, totals in collected:
         own = sums[key]
         own[left, right] = count
         if left == right == INTERCEPT:
             own.update(dict(zip(products, totals)))
         elif left == right:
             own[INTERCEPT, left] = count
-            own.update({(left, b): total for (a, b), total in zip(products, totals) if a == INTERCEPT})
+            for (factor, number), total in zip(products, totals):
+                if factor == INTERCEPT:
+                    own[left, number] = total
     return {key: Moments(design, own) for key, own in sums.items()}
 
 
-def _products(design: Design) -> list[tuple[str, str]]:
-    """The pairs of numeric terms to sum. A pair with the intercept is a plain sum."""
-    numbers = [INTERCEPT, *design.measures, design.label]
-    return list(combinations_with_replacement(numbers, 2))[1:]
+def _products(design: Design) -> dict[str, tuple[str, str]]:
+    """The pairs of numeric terms to sum, by column name. One with the intercept is a plain sum."""
+    _, *pairs = combinations_with_replacement([INTERCEPT, *design.measures, design.label], 2)
+    return {f"_sum_{number}": pair for number, pair in enumerate(pairs)}
 
 
-def _grouping_sets(keys: list[str]) -> list[list[str]]:
-    """At most three sets that each omit a third of the keys, so that every pair is in one.
+def _grouping_sets(design: Design) -> list[list[str]]:
+    """At most three sets that each omit a third of the categories, so that any two share a set.
 
-    One set per pair would copy each row many times. A single set of all keys would have so many
-    combinations that the tasks' partial sums are hardly fewer than their rows.
+    A set for every two would copy each row many times. A single set of all would have so many
+    cells that a task's partial sums are hardly fewer than its rows.
     """
-    if len(keys) < 3:
-        return [keys]
-    return [[key for key in keys if key not in keys[start::3]] for start in range(3)]
-
-
-def _term_pairs(rows: DataFrame, design: Design, segment: Column) -> DataFrame:
-    """Per segment and pair of indicators their count; for one with itself, the numeric sums too."""
-    keys = {f"key_{no}": name for no, name in enumerate(design.categories)}
-    numbers = {name: f"x_{no}" for no, name in enumerate((*design.measures, design.label))}
-    plain = rows.select(segment, *keys.values(), *(F.col(name).cast("double") for name in numbers))
-    plain = plain.toDF("segment", *keys, *numbers.values()).dropna(subset=[*keys, *numbers.values()])
-
-    factors = {INTERCEPT: "1", **numbers}
-    sums = {f"sum_{no}": f"{factors[a]} * {factors[b]}" for no, (a, b) in enumerate(_products(design))}
-    sets = _grouping_sets(list(keys))
-    cells = plain.groupingSets([["segment", *names] for names in sets], "segment", *keys).agg(
-        F.expr("count(*) AS rows"),
-        *(F.expr(f"sum({product}) AS {name}") for name, product in sums.items()),
+    names = list(design.categories)
+    if len(names) < 3:
+        return [names]
+    return [[name for name in names if name not in names[start::3]] for start in range(3)]
+
+
+def _sum_by_cell(rows: DataFrame, design: Design, segment: Column) -> DataFrame:
+    """The row count and the numeric sums per segment and cell of each grouping set."""
+    numbers = {name: F.col(name).cast("double") for name in (*design.measures, design.label)}
+    sums = (f"sum(`{a}` * `{b}`) AS {name}" for name, (a, b) in _products(design).items())
+    sets = [["_segment", *names] for names in _grouping_sets(design)]
+    return (
+        rows.dropna(subset=[design.label, *design.features])
+        .withColumns({"_segment": segment, INTERCEPT: F.lit(1.0), **numbers})
+        .groupingSets(sets, "_segment", *design.categories)
+        .agg(F.count("*").alias("_rows"), *map(F.expr, sums))
     )
 
+
+def _sum_by_term_pair(cells: DataFrame, design: Design) -> DataFrame:
+    """Per segment and two indicators their count; for one with itself, the numeric sums too.
+
+    Two categories may share several grouping sets. Only the first one's cells are added up for
+    them; a cell's set shows in which of its categories are null.
+    """
+    sets = _grouping_sets(design)
+
     def pair(left: str, right: str) -> str:
-        """SQL for a pair's terms, in the cells of just one of the sets that have it."""
-        owner = next(names for names in sets if {left, right} <= {"one", *names})
-        present = (f"{key} IS {'NOT NULL' if key in owner else 'NULL'}" for key in keys)
-        return f"if({' AND '.join(present) or 'true'}, struct({left} AS a, {right} AS b), NULL)"
-
-    terms = {key: F.concat(F.lit(name + LEVEL_MARK), key) for key, name in keys.items()}
-    wanted = [("one", "one"), *combinations_with_replacement(keys, 2)]
-    listed = f"inline(array_compact(array({', '.join(pair(*names) for names in wanted)})))"
-    totals = f"if(a = b, array({', '.join(f'sum({name})' for name in sums)}), NULL) AS totals"
+        own = next(names for names in sets if {left, right} <= {INTERCEPT, *names})
+        tests = (f"isnotnull(`{name}`) = {name in own}" for name in design.categories)
+        terms = f"struct(`{left}` AS _left, `{right}` AS _right)"
+        return f"if({' AND '.join(tests) or 'true'}, {terms}, NULL)"
+
+    wanted = [(INTERCEPT, INTERCEPT), *combinations_with_replacement(design.categories, 2)]
+    pairs = ", ".join(pair(*names) for names in wanted)
+    totals = ", ".join(f"sum({name})" for name in _products(design))
+    term_names = {name: F.concat(F.lit(name + LEVEL_MARK), name) for name in design.categories}
     return (
-        cells.withColumns({"one": F.lit(INTERCEPT), **terms})
-        .selectExpr("*", listed)
-        .groupBy("segment", "a", "b")
-        .agg(F.sum("rows"), F.expr(totals))
+        cells.withColumns({INTERCEPT: F.lit(INTERCEPT), **term_names})
+        .selectExpr("*", f"inline(array_compact(array({pairs})))")
+        .groupBy("_segment", "_left", "_right")
+        .agg(F.sum("_rows"), F.expr(f"if(_left = _right, array({totals}), NULL) AS totals"))
     )

@@ -15,6 +15,8 @@ from kerbline.models.design import INTERCEPT
 from kerbline.models.linear import LinearModel
 from kerbline.operators.reuse import computed_once
 
+_MODEL_NO = "_model_no"
+
 
 def predict(rows: DataFrame, model: LinearModel, seen_only: bool = False) -> DataFrame:
     """Add a ``prediction``.
@@ -22,15 +24,15 @@ def predict(rows: DataFrame, model: LinearModel, seen_only: bool = False) -> Dat
     A level that training did not have counts as its category's rarest. With ``seen_only``, rows
     that have such a level are left out instead.
     """
-    return _predict(rows, [model], F.lit(0), seen_only)
+    return _predict(rows.withColumn(_MODEL_NO, F.lit(0)), [model], seen_only)
 
 
 def predict_with_each(
     rows: DataFrame, models: Mapping[Hashable, LinearModel], seen_only: bool = False
 ) -> DataFrame:
     """One row per row and ``model``, with that model's ``prediction``, from a single scan."""
-    copies = rows.select("*", F.posexplode(F.lit(list(models))).alias("_model_no", "model"))
-    return _predict(copies, list(models.values()), F.col("_model_no"), seen_only).drop("_model_no")
+    copies = rows.select("*", F.posexplode(F.lit(list(models))).alias(_MODEL_NO, "model"))
+    return _predict(copies, list(models.values()), seen_only)
 
 
 def predict_by_segment(
@@ -38,8 +40,7 @@ def predict_by_segment(
 ) -> DataFrame:
     """Add the ``prediction`` of the model that the row's text or integer ``segment`` names."""
     model_no = level_position(rows.schema[segment], [str(key) for key in models])
-    numbered = rows.withColumn("_model_no", model_no)
-    return _predict(numbered, list(models.values()), F.col("_model_no"), seen_only).drop("_model_no")
+    return _predict(rows.withColumn(_MODEL_NO, model_no), list(models.values()), seen_only)
 
 
 def rmse(label: str) -> Column:
@@ -67,9 +68,8 @@ def _mean_squared_error(label: str) -> Column:
     return F.avg(error * error)
 
 
-def _predict(
-    rows: DataFrame, models: Sequence[LinearModel], model_no: Column, seen_only: bool
-) -> DataFrame:
+def _predict(rows: DataFrame, models: Sequence[LinearModel], seen_only: bool) -> DataFrame:
+    model_no = F.col(_MODEL_NO)
     designs = {model.design for model in models}
     if len(designs) > 1:
         raise ValueError("models that score the same rows must share one design")
@@ -90,7 +90,7 @@ def _predict(
     for design in designs:
         prediction = sum((weight(name) * F.col(name) for name in design.measures), prediction)
         prediction = sum(map(level_weight, design.categories), prediction)
-    scored = rows.withColumn("prediction", prediction)
+    scored = rows.withColumn("prediction", prediction).drop(_MODEL_NO)
     if seen_only:
         return computed_once(scored, ["prediction"]).where(F.isnotnull("prediction"))
     return scored

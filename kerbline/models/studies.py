@@ -74,14 +74,16 @@ def lasso_path(
 def ablation(split: Split, design: Design = EARNINGS_DESIGN) -> DataFrame:
     """The scorecard with each feature ``left_out`` in turn, and with ``none``, on the same rows."""
     moments = measure(split.train, design)
-    models = {"none": fit(moments)} | {name: fit(moments, without=[name]) for name in design.features}
+    models = {"none": fit(moments)}
+    models |= {name: fit(moments, without=[name]) for name in design.features}
     scored = scoring.predict_with_each(split.test, models, seen_only=True)
     return scorecard(models, scored, "model", design.label).withColumnRenamed("model", "left_out")
 
 
 def backtest(rows: DataFrame, months: Sequence[int], design: Design = EARNINGS_DESIGN) -> DataFrame:
     """The scorecard of each ``month`` but the first, under a model of all the months before it."""
-    by_month = measure_segments(rows.where(F.col("month").isin(months[:-1])), design, F.col("month"))
+    train = rows.where(F.col("month").isin(list(months[:-1])))
+    by_month = measure_segments(train, design, F.col("month"))
     so_far = accumulate(by_month.get(month, Moments(design)) for month in months)
     models = {month: fit(earlier) for month, earlier in zip(months[1:], so_far)}
     scored = scoring.predict_by_segment(rows, models, "month", seen_only=True)

@@ -77,7 +77,7 @@ def drop_unused_columns(trips: DataFrame) -> DataFrame:
     return trips.drop(*(name for name in RAW_TRIPS.names if name not in TRIP_COLUMNS))
 
 
-def judge_trips(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def check_trips(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Add the first rule broken as ``reason`` (null for a valid trip) and ``rules_broken``."""
     broken = {name: ~rule.eqNullSafe(True) for name, rule in trip_rules(study).items()}
     return trips.withColumns(

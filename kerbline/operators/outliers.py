@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.logic import all_of
-from kerbline.operators.reuse import cached, computed_once
 from kerbline.operators.cleaning import TRIP_MEASURES
 from kerbline.operators.quantiles import QUARTILES, ColumnQuantiles, column_quantiles
+from kerbline.operators.reuse import computed_once, set_aside
 
 log = logging.getLogger(__name__)
 
@@ -109,15 +109,19 @@ def fit_trim(
     """Fit a fence per column, each on the rows that the fences before it leave.
 
     The steps depend on each other, so each needs a pass of its own. The source is read once: the
-    passes run over a cached copy of just these columns, with the earlier fences as literals.
+    passes run over a copy of just these columns, with the earlier fences as literals.
     """
+    with set_aside(rows.select(*columns)) as measures:
+        return fit_in_turn(measures, columns, rank_error)
+
+
+def fit_in_turn(measures: DataFrame, columns: Sequence[str], rank_error: float) -> Trim:
+    """The passes of ``fit_trim``, for a caller that has set the rows aside itself."""
     fences: list[Fence] = []
-    with cached(rows, columns) as measures:
-        survivors = measures
-        for column in columns:
-            fences.append(fit_fence(survivors, column, rank_error))
-            survivors = survivors.where(fences[-1].admits())
-        trim = Trim(tuple(fences), survivors.count())
+    for column in columns:
+        fences.append(fit_fence(measures, column, rank_error))
+        measures = measures.where(fences[-1].admits())
+    trim = Trim(tuple(fences), measures.count())
     for step in trim.steps():
         log.info("%s: %d rows removed", step["column_name"], step["rows_in"] - step["rows_out"])
     return trim

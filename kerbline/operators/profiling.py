@@ -42,7 +42,9 @@ def funnel(rows: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     return listed.select(F.posexplode("counts").alias("stage_no", "n")).select("stage_no", "n.*")
 
 
-def quartile_profile(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.01) -> DataFrame:
+def quartile_profile(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.01
+) -> DataFrame:
     """Per column, the exact number of finite values and an estimate of their quartiles."""
     profiles = []
     for name in columns:

@@ -3,26 +3,36 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.sources.storage import temporary_folder
+
 
 @contextmanager
-def cached(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Keep some columns of a table in memory or on disk until the block ends.
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as Parquet in the shared folder until the block ends, for several passes.
 
-    The lineage stays, so a lost executor's part is computed again. A table that the caller has
-    already cached is used as it is.
+    For trip measures that is as quick to write and to scan as Spark's cache, takes a fraction of
+    the space, and is not lost with an executor.
     """
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
-    narrow = rows.select(*columns).persist()
+    spark = rows.sparkSession
+    with temporary_folder(spark, "set-aside") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors until the block ends; for vectors, which are slow to write.
+
+    The lineage stays, so a lost executor's part is computed again.
+    """
+    rows.persist()
     try:
-        yield narrow
+        yield rows
     finally:
-        narrow.unpersist()
+        rows.unpersist()
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbline.functions.numbers import finite
 from kerbline.operators.fitted import Encoding, fit_encoding
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.profiling import null_counts
+from kerbline.operators.reuse import computed_once
 from kerbline.study import Period
 
 log = logging.getLogger(__name__)
@@ -51,4 +52,5 @@ def join_weather(trips: DataFrame, weather: DataFrame, how: str = "left") -> Dat
 
     A repeated hour repeats its trips, and no neighbouring hour stands in for a missing one.
     """
-    return trips.join(broadcast_if_small(weather), F.col("pickup_hour") == F.col("datetime"), how)
+    keyed = computed_once(trips, ["pickup_hour"])
+    return keyed.join(broadcast_if_small(weather), F.col("pickup_hour") == F.col("datetime"), how)

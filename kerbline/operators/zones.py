@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import polygons as geometry
 from kerbline.functions.projection import EPSG_2263, LambertConic
+from kerbline.sources.results import ResultFolder
 
 
 def in_degrees(shapes: DataFrame, projection: LambertConic = EPSG_2263) -> DataFrame:
@@ -95,6 +96,6 @@ def geojson_features(zones: DataFrame) -> DataFrame:
     )
 
 
-def write_geojson(features: DataFrame, folder: str) -> None:
-    """Write the features as text, one per line, in place of an earlier export."""
-    features.select("feature").write.mode("overwrite").text(folder)
+def write_geojson(features: DataFrame, results: ResultFolder) -> None:
+    """Save the features as ``zones.geojsonl``, one per line, in place of an earlier export."""
+    results.save_lines("zones.geojsonl", features.select("feature"))

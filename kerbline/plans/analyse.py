@@ -11,14 +11,14 @@ from kerbline.concurrency import together
 from kerbline.operators.zones import geojson_features, map_zones, write_geojson
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
-from kerbline.sources.results import save
+from kerbline.sources.results import ResultFolder
 from kerbline.study import DEFAULT_STUDY, Study
 
 
 def analyse(
-    table: CuratedTable, inputs: DataFolder, folder: str, study: Study = DEFAULT_STUDY
+    table: CuratedTable, results: ResultFolder, inputs: DataFolder, study: Study = DEFAULT_STUDY
 ) -> dict[str, DataFrame]:
-    """Write one table per output under ``folder``, and return them by name as read back.
+    """Save the tables behind the maps and charts, and return them by name as read back.
 
     The trips are scanned three times, for two or three columns each. Of ``inputs``, only the zone
     tables are read.
@@ -27,7 +27,7 @@ def analyse(
     outputs: dict[str, DataFrame] = {}
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        outputs[name] = save(rows, f"{folder}/{name}")
+        outputs[name] = results.save(name, rows)
         return outputs[name]
 
     def write_maps() -> None:
@@ -40,7 +40,7 @@ def analyse(
             table.spark,
             lambda: write("earnings_map", maps.earnings_layer(by_zone, zones)),
             lambda: write("demand_map", maps.demand_layer(by_zone, zones)),
-            lambda: write_geojson(geojson_features(zones), f"{folder}/zones.geojsonl"),
+            lambda: write_geojson(geojson_features(zones), results),
         )
 
     def write_hourly_chart() -> None:

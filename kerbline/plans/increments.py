@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.analysis import summaries
-from kerbline.operators.reuse import cached
 from kerbline.operators.derive import with_earnings
 from kerbline.operators.fitted import Encoding, fit_encoding
 from kerbline.operators.outliers import (
     DEFAULT_RANK_ERROR,
     TRIMMED_COLUMNS,
     Trim,
-    fit_trim,
+    fit_in_turn,
     within_fences,
 )
+from kerbline.operators.reuse import set_aside
 from kerbline.sources import storage
 from kerbline.sources.monthly import read_by_month, write_trips_of_period
 from kerbline.sources.snapshots import SnapshotTable
@@ -59,11 +59,13 @@ class GrowingTripStore:
     spark: SparkSession
     folder: str
 
-    def start(self, trips: DataFrame, period: Period, rank_error: float = DEFAULT_RANK_ERROR) -> None:
+    def start(
+        self, trips: DataFrame, period: Period, rank_error: float = DEFAULT_RANK_ERROR
+    ) -> None:
         """Fit fences, scale and zone ranks on a period's trips, save them, and store the trips."""
         history = with_earnings(trips.where(period.contains("pickup_datetime")))
-        with cached(history, ["pulocationid", *TRIMMED_COLUMNS]) as measures:
-            trim = fit_trim(measures, rank_error=rank_error)
+        with set_aside(history.select("pulocationid", *TRIMMED_COLUMNS)) as measures:
+            trim = fit_in_turn(measures, TRIMMED_COLUMNS, rank_error)
             kept = within_fences(measures, trim.fences)
             encoding = fit_encoding(kept, ["trip_miles"], ["pulocationid"])
         fitted = {"trim": asdict(trim), "encoding": asdict(encoding), "start": str(period.start)}
@@ -117,13 +119,15 @@ class ZoneSummaryStore:
         if delivery in merged:
             log.info("delivery %s is already merged", delivery)
             return False
-        sums = with_earnings(trips).groupBy(*self.KEYS).agg(
+        by_key = with_earnings(trips).groupBy(*self.KEYS)
+        sums = by_key.agg(
             *summaries.earnings_subtotals(),
             F.bit_or(F.expr("shiftleft(1, month(pickup_datetime))")).alias("month_bits"),
             F.max("pickup_datetime").alias("last_pickup"),
         )
         if merged:
-            sums = sums.unionByName(self._table.read()).groupBy(*self.KEYS).agg(
+            old_and_new = sums.unionByName(self._table.read()).groupBy(*self.KEYS)
+            sums = old_and_new.agg(
                 *(F.sum(name).alias(name) for name in summaries.SUBTOTALS),
                 F.bit_or("month_bits").alias("month_bits"),
                 F.max("last_pickup").alias("last_pickup"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.concurrency import together
 from kerbline.functions.constants import constant
-from kerbline.functions.vectors import hot_slot, vector_width, width_metadata
+from kerbline.functions.vectors import encoded_index, width_metadata
 from kerbline.models import features, scoring, studies
 from kerbline.models.design import EARNINGS_DESIGN
 from kerbline.models.linear import LASSO, LEAST_SQUARES, LinearModel, fit
@@ -21,7 +21,7 @@ from kerbline.operators.encoding import one_hot_width, prefix
 from kerbline.plans.preprocess import Curation
 from kerbline.schemas import CURATED_TRIPS, HOURLY_WEATHER
 from kerbline.sources.curated import CuratedTable
-from kerbline.sources.results import save
+from kerbline.sources.results import ResultFolder
 
 log = logging.getLogger(__name__)
 
@@ -41,22 +41,23 @@ def model_input(table: CuratedTable) -> DataFrame:
         rows = rows.withMetadata(f"{prefix(name)}_vec", width_metadata(one_hot_width(levels)))
 
     scale = curation.weather.scales["precip"]
-    inches = F.col("precip_standardised") * scale.deviation + scale.mean
     kinds = constant(curation.weather.levels["preciptype"], "array<string>")
-    kind_no = F.coalesce(hot_slot("preciptype_vec"), vector_width("preciptype_vec"))
+    decoded = {
+        "precip": F.coalesce("precip", F.col("precip_standardised") * scale.deviation + scale.mean),
+        "preciptype": F.get(kinds, encoded_index("preciptype_vec")),
+    }
     return (
-        rows.withColumns({"precip": F.coalesce("precip", inches), "preciptype": F.get(kinds, kind_no)})
+        rows.withColumns(decoded)
         .transform(features.require_weather)
         .transform(features.with_feature_names)
         .transform(features.with_feature_vector)
     )
 
 
-def compare_models(table: CuratedTable, folder: str) -> DataFrame:
+def compare_models(table: CuratedTable, results: ResultFolder) -> DataFrame:
     """Fit the linear and the lasso model on a curated table, holding out its last month.
 
-    The models, their predictions, the actual earnings and the returned ``metrics`` are written
-    under ``folder``.
+    The models, their predictions, the actual earnings and the returned ``metrics`` are saved.
     """
     rows = model_input(table)
     *train_months, test_month = table.manifest()["months"]
@@ -70,47 +71,47 @@ def compare_models(table: CuratedTable, folder: str) -> DataFrame:
     log.info("some rows of the model input: %s", preview)
     log.info("%d curated rows are left out for lack of weather", left_out)
 
-    predictions = write_holdout(split.test, models, folder)
+    predictions = write_holdout(split.test, models, results)
     metrics = studies.scorecard(models, predictions, "model", LABEL)
     columns = ["model", "train_rows", "test_rows", "intercept", "rmse", "r2"]
-    return save(metrics.select(columns), f"{folder}/metrics")
+    return results.save("metrics", metrics.select(columns))
 
 
 def write_holdout(
-    test: DataFrame, models: Mapping[str, LinearModel], folder: str, keep: Sequence[str] = ()
+    test: DataFrame,
+    models: Mapping[str, LinearModel],
+    results: ResultFolder,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each model, its predictions and the ``actuals``; return the predictions as stored.
+    """Save each model, its predictions and the ``actuals``; return the predictions as stored.
 
     ``keep`` names further columns of the test rows to store with the predictions.
     """
     for name, model in models.items():
-        model.save(test.sparkSession, f"{folder}/{name}_model.json")
+        model.save(results.spark, results.path(f"{name}_model.json"))
     scored = {name: scoring.predict(test, model) for name, model in models.items()}
-    predictions, _ = together(
-        test.sparkSession,
-        lambda: _write_predictions(scored, folder, keep),
-        lambda: save(test.select(LABEL), f"{folder}/actuals"),
-    )
-    return predictions
+    predictions = _write_predictions(scored, results, keep)
+    results.save("actuals", predictions[0].select(LABEL))
+    return reduce(DataFrame.union, predictions)
 
 
-def benchmark_trees(split: Split, folder: str, **tree_settings: float) -> DataFrame:
-    """Score the linear model and boosted trees on the same rows, and write both's predictions."""
+def benchmark_trees(split: Split, results: ResultFolder, **tree_settings: float) -> DataFrame:
+    """Score the linear model and boosted trees on the same rows, and save the predictions."""
     linear = fit(measure(split.train, EARNINGS_DESIGN))
-    scored = dict.fromkeys(("linear", "boosted"), scoring.predict(split.test, linear, seen_only=True))
+    by_line = by_trees = scoring.predict(split.test, linear, seen_only=True)
     if linear.train_rows:
-        scored["boosted"] = fit_boosted_trees(split.train, linear, **tree_settings).predict(split.test)
-    predictions = _write_predictions(scored, folder)
+        by_trees = fit_boosted_trees(split.train, linear, **tree_settings).predict(split.test)
+    scored = {"linear": by_line, "boosted": by_trees}
+    predictions = reduce(DataFrame.union, _write_predictions(scored, results))
     metrics = studies.scorecard(dict.fromkeys(scored, linear), predictions, "model", LABEL)
     return metrics.select("model", "train_rows", "test_rows", "rmse", "r2")
 
 
 def _write_predictions(
-    scored: Mapping[str, DataFrame], folder: str, keep: Sequence[str] = ()
-) -> DataFrame:
+    scored: Mapping[str, DataFrame], results: ResultFolder, keep: Sequence[str] = ()
+) -> list[DataFrame]:
     def write(name: str) -> DataFrame:
         rows = scored[name].select(*keep, LABEL, "prediction")
-        return save(rows, f"{folder}/{name}_predictions").select(F.lit(name).alias("model"), "*")
+        return results.save(f"{name}_predictions", rows).select(F.lit(name).alias("model"), "*")
 
-    spark = next(iter(scored.values())).sparkSession
-    return reduce(DataFrame.union, together(spark, *(partial(write, name) for name in scored)))
+    return together(results.spark, *(partial(write, name) for name in scored))

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.concurrency import together
-from kerbline.functions.vectors import hot_slot, vector_width
+from kerbline.functions.vectors import encoded_index
 from kerbline.operators import cleaning, outliers
-from kerbline.operators.reuse import cached
 from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.encoding import TRIP_CATEGORIES, fit_levels
 from kerbline.operators.fitted import Encoding
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, TRIMMED_COLUMNS, Trim
 from kerbline.operators.profiling import funnel
+from kerbline.operators.reuse import set_aside
 from kerbline.operators.scaling import Scale, fit_scales
 from kerbline.operators.weather import (
     fit_weather_encoding,
@@ -65,8 +65,8 @@ def fit_curation(
 
     def fit_measures() -> tuple[Trim, dict[str, Scale]]:
         valid = with_earnings(cleaning.plausible_trips(in_scope, study))
-        with cached(valid, TRIMMED_COLUMNS) as measures:
-            trim = outliers.fit_trim(measures, TRIMMED_COLUMNS, rank_error)
+        with set_aside(valid.select(*TRIMMED_COLUMNS)) as measures:
+            trim = outliers.fit_in_turn(measures, TRIMMED_COLUMNS, rank_error)
             first = (fence for fence in trim.fences if fence.column_name in cleaning.TRIP_MEASURES)
             return trim, fit_scales(outliers.within_fences(measures, first), STANDARDISED_COLUMNS)
 
@@ -106,7 +106,7 @@ def preprocess(
     study: Study = DEFAULT_STUDY,
     rank_error: float = DEFAULT_RANK_ERROR,
 ) -> dict:
-    """Write the curated table. Log and return the shapes per stage and the weather's null counts."""
+    """Write the curated table. Log and return the shapes per stage and the weather's nulls."""
     raw, export = inputs.trips(), inputs.weather()
     weather = weather_of_period(export, study.period)
     curation, stages, weather_nulls = together(
@@ -135,17 +135,10 @@ def settings_of(inputs: DataFolder, study: Study, rank_error: float) -> dict:
 
 
 def vectors_as_indexes(curated: DataFrame) -> DataFrame:
-    """Show each ``<prefix>_vec`` as the ``<prefix>_index`` it encodes, for tools without vectors."""
-    return curated.select(
-        *(
-            F.coalesce(hot_slot(field.name), vector_width(field.name)).alias(
-                f"{field.name.removesuffix('_vec')}_index"
-            )
-            if field.dataType == VECTOR
-            else field.name
-            for field in curated.schema
-        )
-    )
+    """Show each ``<prefix>_vec`` as the ``<prefix>_index`` that it encodes."""
+    vectors = [field.name for field in curated.schema if field.dataType == VECTOR]
+    decoded = curated.withColumns({name: encoded_index(name) for name in vectors})
+    return decoded.withColumnsRenamed({name: name.replace("_vec", "_index") for name in vectors})
 
 
 def _shapes_by_stage(

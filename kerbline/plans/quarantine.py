@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.cleaning import judge_trips
+from kerbline.operators.cleaning import check_trips
+from kerbline.sources.results import ResultFolder
 from kerbline.study import DEFAULT_STUDY, Study
 
 
 def quarantine(
-    raw: DataFrame, folder: str, study: Study = DEFAULT_STUDY
+    raw: DataFrame, results: ResultFolder, study: Study = DEFAULT_STUDY
 ) -> tuple[DataFrame, DataFrame]:
     """Write every row whole to ``verdict=accepted`` or ``verdict=rejected``, in one pass.
 
     Returns both as read back; the rejected rows have their ``reason`` and ``rules_broken``.
     """
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-    judged = judge_trips(raw, study).withColumn("verdict", verdict)
-    writer = judged.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="verdict")
-
-    stored = raw.sparkSession.read.schema(judged.schema).parquet(folder)
+    checked = check_trips(raw, study).withColumn("verdict", verdict)
+    stored = results.save("checked_trips", checked, partition_by="verdict")
     accepted = stored.where(F.col("verdict") == "accepted").select(raw.columns)
     return accepted, stored.where(F.col("verdict") == "rejected").drop("verdict")

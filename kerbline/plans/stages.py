@@ -1,7 +1,7 @@
 """Preprocessing, analysis and modelling in order, resumable after a stop."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from kerbline.plans.preprocess import preprocess, settings_of
 from kerbline.sources import storage
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.results import ResultFolder
 from kerbline.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
@@ -54,18 +55,22 @@ def run_stages(
             preprocess(inputs, table, study, rank_error)
             ran.append("preprocess")
 
-    def run_later_stage(stage: str, folder: str, job: Callable[[str], object]) -> None:
+    later_stages = {
+        "analyse": ("analysis", lambda results: analyse(table, results, inputs, study)),
+        "model": ("models", lambda results: compare_models(table, results)),
+    }
+    for stage, (folder, job) in later_stages.items():
         if stage not in stages:
-            return
-        edition, marker = table.manifest()["edition"], f"{folder}/_finished_edition.json"
+            continue
+        edition = table.manifest()["edition"]
+        results = ResultFolder(spark, f"{output_folder}/{folder}")
+        marker = results.path("_finished_edition.json")
         if rerun or storage.read_json(spark, marker) != edition:
             storage.write_json(spark, marker, None)
-            job(folder)
+            job(results)
             storage.write_json(spark, marker, edition)
             ran.append(stage)
 
-    run_later_stage("analyse", f"{output_folder}/analysis", lambda to: analyse(table, inputs, to, study))
-    run_later_stage("model", f"{output_folder}/models", lambda to: compare_models(table, to))
     log.info("stages run: %s; already finished: %s", ran, [s for s in stages if s not in ran])
     return ran
 

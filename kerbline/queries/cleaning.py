@@ -14,7 +14,7 @@ from kerbline.plans.quarantine import quarantine
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import raw_trips, study_trips
 from kerbline.sources.folder import DataFolder
-from kerbline.sources.storage import scratch_folder
+from kerbline.sources.results import scratch_results
 
 INPUT_TABLES = ("raw_trips", "hourly_weather", "public_holidays", "zone_lookup", "zone_shapes")
 
@@ -119,8 +119,8 @@ FROM {rows}"""
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected rows apart; return the rejected with the first rule they break."""
-    _, rejected = quarantine(raw_trips(spark, data_dir), scratch_folder(spark, "quarantine"))
+    """Store accepted and rejected rows apart; return the rejected, each with its reason."""
+    _, rejected = quarantine(raw_trips(spark, data_dir), scratch_results(spark, "quarantine"))
     return rejected.select(*TRIP_COLUMNS, "reason", "rules_broken")
 
 
@@ -136,7 +136,8 @@ FROM raw_trips WHERE ({sql.IS_VALID}) IS NOT TRUE"""
 def derive_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip's earnings, hourly earnings and their log, beside what they come from."""
     money = (finite(F.col(name)).alias(name) for name in ("tips", "driver_pay"))
-    trips = raw_trips(spark, data_dir).select("pickup_datetime", "pulocationid", "trip_time", *money)
+    raw = raw_trips(spark, data_dir)
+    trips = raw.select("pickup_datetime", "pulocationid", "trip_time", *money)
     return derive.with_log_scale(derive.with_earnings(trips), "earnings_per_hour")
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analysis import conditions
-from kerbline.operators import weather
+from kerbline.operators import profiling, weather
 from kerbline.operators.derive import with_time_parts
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.queries import shared_sql as sql
@@ -18,6 +18,14 @@ log = logging.getLogger(__name__)
 _PICKUP = ("hvfhs_license_num", "pickup_datetime", "pulocationid")
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the number of nulls in each column of the weather export."""
+    return profiling.null_counts(DataFolder(spark, data_dir).weather())
+
+
+NULL_COUNTS_SQL = r"""SELECT count(*) - count(COLUMNS('(.*)')) AS "\1_count" FROM hourly_weather"""
+
+
 def fill_weather_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the weather export, with the readings in use and dry hours named ``None``."""
     return weather.name_dry_hours(DataFolder(spark, data_dir).weather())
@@ -138,5 +146,5 @@ days AS (
     FROM range(DATE '2023-05-01', DATE '2023-12-01', INTERVAL 1 DAY) t(pickup_date) GROUP BY 1)
 SELECT is_public_holiday, hour_of_day, count(*) AS trip_count,
        count(*) / max(day_count) AS trips_per_day, avg(earnings_per_hour) AS avg_earnings_per_hour
-FROM (SELECT *, {sql.IS_HOLIDAY} AS is_public_holiday FROM valid) JOIN days USING (is_public_holiday)
-GROUP BY 1, 2"""
+FROM (SELECT *, {sql.IS_HOLIDAY} AS is_public_holiday FROM valid)
+JOIN days USING (is_public_holiday) GROUP BY 1, 2"""

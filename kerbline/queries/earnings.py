@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analysis import places, services, summaries
+from kerbline.operators.derive import with_log_scale, with_service_name
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import study_trips
@@ -138,6 +139,17 @@ boxed AS (
         FROM logs GROUP BY 1) USING (service_name))"""
 
 
+def label_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points behind the box plot: every trip's service name and log hourly earnings."""
+    trips = with_log_scale(with_service_name(study_trips(spark, data_dir)), "earnings_per_hour")
+    return trips.select("service_name", "earnings_per_hour", "log_earnings_per_hour")
+
+
+LABEL_SERVICES_SQL = f"""
+WITH {sql.TRIPS}, {_BOXED_TRIPS}
+SELECT service_name, earnings_per_hour, y AS log_earnings_per_hour FROM logs"""
+
+
 def service_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of log hourly earnings for each service, with exact quartiles."""
     return services.box_figures(study_trips(spark, data_dir))

@@ -90,12 +90,10 @@ FROM dense"""
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time span of the training months, the held-out month and the rest of the year."""
-    year = raw_trips(spark, data_dir).where(
-        Period.of_year(PERIOD.start.year).contains("pickup_datetime")
-    )
-    trips = with_time_parts(year)
+    year = Period.of_year(PERIOD.start.year)
+    trips = with_time_parts(raw_trips(spark, data_dir).where(year.contains("pickup_datetime")))
     train, test = split_by_month(trips, DEFAULT_STUDY.training.months, PERIOD.months[-1])
-    sets = {"train": train, "test": test, "unused": trips.where(~F.col("month").isin(PERIOD.months))}
+    unused = trips.where(~F.col("month").isin(PERIOD.months))
     spans = (
         rows.agg(
             F.lit(name).alias("split_name"),
@@ -103,7 +101,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
         )
-        for name, rows in sets.items()
+        for name, rows in {"train": train, "test": test, "unused": unused}.items()
     )
     return reduce(DataFrame.union, spans)
 

@@ -12,6 +12,7 @@ from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import raw_trips
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.results import scratch_results
 from kerbline.sources.storage import scratch_folder
 from kerbline.study import DEFAULT_STUDY
 
@@ -47,7 +48,7 @@ def curate_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyse_curated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and analysis; return the main figure of every item of every chart."""
     table = _curated_table(spark, data_dir, EXACT)
-    outputs = analyse(table, DataFolder(spark, data_dir), scratch_folder(spark, "analysis"))
+    outputs = analyse(table, scratch_results(spark, "analysis"), DataFolder(spark, data_dir))
     return headline_figures(outputs)
 
 
@@ -69,7 +70,7 @@ FROM curated GROUP BY 2"""
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and modelling; return the linear and the lasso model's held-out errors."""
     table = _curated_table(spark, data_dir, EXACT)
-    return modelling.compare_models(table, scratch_folder(spark, "models"))
+    return modelling.compare_models(table, scratch_results(spark, "models"))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

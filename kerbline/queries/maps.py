@@ -7,8 +7,7 @@ from kerbline.operators import zones
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import study_trips, study_zones
 from kerbline.sources.folder import DataFolder
-from kerbline.sources.results import save
-from kerbline.sources.storage import scratch_folder
+from kerbline.sources.results import scratch_results
 
 # Finds latitude by fixed-point iteration, and so checks the series that the library uses.
 _VERTICES = f"""
@@ -118,7 +117,7 @@ GROUP BY 1, 2, 3, 4, 5"""
 def export_zone_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone layer as GeoJSON, one feature per zone and line, and return the features."""
     features = zones.geojson_features(study_zones(spark, data_dir))
-    zones.write_geojson(features, scratch_folder(spark, "zone-features"))
+    zones.write_geojson(features, scratch_results(spark, "maps"))
     return features
 
 
@@ -142,11 +141,24 @@ FROM (SELECT pulocationid AS id FROM raw_trips
 WHERE id IS NOT NULL"""
 
 
+def join_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand and earnings by zone name, for the zones that have both trips and a shape."""
+    summary = summaries.by_zone(study_trips(spark, data_dir))
+    drawn = maps.bind_values(study_zones(spark, data_dir), summary, "inner")
+    return drawn.select("locationid", "shape_id", "zone_name", *summary.columns[1:])
+
+
+JOIN_ZONE_STATS_SQL = f"""
+WITH {sql.TRIPS}, {sql.ZONE_SUMMARY}, {_MAP_ZONES}
+SELECT locationid, shape_id, zone_name, zone_summary.* EXCLUDE (pulocationid)
+FROM map_zones JOIN zone_summary ON pulocationid = locationid"""
+
+
 def earnings_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the earnings map with its outlines; return each zone's classes and the top markers."""
     summary = summaries.by_zone(study_trips(spark, data_dir))
     layer = maps.earnings_layer(summary, study_zones(spark, data_dir))
-    return save(layer, scratch_folder(spark, "earnings-map")).drop("outline")
+    return scratch_results(spark, "maps").save("earnings_map", layer).drop("outline")
 
 
 EARNINGS_MAP_LAYER_SQL = f"""
@@ -171,7 +183,7 @@ def demand_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the demand map with its outlines; return each zone's pickups and colour class."""
     summary = summaries.by_zone(study_trips(spark, data_dir))
     layer = maps.demand_layer(summary, study_zones(spark, data_dir))
-    return save(layer, scratch_folder(spark, "demand-map")).drop("outline")
+    return scratch_results(spark, "maps").save("demand_map", layer).drop("outline")
 
 
 DEMAND_MAP_LAYER_SQL = f"""

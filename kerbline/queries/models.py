@@ -18,7 +18,7 @@ from kerbline.plans import modelling
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import feature_vectors, model_rows, study_trips
 from kerbline.sources.folder import DataFolder
-from kerbline.sources.storage import scratch_folder
+from kerbline.sources.results import scratch_results
 from kerbline.study import DEFAULT_STUDY
 
 _FIT_AND_ERROR = ("train_rows", "test_rows", "train_rmse", "rmse", "r2")
@@ -72,7 +72,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir)
     models = studies.fit_penalties(train, modelling.COMPARED_PENALTIES)
     trip = ("hvfhs_license_num", "pickup_datetime", "pulocationid", "trip_miles")
-    return modelling.write_holdout(test, models, scratch_folder(spark, "holdout"), keep=trip)
+    return modelling.write_holdout(test, models, scratch_results(spark, "holdout"), keep=trip)
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the linear model falls short: its error per service, weekday, hour, zone and weather."""
+    """Where the linear model falls short: its held-out error per level of each category."""
     return studies.errors_by_level(studies.holdout_predictions(_split(spark, data_dir)))
 
 
@@ -122,7 +122,7 @@ def borough_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees against the linear model: how much of the error lies in interactions?"""
-    return modelling.benchmark_trees(_split(spark, data_dir), scratch_folder(spark, "trees"))
+    return modelling.benchmark_trees(_split(spark, data_dir), scratch_results(spark, "trees"))
 
 
 def _split(spark: SparkSession, data_dir: str) -> Split:

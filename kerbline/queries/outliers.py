@@ -10,8 +10,7 @@ from kerbline.operators.outliers import EXACT
 from kerbline.operators.profiling import quartile_profile
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import raw_trips, study_trips
-from kerbline.sources.results import save
-from kerbline.sources.storage import scratch_folder
+from kerbline.sources.results import scratch_results
 
 _TRIMMED_TRIP = (*TRIP_COLUMNS, "earnings", "earnings_per_hour")
 _STEP_REPORT = (
@@ -57,7 +56,7 @@ def trim_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim with quartiles of 1% rank error, store the trips left, and report each step."""
     trips = study_trips(spark, data_dir).select(*_TRIMMED_TRIP)
     trim = outliers.fit_trim(trips)
-    save(trim.apply(trips), scratch_folder(spark, "trimmed-trips"))
+    scratch_results(spark, "trim").save("trimmed_trips", trim.apply(trips))
     return constant_table(spark, trim.steps(), _STEP_REPORT)
 
 
@@ -66,6 +65,7 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.compare_rules(study_trips(spark, data_dir), rank_error=EXACT)
 
 
+_MULTIPLIERS = {"textbook": "1.5e0", "scaled": "sqrt(ln(nullif(count(*), 0))) - 0.5"}
 OUTLIER_RULE_COMPARISON_SQL = f"WITH {sql.TRIPS}" + " UNION ALL".join(
     f"""
 SELECT '{measure}' AS column_name, '{rule}' AS rule_name, multiplier, lower_fence, upper_fence,
@@ -77,7 +77,7 @@ FROM (SELECT quantile_disc({measure}, 0.25) AS q1, quantile_disc({measure}, 0.75
              q3 + reach AS upper_fence
       FROM valid)"""
     for measure in sql.MEASURES
-    for rule, multiplier in (("textbook", "1.5e0"), ("scaled", "sqrt(ln(nullif(count(*), 0))) - 0.5"))
+    for rule, multiplier in _MULTIPLIERS.items()
 )
 
 

@@ -26,6 +26,7 @@ class CuratedTable:
 
     def write(self, trips: DataFrame, months: Sequence[int], **notes: object) -> None:
         """Replace the table. The manifest gets the months, the notes and a new ``edition``."""
+        storage.claim(self.spark, self.folder)
         storage.write_json(self.spark, self._manifest_file, None)
         write_by_month(trips, self.folder, months)
         manifest = {"edition": uuid.uuid4().hex, "months": list(months), **notes}

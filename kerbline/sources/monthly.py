@@ -18,6 +18,7 @@ def write_by_month(rows: DataFrame, folder: str, months: Sequence[int]) -> DataF
     shuffle: each task writes its own rows, however many of them one month holds.
     """
     spark = rows.sparkSession
+    storage.claim(spark, folder)
     month_folders = [f"{folder}/month={month}" for month in months]
     old_files = {path: storage.any_file(spark, path) for path in month_folders}
 

@@ -1,12 +1,32 @@
-"""Writing result tables."""
+"""The folder in which a job keeps its results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.sources import storage
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows in place of a folder's earlier content, and return them as read back.
 
-    Whatever is computed from the result starts at the files and does not repeat the work.
-    """
-    rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+class ResultFolder:
+    """Results by name. Saving under a name replaces the result of that name, and nothing else."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        storage.claim(spark, folder)
+        self.spark = spark
+        self.folder = folder
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write Parquet and return the rows as read back, so no later step repeats the work."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def save_lines(self, name: str, lines: DataFrame) -> None:
+        """Write a single text column, one value per line."""
+        lines.write.mode("overwrite").text(self.path(name))
+
+
+def scratch_results(spark: SparkSession, label: str) -> ResultFolder:
+    """A new result folder in the cluster's shared folder."""
+    return ResultFolder(spark, storage.scratch_folder(spark, label))

@@ -63,7 +63,8 @@ def read_holiday_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Stack holiday calendars by column position, whatever their headers say. Repeats stay."""
     if not paths:
         raise ValueError("at least one holiday calendar is needed")
-    return spark.read.options(**CSV_DIALECT).csv(list(paths), schema=schemas.PUBLIC_HOLIDAYS)
+    holidays = spark.read.options(**CSV_DIALECT).csv(list(paths), schema=schemas.PUBLIC_HOLIDAYS)
+    return holidays.select(schemas.PUBLIC_HOLIDAYS.names)
 
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:

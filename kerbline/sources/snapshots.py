@@ -34,6 +34,7 @@ class SnapshotTable:
 
     def publish(self, rows: DataFrame, **notes: object) -> None:
         """Make ``rows`` the current version. The notes take effect with it, or not at all."""
+        storage.claim(self.spark, self.folder)
         latest = self._latest()
         version = latest["version"] + 1 if latest else 0
         rows.write.parquet(self._slot(version), mode="overwrite")

@@ -3,11 +3,14 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OWNER_MARK = "_kerbline"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,6 +29,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a ``scratch_folder``, and remove it again when the block ends."""
+    folder = scratch_folder(spark, label)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a new or empty folder as one in which reruns may replace this library's output.
+
+    A folder with other content is refused, so that a mistyped path cannot cost anyone's data.
+    """
+    mark = f"{folder}/{OWNER_MARK}"
+    if exists(spark, mark):
+        return
+    if matching_paths(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} holds files that were not written by this library")
+    write_json(spark, mark, "Reruns replace the tables in this folder.")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)

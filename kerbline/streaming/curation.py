@@ -44,8 +44,8 @@ def curate_arrivals(
     """
     fences_file = f"{folder}/fences.json"
     if storage.read_json(inputs.spark, fences_file) is None:
-        history = valid_trips(inputs.trips(), study).where(study.training.contains("pickup_datetime"))
-        fitted = fit_trim(with_earnings(history), rank_error=rank_error)
+        history = inputs.trips().where(study.training.contains("pickup_datetime"))
+        fitted = fit_trim(with_earnings(valid_trips(history, study)), rank_error=rank_error)
         storage.write_json(inputs.spark, fences_file, asdict(fitted))
     trim = Trim.from_dict(storage.read_json(inputs.spark, fences_file))
 

@@ -44,7 +44,7 @@ def hourly_demand(
 def daily_retention(
     arrivals: DataFrame, folder: str, study: Study = DEFAULT_STUDY, interval: str | None = None
 ) -> LiveTable:
-    """Per pickup day, count the rows received, those that lack a value, and those that are valid."""
+    """Per pickup day, count the rows received, those that lack a value, and the valid ones."""
     values = (finite(F.col(name)) if name in TRIP_MEASURES else name for name in TRIP_COLUMNS)
     days = arrivals.groupBy(F.to_date("pickup_datetime").alias("pickup_day")).agg(
         F.count("*").alias("row_count"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbline.sources import storage
 from kerbline.sources.monthly import read_by_month
+from kerbline.sources.results import ResultFolder
 from kerbline.sources.snapshots import SnapshotTable
 
 
@@ -55,17 +55,15 @@ def log_corrections(
 
     Reading gives each key's row from the last batch that changed it.
     """
-    spark, store = aggregate.sparkSession, data_folder(folder)
+    store = ResultFolder(aggregate.sparkSession, data_folder(folder))
 
     def write(rows: DataFrame, batch_no: int) -> None:
-        rows.write.parquet(f"{store}/batch_no={batch_no}", mode="overwrite")
+        store.save(f"batch_no={batch_no}", rows)
 
     def read() -> DataFrame:
-        if not storage.exists(spark, store):
-            return spark.createDataFrame([], aggregate.schema)
         schema = StructType([*aggregate.schema, StructField("batch_no", LongType())])
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
-        versions = spark.read.schema(schema).parquet(store).withColumn("age", age)
+        versions = store.spark.read.schema(schema).parquet(store.folder).withColumn("age", age)
         return versions.where(F.col("age") == 1).select(aggregate.columns)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)

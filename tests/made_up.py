@@ -92,8 +92,9 @@ def constant_tables() -> dict[str, list]:
     mondays = [FIRST_HOUR + timedelta(weeks=week, hours=8) for week in range(31)]
     readings = [{"datetime": hour, "feelslike": 60.1, "precip": 0.1} for hour in mondays]
     readings[-1]["precip"] = None
+    trips = [trip(pickup_datetime=hour, trip_miles=1.1, tolls=0.7) for hour in mondays]
     return {
-        "raw_trips": [trip(pickup_datetime=hour, trip_miles=1.1, tolls=0.7) for hour in mondays * 3],
+        "raw_trips": trips * 3,
         "hourly_weather": readings,
         "zone_lookup": [(1, "North", "Only zone", "Core")],
         "zone_shapes": [(1, 1, [[square(1e6, 2e5, 900)]])],

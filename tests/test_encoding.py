@@ -47,7 +47,8 @@ def test_indexes_and_vectors_equal_those_of_mllib(spark):
 
 def test_a_saved_encoding_applies_to_new_rows(spark):
     columns = "x double, kind string"
-    fitted = fit_encoding(frame(spark, [(1.0, "a"), (2.0, "b"), (3.0, None)], columns), ["x"], ["kind"])
+    earlier = frame(spark, [(1.0, "a"), (2.0, "b"), (3.0, None)], columns)
+    fitted = fit_encoding(earlier, ["x"], ["kind"])
     loaded = Encoding.from_dict(json.loads(json.dumps(asdict(fitted))))
     seen, unseen = loaded.apply(frame(spark, [(4.0, "a"), (2.0, "c")], columns)).collect()
     assert (seen.x_standardised, seen.kind_index, list(seen.kind_vec)) == (2.0, 0, [1.0])

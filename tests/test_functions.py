@@ -31,7 +31,7 @@ def written_cents(amount):
 
 def test_half_cents_go_away_from_zero_and_their_neighbours_to_the_nearest(spark):
     chance = random.Random(1)
-    halves = [(chance.randrange(10**digits) + 0.5) / 100 for digits in range(1, 15) for _ in range(300)]
+    halves = [(chance.randrange(10**digits) + 0.5) / 100 for digits in [*range(1, 15)] * 300]
     near = [math.nextafter(half, side) for half in halves for side in (0, math.inf)]
     amounts = [1.005, 2.675, 0.125, 1e12, 1e308, *halves, *near]
     amounts += [-amount for amount in amounts] + list(NOT_NUMBERS)

@@ -12,13 +12,16 @@ from kerbline.functions.projection import EPSG_2263, LambertConic
 from kerbline.operators import zones
 from kerbline.queries import maps
 from kerbline.schemas import ZONE_SHAPES
+from kerbline.sources.results import ResultFolder
 from kerbline.sources.side_files import read_zone_features
 from tests.comparison import run_sql
 from tests.made_up import frame, square
 
 TRAPEZOID = [[0, 0], [4, 0], [3, 4], [0, 4], [0, 0]]
 # The worked example in Snyder's manual, on the Clarke 1866 ellipsoid.
-CONTINENTAL = LambertConic(6378206.4, 294.978698, (33, 45), origin_latitude=23, central_meridian=-96)
+CONTINENTAL = LambertConic(
+    6378206.4, 294.978698, parallels=(33, 45), origin_latitude=23, central_meridian=-96
+)
 
 
 def of_shape(spark, polygons, expression):
@@ -83,8 +86,9 @@ def test_features_hold_the_first_shape_of_each_listed_zone(spark, data_dir):
 def test_an_export_replaces_the_last_and_can_be_read_back(spark, awkward_dir, tmp_path):
     features = maps.export_zone_geojson(spark, awkward_dir)
     for _ in range(2):
-        zones.write_geojson(features, str(tmp_path))
-    read_back = read_zone_features(spark, str(tmp_path)).select("locationid", "geometry_type")
+        zones.write_geojson(features, ResultFolder(spark, str(tmp_path)))
+    exported = read_zone_features(spark, f"{tmp_path}/zones.geojsonl")
+    read_back = exported.select("locationid", "geometry_type")
     assert sorted(read_back.collect()) == sorted(features.select(read_back.columns).collect())
 
 

@@ -103,7 +103,8 @@ def test_approximate_curation_keeps_nearly_the_same_rows_and_reports(spark, smal
 
 
 def test_a_new_month_leaves_the_earlier_ones_untouched(spark, awkward_dir, tmp_path):
-    trips, store = valid_trips(raw_trips(spark, awkward_dir)), GrowingTripStore(spark, str(tmp_path))
+    trips = valid_trips(raw_trips(spark, awkward_dir))
+    store = GrowingTripStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         store.append(trips, DEFAULT_STUDY.holdout)
     store.start(trips, DEFAULT_STUDY.training)
@@ -124,8 +125,8 @@ def test_a_new_month_leaves_the_earlier_ones_untouched(spark, awkward_dir, tmp_p
 def test_deliveries_merge_once_in_any_order_and_across_a_stop(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    trips, day = valid_trips(raw_trips(spark, awkward_dir)), F.day("pickup_datetime")
-    deliveries = {"late": trips.where(day > 10), "none": trips.limit(0), "early": trips.where(day <= 10)}
+    trips, late = valid_trips(raw_trips(spark, awkward_dir)), F.day("pickup_datetime") > 10
+    deliveries = {"late": trips.where(late), "none": trips.limit(0), "early": trips.where(~late)}
     ZoneSummaryStore(spark, str(tmp_path)).merge("late", deliveries["late"])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(storage, "write_json", stop)

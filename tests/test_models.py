@@ -41,13 +41,15 @@ def holdout(rows):
 def group_errors(model, scored, key):
     """Per value of a key: trips, mean label, mean prediction and RMSE."""
     return [
-        (value, len(group), group[model.label].mean(), model.predict(group).mean(), model.rmse(group))
-        for value, group in scored.groupby(key)
+        (value, len(own), own[model.label].mean(), model.predict(own).mean(), model.rmse(own))
+        for value, own in scored.groupby(key)
     ]
 
 
 @pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
-@pytest.mark.parametrize(("query", "l1"), [(models.fit_linear_model, 0), (models.fit_lasso_model, 1)])
+@pytest.mark.parametrize(
+    ("query", "l1"), [(models.fit_linear_model, 0), (models.fit_lasso_model, 1)]
+)
 def test_weights(spark, data_dir, query, l1):
     train, _ = dense.split(dense.model_rows(data_dir))
     model, means = dense.fit(train, l1=l1), dense.terms(train).mean()
@@ -70,7 +72,7 @@ def test_ridge_and_elastic_net(spark, awkward_dir, train, holdout):
 
 def test_lasso_path(spark, medium_dir):
     train, holdout = dense.split(dense.model_rows(medium_dir))
-    fits = {strength: dense.fit(train, l1=strength) for strength in (3.0, 1.0, 0.3, 0.1, 0.03, 0.01)}
+    fits = {l1: dense.fit(train, l1=l1) for l1 in (3.0, 1.0, 0.3, 0.1, 0.03, 0.01)}
     assert_same_rows(
         models.lasso_path(spark, medium_dir).collect(),
         [
@@ -147,7 +149,10 @@ def test_models_of_the_curated_table(spark, awkward_dir):
     fits = {"linear": dense.fit(train), "lasso": dense.fit(train, l1=1)}
     assert_same_rows(
         jobs.compare_models(spark, awkward_dir).collect(),
-        [(name, len(train), len(holdout), m.intercept, *m.errors(holdout)) for name, m in fits.items()],
+        [
+            (name, len(train), len(holdout), model.intercept, *model.errors(holdout))
+            for name, model in fits.items()
+        ],
     )
 
 
@@ -161,7 +166,8 @@ def test_boosted_trees_do_about_as_well_on_the_held_out_month(spark, medium_dir)
     train, holdout = dense.split(dense.model_rows(medium_dir))
     scored = dense.seen(holdout, train)
     boosted, linear = sorted(models.boosted_tree_model(spark, medium_dir).collect())
-    assert_same_rows([linear], [("linear", len(train), len(scored), *dense.fit(train).errors(scored))])
+    errors = dense.fit(train).errors(scored)
+    assert_same_rows([linear], [("linear", len(train), len(scored), *errors)])
     assert boosted[:3] == ("boosted", len(train), len(scored))
     assert linear.rmse != boosted.rmse < 1.1 * linear.rmse
 
@@ -191,7 +197,8 @@ def test_penalties_and_metrics_mean_what_they_do_in_mllib(spark, penalty):
 
     own = fit(moments.measure(rows, Design("y", ("a", "b", "c"))), penalty)
     theirs = fit_on_vectors(vectors, penalty, "y")
-    assert list(own.weights.values()) == pytest.approx([theirs.intercept, *theirs.coefficients], abs=1e-4)
+    their_weights = [theirs.intercept, *theirs.coefficients]
+    assert list(own.weights.values()) == pytest.approx(their_weights, abs=1e-4)
 
     scored = scoring.predict(rows, own)
     evaluators = (RegressionEvaluator(labelCol="y", metricName=name) for name in ("rmse", "r2"))
@@ -200,7 +207,12 @@ def test_penalties_and_metrics_mean_what_they_do_in_mllib(spark, penalty):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(2, 30), st.integers(1, 40), st.sampled_from([1e-3, 0.1, 5]))
+@given(
+    seed=st.integers(0, 10**6),
+    rows=st.integers(2, 30),
+    columns=st.integers(1, 40),
+    l1=st.sampled_from([1e-3, 0.1, 5]),
+)
 def test_the_lasso_is_optimal_even_with_copied_columns_and_few_rows(seed, rows, columns, l1):
     chance = np.random.default_rng(seed)
     x = chance.normal(size=(rows, columns))[:, chance.integers(columns, size=columns)]
@@ -221,7 +233,8 @@ def test_a_saved_model_predicts_the_same_and_knows_its_levels(spark, tmp_path):
     model.save(spark, f"{tmp_path}/model.json")
     assert LinearModel.load(spark, f"{tmp_path}/model.json") == model
     new = frame(spark, [(10, "a", None), (10, "new", None)], columns)
-    assert [row.prediction for row in scoring.predict(new, model).collect()] == pytest.approx([24, 21])
+    predictions = [row.prediction for row in scoring.predict(new, model).collect()]
+    assert predictions == pytest.approx([24, 21])
     assert scoring.predict(new, model, seen_only=True).count() == 1
 
 

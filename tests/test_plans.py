@@ -8,10 +8,11 @@ from pyspark import StorageLevel
 from kerbline.cli import named_queries
 from kerbline.concurrency import together
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
-from kerbline.operators.reuse import cached
+from kerbline.operators.reuse import cached, set_aside
 from kerbline.plans.preprocess import curate, fit_curation
 from kerbline.queries import conditions
 from kerbline.queries.inputs import study_weather
+from kerbline.sources import storage
 from kerbline.sources.folder import DataFolder
 from tests.comparison import assert_matches_sql
 
@@ -94,19 +95,20 @@ def test_a_side_table_over_the_limit_is_shuffled_instead(spark, awkward_dir, set
     assert_matches_sql(rows, getattr(conditions, f"{name.upper()}_SQL"), awkward_dir)
 
 
-def test_a_cache_is_released_on_failure_unless_it_is_the_callers(spark):
-    with pytest.raises(ZeroDivisionError), cached(spark.range(3), ["id"]) as outer:
-        with cached(outer, ["id"]):
-            pass
-        assert outer.storageLevel != StorageLevel.NONE
-        raise ZeroDivisionError
-    assert outer.storageLevel == StorageLevel.NONE
+def test_rows_kept_for_several_passes_are_released_even_on_failure(spark):
+    with pytest.raises(ZeroDivisionError):
+        with set_aside(spark.range(3)) as stored, cached(stored) as kept:
+            files = stored.inputFiles()
+            assert kept.count() == 3 and kept.storageLevel != StorageLevel.NONE
+            raise ZeroDivisionError
+    assert kept.storageLevel == StorageLevel.NONE
+    assert files and not any(storage.exists(spark, file) for file in files)
 
 
 def test_actions_run_together_keep_their_order_properties_and_errors(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("kerbline.test", "inherited")
-    results = together(spark, spark.range(3).count, lambda: context.getLocalProperty("kerbline.test"))
+    context, key = spark.sparkContext, "kerbline.test"
+    context.setLocalProperty(key, "inherited")
+    results = together(spark, spark.range(3).count, lambda: context.getLocalProperty(key))
     assert results == [3, "inherited"]
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1, lambda: 1 / 0)

@@ -130,5 +130,7 @@ def test_the_sketched_box_follows_exactly_from_its_quartiles(spark, medium_dir):
             assert has_rank_near(hourly, round(math.expm1(quartile), 2), share)
         logs, reach = np.log1p(hourly), 1.5 * (box.q3 - box.q1)
         low, high = logs < box.q1 - reach, logs > box.q3 + reach
-        assert (box.trip_count, box.outliers_low, box.outliers_high) == (len(logs), sum(low), sum(high))
-        assert (box.whisker_low, box.whisker_high) == pytest.approx((logs[~low][0], logs[~high][-1]))
+        assert box.trip_count == len(logs)
+        assert (box.outliers_low, box.outliers_high) == (sum(low), sum(high))
+        assert box.whisker_low == pytest.approx(logs[~low][0])
+        assert box.whisker_high == pytest.approx(logs[~high][-1])

@@ -18,7 +18,8 @@ def is_plausible_size(drawn, total, fraction):
 
 @pytest.mark.parametrize("query", [samples.sample_trips, samples.sample_rows])
 def test_a_sample_is_an_even_repeatable_share_of_the_rows(spark, medium_dir, query):
-    everything, drawn = drop_columns(spark, medium_dir).collect(), query(spark, medium_dir).collect()
+    everything = drop_columns(spark, medium_dir).collect()
+    drawn = query(spark, medium_dir).collect()
     assert Counter(drawn) == Counter(query(spark, medium_dir).collect()) <= Counter(everything)
     assert is_plausible_size(len(drawn), len(everything), 0.05)
     for key in ("pulocationid", "hvfhs_license_num"):

@@ -18,6 +18,7 @@ from kerbline.functions.vectors import one_hot
 from kerbline.queries import files
 from kerbline.sources import monthly, side_files, storage
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.results import ResultFolder
 from kerbline.sources.snapshots import SnapshotTable
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, square, write_folder, write_table
@@ -165,6 +166,16 @@ def test_a_failed_write_leaves_the_month_as_it_was(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).collect() == [("a", 5)]
 
 
+def test_a_folder_of_someone_elses_files_is_not_written_to(spark, tmp_path):
+    theirs = tmp_path / "month=5" / "theirs.parquet"
+    write_table(theirs, [])
+    with pytest.raises(FileExistsError):
+        monthly.write_by_month(month_rows(spark, (5, "a")), str(tmp_path), [5])
+    with pytest.raises(FileExistsError):
+        ResultFolder(spark, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == [theirs.parent, theirs]
+
+
 def test_chunks_are_read_by_pattern_under_the_declared_schema(spark, tmp_path):
     chunk = month_rows(spark, (5, "undeclared")).withColumn("vec", one_hot(F.lit(1), 2))
     for name in ("chunk_5.parquet", "backup_5.parquet"):

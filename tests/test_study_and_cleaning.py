@@ -10,6 +10,7 @@ from kerbline.operators import cleaning, derive
 from kerbline.plans.quarantine import quarantine
 from kerbline.schemas import RAW_TRIPS
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.results import ResultFolder
 from tests.comparison import assert_same_rows
 from tests.made_up import NOT_NUMBERS, frame, trip
 
@@ -47,7 +48,7 @@ def test_each_limit_falls_on_the_right_side(spark):
         *(({"tips": value}, "tips") for value in NOT_NUMBERS),
     ]
     trips = frame(spark, [trip(**changes) for changes, _ in cases], RAW_TRIPS)
-    reasons = [row.reason for row in cleaning.judge_trips(trips).collect()]
+    reasons = [row.reason for row in cleaning.check_trips(trips).collect()]
     assert reasons == [reason for _, reason in cases]
     assert cleaning.valid_trips(trips).count() == reasons.count(None)
 
@@ -73,7 +74,7 @@ def test_derived_columns_of_one_trip(spark):
 
 def test_accepted_and_rejected_rows_together_are_the_input(spark, awkward_dir, tmp_path):
     raw = DataFolder(spark, awkward_dir).trips()
-    quarantine(raw, str(tmp_path))
-    accepted, rejected = quarantine(raw, str(tmp_path))
+    for _ in range(2):
+        accepted, rejected = quarantine(raw, ResultFolder(spark, str(tmp_path)))
     assert rejected.where(F.isnull("reason")).isEmpty()
     assert_same_rows(accepted.union(rejected.select(raw.columns)).collect(), raw.collect())
