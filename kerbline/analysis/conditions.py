@@ -20,7 +20,7 @@ DEGREES_PER_BAND = 10
 def by_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Demand and earnings per precipitation type and band of felt temperature."""
     hours = trips.groupBy("pickup_hour").agg(*summaries.earnings_subtotals())
-    band = F.floor(F.col("feelslike") / DEGREES_PER_BAND) * DEGREES_PER_BAND
+    band = F.try_multiply(F.floor(F.col("feelslike") / DEGREES_PER_BAND), F.lit(DEGREES_PER_BAND))
     trip_count, mean = summaries.demand_and_earnings_of_subtotals()
     return (
         hours.join(weather.dropna(subset="feelslike"), F.col("pickup_hour") == F.col("datetime"))

@@ -96,9 +96,9 @@ def test_a_side_table_over_the_limit_is_shuffled_instead(spark, awkward_dir, set
 
 
 def test_rows_kept_for_several_passes_are_released_even_on_failure(spark):
-    with pytest.raises(ZeroDivisionError):
-        with set_aside(spark.range(3)) as stored, cached(stored) as kept:
-            files = stored.inputFiles()
+    with pytest.raises(ZeroDivisionError), set_aside(spark.range(3)) as stored:
+        files = stored.inputFiles()
+        with cached(stored) as kept:
             assert kept.count() == 3 and kept.storageLevel != StorageLevel.NONE
             raise ZeroDivisionError
     assert kept.storageLevel == StorageLevel.NONE
