@@ -7,6 +7,7 @@ What is shuffled and collected grows with the number of levels, not with the num
 
 from __future__ import annotations
 
+import logging
 from collections import Counter, defaultdict
 from collections.abc import Hashable
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from kerbline.models.design import INTERCEPT, LEVEL_MARK, Design
 
+log = logging.getLogger(__name__)
+
 # The most sums that are collected, over all segments, and the most indicators in one model.
 MAX_TERM_PAIRS = 2_000_000
 MAX_INDICATORS = 4096
@@ -57,6 +60,8 @@ class Moments:
         left, right = ([slots[pair[side]] for pair in self.sums] for side in (0, 1))
         matrix = np.zeros((len(slots), len(slots)))
         matrix[left, right] = matrix[right, left] = list(self.sums.values())
+        if overflowed := [term for term in slots if np.isinf(self.sums[term, term])]:
+            log.warning("the squares of %s overflow, so no weight is fitted from them", overflowed)
         return matrix / self.rows
 
 

@@ -26,6 +26,7 @@ from kerbline.operators.weather import (
     weather_of_period,
 )
 from kerbline.schemas import CURATED_TRIPS, VECTOR
+from kerbline.sources import storage
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
 from kerbline.study import DEFAULT_STUDY, Study
@@ -106,7 +107,7 @@ def preprocess(
     study: Study = DEFAULT_STUDY,
     rank_error: float = DEFAULT_RANK_ERROR,
 ) -> dict:
-    """Write the curated table. Log and return the shapes per stage and the weather's nulls."""
+    """Write the curated table and, beside it, the returned report on row losses and nulls."""
     raw, export = inputs.trips(), inputs.weather()
     weather = weather_of_period(export, study.period)
     curation, stages, weather_nulls = together(
@@ -126,7 +127,9 @@ def preprocess(
     raw_rows, _ = shapes["raw"]
     share_kept = curation.trim.rows_left / raw_rows if raw_rows else None
     log.info("rows and columns by stage: %s; share of trips kept: %s", shapes, share_kept)
-    return {"shapes": shapes, "share_kept": share_kept, "weather_nulls": weather_nulls}
+    report = {"shapes": shapes, "share_kept": share_kept, "weather_nulls": weather_nulls}
+    storage.write_json(inputs.spark, f"{table.folder}/_report.json", report)
+    return report
 
 
 def settings_of(inputs: DataFolder, study: Study, rank_error: float) -> dict:

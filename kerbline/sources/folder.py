@@ -42,9 +42,13 @@ class DataFolder:
         return stream_trips(self.spark, self.trips_path, files_per_batch)
 
     def weather(self) -> DataFrame:
+        """CSV exports may have further columns in any order, but must all have one header."""
         if path := self._text_form("hourly_weather", "csv"):
-            weather = side_files.read_weather_csv(self.spark, path, **_QUOTED_TEXT_AS_WRITTEN)
-            return weather.select(schemas.HOURLY_WEATHER.names)
+            schema = side_files.schema_of_header(self.spark, path, schemas.HOURLY_WEATHER)
+            export = side_files.read_weather_csv(
+                self.spark, path, schema, enforceSchema=False, **_QUOTED_TEXT_AS_WRITTEN
+            )
+            return export.drop("file_name")
         return self.parquet("hourly_weather", schemas.HOURLY_WEATHER)
 
     def holidays(self) -> DataFrame:

@@ -34,6 +34,13 @@ def unpack_files(bundle: DataFrame, folder: str) -> None:
     bundle.select("file_name", "file_text").write.partitionBy("file_name").text(folder)
 
 
+def schema_of_header(spark: SparkSession, path: str, known: StructType) -> StructType:
+    """The columns that a CSV header names, with their ``known`` types or else as text."""
+    kinds = {field.name: field.dataType for field in known}
+    names = spark.read.options(**CSV_DIALECT).csv(path).columns
+    return schemas.layout(**{name: kinds.get(name.lower(), schemas.TEXT) for name in names})
+
+
 def read_weather_csv(
     spark: SparkSession,
     path: str,

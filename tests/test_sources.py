@@ -130,7 +130,9 @@ def test_a_data_folder_takes_published_files(spark, tmp_path):
     for month, kind in (("2023-05", schemas.INT), ("late/2023-06", schemas.LONG)):
         path = tmp_path / f"raw_trips.parquet/{month}.parquet"
         write_table(path, [(7,)], schemas.layout(PULocationID=kind))
-    (tmp_path / "hourly_weather.csv").write_text(f"{WEATHER_HEADER}\n2023-05-01T00:00:00,1,2\n")
+    (tmp_path / "hourly_weather.csv").write_text(
+        "name,datetime,dew,feelslike,precip,preciptype\nCity,2023-05-01T00:00:00,1,2,0,\n"
+    )
     (tmp_path / "public_holidays.csv").write_text("Date,Holiday,WeekDay\n2023-05-01,A,Monday\n")
     (tmp_path / "zone_lookup.csv").write_text(DIRTY_FILES["lookup_1.csv"])
     (tmp_path / "zone_shapes.geojsonl").write_text(DIRTY_FILES["shapes_1.geojsonl"])
