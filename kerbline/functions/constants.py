@@ -25,6 +25,11 @@ def constant_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows. The limit lets the optimiser see that, and start no Python worker to find out."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def level_position(column: T.StructField, levels: Sequence[str]) -> Column:
     """Where the column's value, as text, stands in ``levels``, from 0; null if it is not there.
 

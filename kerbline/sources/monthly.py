@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.functions.constants import empty_table
 from kerbline.sources import storage
 from kerbline.study import Period
 
@@ -52,7 +53,8 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str, schema: StructTy
     The month may be in the chunk's name (``month=*``) or in its files (``chunk_*.parquet``).
     Declared columns that are not stored are null, and undeclared ones are not read.
     """
-    if storage.exists(spark, folder) and not storage.matching_paths(spark, f"{folder}/{pattern}"):
-        return spark.createDataFrame([], schema)
+    chunks = storage.matching_paths(spark, f"{folder}/{pattern}")
+    if not chunks and storage.exists(spark, folder):
+        return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", folder)
-    return reader.parquet(f"{folder}/{pattern}").select(schema.names)
+    return reader.parquet(*(chunks or [folder])).select(schema.names)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbline.functions.constants import empty_table
 from kerbline.sources import storage
 
 
@@ -24,7 +25,7 @@ class SnapshotTable:
         """The current version, or no rows. It stays readable until it is two versions old."""
         commit = self._latest()
         if commit is None:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._slot(commit["version"]))
 
     def notes(self) -> dict:

@@ -12,6 +12,8 @@ from kerbline.sources.monthly import read_by_month
 from kerbline.sources.results import ResultFolder
 from kerbline.sources.snapshots import SnapshotTable
 
+CORRECTION_FOLDERS = 20
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -53,21 +55,29 @@ def log_corrections(
 ) -> LiveTable:
     """Store only the keys that each batch changes; for aggregates too large to rewrite.
 
-    Reading gives each key's row from the last batch that changed it.
+    Reading gives each key's row from the last batch that changed it. The batches fill a ring of
+    folders, which is folded into a settled table before it is reused, so the store does not grow
+    with the age of the stream.
     """
-    store = ResultFolder(aggregate.sparkSession, data_folder(folder))
-
-    def write(rows: DataFrame, batch_no: int) -> None:
-        store.save(f"batch_no={batch_no}", rows)
+    spark, store = aggregate.sparkSession, data_folder(folder)
+    schema = StructType([*aggregate.schema, StructField("batch_no", LongType())])
+    settled = SnapshotTable(spark, f"{store}/settled", schema)
+    recent = ResultFolder(spark, f"{store}/recent")
 
-    def read() -> DataFrame:
-        schema = StructType([*aggregate.schema, StructField("batch_no", LongType())])
+    def latest() -> DataFrame:
+        changes = spark.read.schema(schema).parquet(recent.folder, recursiveFileLookup=True)
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
-        versions = store.spark.read.schema(schema).parquet(store.folder).withColumn("age", age)
-        return versions.where(F.col("age") == 1).select(aggregate.columns)
+        versions = settled.read().union(changes).withColumn("age", age)
+        return versions.where(F.col("age") == 1).drop("age")
+
+    def write(rows: DataFrame, batch_no: int) -> None:
+        lap, slot = divmod(batch_no, CORRECTION_FOLDERS)
+        if lap and not slot:
+            settled.publish(latest())
+        recent.save(f"slot_{slot}", rows.withColumn("batch_no", F.lit(batch_no).cast("long")))
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
-    return LiveTable(_start(writer, folder, interval), read)
+    return LiveTable(_start(writer, folder, interval), lambda: latest().drop("batch_no"))
 
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

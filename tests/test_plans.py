@@ -9,6 +9,7 @@ from kerbline.cli import named_queries
 from kerbline.concurrency import together
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbline.operators.reuse import cached, set_aside
+from kerbline.operators.weather import join_weather
 from kerbline.plans.preprocess import curate, fit_curation
 from kerbline.queries import conditions
 from kerbline.queries.inputs import study_weather
@@ -95,6 +96,19 @@ def test_a_side_table_over_the_limit_is_shuffled_instead(spark, awkward_dir, set
     assert_matches_sql(rows, getattr(conditions, f"{name.upper()}_SQL"), awkward_dir)
 
 
+def test_a_hot_hour_is_split_when_the_weather_is_shuffled(spark, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, "10")
+    for threshold in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        set_conf(f"spark.sql.adaptive.{threshold}", "4k")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    hour = "timestampadd(HOUR, {}, TIMESTAMP_NTZ '2023-05-01') AS {}"
+    a_third_at_once = hour.format("if(id % 3 = 0, 0, id % 1000)", "pickup_hour")
+    trips = spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id)", a_third_at_once)
+    joined = join_weather(trips, spark.range(1000).selectExpr(hour.format("id", "datetime")))
+    assert len(joined.collect()) == 90_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_rows_kept_for_several_passes_are_released_even_on_failure(spark):
     with pytest.raises(ZeroDivisionError), set_aside(spark.range(3)) as stored:
         files = stored.inputFiles()

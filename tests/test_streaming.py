@@ -15,7 +15,7 @@ from kerbline.queries import streams
 from kerbline.queries.inputs import model_rows
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.trips import stream_trips
-from kerbline.streaming import curation, monitors
+from kerbline.streaming import curation, monitors, sinks
 from kerbline.streaming.scoring import daily_error, score_arrivals
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -57,6 +57,14 @@ def test_monitors(spark, awkward_dir, tmp_path, start, statement):
     assert_matches_sql(run_with_a_stop(spark, tmp_path, start), statement, awkward_dir)
 
 
+@pytest.mark.parametrize("ring", [1, 2])
+def test_corrections_outlive_their_folders(spark, awkward_dir, tmp_path, monkeypatch, ring):
+    monkeypatch.setattr(sinks, "CORRECTION_FOLDERS", ring)
+    stored = run_with_a_stop(spark, tmp_path, monitors.hourly_demand)
+    assert_matches_sql(stored, streams.STREAM_HOURLY_DEMAND_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("live/data/recent/slot_*"))) == ring
+
+
 def test_curation_keeps_its_fences_when_the_history_changes(spark, awkward_dir, tmp_path):
     inputs = shutil.copytree(awkward_dir, tmp_path / "inputs")
 
