@@ -78,19 +78,20 @@ def gap_by_zone(trips: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     rules = scope_rules(study)
     values = weighted_values(trips.where(rules["zone"] & rules["service"]), _HOURLY, groups)
     quantiles = grouped_quantiles(values, groups, shares, few_groups=True)
-    prefixes = {code: name.lower() for code, name in study.services.items()}
 
     def of_service(code: str, figure: str) -> Column:
         return F.max(F.when(F.col("hvfhs_license_num") == code, F.col(figure)))
 
-    first, second, *_ = prefixes
-    return quantiles.groupBy("pulocationid").agg(
-        *(F.zeroifnull(of_service(c, "rows")).alias(f"{p}_trips") for c, p in prefixes.items()),
-        *(of_service(c, name).alias(f"{p}_{name}") for name in shares for c, p in prefixes.items()),
-        F.try_divide(of_service(first, "median"), of_service(second, "median")).alias(
-            "median_ratio"
-        ),
-    )
+    names = {code: name.lower() for code, name in study.services.items()}
+    sizes = [F.zeroifnull(of_service(code, "rows")).alias(f"{names[code]}_trips") for code in names]
+    figures = [
+        of_service(code, share).alias(f"{names[code]}_{share}")
+        for share in shares
+        for code in names
+    ]
+    first, second, *_ = (of_service(code, "median") for code in names)
+    ratio = F.try_divide(first, second).alias("median_ratio")
+    return quantiles.groupBy("pulocationid").agg(*sizes, *figures, ratio)
 
 
 def _log_hourly_counts(trips: DataFrame, study: Study) -> DataFrame:

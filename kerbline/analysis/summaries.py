@@ -38,7 +38,10 @@ def demand_and_earnings_of_subtotals() -> list[Column]:
 
 
 def zone_rank(measure: str, *within: str) -> Column:
-    """The zones' places from 1 by a measure, highest first; ties go to the lower zone id."""
+    """The zones' places from 1 by a measure, highest first; ties go to the lower zone id.
+
+    It is for summaries, where a window holds one row per zone, and not for trips.
+    """
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(measure), "pulocationid"))
 
 
@@ -49,6 +52,7 @@ def by_zone(trips: DataFrame) -> DataFrame:
 
 
 def by_hour_and_weekday(trips: DataFrame) -> DataFrame:
+    """Demand and earnings for each of the week's 168 hours that has trips."""
     slot = ["hour_of_day", "day_of_week"]
     return trips.dropna(subset=slot).groupBy(*slot).agg(*demand_and_earnings())
 

@@ -27,6 +27,6 @@ def split_by_month(rows: DataFrame, train_months: Sequence[int], test_month: int
 
 
 def split_by_pickup(rows: DataFrame, study: Study = DEFAULT_STUDY) -> Split:
-    """Split on the pickup time, a stored column, so that the filters reach a scan of raw trips."""
+    """Split on the pickup time into a study's training months and its held-out month."""
     periods = (study.training, study.holdout)
     return Split(*(rows.where(period.contains("pickup_datetime")) for period in periods))

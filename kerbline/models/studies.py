@@ -148,10 +148,12 @@ def line_baseline(
     mse = F.abs(var_y - 2 * slope * cov + slope * slope * var_x) + bias * bias
 
     names = rows.sparkSession.tvf.explode(F.lit(list(periods))).toDF("split_name")
-    return names.join(measured.withColumns(line), "split_name", "left").select(
+    both_sets = names.join(measured, "split_name", "left")
+    return both_sets.withColumns(line).select(
         "split_name",
         F.zeroifnull("trip_count").alias("trip_count"),
-        *(F.max(name).over(Window.partitionBy()).alias(name) for name in line),
+        intercept,
+        slope,
         F.sqrt(mse).alias("rmse"),
         (1 - F.try_divide(mse, var_y)).alias("r2"),
     )

@@ -53,6 +53,7 @@ def trip_rules(study: Study = DEFAULT_STUDY) -> dict[str, Column]:
 
 
 def is_valid(study: Study = DEFAULT_STUDY) -> Column:
+    """True for a trip that passes every rule; false or null for any other."""
     return all_of(trip_rules(study).values())
 
 

@@ -29,6 +29,7 @@ Levels = Mapping[str, Sequence[str]]
 
 
 def prefix(column: str) -> str:
+    """How the names of a category's index and vector columns start."""
     return TRIP_CATEGORIES.get(column, column)
 
 

@@ -30,6 +30,7 @@ class Encoding:
 
 
 def fit_encoding(rows: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> Encoding:
+    """Fit the scales of some measures and the levels of some categories on the same rows."""
     scales, levels = together(
         rows.sparkSession, lambda: fit_scales(rows, measures), lambda: fit_levels(rows, categories)
     )

@@ -30,6 +30,7 @@ TRIMMED_COLUMNS = (*TRIP_MEASURES, "earnings", "earnings_per_hour")
 
 
 def scaled_multiplier(rows: int) -> float | None:
+    """How many interquartile ranges a fence over this many rows reaches; None for no rows."""
     return math.sqrt(math.log(rows)) - 0.5 if rows else None
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import polygons as geometry
 from kerbline.functions.projection import EPSG_2263, LambertConic
+from kerbline.operators.reuse import computed_once
 from kerbline.sources.results import ResultFolder
 
 
@@ -16,7 +17,7 @@ def in_degrees(shapes: DataFrame, projection: LambertConic = EPSG_2263) -> DataF
 def list_vertices(outlines: DataFrame) -> DataFrame:
     """One row per vertex, with its polygon, ring and vertex numbers from 0."""
     keys = ["shape_id", "locationid"]
-    nested = outlines.withColumnRenamed("outline", "part")
+    nested = computed_once(outlines, ["outline"]).withColumnRenamed("outline", "part")
     for number in ("polygon_no", "ring_no", "vertex_no"):
         nested = nested.select(*keys, F.posexplode("part").alias(number, "part"))
         keys.append(number)

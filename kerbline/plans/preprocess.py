@@ -88,11 +88,18 @@ def curate(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Turn raw trips into curated rows, in one scan and with no shuffle."""
-    kept = curation.trim.apply(with_earnings(cleaning.valid_trips(raw, study)))
-    # A write by month needs this order. Sorting now spares it a sort of rows widened by vectors.
-    rows = with_time_parts(kept).sortWithinPartitions("month")
-    rows = join_weather(rows, curation.weather.apply(weather))
-    rows = curation.trips.apply(with_holiday_flag(rows, holidays, study.period))
+    rows = (
+        cleaning.valid_trips(raw, study)
+        .transform(with_earnings)
+        .transform(curation.trim.apply)
+        .transform(with_time_parts)
+        .transform(join_weather, weather)
+        .transform(with_holiday_flag, holidays, study.period)
+        # A write by month needs this order, and the rows are far narrower before their vectors.
+        .sortWithinPartitions("month")
+        .transform(curation.trips.apply)
+        .transform(curation.weather.apply)
+    )
 
     columns = [F.col(field.name).cast(field.dataType) for field in CURATED_TRIPS]
     if curation.weather.scales["precip"].deviation is None:

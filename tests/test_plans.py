@@ -75,13 +75,17 @@ class TestStaticPlans:
         assert largest_method(rows) < LARGEST_COMPILED_METHOD
         assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(rows))
 
-    def test_curation_never_shuffles_trips(self, spark, small_dir):
+    def test_curation_never_shuffles_trips_and_ends_in_month_order(self, spark, small_dir):
         inputs, weather = DataFolder(spark, small_dir), study_weather(spark, small_dir)
         curation = fit_curation(inputs.trips(), weather)
         rows = curate(inputs.trips(), weather, inputs.holidays(), curation)
         assert re.findall(r"\bExchange \w+\(?(\w*)", plan_of(rows)) == ["holiday_date"]
+        assert re.search("Sort|Join|Generate", plan_of(rows))[0] == "Sort"
         assert largest_method(rows) < LARGEST_COMPILED_METHOD
 
+    def test_vertices_are_projected_once(self, spark, small_dir):
+        assert plan_of(QUERIES["reproject_shapes"](spark, small_dir)).count("ATAN2") == 1
+
     def test_a_month_is_read_from_its_folder_alone(self, spark, small_dir):
         november = QUERIES["write_trips_by_month"](spark, small_dir).where("month = 11")
         assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 11", plan_of(november))
