@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -81,7 +81,10 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    content = json.dumps(value, indent=1).encode()
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
@@ -104,6 +107,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="kerbline-")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
