@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from kerbline import schemas
 
@@ -25,6 +25,13 @@ CSV_DIALECT = {
 # How the zone list writes a missing name.
 NOT_AVAILABLE = "N/A"
 
+_NUMBER = r"^\s*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Inf(inity)?)|NaN)\s*$"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_malformed",
+}
+
 
 def unpack_files(bundle: DataFrame, folder: str) -> None:
     """Write each ``file_text`` of a table of delivered files to ``folder/file_name=<name>/``.
@@ -52,31 +59,25 @@ def read_weather_csv(
     With ``schema=None`` names come from the header and types from an extra pass over the text.
     ``options`` are those of Spark's CSV reader.
     """
-    reader = spark.read.options(**{**CSV_DIALECT, **options})
     if schema is None:
-        found = reader.csv(path, inferSchema=True).dtypes
+        found = spark.read.options(**CSV_DIALECT | options).csv(path, inferSchema=True).schema
         # Inference takes clock times for instants in the session's zone.
-        schema = ", ".join(
-            f"`{name}` {'timestamp_ntz' if kind == 'timestamp' else kind}" for name, kind in found
-        )
-    weather = reader.csv(path, schema=schema)
-    if "file_name" not in weather.columns:
-        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        weather = weather.withColumn("file_name", F.url_decode(escaped))
-    return weather.select("file_name", *(name for name in weather.columns if name != "file_name"))
+        kinds = {field.name: field.dataType for field in found}
+        instants = (name for name, kind in kinds.items() if kind == TimestampType())
+        schema = schemas.layout(**kinds | dict.fromkeys(instants, schemas.CLOCK))
+    return _read_csv(spark, [path], schema, **options)
 
 
 def read_holiday_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Stack holiday calendars by column position, whatever their headers say. Repeats stay."""
     if not paths:
         raise ValueError("at least one holiday calendar is needed")
-    holidays = spark.read.options(**CSV_DIALECT).csv(list(paths), schema=schemas.PUBLIC_HOLIDAYS)
-    return holidays.select(schemas.PUBLIC_HOLIDAYS.names)
+    return _read_csv(spark, list(paths), schemas.PUBLIC_HOLIDAYS).drop("file_name")
 
 
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the list of zone names. ``N/A`` is null; all other text is kept as it is."""
-    lookup = spark.read.options(**CSV_DIALECT).csv(path, schema=schemas.ZONE_LOOKUP)
+    lookup = _read_csv(spark, [path], schemas.ZONE_LOOKUP)
     key, *names = schemas.ZONE_LOOKUP.names
     return lookup.select(key, *(F.nullif(name, F.lit(NOT_AVAILABLE)).alias(name) for name in names))
 
@@ -84,31 +85,68 @@ def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_zone_features(spark: SparkSession, path: str) -> DataFrame:
     """Read one GeoJSON feature per line into the layout of the zone shapes.
 
-    A Polygon nests one level less deeply than a MultiPolygon, so no fixed schema fits both: lines
-    are parsed as variants, and their coordinates typed by ``geometry_type``. Other geometries
-    have null polygons, and a line that is not one JSON object gives no row.
+    A Polygon nests one level less deeply than a MultiPolygon, so no fixed schema fits both: the
+    coordinates are read as text, and then typed by ``geometry_type``. Other geometries have null
+    polygons, and a line that is not one JSON object gives no row. Of a repeated member the last
+    counts.
     """
     # The parser ignores whatever follows a complete value; inside brackets that is an error.
-    as_list = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    features = (
-        spark.read.text(path)
-        .where(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"))
-        .select(as_list.try_cast("array<variant>").alias("values"))
-        .select(F.explode(F.when(F.size("values") == 1, F.col("values"))).alias("feature"))
+    one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    members = "properties string, geometry string, _malformed string"
+    lines = spark.read.text(path).where(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & one_value)
+    features = lines.select(F.inline(F.array(F.from_json("value", members, _STRICT_JSON))))
+    features = features.where(F.isnull("_malformed")).select(
+        F.from_json("properties", "OBJECTID string, LocationID string").alias("properties"),
+        F.from_json("geometry", "type string, coordinates string").alias("geometry"),
     )
 
-    def member(where: str, kind: str) -> Column:
-        return F.try_variant_get("feature", f"$.{where}", kind)
+    def number(name: str) -> Column:
+        return F.col(f"properties.{name}").try_cast("decimal(38, 9)").try_cast("bigint")
 
-    geometry_type = member("geometry.type", "string")
-    several = member("geometry.coordinates", schemas.POLYGONS.simpleString())
-    single = member("geometry.coordinates", schemas.POLYGONS.elementType.simpleString())
+    geometry_type = F.col("geometry.type")
+    several = F.from_json("geometry.coordinates", schemas.POLYGONS)
+    single = F.from_json("geometry.coordinates", schemas.POLYGONS.elementType)
     polygons = F.when(geometry_type == "MultiPolygon", several).when(
         (geometry_type == "Polygon") & single.isNotNull(), F.array(single)
     )
     return features.select(
-        member("properties.OBJECTID", "bigint").alias("shape_id"),
-        member("properties.LocationID", "bigint").alias("locationid"),
+        number("OBJECTID").alias("shape_id"),
+        number("LocationID").alias("locationid"),
         geometry_type.alias("geometry_type"),
         polygons.alias("polygons"),
     )
+
+
+def _read_csv(
+    spark: SparkSession, paths: list[str], schema: StructType, **options: object
+) -> DataFrame:
+    """The ``file_name`` and typed cells of each line, mending two habits of Spark's reader.
+
+    It takes ``72F`` for a number, as Java does, so decimals are read as text and checked first.
+    And unless cells may span lines it skips a line of spaces, so those are fetched separately.
+    """
+    fields = [field for field in schema if field.name != "file_name"]
+    decimals = [field.name for field in fields if field.dataType == schemas.DOUBLE]
+    as_read = {f.name: schemas.TEXT if f.name in decimals else f.dataType for f in schema}
+    rows = spark.read.options(**CSV_DIALECT | options).csv(paths, schemas.layout(**as_read))
+
+    def cell(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.name in decimals:
+            value = F.when(value.rlike(_NUMBER), value).try_cast(field.dataType)
+        return value.alias(field.name)
+
+    rows = rows.select(_file_name(rows), *map(cell, fields))
+    if options.get("multiLine") or not fields:
+        return rows
+    lines = spark.read.text(paths).where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+    first_cell = F.col("value").try_cast(fields[0].dataType).alias(fields[0].name)
+    return rows.unionByName(lines.select(_file_name(lines), first_cell), allowMissingColumns=True)
+
+
+def _file_name(rows: DataFrame) -> Column:
+    """The name under which ``unpack_files`` wrote a row's file, or else the file's own."""
+    if "file_name" in rows.columns:
+        return F.col("file_name")
+    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
