@@ -65,6 +65,12 @@ def test_clock_times_are_cut_as_stored(spark):
     assert labels == ["2024-03", "1969-12", "2023-11", "unknown"]
 
 
+def test_two_hour_starts_fit_in_one_projection(spark):
+    both = F.array(clock.hour_start("x"), clock.hour_start(F.expr("x + INTERVAL 40 MINUTES")))
+    found = evaluate(spark, [datetime(2023, 5, 1, 8, 30)], "timestamp_ntz", both)
+    assert found == [[datetime(2023, 5, 1, 8), datetime(2023, 5, 1, 9)]]
+
+
 @pytest.mark.parametrize(
     ("kind", "levels", "values"),
     [
