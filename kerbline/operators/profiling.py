@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import is_finite, varies
+from kerbline.functions.numbers import finite, is_finite, varies
 from kerbline.operators.quantiles import QUARTILES, sketch_quantiles
 
 
@@ -63,7 +63,8 @@ def quartile_profile(
 def correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Each column's Pearson correlation with a label, over the rows where both are finite.
 
-    It is null where either is constant, a case in which the built-in ``corr`` divides by zero.
+    It is null where either is constant, a case in which the built-in ``corr`` divides by zero,
+    and where their squares overflow.
     """
     pairs = (
         rows.where(is_finite(F.col(label)))
@@ -71,7 +72,8 @@ def correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFra
         .unpivot(label, list(columns), "column_name", "value")
         .where(is_finite(F.col("value")))
     )
-    pearson = F.try_divide(F.covar_pop("value", label), F.stddev_pop("value") * F.stddev_pop(label))
+    spread = finite(F.stddev_pop("value") * F.stddev_pop(label))
+    pearson = F.try_divide(F.covar_pop("value", label), spread)
     measured = pairs.groupBy("column_name").agg(
         F.count("*").alias("row_count"),
         F.when(varies("value") & varies(label), pearson).alias("correlation"),

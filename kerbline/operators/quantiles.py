@@ -7,13 +7,14 @@ total over the bands shows which one holds a wanted rank, and only that band is
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import finite, is_finite
 from kerbline.operators.joins import join_groups
+from kerbline.operators.scaling import Scale, merge_moments, part_moments, without_overflow
 
 QUARTILES = (0.25, 0.75)
 
@@ -30,32 +31,40 @@ class ColumnQuantiles:
 
     rows: int
     values: dict[float, float | None]
+    scales: dict[str, Scale] = field(default_factory=dict)
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
+    rows: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float],
+    rank_error: float = 0.0,
+    scaled: Sequence[str] = (),
 ) -> dict[str, ColumnQuantiles]:
     """For each column and share, the value at rank ``ceil(share * n)`` of its n finite values.
 
     With a ``rank_error`` the search stops at the first band that holds no more than that share of
     the values, and answers with the band's lowest. Unlike a sketch's, the answer is the same
-    however the rows are partitioned. Only one row per column and share is collected.
+    however the rows are partitioned. Only one row per column and share is collected. The same pass
+    also measures the ``scales`` of the columns named in ``scaled``.
     """
     if not 0 <= rank_error < 1:
         raise ValueError(f"the rank error must be at least 0 and below 1, got {rank_error}")
     measures = F.array(*(finite(F.col(name)).cast("double") for name in columns))
-    values = rows.select(F.posexplode(measures).alias("column_no", "value"))
+    values = rows.select(F.posexplode(measures).alias("column_no", "value"), *scaled)
 
-    bands = _histogram(values, _band(_APPROXIMATE_BANDS if rank_error else _FINE_BANDS))
+    bands = _histogram(values, _band(_APPROXIMATE_BANDS if rank_error else _FINE_BANDS), scaled)
     ranks = (f"greatest(ceil(total * {share}D), 1)" for share in shares)
     found = bands.where(f"band IS NULL OR {_holds(ranks)}").collect()
+    scales = {name: Scale(*found[0][name]) if found else Scale(None, None) for name in scaled}
+    scales = without_overflow(rows, scales)
 
     result = {}
     for column_no, name in enumerate(columns):
         own = [band for band in found if band.column_no == column_no]
         quantiles = {share: _search(rows, name, own, share, rank_error) for share in shares}
         counted = (own[0].total if own else 0) + sum(band.nulls for band in own)
-        result[name] = ColumnQuantiles(counted, quantiles)
+        result[name] = ColumnQuantiles(counted, quantiles, scales)
     return result
 
 
@@ -114,15 +123,17 @@ def _band(per_sign: int) -> Column:
     return F.expr(f"if(value < 0, -1 - ({from_zero}), {from_zero})")
 
 
-def _histogram(values: DataFrame, band: Column) -> DataFrame:
+def _histogram(values: DataFrame, band: Column, scaled: Sequence[str] = ()) -> DataFrame:
     figures = (
         "count(value) AS rows",
         "count(*) - count(value) AS nulls",
         "min(value) AS low",
         "max(value) AS high",
     )
-    bands = values.groupBy("column_no", band.alias("band")).agg(*map(F.expr, figures))
-    return _with_running_total(bands, ["column_no"])
+    grouped = values.groupBy("column_no", band.alias("band"))
+    bands = grouped.agg(*map(F.expr, figures), *map(part_moments, scaled))
+    bands = _with_running_total(bands, ["column_no"])
+    return merge_moments(bands, scaled, Window.partitionBy("column_no"))
 
 
 def _with_running_total(bands: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Z-scores."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import finite, varies
@@ -16,15 +17,45 @@ class Scale:
     mean: float | None
     deviation: float | None
 
+    @property
+    def overflowed(self) -> bool:
+        return not all(math.isfinite(figure or 0) for figure in (self.mean, self.deviation))
+
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Measure the finite values of all the columns in one pass."""
-    moments = []
-    for name in columns:
-        value = finite(F.col(name))
-        moments.append(F.array(F.avg(value), F.when(varies(value), F.stddev_samp(value))))
-    (measured,) = rows.agg(*moments).collect()
-    return {name: Scale(*pair) for name, pair in zip(columns, measured)}
+    return without_overflow(rows, _measure(rows, columns, unit=1.0))
+
+
+def without_overflow(rows: DataFrame, scales: dict[str, Scale]) -> dict[str, Scale]:
+    """Measure again, in a far larger unit, the columns whose squares were too big for a double."""
+    huge = [name for name, scale in scales.items() if scale.overflowed]
+    return scales | _measure(rows, huge, unit=2.0**560) if huge else scales
+
+
+def part_moments(column: str) -> Column:
+    """Aggregate: what a group of rows adds to a column's scale, for a pass that groups anyway."""
+    value = finite(F.col(column)).cast("double")
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return F.struct(*(figure(value).alias(name) for name, figure in figures.items())).alias(column)
+
+
+def merge_moments(parts: DataFrame, columns: Sequence[str], whole: WindowSpec) -> DataFrame:
+    """Turn columns of ``part_moments`` into the mean and deviation over a window's groups."""
+
+    def with_centre(part: Column) -> Column:
+        total, count = (F.sum(term).over(whole) for term in (part.n * part.mean, part.n))
+        return part.withField("centre", F.try_divide(total, count))
+
+    def scale(part: Column) -> Column:
+        squares = F.sum(part.n * (part.variance + (part.mean - part.centre) ** 2)).over(whole)
+        deviation = F.sqrt(F.try_divide(squares, F.sum(part.n).over(whole) - 1))
+        differ = F.min(part.low).over(whole) < F.max(part.high).over(whole)
+        return F.array(part.centre, F.when(differ, deviation))
+
+    for step in (with_centre, scale) if columns else ():
+        parts = parts.withColumns({name: step(F.col(name)) for name in columns})
+    return parts
 
 
 def standardise(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
@@ -37,3 +68,13 @@ def standardise(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
             for name, scale in scales.items()
         }
     )
+
+
+def _measure(rows: DataFrame, columns: Sequence[str], unit: float) -> dict[str, Scale]:
+    moments = []
+    for name in columns:
+        value = finite(F.col(name)) / unit
+        deviation = F.when(varies(value), F.stddev_samp(value))
+        moments.append(F.array(F.avg(value) * unit, deviation * unit))
+    (measured,) = rows.agg(*moments).collect()
+    return {name: Scale(*pair) for name, pair in zip(columns, measured)}
