@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from kerbline import schemas
 from kerbline.sources import side_files, storage
-from kerbline.sources.trips import read_trips, stream_trips
+from kerbline.sources.trips import read_trips, stream_files, stream_trips
+from kerbline.study import Period
 
 # Reads quoted text exactly, so that a table gives the same categories from CSV as from Parquet:
 # line breaks stay, and with a null marker that no cell holds, only an unquoted empty cell is null.
@@ -35,12 +36,18 @@ class DataFolder:
     def trips_path(self) -> str:
         return f"{self.path}/raw_trips.parquet"
 
-    def trips(self) -> DataFrame:
-        return read_trips(self.spark, self.trips_path)
+    def trips(self, period: Period | None = None) -> DataFrame:
+        """All trips, or those picked up in a period from only the files that can hold them."""
+        return read_trips(self.spark, self.trips_path, period=period)
 
     def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_trips(self.spark, self.trips_path, files_per_batch)
 
+    def weather_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet form of the weather, with the files that arrive later."""
+        path = f"{self.path}/hourly_weather.parquet"
+        return stream_files(self.spark, path, schemas.HOURLY_WEATHER, files_per_batch)
+
     def weather(self) -> DataFrame:
         """CSV exports may have further columns in any order, but must all have one header."""
         if path := self._text_form("hourly_weather", "csv"):

@@ -1,13 +1,16 @@
 """Folders and small state files, reached through Spark's own file systems."""
 
 import json
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -107,6 +110,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """For Python tasks, which have no JVM: Arrow's file system for a path, and the path there."""
+    if "://" not in path or path.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="kerbline-")

@@ -1,29 +1,56 @@
 """Reading raw trip files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.schemas import RAW_TRIPS
 from kerbline.sources import storage
+from kerbline.sources.footers import files_of_period
+from kerbline.study import Period
 
 
-def read_trips(spark: SparkSession, path: str, schema: StructType | None = RAW_TRIPS) -> DataFrame:
+def read_trips(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = RAW_TRIPS,
+    period: Period | None = None,
+) -> DataFrame:
     """Read a Parquet file, or all monthly files at any depth under a folder, as one table.
 
     The declared schema also evens out months that differ in letter case or integer width. With
-    ``schema=None`` the columns are taken from the files.
+    ``schema=None`` the columns are taken from the files. With a ``period`` it gives only the trips
+    picked up then, late ones included, and opens only the files that can hold any.
     """
     reader = spark.read.option("recursiveFileLookup", True)
-    return (reader.schema(schema) if schema else reader).parquet(path)
+    trips = (reader.schema(schema) if schema else reader).parquet(path)
+    if period is None:
+        return trips
+    files = trips.inputFiles()
+    chosen = files_of_period(spark, files, "pickup_datetime", period)
+    if not chosen:
+        return trips.limit(0)
+    if len(chosen) < len(files):
+        literal_paths = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in chosen)
+        trips = reader.schema(trips.schema).parquet(*literal_paths)
+    return trips.where(period.contains("pickup_datetime"))
 
 
 def stream_trips(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files that ``read_trips`` would, and those that arrive later, as a stream."""
+    return stream_files(spark, path, RAW_TRIPS, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or the files that are and will be under a folder, as a stream."""
     if storage.exists(spark, path) and not storage.is_folder(spark, path):
         # The file source takes a folder or a glob, but not the plain path of a file.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(RAW_TRIPS).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
