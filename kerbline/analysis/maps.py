@@ -1,5 +1,7 @@
 """The tables behind the zone maps: a value and a colour class per zone, and markers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,21 @@ from kerbline.operators.zones import with_centroid
 
 COLOUR_CLASSES = 6
 
+_MARKER_AND_SHAPE = ("marker_rank", "marker_text", "latitude", "longitude", "outline")
+
+
+@dataclass(frozen=True)
+class MapValue:
+    """What a map shows: the zones' mean of a dollar ``amount``, or ln(1 + that mean)."""
+
+    amount: str = "earnings_per_hour"
+    log: bool = False
+
+    @property
+    def name(self) -> str:
+        """The value's column in a zone summary."""
+        return f"{'log_' if self.log else ''}avg_{self.amount}"
+
 
 def colour_class(measure: str, classes: int = COLOUR_CLASSES) -> Column:
     """The equal-width class, from 1, of a zone's value between the extremes of a zone summary.
@@ -28,35 +45,24 @@ def bind_values(zones: DataFrame, summary: DataFrame, how: str = "left") -> Data
     return bound.withColumn("is_missing", F.col("pulocationid").isNull()).drop("pulocationid")
 
 
-def earnings_layer(summary: DataFrame, zones: DataFrame, markers: int = TOP_ZONES) -> DataFrame:
-    """The raw and the log earnings map, with a marker on the best zones that can be drawn.
+def value_layer(
+    summary: DataFrame, zones: DataFrame, value: MapValue, markers: int = TOP_ZONES
+) -> DataFrame:
+    """The map of one value, with a marker that states it on the best zones that can be drawn.
 
     The colour scale spans all zones with trips, drawn or not.
     """
-    drawn = zones.select(F.col("locationid").alias("pulocationid"), F.lit(True).alias("is_drawn"))
-    place = zone_rank(AVG_HOURLY, "is_drawn")
-    classed = summary.join(drawn, "pulocationid", "left").withColumns(
-        {
-            "raw_class": colour_class(AVG_HOURLY),
-            "log_class": colour_class(LOG_AVG_HOURLY),
-            "marker_rank": F.when(F.col(AVG_HOURLY).isNotNull() & (place <= markers), place),
-        }
-    )
-    is_marked = F.col("marker_rank").isNotNull()
-    text = F.concat("zone_name", F.format_string(" -> %.2f", F.round(LOG_AVG_HOURLY, 2)))
-    return with_centroid(bind_values(zones, classed), only_if=is_marked).select(
-        "locationid",
-        "zone_name",
-        AVG_HOURLY,
-        LOG_AVG_HOURLY,
-        "raw_class",
-        "log_class",
-        "marker_rank",
-        F.when(is_marked, text).alias("marker_text"),
-        "latitude",
-        "longitude",
-        "outline",
-    )
+    shown = {"zone_value": F.col(value.name), "value_class": colour_class(value.name)}
+    layer = _with_markers(summary.withColumns(shown), zones, value, markers)
+    return layer.select("locationid", "zone_name", *shown, *_MARKER_AND_SHAPE)
+
+
+def earnings_layer(summary: DataFrame, zones: DataFrame, markers: int = TOP_ZONES) -> DataFrame:
+    """The raw and the log map of hourly earnings in one table. Its markers state the log."""
+    classes = {"raw_class": colour_class(AVG_HOURLY), "log_class": colour_class(LOG_AVG_HOURLY)}
+    layer = _with_markers(summary.withColumns(classes), zones, MapValue(log=True), markers)
+    values = (AVG_HOURLY, LOG_AVG_HOURLY)
+    return layer.select("locationid", "zone_name", *values, *classes, *_MARKER_AND_SHAPE)
 
 
 def demand_layer(summary: DataFrame, zones: DataFrame) -> DataFrame:
@@ -83,3 +89,15 @@ def coverage(trips: DataFrame, lookup: DataFrame, shapes: DataFrame) -> DataFram
         "no_data": F.col("trip_count") == 0,
     }
     return ids.withColumn("map_status", first_match(problems, otherwise="mapped"))
+
+
+def _with_markers(summary: DataFrame, zones: DataFrame, value: MapValue, markers: int) -> DataFrame:
+    drawn = zones.select(F.col("locationid").alias("pulocationid"), F.lit(True).alias("is_drawn"))
+    mean = MapValue(value.amount).name
+    place = zone_rank(mean, "is_drawn")
+    rank = F.when(F.col(mean).isNotNull() & (place <= markers), place)
+    ranked = summary.join(drawn, "pulocationid", "left").withColumn("marker_rank", rank)
+    is_marked = F.col("marker_rank").isNotNull()
+    text = F.concat("zone_name", F.format_string(" -> %.2f", F.round(value.name, 2)))
+    placed = with_centroid(bind_values(zones, ranked), only_if=is_marked)
+    return placed.withColumn("marker_text", F.when(is_marked, text))

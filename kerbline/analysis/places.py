@@ -66,8 +66,8 @@ def airports_and_boroughs(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def monthly_trends(trips: DataFrame) -> DataFrame:
     """Each zone's figures and rank per month, and their ratios to the calendar month before."""
-    month_no = (F.year("pickup_datetime") * 12 + F.col("month")).alias("month_no")
-    summary = trips.groupBy("pulocationid", "month", month_no).agg(*summaries.demand_and_earnings())
+    summary = trips.groupBy("pulocationid", "year", "month").agg(*summaries.demand_and_earnings())
+    summary = summary.withColumn("month_no", F.col("year") * 12 + F.col("month"))
     month_before = Window.partitionBy("pulocationid").orderBy("month_no").rangeBetween(-1, -1)
 
     def change(measure: str) -> Column:

@@ -1,5 +1,8 @@
 """The figures that most reports share."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +48,12 @@ def zone_rank(measure: str, *within: str) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(measure), "pulocationid"))
 
 
-def by_zone(trips: DataFrame) -> DataFrame:
-    """Demand and earnings per pickup zone, with the log of the mean for a readable map scale."""
-    summary = trips.dropna(subset="pulocationid").groupBy("pulocationid")
-    return with_log_scale(summary.agg(*demand_and_earnings()), AVG_HOURLY)
+def by_zone(trips: DataFrame, amounts: Sequence[str] = ("earnings_per_hour",)) -> DataFrame:
+    """Demand and mean dollar amounts per pickup zone, with their logs for a readable map scale."""
+    means = {f"avg_{name}": mean_amount(name) for name in amounts}
+    zones = trips.dropna(subset="pulocationid").groupBy("pulocationid")
+    summary = zones.agg(F.count("*").alias("trip_count"), *(means[n].alias(n) for n in means))
+    return reduce(with_log_scale, means, summary)
 
 
 def by_hour_and_weekday(trips: DataFrame) -> DataFrame:

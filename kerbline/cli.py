@@ -1,4 +1,4 @@
-"""The command line: run the stages, or one ready-made query."""
+"""The command line: run the stages, one job on curated chunks, or one ready-made query."""
 
 import argparse
 import inspect
@@ -9,7 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.analysis.maps import MapValue
+from kerbline.models.design import EARNINGS_DESIGN
+from kerbline.models.linear import LASSO, Penalty
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR
+from kerbline.plans.analyse import analyse
+from kerbline.plans.modelling import COMPARED_PENALTIES, ModelSettings, model_chunks
 from kerbline.plans.stages import STAGES, run_stages
 from kerbline.queries import (
     cleaning,
@@ -25,8 +30,13 @@ from kerbline.queries import (
     streams,
 )
 from kerbline.session import session_builder
-from kerbline.sources.curated import CuratedTableNotReady
-from kerbline.study import DEFAULT_STUDY, Period, Study
+from kerbline.sources.curated import CuratedChunks, CuratedTableNotReady
+from kerbline.sources.folder import DataFolder
+from kerbline.sources.reports import report_table
+from kerbline.sources.results import ResultFolder
+from kerbline.study import DEFAULT_STUDY, Month, Period, Study
+
+_AMOUNTS = ("earnings", "earnings_per_hour")
 
 _QUERY_MODULES = (
     files,
@@ -59,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (CuratedTableNotReady, FileExistsError, ValueError) as refusal:
+    except (CuratedTableNotReady, FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"kerbline: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -82,11 +92,39 @@ def _parser() -> argparse.ArgumentParser:
         "--rank-error", type=float, default=DEFAULT_RANK_ERROR, help="of the quartiles; 0 is exact"
     )
 
+    chunks = "path pattern of curated chunks, such as 'curated/year=*/month=*'"
+    analysis = commands.add_parser("analyse", help="write the map and chart tables of some chunks")
+    analysis.set_defaults(action=_analyse)
+    analysis.add_argument("pattern", help=chunks)
+    analysis.add_argument("input", help="folder of the zone files")
+    analysis.add_argument("output", help="folder for the results")
+
+    model = commands.add_parser("model", help="fit and score the models on some chunks")
+    model.set_defaults(action=_model)
+    model.add_argument("pattern", help=chunks)
+    model.add_argument("output", help="folder for the results")
+
+    for command in (run, analysis):
+        command.add_argument("--map", action="append", choices=_AMOUNTS, help="a further map")
+        command.add_argument("--log-scale", action="store_true", help="for the further maps")
+    for command in (run, model):
+        command.add_argument("--label", choices=_AMOUNTS, default=EARNINGS_DESIGN.label)
+        command.add_argument("--features", nargs="+", choices=EARNINGS_DESIGN.features)
+        command.add_argument("--train", nargs=2, type=Month.parse, metavar=("FIRST", "LAST"))
+        command.add_argument("--test", type=Month.parse, help="a month, like 2023-11")
+        command.add_argument("--strength", type=float, default=LASSO.strength, help="of the lasso")
+        command.add_argument("--l1-share", type=float, default=LASSO.l1_share, help="0 is ridge")
+
+    report = commands.add_parser("report", help="show the figures that jobs have saved")
+    report.set_defaults(action=_report)
+    report.add_argument("folders", nargs="+", help="such as OUTPUT/curated and OUTPUT/models")
+
     query = commands.add_parser("query", help="show or store the result of one query")
     query.set_defaults(action=_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'kerbline list'")
     query.add_argument("input", help="folder of the trip, weather, holiday and zone files")
     query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+    query.add_argument("--report", help="folder for the report of a query that makes one")
 
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)
     return parser
@@ -102,11 +140,48 @@ def _run(options: argparse.Namespace) -> None:
         study=study,
         rank_error=options.rank_error,
         rerun=options.rerun,
+        map_values=_map_values(options),
+        modelling=_model_settings(options),
     )
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    chunks, results = CuratedChunks(spark, options.pattern), ResultFolder(spark, options.output)
+    analyse(chunks, results, DataFolder(spark, options.input), map_values=_map_values(options))
+
+
+def _model(options: argparse.Namespace) -> None:
+    settings, spark = _model_settings(options), session_builder().getOrCreate()
+    chunks, results = CuratedChunks(spark, options.pattern), ResultFolder(spark, options.output)
+    model_chunks(chunks, results, settings).show()
+
+
+def _map_values(options: argparse.Namespace) -> list[MapValue]:
+    return [MapValue(amount, options.log_scale) for amount in options.map or ()]
+
+
+def _model_settings(options: argparse.Namespace) -> ModelSettings:
+    return ModelSettings(
+        design=EARNINGS_DESIGN.choose(options.label, options.features or EARNINGS_DESIGN.features),
+        penalties=COMPARED_PENALTIES | {"lasso": Penalty(options.strength, options.l1_share)},
+        train_months=Month.through(*options.train) if options.train else (),
+        test_month=options.test,
+    )
+
+
+def _report(options: argparse.Namespace) -> None:
+    figures = report_table(session_builder().getOrCreate(), *options.folders)
+    for subject, measure, figure in figures.collect():
+        print(f"{subject:24}{measure:16}{figure}")
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](session_builder().getOrCreate(), options.input)
+    query = named_queries()[options.name]
+    report = {"report_folder": options.report} if options.report else {}
+    if not report.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError(f"{options.name} makes no report")
+    result = query(session_builder().getOrCreate(), options.input, **report)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,6 +1,8 @@
 """Which columns a model uses, and how its terms are named."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 
 INTERCEPT = "intercept"
 # Between a category and its level in the name of an indicator term, as in ``hour=8``.
@@ -24,6 +26,13 @@ class Design:
     def features(self) -> tuple[str, ...]:
         return self.measures + self.categories
 
+    def choose(self, label: str, features: Collection[str]) -> Self:
+        """A design of another label, with some of these features."""
+        if unknown := set(features) - set(self.features):
+            raise ValueError(f"unknown features {sorted(unknown)}; choose from {self.features}")
+        kinds = (self.measures, self.categories)
+        return Design(label, *(tuple(name for name in own if name in features) for own in kinds))
+
 
 def feature_of(term: str) -> str:
     """The feature that a term belongs to."""

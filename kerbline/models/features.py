@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.concurrency import together
+from kerbline.functions import vectors
 from kerbline.functions.logic import all_of
 from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.encoding import TRIP_CATEGORIES
@@ -15,6 +16,8 @@ from kerbline.operators.holidays import with_holiday_flag
 from kerbline.operators.weather import WEATHER_MEASURES, fit_weather_encoding, join_weather
 from kerbline.study import Period
 
+PREVIEW_ROWS = 5
+
 # The short names that trip columns have in a model's terms.
 FEATURE_NAMES = {
     "service": "hvfhs_license_num",
@@ -49,6 +52,14 @@ def require_weather(trips: DataFrame, refuse: bool = False) -> DataFrame:
     return trips.where(complete)
 
 
+def with_conditions(
+    pickups: DataFrame, weather: DataFrame, holidays: DataFrame, period: Period
+) -> DataFrame:
+    """Add calendar, weather and holiday features. A pickup without a reading gets nulls."""
+    paired = join_weather(with_time_parts(pickups), weather)
+    return with_feature_names(with_holiday_flag(paired, holidays, period))
+
+
 def trip_features(
     trips: DataFrame,
     weather: DataFrame,
@@ -60,9 +71,8 @@ def trip_features(
 
     Nothing is fitted here, so ``trips`` may be a stream.
     """
-    paired = join_weather(with_time_parts(with_earnings(trips)), weather)
-    flagged = with_holiday_flag(require_weather(paired, refuse_missing_weather), holidays, period)
-    return with_feature_names(flagged)
+    rows = with_conditions(with_earnings(trips), weather, holidays, period)
+    return require_weather(rows, refuse_missing_weather)
 
 
 def with_feature_vector(rows: DataFrame, parts: Sequence[str] = VECTOR_PARTS) -> DataFrame:
@@ -72,6 +82,21 @@ def with_feature_vector(rows: DataFrame, parts: Sequence[str] = VECTOR_PARTS) ->
     return assembler.transform(rows.fillna(0.0, subset=scores))
 
 
+def readable_vectors(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, and the ``features`` vector as its length and its non-zero entries."""
+    return rows.select(
+        *columns,
+        vectors.vector_width("features").alias("feature_count"),
+        vectors.nonzero_positions("features").alias("positions"),
+        vectors.nonzero_amounts("features").alias("amounts"),
+    )
+
+
+def preview(rows: DataFrame, *columns: str, count: int = PREVIEW_ROWS) -> DataFrame:
+    """Any few rows of a model input as ``readable_vectors``. Tasks stop once they have enough."""
+    return readable_vectors(rows.limit(count), *columns)
+
+
 def trip_vectors(
     trips: DataFrame,
     weather: DataFrame,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, astuple, dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from kerbline.functions.constants import constant_table
 from kerbline.models.design import INTERCEPT, Design, feature_of, level_of
 from kerbline.models.moments import Moments
 from kerbline.models.solver import minimise
+from kerbline.models.wide import fit_sparse
 from kerbline.sources import storage
 
+log = logging.getLogger(__name__)
+
 # A variance this small next to the squared mean is the summation error of a constant.
 _CONSTANT = 1e-11
 
@@ -45,7 +49,7 @@ ELASTIC_NET = Penalty(strength=1.0, l1_share=0.5)
 class LinearModel:
     """Weights and training means by term, in the features' own units.
 
-    A model fitted on no rows has no terms and predicts null.
+    A model fitted on no rows, or on values whose squares overflow, has no terms and predicts null.
     """
 
     design: Design
@@ -90,39 +94,48 @@ class LinearModel:
 
 
 def fit(
-    moments: Moments, penalty: Penalty = LEAST_SQUARES, without: Collection[str] = ()
+    moments: Moments,
+    penalty: Penalty = LEAST_SQUARES,
+    without: Collection[str] = (),
+    baselines: Collection[str] | None = None,
 ) -> LinearModel:
-    """Solve for a model. No trips are read.
+    """Solve for a model. No trips are read unless the design is a wide one.
 
-    Constant features, the features named in ``without`` and each category's rarest level, which
-    the others are measured against, weigh exactly 0.
+    Constant features, the features named in ``without`` and the ``baselines`` weigh exactly 0.
+    Those are the indicators that the others are measured against, by default the rarest.
     """
     if not moments.rows:
         return LinearModel(moments.design)
     *terms, _ = moments.terms
-    means = moments.mean_products[0]
-    covariance = moments.mean_products - np.outer(means, means)
-    variances = np.diag(covariance)
+    means = np.array([moments.sums[INTERCEPT, term] for term in moments.terms]) / moments.rows
+    squares = np.array([moments.sums[term, term] for term in moments.terms]) / moments.rows
+    if overflowed := [term for term, square in zip(moments.terms, squares) if np.isinf(square)]:
+        log.warning("the squares of %s overflow, so no model is fitted", overflowed)
+        return LinearModel(moments.design, moments.rows)
+    variances = squares - means**2
     deviations = np.sqrt(np.where(variances > _CONSTANT * means**2, variances, 0.0))
     label_deviation = deviations[-1]
 
-    baselines = _rarest_levels(moments)
+    baselines = _rarest_levels(moments) if baselines is None else baselines
     free = [
         slot
         for slot, term in enumerate(terms)
         if label_deviation and deviations[slot]
         if term not in baselines and feature_of(term) not in without
     ]
-    correlation = covariance[np.ix_(free, free)] / np.outer(deviations[free], deviations[free])
-    pull = covariance[free, -1] / deviations[free]
     l1 = penalty.strength * penalty.l1_share
     l2 = (penalty.strength - l1) / label_deviation if label_deviation else 0.0
-    scaled = minimise(correlation + l2 * np.eye(len(free)), pull, l1)
+    if not free:
+        scaled, mse = np.zeros(0), label_deviation**2
+    elif moments.wide_rows is None:
+        scaled, mse = _solve_directly(moments, deviations, free, l1, l2)
+    else:
+        found, mse = fit_sparse(moments, [terms[slot] for slot in free], *astuple(penalty))
+        scaled = found * deviations[free]
 
     weights = np.zeros(len(terms))
     weights[free] += scaled / deviations[free]
     weights[0] = means[-1] - weights @ means[:-1]
-    mse = max(label_deviation**2 - 2 * scaled @ pull + scaled @ correlation @ scaled, 0.0)
     return LinearModel(
         design=moments.design,
         train_rows=moments.rows,
@@ -133,6 +146,19 @@ def fit(
     )
 
 
+def _solve_directly(
+    moments: Moments, deviations: np.ndarray, free: list[int], l1: float, l2: float
+) -> tuple[np.ndarray, float]:
+    """The free terms' weights times their deviations, and the mean squared error."""
+    means = moments.mean_products[0]
+    covariance = moments.mean_products - np.outer(means, means)
+    correlation = covariance[np.ix_(free, free)] / np.outer(deviations[free], deviations[free])
+    pull = covariance[free, -1] / deviations[free]
+    scaled = minimise(correlation + l2 * np.eye(len(free)), pull, l1)
+    mse = deviations[-1] ** 2 - 2 * scaled @ pull + scaled @ correlation @ scaled
+    return scaled, max(mse, 0.0)
+
+
 def _rarest_levels(moments: Moments) -> set[str]:
     """Each category's least frequent indicator; of equally rare ones, the last in text order."""
     baselines = set()

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.constants import level_position
 from kerbline.models import scoring
-from kerbline.models.linear import LEAST_SQUARES, LinearModel, Penalty
+from kerbline.models.design import Design, feature_of, level_of
+from kerbline.models.linear import LEAST_SQUARES, Penalty
+from kerbline.models.moments import Moments
 from kerbline.models.split import Split
+from kerbline.operators.encoding import Levels
 from kerbline.operators.reuse import cached
 
 TREE_SETTINGS = {
-    "maxIter": 8,
+    "maxIter": 12,
     "maxDepth": 4,
+    "maxBins": 256,
     "stepSize": 0.3,
     "minInstancesPerNode": 50,
     "seed": 42,
@@ -56,43 +60,37 @@ def vector_model_errors(
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted regression trees whose first guess is a linear model's prediction.
+    """Gradient-boosted regression trees of a design's label, and each category's level order."""
 
-    Started from the mean, most trees would go into a staircase for the slope of distance, at one
-    pass over the rows per tree level. Started from the linear model, all that they gain lies in
-    interactions and curves, which is what comparing the two is meant to measure.
-    """
-
-    linear: LinearModel
+    design: Design
+    levels: Levels
     trees: GBTRegressionModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows whose levels all occur in training."""
-        corrected = self.trees.transform(_first_guess(rows, self.linear))
-        prediction = F.col("prediction") + F.col("correction")
-        return corrected.select(*rows.columns, prediction.alias("prediction"))
-
-
-def fit_boosted_trees(train: DataFrame, linear: LinearModel, **settings: float) -> BoostedTrees:
-    """Fit trees on the rows that ``linear`` was fitted on. ``settings`` go to ``GBTRegressor``."""
-    regressor = GBTRegressor(
-        labelCol="residual", predictionCol="correction", **(TREE_SETTINGS | settings)
-    )
-    residual = F.col(linear.design.label) - F.col("prediction")
-    labelled = _first_guess(train.dropna(subset=linear.design.label), linear)
-    with cached(labelled.select("features", residual.alias("residual"))) as examples:
-        return BoostedTrees(linear, regressor.fit(examples))
+        scored = self.trees.transform(_with_tree_input(rows, self.design, self.levels))
+        return scored.select(*rows.columns, "prediction")
 
 
-def _first_guess(rows: DataFrame, linear: LinearModel) -> DataFrame:
-    """Add the linear ``prediction`` and the trees' ``features``.
+def fit_boosted_trees(train: DataFrame, moments: Moments, **settings: float) -> BoostedTrees:
+    """Fit trees to the label of all the measured rows. ``settings`` go to ``GBTRegressor``.
 
-    A level enters by the rank of its linear weight, so one split can part dear zones from cheap.
+    A level enters by the rank of its mean label, so one split can part dear zones from cheap.
     """
-    ranks = {}
-    for category in linear.design.categories:
-        weights = linear.level_weights(category)
-        by_weight = sorted(weights, key=weights.get)
-        ranks[f"_{category}_rank"] = level_position(rows.schema[category], by_weight)
-    assembler = VectorAssembler(inputCols=[*linear.design.measures, *ranks], outputCol="features")
-    return assembler.transform(scoring.predict(rows, linear, seen_only=True).withColumns(ranks))
+    design, sums = moments.design, moments.sums
+    levels: dict[str, list[str]] = {category: [] for category in design.categories}
+    indicators = (term for term in moments.terms if feature_of(term) in levels)
+    for term in sorted(indicators, key=lambda term: sums[term, design.label] / sums[term, term]):
+        levels[feature_of(term)].append(level_of(term))
+
+    regressor = GBTRegressor(labelCol=design.label, **(TREE_SETTINGS | settings))
+    labelled = _with_tree_input(train.dropna(subset=design.label), design, levels)
+    with cached(labelled.select("features", design.label)) as examples:
+        return BoostedTrees(design, levels, regressor.fit(examples))
+
+
+def _with_tree_input(rows: DataFrame, design: Design, levels: Levels) -> DataFrame:
+    ranks = {f"_{name}_rank": level_position(rows.schema[name], levels[name]) for name in levels}
+    inputs = [*design.measures, *ranks]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
+    return assembler.transform(rows.withColumns(ranks))

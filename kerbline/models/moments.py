@@ -3,15 +3,15 @@
 No vector is made for a row. The product of two indicators sums to a count per pair of levels, and
 that of an indicator and a number to a sum per level, so grouping by the categories gives them all.
 What is shuffled and collected grows with the number of levels, not with the number of rows.
+A design with too many levels for that is measured term by term, and fitted by ``models.wide``.
 """
 
 from __future__ import annotations
 
-import logging
 from collections import Counter, defaultdict
 from collections.abc import Hashable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,26 +20,28 @@ from pyspark.sql import functions as F
 
 from kerbline.models.design import INTERCEPT, LEVEL_MARK, Design
 
-log = logging.getLogger(__name__)
-
-# The most sums that are collected, over all segments, and the most indicators in one model.
-MAX_TERM_PAIRS = 2_000_000
-MAX_INDICATORS = 4096
-_TOO_WIDE = "too many levels or segments to solve for directly; fit with models.mllib instead"
+# The most sums that are collected, over all segments, and the most indicators in a dense matrix.
+DIRECT_TERM_PAIRS = 2_000_000
+DIRECT_INDICATORS = 4096
 
 
 @dataclass(frozen=True)
 class Moments:
-    """For each pair of terms, the label among them, the sum of their product over some rows."""
+    """For each pair of terms, the label among them, the sum of their product over some rows.
+
+    For a wide design the products of two indicators may be missing, and ``wide_rows`` has the rows.
+    """
 
     design: Design
     sums: Counter[tuple[str, str]] = field(default_factory=Counter)
+    wide_rows: DataFrame | None = None
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
         sums = self.sums.copy()
         sums.update(other.sums)
-        return Moments(self.design, sums)
+        parts = [rows for rows in (self.wide_rows, other.wide_rows) if rows is not None]
+        return Moments(self.design, sums, reduce(DataFrame.union, parts) if parts else None)
 
     @property
     def rows(self) -> int:
@@ -49,8 +51,6 @@ class Moments:
     def terms(self) -> list[str]:
         """The intercept, the measures, the indicators in text order, and last the label."""
         indicators = sorted({term for pair in self.sums for term in pair if LEVEL_MARK in term})
-        if len(indicators) > MAX_INDICATORS:
-            raise ValueError(_TOO_WIDE)
         return [INTERCEPT, *self.design.measures, *indicators, self.design.label]
 
     @cached_property
@@ -60,8 +60,6 @@ class Moments:
         left, right = ([slots[pair[side]] for pair in self.sums] for side in (0, 1))
         matrix = np.zeros((len(slots), len(slots)))
         matrix[left, right] = matrix[right, left] = list(self.sums.values())
-        if overflowed := [term for term in slots if np.isinf(self.sums[term, term])]:
-            log.warning("the squares of %s overflow, so no weight is fitted from them", overflowed)
         return matrix / self.rows
 
 
@@ -73,9 +71,16 @@ def measure(rows: DataFrame, design: Design) -> Moments:
 def measure_segments(rows: DataFrame, design: Design, segment: Column) -> dict[Hashable, Moments]:
     """The moments of each value of ``segment`` that has rows, all from the same pass."""
     pairs = _sum_by_term_pair(_sum_by_cell(rows, design, segment), design)
-    collected = pairs.take(MAX_TERM_PAIRS + 1)
-    if len(collected) > MAX_TERM_PAIRS:
-        raise ValueError(_TOO_WIDE)
+    collected = pairs.take(DIRECT_TERM_PAIRS + 1)
+    is_wide = len(collected) > DIRECT_TERM_PAIRS
+    if is_wide:
+        collected = pairs.where("_left = _right").collect()
+    is_wide = is_wide or len({pair["_left"] for pair in collected}) > 1 + DIRECT_INDICATORS
+
+    def rows_of(key: Hashable) -> DataFrame | None:
+        if not is_wide:
+            return None
+        return rows.where(segment.eqNullSafe(key)).select(design.label, *design.features).dropna()
 
     products = _products(design).values()
     sums: dict[Hashable, Counter] = defaultdict(Counter)
@@ -89,7 +94,7 @@ def measure_segments(rows: DataFrame, design: Design, segment: Column) -> dict[H
             for (factor, number), total in zip(products, totals):
                 if factor == INTERCEPT:
                     own[left, number] = total
-    return {key: Moments(design, own) for key, own in sums.items()}
+    return {key: Moments(design, own, rows_of(key)) for key, own in sums.items()}
 
 
 def _products(design: Design) -> dict[str, tuple[str, str]]:

@@ -27,6 +27,11 @@ def predict(rows: DataFrame, model: LinearModel, seen_only: bool = False) -> Dat
     return _predict(rows.withColumn(_MODEL_NO, F.lit(0)), [model], seen_only)
 
 
+def predict_if_seen(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add a ``prediction`` that is null where a feature is null or a level new to the model."""
+    return _with_prediction(rows.withColumn(_MODEL_NO, F.lit(0)), [model], seen_only=True)
+
+
 def predict_with_each(
     rows: DataFrame, models: Mapping[Hashable, LinearModel], seen_only: bool = False
 ) -> DataFrame:
@@ -69,6 +74,13 @@ def _mean_squared_error(label: str) -> Column:
 
 
 def _predict(rows: DataFrame, models: Sequence[LinearModel], seen_only: bool) -> DataFrame:
+    scored = _with_prediction(rows, models, seen_only)
+    if seen_only:
+        return computed_once(scored, ["prediction"]).where(F.isnotnull("prediction"))
+    return scored
+
+
+def _with_prediction(rows: DataFrame, models: Sequence[LinearModel], seen_only: bool) -> DataFrame:
     model_no = F.col(_MODEL_NO)
     designs = {model.design for model in models}
     if len(designs) > 1:
@@ -90,7 +102,4 @@ def _predict(rows: DataFrame, models: Sequence[LinearModel], seen_only: bool) ->
     for design in designs:
         prediction = sum((weight(name) * F.col(name) for name in design.measures), prediction)
         prediction = sum(map(level_weight, design.categories), prediction)
-    scored = rows.withColumn("prediction", prediction).drop(_MODEL_NO)
-    if seen_only:
-        return computed_once(scored, ["prediction"]).where(F.isnotnull("prediction"))
-    return scored
+    return rows.withColumn("prediction", prediction).drop(_MODEL_NO)

@@ -4,13 +4,14 @@ A random split would put trips of the same hours on both sides, and so overstate
 does on a month it has not seen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.study import DEFAULT_STUDY, Study
+from kerbline.functions.logic import first_match
+from kerbline.study import DEFAULT_STUDY, Month, Period, Study, in_months
 
 
 class Split(NamedTuple):
@@ -18,15 +19,35 @@ class Split(NamedTuple):
     test: DataFrame
 
 
-def split_by_month(rows: DataFrame, train_months: Sequence[int], test_month: int) -> Split:
-    """Split on the ``month`` column; of a monthly table, each side reads only its own folders."""
-    if test_month in train_months:
-        raise ValueError(f"the test month {test_month} is one of the training months")
-    month = F.col("month")
-    return Split(rows.where(month.isin(list(train_months))), rows.where(month == test_month))
+def split_by_month(rows: DataFrame, train_months: Sequence[Month], test_month: Month) -> Split:
+    """Split on ``year`` and ``month``; of a monthly table, each side reads only its own folders."""
+    return Split(*map(rows.where, _sides(train_months, test_month).values()))
+
+
+def split_sizes(trips: DataFrame, train_months: Sequence[Month], test_month: Month) -> DataFrame:
+    """Size and time span of both sides of ``split_by_month`` and of the rest, from one scan."""
+    sides = _sides(train_months, test_month)
+    found = trips.groupBy(first_match(sides, otherwise="unused").alias("split_name")).agg(
+        F.count("*").alias("trip_count"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+    )
+    names = trips.sparkSession.tvf.explode(F.lit([*sides, "unused"])).toDF("split_name")
+    return names.join(found, "split_name", "left").fillna({"trip_count": 0})
 
 
 def split_by_pickup(rows: DataFrame, study: Study = DEFAULT_STUDY) -> Split:
     """Split on the pickup time into a study's training months and its held-out month."""
-    periods = (study.training, study.holdout)
-    return Split(*(rows.where(period.contains("pickup_datetime")) for period in periods))
+    return read_split(lambda period: rows.where(period.contains("pickup_datetime")), study)
+
+
+def read_split(read: Callable[[Period], DataFrame], study: Study = DEFAULT_STUDY) -> Split:
+    """Read each side by its own period, so that neither opens files that only the other needs."""
+    return Split(read(study.training), read(study.holdout))
+
+
+def _sides(train_months: Sequence[Month], test_month: Month) -> dict[str, Column]:
+    if test_month in train_months:
+        raise ValueError(f"the test month {test_month} is one of the training months")
+    is_test = in_months([test_month])
+    return {"train": in_months(train_months) & ~is_test, "test": is_test}

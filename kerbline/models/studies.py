@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.constants import constant_table
 from kerbline.functions.logic import first_match
-from kerbline.functions.numbers import varies
+from kerbline.functions.numbers import finite, varies
 from kerbline.models import scoring
 from kerbline.models.design import EARNINGS_DESIGN, Design
 from kerbline.models.linear import LinearModel, Penalty, fit
 from kerbline.models.moments import Moments, measure, measure_segments
 from kerbline.models.split import Split
-from kerbline.study import DEFAULT_STUDY, Study
+from kerbline.study import DEFAULT_STUDY, Month, Study, in_months, month_key
 
 LASSO_STRENGTHS = (3.0, 1.0, 0.3, 0.1, 0.03, 0.01)
 # The pickup hours of the two daily peaks of hourly earnings.
@@ -80,14 +80,19 @@ def ablation(split: Split, design: Design = EARNINGS_DESIGN) -> DataFrame:
     return scorecard(models, scored, "model", design.label).withColumnRenamed("model", "left_out")
 
 
-def backtest(rows: DataFrame, months: Sequence[int], design: Design = EARNINGS_DESIGN) -> DataFrame:
-    """The scorecard of each ``month`` but the first, under a model of all the months before it."""
-    train = rows.where(F.col("month").isin(list(months[:-1])))
-    by_month = measure_segments(train, design, F.col("month"))
-    so_far = accumulate(by_month.get(month, Moments(design)) for month in months)
-    models = {month: fit(earlier) for month, earlier in zip(months[1:], so_far)}
-    scored = scoring.predict_by_segment(rows, models, "month", seen_only=True)
-    return scorecard(models, scored, "month", design.label)
+def backtest(
+    rows: DataFrame, months: Sequence[Month], design: Design = EARNINGS_DESIGN
+) -> DataFrame:
+    """The scorecard of each ``year`` and ``month`` but the first, under a model of all before."""
+    keys = [month.key for month in months]
+    by_month = measure_segments(rows.where(in_months(months[:-1])), design, month_key())
+    so_far = accumulate(by_month.get(key, Moments(design)) for key in keys)
+    models = {key: fit(earlier) for key, earlier in zip(keys[1:], so_far)}
+    keyed = rows.withColumn("month_key", month_key())
+    scored = scoring.predict_by_segment(keyed, models, "month_key", seen_only=True)
+    key = F.col("month_key")
+    parts = {"year": (key / 100).cast("int"), "month": key % 100}
+    return scorecard(models, scored, "month_key", design.label).withColumns(parts).drop(key)
 
 
 def segment_models(split: Split, segment: str, design: Design = EARNINGS_DESIGN) -> DataFrame:
@@ -131,8 +136,8 @@ def line_baseline(
             F.count("*").alias("trip_count"),
             F.avg(feature).alias("mean_x"),
             F.avg(label).alias("mean_y"),
-            F.when(varies(feature), F.var_pop(feature)).otherwise(0.0).alias("var_x"),
-            F.when(varies(label), F.var_pop(label)).otherwise(0.0).alias("var_y"),
+            F.when(varies(feature), finite(F.var_pop(feature))).otherwise(0.0).alias("var_x"),
+            F.when(varies(label), finite(F.var_pop(label))).otherwise(0.0).alias("var_y"),
             F.covar_pop(feature, label).alias("cov"),
         )
     )

@@ -28,6 +28,7 @@ def with_time_parts(trips: DataFrame, moment: str = "pickup_datetime") -> DataFr
         {
             "day_of_week": F.dayofweek(moment),
             "hour_of_day": F.hour(moment),
+            "year": F.year(moment),
             "month": F.month(moment),
             "pickup_hour": hour_start(moment),
             "pickup_date": F.to_date(moment),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.constants import level_position
 from kerbline.functions.vectors import one_hot, width_metadata
 
-# Fitted levels become plan constants; a column with more values than this is no category.
-MAX_LEVELS = 100_000
+LEVEL_LIMIT_SETTING = "spark.kerbline.maxLevels"
+DEFAULT_LEVEL_LIMIT = 100_000
 
 # The categories of a trip, and the prefix of the columns that encode each.
 TRIP_CATEGORIES = {
@@ -51,15 +51,31 @@ def rank_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("category_index", F.row_number().over(by_frequency) - 1)
 
 
-def fit_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Learn the levels of all the columns in one pass."""
-    ranks = rank_categories(rows, columns).where(F.col("category_index") <= MAX_LEVELS).collect()
-    levels: dict[str, list[str]] = {name: [] for name in columns}
+def count_levels(
+    rows: DataFrame, columns: Sequence[str], max_levels: int | None = None
+) -> dict[str, dict[str, int]]:
+    """For each column, the rows per level in the order of the indexes, all from one pass.
+
+    Levels are collected and become plan constants, so a column of free text or ids is refused:
+    one with more than ``max_levels`` values, by default ``spark.kerbline.maxLevels`` or 100,000.
+    """
+    configured = rows.sparkSession.conf.get(LEVEL_LIMIT_SETTING, str(DEFAULT_LEVEL_LIMIT))
+    limit = max_levels or int(configured)
+    ranks = rank_categories(rows, columns).where(F.col("category_index") <= limit).collect()
+    counts: dict[str, dict[str, int]] = {name: {} for name in columns}
     for rank in sorted(ranks, key=lambda rank: rank.category_index):
-        if rank.category_index == MAX_LEVELS:
-            raise ValueError(f"{rank.column_name} has over {MAX_LEVELS} values to encode")
-        levels[rank.column_name].append(rank.category)
-    return levels
+        if rank.category_index == limit:
+            problem = f"{rank.column_name} has over {limit} values to encode"
+            raise ValueError(f"{problem}; raise {LEVEL_LIMIT_SETTING} if it is a category")
+        counts[rank.column_name][rank.category] = rank.row_count
+    return counts
+
+
+def fit_levels(
+    rows: DataFrame, columns: Sequence[str], max_levels: int | None = None
+) -> dict[str, list[str]]:
+    """Learn the levels of all the columns, as ``count_levels`` finds them."""
+    return {name: list(own) for name, own in count_levels(rows, columns, max_levels).items()}
 
 
 def with_indexes(rows: DataFrame, levels: Levels) -> DataFrame:

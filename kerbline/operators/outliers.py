@@ -19,6 +19,7 @@ from kerbline.functions.logic import all_of
 from kerbline.operators.cleaning import TRIP_MEASURES
 from kerbline.operators.quantiles import QUARTILES, ColumnQuantiles, column_quantiles
 from kerbline.operators.reuse import computed_once, set_aside
+from kerbline.operators.scaling import Scale
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +61,16 @@ class Fence:
     def admits(self) -> Column:
         return F.col(self.column_name).between(self.lower_fence, self.upper_fence)
 
+    def figures(self) -> dict[str, float | None]:
+        return {name: figure for name, figure in asdict(self).items() if name != "column_name"}
+
 
 @dataclass(frozen=True)
 class Trim:
-    """Fences fitted one after the other, and the number of rows that passed them all."""
+    """Fences fitted one after the other, and the rows that passed them all once counted."""
 
     fences: tuple[Fence, ...]
-    rows_left: int
+    rows_left: int | None = None
 
     @classmethod
     def from_dict(cls, saved: dict) -> Trim:
@@ -85,6 +89,13 @@ class Trim:
             for step_no, (fence, rows_out) in enumerate(zip(self.fences, left), start=1)
         ]
 
+    def figures(self) -> dict[str, dict]:
+        """By column, its fence's figures and the ``rows_removed``, for a report."""
+        return {
+            fence.column_name: fence.figures() | {"rows_removed": fence.rows_in - step["rows_out"]}
+            for fence, step in zip(self.fences, self.steps())
+        }
+
 
 def within_fences(rows: DataFrame, fences: Iterable[Fence]) -> DataFrame:
     return rows.where(all_of(fence.admits() for fence in fences))
@@ -94,12 +105,19 @@ def fit_fence(
     rows: DataFrame, column: str, rank_error: float = DEFAULT_RANK_ERROR, floor: float = 0.0
 ) -> Fence:
     """Fit one column's fence. The floor is 0 because distances and earnings cannot be negative."""
-    quartiles = column_quantiles(rows, [column], QUARTILES, rank_error)[column]
+    return fit_fence_and_scales(rows, column, (), rank_error, floor)[0]
+
+
+def fit_fence_and_scales(
+    rows: DataFrame, column: str, scaled: Sequence[str], rank_error: float, floor: float = 0.0
+) -> tuple[Fence, dict[str, Scale]]:
+    """One column's fence and, from the same pass, the scales of some others before it applies."""
+    quartiles = column_quantiles(rows, [column], QUARTILES, rank_error, scaled)[column]
     fence = Fence.around(column, quartiles, scaled_multiplier(quartiles.rows), floor)
     log.info("fitted %s", fence)
     if fence.q1 is not None and fence.q1 == fence.q3:
         log.warning("both quartiles of %s are %s, so no other value is kept", column, fence.q1)
-    return fence
+    return fence, quartiles.scales
 
 
 def fit_trim(
@@ -113,19 +131,19 @@ def fit_trim(
     passes run over a copy of just these columns, with the earlier fences as literals.
     """
     with set_aside(rows.select(*columns)) as measures:
-        return fit_in_turn(measures, columns, rank_error)
+        fences = fit_in_turn(measures, columns, rank_error)
+        return Trim(fences, within_fences(measures, fences).count())
 
 
-def fit_in_turn(measures: DataFrame, columns: Sequence[str], rank_error: float) -> Trim:
-    """The passes of ``fit_trim``, for a caller that has set the rows aside itself."""
+def fit_in_turn(
+    measures: DataFrame, columns: Sequence[str], rank_error: float
+) -> tuple[Fence, ...]:
+    """The fences of ``fit_trim``, for a caller that has set the rows aside itself."""
     fences: list[Fence] = []
     for column in columns:
         fences.append(fit_fence(measures, column, rank_error))
         measures = measures.where(fences[-1].admits())
-    trim = Trim(tuple(fences), measures.count())
-    for step in trim.steps():
-        log.info("%s: %d rows removed", step["column_name"], step["rows_in"] - step["rows_out"])
-    return trim
+    return tuple(fences)
 
 
 def compare_rules(

@@ -23,11 +23,14 @@ WEATHER_MEASURES = ("feelslike", "precip")
 DRY = "None"
 
 
-def report_missing_readings(export: DataFrame) -> dict[str, int]:
-    """Log and return the export's null counts per column."""
-    (counts,) = null_counts(export).collect()
-    log.info("nulls in the weather export: %s", counts.asDict())
-    return counts.asDict()
+def profile_export(export: DataFrame) -> dict[str, dict[str, int]]:
+    """For a report: the export's shape, and the ``nulls`` in each of its columns."""
+    # A column of nothing but nulls has the same pass count the rows.
+    ((*counts, rows),) = null_counts(export.withColumn("_row", F.lit(None))).collect()
+    nulls = dict(zip(export.columns, counts))
+    log.info("nulls in the weather export: %s", nulls)
+    shape = {"hourly_weather": {"rows": rows, "columns": len(nulls)}}
+    return shape | {name: {"nulls": count} for name, count in nulls.items()}
 
 
 def name_dry_hours(export: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The analysis job: the curated table and the zones to the data behind the maps and charts."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from kerbline.analysis import maps, services, summaries
 from kerbline.concurrency import together
 from kerbline.operators.zones import geojson_features, map_zones, write_geojson
-from kerbline.sources.curated import CuratedTable
+from kerbline.sources.curated import CuratedChunks, CuratedTable
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.results import ResultFolder
 from kerbline.study import DEFAULT_STUDY, Study
 
 
 def analyse(
-    table: CuratedTable, results: ResultFolder, inputs: DataFolder, study: Study = DEFAULT_STUDY
+    table: CuratedTable | CuratedChunks,
+    results: ResultFolder,
+    inputs: DataFolder,
+    study: Study = DEFAULT_STUDY,
+    map_values: Sequence[maps.MapValue] = (),
 ) -> dict[str, DataFrame]:
     """Save the tables behind the maps and charts, and return them by name as read back.
 
-    The trips are scanned three times, for two or three columns each. Of ``inputs``, only the zone
-    tables are read.
+    Each of the ``map_values`` gets a further layer, ``<value name>_map``. The trips are scanned
+    three times, for two or three columns each. Of ``inputs``, only the zone tables are read.
     """
     trips = table.read()
     outputs: dict[str, DataFrame] = {}
@@ -31,16 +35,19 @@ def analyse(
         return outputs[name]
 
     def write_maps() -> None:
+        amounts = ["earnings_per_hour", *(value.amount for value in map_values)]
         zones, by_zone = together(
             table.spark,
             lambda: write("zones", map_zones(inputs.zone_lookup(), inputs.zone_shapes())),
-            lambda: write("zone_summary", summaries.by_zone(trips)),
+            lambda: write("zone_summary", summaries.by_zone(trips, amounts)),
         )
+        layers = {value.name: maps.value_layer(by_zone, zones, value) for value in map_values}
         together(
             table.spark,
             lambda: write("earnings_map", maps.earnings_layer(by_zone, zones)),
             lambda: write("demand_map", maps.demand_layer(by_zone, zones)),
             lambda: write_geojson(geojson_features(zones), results),
+            *(partial(write, f"{name}_map", layer) for name, layer in layers.items()),
         )
 
     def write_hourly_chart() -> None:

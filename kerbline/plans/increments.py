@@ -2,10 +2,10 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kerbline import schemas
 from kerbline.analysis import summaries
@@ -19,10 +19,9 @@ from kerbline.operators.outliers import (
     within_fences,
 )
 from kerbline.operators.reuse import set_aside
-from kerbline.sources import storage
-from kerbline.sources.monthly import read_by_month, write_trips_of_period
+from kerbline.sources import monthly, storage
 from kerbline.sources.snapshots import SnapshotTable
-from kerbline.study import Period
+from kerbline.study import Period, month_key
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +29,7 @@ STORED_TRIPS = schemas.layout(
     hvfhs_license_num=schemas.TEXT,
     pickup_datetime=schemas.CLOCK,
     pulocationid=schemas.LONG,
+    year=schemas.INT,
     month=schemas.INT,
     trip_miles_standardised=schemas.DOUBLE,
     pulocation_index=schemas.INT,
@@ -43,7 +43,7 @@ STORED_SUMS = schemas.layout(
     trip_count=schemas.LONG,
     rated_trips=schemas.LONG,
     hourly_cents=schemas.DOUBLE,
-    month_bits=schemas.INT,
+    months=ArrayType(schemas.INT),
     last_pickup=schemas.CLOCK,
 )
 
@@ -65,33 +65,29 @@ class GrowingTripStore:
         """Fit fences, scale and zone ranks on a period's trips, save them, and store the trips."""
         history = with_earnings(trips.where(period.contains("pickup_datetime")))
         with set_aside(history.select("pulocationid", *TRIMMED_COLUMNS)) as measures:
-            trim = fit_in_turn(measures, TRIMMED_COLUMNS, rank_error)
+            trim = Trim(fit_in_turn(measures, TRIMMED_COLUMNS, rank_error))
             kept = within_fences(measures, trim.fences)
             encoding = fit_encoding(kept, ["trip_miles"], ["pulocationid"])
-        fitted = {"trim": asdict(trim), "encoding": asdict(encoding), "start": str(period.start)}
+        fitted = {"trim": asdict(trim), "encoding": asdict(encoding)}
         storage.write_json(self.spark, self._fitted_file, fitted)
         self.append(trips, period)
 
     def append(self, trips: DataFrame, period: Period) -> None:
         """Store a period's trips under the saved fit. Only its months' folders are written.
 
-        A folder is replaced as a whole and carries no year, so a period that starts within a
-        month or reaches past the store's twelfth month is refused.
+        Stored trips of the period are replaced, and those of all other days stay.
         """
         fitted = storage.read_json(self.spark, self._fitted_file)
         if fitted is None:
             raise FileNotFoundError(f"the store at {self.folder} has not been started")
-        months_so_far = Period(date.fromisoformat(fitted["start"]), period.end).by_month()
-        if len(months_so_far) > 12 or not set(period.by_month()) <= set(months_so_far):
-            raise ValueError(f"{period} would replace other days' trips in {self.folder}")
 
         kept = Trim.from_dict(fitted["trim"]).apply(with_earnings(trips))
         rows = Encoding.from_dict(fitted["encoding"]).apply(kept)
-        columns = [name for name in STORED_TRIPS.names if name != "month"]
-        write_trips_of_period(rows.select(columns), self.folder, period)
+        columns = [name for name in STORED_TRIPS.names if name not in monthly.MONTH_COLUMNS]
+        monthly.write_trips_of_period(rows.select(columns), self.folder, period)
 
     def read(self) -> DataFrame:
-        return read_by_month(self.spark, self.folder, STORED_TRIPS)
+        return monthly.read_by_month(self.spark, self.folder, STORED_TRIPS)
 
     @property
     def _fitted_file(self) -> str:
@@ -119,17 +115,17 @@ class ZoneSummaryStore:
         if delivery in merged:
             log.info("delivery %s is already merged", delivery)
             return False
-        by_key = with_earnings(trips).groupBy(*self.KEYS)
+        by_key = monthly.with_month_columns(with_earnings(trips)).groupBy(*self.KEYS)
         sums = by_key.agg(
             *summaries.earnings_subtotals(),
-            F.bit_or(F.expr("shiftleft(1, month(pickup_datetime))")).alias("month_bits"),
+            F.collect_set(month_key()).alias("months"),
             F.max("pickup_datetime").alias("last_pickup"),
         )
         if merged:
             old_and_new = sums.unionByName(self._table.read()).groupBy(*self.KEYS)
             sums = old_and_new.agg(
                 *(F.sum(name).alias(name) for name in summaries.SUBTOTALS),
-                F.bit_or("month_bits").alias("month_bits"),
+                F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
                 F.max("last_pickup").alias("last_pickup"),
             )
         self._table.publish(sums, deliveries=[*merged, delivery])
@@ -137,5 +133,5 @@ class ZoneSummaryStore:
 
     def read(self) -> DataFrame:
         mean = summaries.mean_of_subtotals(F.col("hourly_cents"), F.col("rated_trips"))
-        months = F.bit_count("month_bits").alias("months_merged")
+        months = F.size("months").alias("months_merged")
         return self._table.read().select(*self.KEYS, "trip_count", months, mean, "last_pickup")

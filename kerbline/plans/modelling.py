@@ -1,33 +1,53 @@
-"""The modelling jobs: fit on the earlier months, score the last one, and write the predictions."""
+"""The modelling jobs: fit on some months, score another, and write the predictions."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbline.concurrency import together
+from kerbline.functions import vectors
 from kerbline.functions.constants import constant
-from kerbline.functions.vectors import encoded_index, width_metadata
 from kerbline.models import features, scoring, studies
-from kerbline.models.design import EARNINGS_DESIGN
-from kerbline.models.linear import LASSO, LEAST_SQUARES, LinearModel, fit
+from kerbline.models.design import EARNINGS_DESIGN, LEVEL_MARK, Design
+from kerbline.models.linear import LASSO, LEAST_SQUARES, LinearModel, Penalty, fit
 from kerbline.models.mllib import fit_boosted_trees
 from kerbline.models.moments import measure
 from kerbline.models.split import Split, split_by_month
 from kerbline.operators.encoding import one_hot_width, prefix
 from kerbline.plans.preprocess import Curation
-from kerbline.schemas import CURATED_TRIPS, HOURLY_WEATHER
-from kerbline.sources.curated import CuratedTable
+from kerbline.schemas import CURATED_WITH_FOLDERS
+from kerbline.sources.curated import CuratedChunks, CuratedTable
+from kerbline.sources.reports import save_report
 from kerbline.sources.results import ResultFolder
+from kerbline.study import Month, in_months
 
 log = logging.getLogger(__name__)
 
-LABEL = EARNINGS_DESIGN.label
 COMPARED_PENALTIES = {"linear": LEAST_SQUARES, "lasso": LASSO}
-PREVIEW_ROWS = 5
+
+# The level of a category whose one-hot vector is all zero.
+_OMITTED = -1
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """The label and features, a model per named penalty, and the months to train and test on.
+
+    By default a curated table's last month is tested, and all before the tested one are trained on.
+    """
+
+    design: Design = EARNINGS_DESIGN
+    penalties: Mapping[str, Penalty] = field(default_factory=COMPARED_PENALTIES.copy)
+    train_months: Sequence[Month] = ()
+    test_month: Month | None = None
+
+    def __post_init__(self) -> None:
+        if self.test_month in self.train_months:
+            raise ValueError(f"the test month {self.test_month} is one of the training months")
 
 
 def model_input(table: CuratedTable) -> DataFrame:
@@ -36,45 +56,58 @@ def model_input(table: CuratedTable) -> DataFrame:
     The plain columns are in their own units, so that weights read as dollars per mile or inch.
     """
     curation = Curation.of_table(table)
-    rows = table.read(StructType([*CURATED_TRIPS, HOURLY_WEATHER["precip"]]))
+    rows = table.read(CURATED_WITH_FOLDERS).where("has_weather")
     for name, levels in (curation.trips.levels | curation.weather.levels).items():
-        rows = rows.withMetadata(f"{prefix(name)}_vec", width_metadata(one_hot_width(levels)))
+        width = vectors.width_metadata(one_hot_width(levels))
+        rows = rows.withMetadata(f"{prefix(name)}_vec", width)
 
     scale = curation.weather.scales["precip"]
     kinds = constant(curation.weather.levels["preciptype"], "array<string>")
     decoded = {
-        "precip": F.coalesce("precip", F.col("precip_standardised") * scale.deviation + scale.mean),
-        "preciptype": F.get(kinds, encoded_index("preciptype_vec")),
+        "precip": F.zeroifnull(F.col("precip_standardised") * scale.deviation) + scale.mean,
+        "preciptype": F.get(kinds, vectors.encoded_index("preciptype_vec")),
     }
-    return (
-        rows.withColumns(decoded)
-        .transform(features.require_weather)
-        .transform(features.with_feature_names)
-        .transform(features.with_feature_vector)
-    )
+    return features.with_feature_vector(features.with_feature_names(rows.withColumns(decoded)))
 
 
-def compare_models(table: CuratedTable, results: ResultFolder) -> DataFrame:
-    """Fit the linear and the lasso model on a curated table, holding out its last month.
+def compare_models(
+    table: CuratedTable, results: ResultFolder, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Fit and score models on a curated table; by default the linear and the lasso model.
 
-    The models, their predictions, the actual earnings and the returned ``metrics`` are saved.
+    The models, their predictions, the actual labels and the returned ``metrics`` are saved, with a
+    report of the split sizes and a preview of the model input.
     """
-    rows = model_input(table)
-    *train_months, test_month = table.manifest()["months"]
-    split = split_by_month(rows, train_months, test_month)
-    models, preview, left_out = together(
-        table.spark,
-        lambda: studies.fit_penalties(split.train, COMPARED_PENALTIES),
-        lambda: rows.select("features", LABEL, "month").take(PREVIEW_ROWS),
-        lambda: table.read().count() - rows.count(),
-    )
-    log.info("some rows of the model input: %s", preview)
-    log.info("%d curated rows are left out for lack of weather", left_out)
+    months, rows = table.months(), model_input(table)
+    test_month = settings.test_month or months[-1]
+    train_months = settings.train_months or [month for month in months if month < test_month]
+    settings = ModelSettings(settings.design, settings.penalties, train_months, test_month)
+    shown = features.preview(rows, "month", settings.design.label)
+    return _fit_and_score(table.read(CURATED_WITH_FOLDERS), rows, results, settings, shown)
 
-    predictions = write_holdout(split.test, models, results)
-    metrics = studies.scorecard(models, predictions, "model", LABEL)
-    columns = ["model", "train_rows", "test_rows", "intercept", "rmse", "r2"]
-    return results.save("metrics", metrics.select(columns))
+
+def model_chunks(
+    chunks: CuratedChunks, results: ResultFolder, settings: ModelSettings
+) -> DataFrame:
+    """As ``compare_models``, from nothing but the chunks' files. The settings must name the months.
+
+    Without the fitted encoders, precipitation enters as its z-score, and a category by the slot of
+    its one-hot vector, measured against the level that the vector omits.
+    """
+    if not settings.train_months or not settings.test_month:
+        raise ValueError("chunks do not list their months; name the training and the test months")
+    by_values = F.isnotnull("feelslike") & F.isnotnull("precip_standardised")
+    stored = chunks.read(CURATED_WITH_FOLDERS)
+    stored = stored.withColumn("has_weather", F.coalesce("has_weather", by_values))
+
+    inputs = {"precip": F.zeroifnull("precip_standardised"), "holiday": F.col("is_public_holiday")}
+    for name in EARNINGS_DESIGN.categories:
+        vector = f"{prefix(features.FEATURE_NAMES.get(name, name))}_vec"
+        inputs[name] = F.coalesce(vectors.hot_slot(vector), F.lit(_OMITTED))
+    rows, design = stored.where("has_weather").withColumns(inputs), settings.design
+    shown = rows.select("month", design.label, *design.features).limit(features.PREVIEW_ROWS)
+    baselines = [f"{name}{LEVEL_MARK}{_OMITTED}" for name in design.categories]
+    return _fit_and_score(stored, rows, results, settings, shown, baselines)
 
 
 def write_holdout(
@@ -90,28 +123,62 @@ def write_holdout(
     for name, model in models.items():
         model.save(results.spark, results.path(f"{name}_model.json"))
     scored = {name: scoring.predict(test, model) for name, model in models.items()}
-    predictions = _write_predictions(scored, results, keep)
-    results.save("actuals", predictions[0].select(LABEL))
+    (label,) = {model.design.label for model in models.values()}
+    predictions = _write_predictions(scored, results, [*keep, label])
+    results.save("actuals", predictions[0].select(label))
     return reduce(DataFrame.union, predictions)
 
 
 def benchmark_trees(split: Split, results: ResultFolder, **tree_settings: float) -> DataFrame:
     """Score the linear model and boosted trees on the same rows, and save the predictions."""
-    linear = fit(measure(split.train, EARNINGS_DESIGN))
+    moments, label = measure(split.train, EARNINGS_DESIGN), EARNINGS_DESIGN.label
+    linear = fit(moments)
     by_line = by_trees = scoring.predict(split.test, linear, seen_only=True)
     if linear.train_rows:
-        by_trees = fit_boosted_trees(split.train, linear, **tree_settings).predict(split.test)
+        by_trees = fit_boosted_trees(split.train, moments, **tree_settings).predict(split.test)
     scored = {"linear": by_line, "boosted": by_trees}
-    predictions = reduce(DataFrame.union, _write_predictions(scored, results))
-    metrics = studies.scorecard(dict.fromkeys(scored, linear), predictions, "model", LABEL)
+    predictions = reduce(DataFrame.union, _write_predictions(scored, results, [label]))
+    metrics = studies.scorecard(dict.fromkeys(scored, linear), predictions, "model", label)
     return metrics.select("model", "train_rows", "test_rows", "rmse", "r2")
 
 
+def _fit_and_score(
+    stored: DataFrame,
+    rows: DataFrame,
+    results: ResultFolder,
+    settings: ModelSettings,
+    shown: DataFrame,
+    baselines: Collection[str] | None = None,
+) -> DataFrame:
+    """Model the ``rows``, which are those of the ``stored`` ones that have weather."""
+    split = split_by_month(rows, settings.train_months, settings.test_month)
+    has_weather = F.col("has_weather")
+    counts = F.count_if(has_weather & in_months([settings.test_month])), F.count_if(~has_weather)
+    moments, preview, (test_rows, left_out) = together(
+        results.spark,
+        lambda: measure(split.train, settings.design),
+        shown.collect,
+        stored.agg(*counts).first,
+    )
+    log.info("some rows of the model input: %s", preview)
+    log.info("%d curated rows are left out for lack of weather", left_out)
+    sizes = {"train": moments.rows, "test": test_rows, "left_out": left_out}
+    figures = {subject: {"rows": count} for subject, count in sizes.items()}
+    save_report(results.spark, results.folder, figures, preview=list(map(Row.asDict, preview)))
+
+    penalties = settings.penalties.items()
+    models = {name: fit(moments, penalty, baselines=baselines) for name, penalty in penalties}
+    predictions = write_holdout(split.test, models, results)
+    metrics = studies.scorecard(models, predictions, "model", settings.design.label)
+    columns = ["model", "train_rows", "test_rows", "intercept", "objective", "rmse", "r2"]
+    return results.save("metrics", metrics.select(columns))
+
+
 def _write_predictions(
-    scored: Mapping[str, DataFrame], results: ResultFolder, keep: Sequence[str] = ()
+    scored: Mapping[str, DataFrame], results: ResultFolder, keep: Sequence[str]
 ) -> list[DataFrame]:
     def write(name: str) -> DataFrame:
-        rows = scored[name].select(*keep, LABEL, "prediction")
+        rows = scored[name].select(*keep, "prediction")
         return results.save(f"{name}_predictions", rows).select(F.lit(name).alias("model"), "*")
 
     return together(results.spark, *(partial(write, name) for name in scored))

@@ -1,34 +1,41 @@
-"""The preprocessing job: raw trips, weather and holidays to the curated table."""
+"""The preprocessing job: raw trips, weather and holidays to the curated table.
+
+It takes nine passes over trip data. One counts levels and row losses, one sets the six measures
+aside, six over that narrow copy fit the fences, and the last writes the table.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
+from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.concurrency import together
+from kerbline.functions.logic import all_of
 from kerbline.functions.vectors import encoded_index
 from kerbline.operators import cleaning, outliers
 from kerbline.operators.derive import with_earnings, with_time_parts
-from kerbline.operators.encoding import TRIP_CATEGORIES, fit_levels
+from kerbline.operators.encoding import TRIP_CATEGORIES, count_levels
 from kerbline.operators.fitted import Encoding
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, TRIMMED_COLUMNS, Trim
-from kerbline.operators.profiling import funnel
 from kerbline.operators.reuse import set_aside
-from kerbline.operators.scaling import Scale, fit_scales
+from kerbline.operators.scaling import Scale
 from kerbline.operators.weather import (
+    WEATHER_MEASURES,
     fit_weather_encoding,
     join_weather,
-    report_missing_readings,
+    profile_export,
     weather_of_period,
 )
-from kerbline.schemas import CURATED_TRIPS, VECTOR
-from kerbline.sources import storage
+from kerbline.schemas import CURATED_TRIPS, CURATED_WITH_FOLDERS, VECTOR
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.reports import Figures, save_report
 from kerbline.study import DEFAULT_STUDY, Study
 
 log = logging.getLogger(__name__)
@@ -43,12 +50,13 @@ class Curation:
     trim: Trim
     trips: Encoding
     weather: Encoding
+    rows_by_stage: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def of_table(cls, table: CuratedTable) -> Curation:
         saved = table.manifest()["curation"]
         encodings = (Encoding.from_dict(saved[name]) for name in ("trips", "weather"))
-        return cls(Trim.from_dict(saved["trim"]), *encodings)
+        return cls(Trim.from_dict(saved["trim"]), *encodings, saved["rows_by_stage"])
 
 
 def fit_curation(
@@ -62,22 +70,13 @@ def fit_curation(
     Levels are ranked over all trips in scope, plausible or not. Distance and duration are scaled
     after the four raw measures are trimmed, and before the two earnings figures are.
     """
-    in_scope = cleaning.trips_in_scope(raw, study)
-
-    def fit_measures() -> tuple[Trim, dict[str, Scale]]:
-        valid = with_earnings(cleaning.plausible_trips(in_scope, study))
-        with set_aside(valid.select(*TRIMMED_COLUMNS)) as measures:
-            trim = outliers.fit_in_turn(measures, TRIMMED_COLUMNS, rank_error)
-            first = (fence for fence in trim.fences if fence.column_name in cleaning.TRIP_MEASURES)
-            return trim, fit_scales(outliers.within_fences(measures, first), STANDARDISED_COLUMNS)
-
-    (trim, scales), levels, weather_encoding = together(
+    (trim, scales), (levels, rows_by_stage), weather_encoding = together(
         raw.sparkSession,
-        fit_measures,
-        lambda: fit_levels(with_time_parts(in_scope), list(TRIP_CATEGORIES)),
+        lambda: _fit_measures(cleaning.valid_trips(raw, study), rank_error),
+        lambda: _count_levels_and_stages(raw, study),
         lambda: fit_weather_encoding(weather),
     )
-    return Curation(trim, Encoding(scales, levels), weather_encoding)
+    return Curation(trim, Encoding(scales, levels), weather_encoding, rows_by_stage)
 
 
 def curate(
@@ -86,26 +85,37 @@ def curate(
     holidays: DataFrame,
     curation: Curation,
     study: Study = DEFAULT_STUDY,
+    counts: dict[str, Observation] | None = None,
 ) -> DataFrame:
-    """Turn raw trips into curated rows, in one scan and with no shuffle."""
-    rows = (
+    """Turn raw trips into curated rows, in one scan and with no shuffle.
+
+    With ``counts``, that scan also counts the ``survivors`` of the trim and the ``curated`` rows.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.observe(counts[name], F.count("*").alias("rows")) if counts else rows
+
+    return (
         cleaning.valid_trips(raw, study)
         .transform(with_earnings)
         .transform(curation.trim.apply)
+        .transform(counted, "survivors")
         .transform(with_time_parts)
         .transform(join_weather, weather)
         .transform(with_holiday_flag, holidays, study.period)
-        # A write by month needs this order, and the rows are far narrower before their vectors.
-        .sortWithinPartitions("month")
-        .transform(curation.trips.apply)
-        .transform(curation.weather.apply)
+        .transform(counted, "curated")
+        .transform(in_curated_layout, curation.trips, curation.weather)
     )
 
-    columns = [F.col(field.name).cast(field.dataType) for field in CURATED_TRIPS]
-    if curation.weather.scales["precip"].deviation is None:
-        # The z-score is then null throughout, and cannot tell modelling which trips had a reading.
-        columns.append(F.col("precip"))
-    return rows.select(*columns)
+
+def in_curated_layout(rows: DataFrame, *encodings: Encoding) -> DataFrame:
+    """Encode trips that have their weather and holiday flag, and keep just the curated fields."""
+    rows = rows.withColumn("has_weather", all_of(map(F.isnotnull, WEATHER_MEASURES)))
+    # A write by month needs this order, and the rows are far narrower before their vectors.
+    rows = rows.sortWithinPartitions("year", "month", "has_weather")
+    for encoding in encodings:
+        rows = encoding.apply(rows)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in CURATED_WITH_FOLDERS))
 
 
 def preprocess(
@@ -113,30 +123,31 @@ def preprocess(
     table: CuratedTable,
     study: Study = DEFAULT_STUDY,
     rank_error: float = DEFAULT_RANK_ERROR,
-) -> dict:
-    """Write the curated table and, beside it, the returned report on row losses and nulls."""
-    raw, export = inputs.trips(), inputs.weather()
+) -> Figures:
+    """Write the curated table and, beside it, a report with the returned figures."""
+    raw, export, holidays = inputs.trips(), inputs.weather(), inputs.holidays()
     weather = weather_of_period(export, study.period)
-    curation, stages, weather_nulls = together(
+    curation, weather_figures, holiday_rows = together(
         inputs.spark,
         lambda: fit_curation(raw, weather, study, rank_error),
-        lambda: funnel(raw, cleaning.cleaning_stages(study)).collect(),
-        lambda: report_missing_readings(export),
-    )
-    table.write(
-        curate(raw, weather, inputs.holidays(), curation, study),
-        study.period.months,
-        settings=settings_of(inputs, study, rank_error),
-        curation=asdict(curation),
+        lambda: profile_export(export),
+        holidays.count,
     )
+    counts = {"survivors": Observation(), "curated": Observation()}
+    rows = curate(inputs.trips(study.period), weather, holidays, curation, study, counts)
+    table.write(rows, study.period.months)
 
-    shapes = _shapes_by_stage(raw, stages, curation.trim, table.read())
-    raw_rows, _ = shapes["raw"]
-    share_kept = curation.trim.rows_left / raw_rows if raw_rows else None
-    log.info("rows and columns by stage: %s; share of trips kept: %s", shapes, share_kept)
-    report = {"shapes": shapes, "share_kept": share_kept, "weather_nulls": weather_nulls}
-    storage.write_json(inputs.spark, f"{table.folder}/_report.json", report)
-    return report
+    survivors, curated = (count.get.get("rows", 0) for count in counts.values())
+    figures = _trip_figures(raw, curation, survivors, curated) | weather_figures
+    figures["public_holidays"] = {"rows": holiday_rows, "columns": len(holidays.columns)}
+    tables = {"raw_trips": raw, "hourly_weather": export, "public_holidays": holidays}
+    layouts = {name: rows.schema for name, rows in tables.items()} | {"curated": CURATED_TRIPS}
+    schemas = {name: layout.simpleString() for name, layout in layouts.items()}
+    save_report(inputs.spark, table.folder, figures, schemas=schemas)
+
+    settings = settings_of(inputs, study, rank_error)
+    table.finish(study.period.months, settings=settings, curation=asdict(curation))
+    return figures
 
 
 def settings_of(inputs: DataFolder, study: Study, rank_error: float) -> dict:
@@ -151,14 +162,48 @@ def vectors_as_indexes(curated: DataFrame) -> DataFrame:
     return decoded.withColumnsRenamed({name: name.replace("_vec", "_index") for name in vectors})
 
 
-def _shapes_by_stage(
-    raw: DataFrame, stages: list[Row], trim: Trim, curated: DataFrame
-) -> dict[str, tuple[int, int]]:
-    narrow = cleaning.drop_unused_columns(raw)
-    shapes = {
-        stage.stage: (stage.rows_left, len((narrow if stage.stage_no else raw).columns))
-        for stage in stages
+def _fit_measures(valid: DataFrame, rank_error: float) -> tuple[Trim, dict[str, Scale]]:
+    with set_aside(with_earnings(valid).select(*TRIMMED_COLUMNS)) as measures:
+        first = outliers.fit_in_turn(measures, cleaning.TRIP_MEASURES, rank_error)
+        left = outliers.within_fences(measures, first)
+        per_trip, scales = outliers.fit_fence_and_scales(
+            left, "earnings", STANDARDISED_COLUMNS, rank_error
+        )
+        hourly = outliers.fit_fence(left.where(per_trip.admits()), "earnings_per_hour", rank_error)
+    return Trim((*first, per_trip, hourly)), scales
+
+
+def _count_levels_and_stages(
+    raw: DataFrame, study: Study
+) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """The levels, and the rows that each cleaning stage leaves, counted as one more category."""
+    stages, in_scope = cleaning.cleaning_stages(study), all_of(cleaning.scope_rules(study).values())
+    passed = (so_far.eqNullSafe(True).cast("int") for so_far in accumulate(stages.values(), and_))
+    categories = (F.when(in_scope, F.col(name)).alias(name) for name in TRIP_CATEGORIES)
+    rows = with_time_parts(raw).select(*categories, sum(passed).alias("stages_passed"))
+    counts = count_levels(rows, rows.columns)
+    by_reach = {int(reach): count for reach, count in counts.pop("stages_passed").items()}
+    rows_by_stage = {
+        stage: sum(count for reach, count in by_reach.items() if reach > stage_no)
+        for stage_no, stage in enumerate(stages)
+    }
+    return {name: list(levels) for name, levels in counts.items()}, rows_by_stage
+
+
+def _trip_figures(raw: DataFrame, curation: Curation, survivors: int, curated: int) -> dict:
+    left, narrow = curation.rows_by_stage, cleaning.drop_unused_columns(raw)
+    shapes = {stage: (rows, len(narrow.columns)) for stage, rows in left.items()}
+    shapes["raw"] = (left["raw"], len(raw.columns))
+    shapes["survivors"] = (survivors, len(with_earnings(narrow).columns))
+    shapes["curated"] = (curated, len(CURATED_TRIPS))
+    share_kept = survivors / left["raw"] if left["raw"] else None
+    log.info("rows and columns by stage: %s; share of trips kept: %s", shapes, share_kept)
+
+    subjects = {stage: f"after_{stage}" for stage in left}
+    subjects |= {"raw": "raw_trips", "plausible": "valid"}
+    figures = {
+        subjects.get(stage, stage): {"rows": rows, "columns": columns}
+        for stage, (rows, columns) in shapes.items()
     }
-    width = len(with_earnings(narrow).columns)
-    shapes |= {step["column_name"]: (step["rows_out"], width) for step in trim.steps()}
-    return shapes | {"curated": (curated.count(), len(curated.columns))}
+    figures["survivors"]["share_kept"] = share_kept
+    return figures | replace(curation.trim, rows_left=survivors).figures()

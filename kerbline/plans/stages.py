@@ -1,18 +1,20 @@
 """Preprocessing, analysis and modelling in order, resumable after a stop."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.analysis.maps import MapValue
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR
 from kerbline.operators.profiling import shapes
 from kerbline.plans.analyse import analyse
-from kerbline.plans.modelling import compare_models
+from kerbline.plans.modelling import ModelSettings, compare_models
 from kerbline.plans.preprocess import preprocess, settings_of
 from kerbline.sources import storage
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
+from kerbline.sources.reports import report_table
 from kerbline.sources.results import ResultFolder
 from kerbline.study import DEFAULT_STUDY, Study
 
@@ -35,13 +37,16 @@ def run_stages(
     study: Study = DEFAULT_STUDY,
     rank_error: float = DEFAULT_RANK_ERROR,
     rerun: bool = False,
+    map_values: Sequence[MapValue] = (),
+    modelling: ModelSettings = ModelSettings(),
 ) -> list[str]:
     """Run those of the named stages that are not finished, and return the ones that ran.
 
     Preprocessing is finished if the curated table is complete and has the same settings. A later
-    stage is finished if it ran to its end on that very edition of the table; it reads its trips
-    from nowhere else, and is refused while the table is not ready. ``rerun`` runs finished stages
-    too, as is needed when input files have changed.
+    stage is finished if it ran to its end on that very edition of the table, with the same
+    ``map_values`` or ``modelling`` settings. It reads its trips from nowhere else, and is refused
+    while the table is not ready. ``rerun`` runs finished stages too, as is needed when input files
+    have changed.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -56,18 +61,18 @@ def run_stages(
             ran.append("preprocess")
 
     later_stages = {
-        "analyse": ("analysis", lambda results: analyse(table, results, inputs, study)),
-        "model": ("models", lambda results: compare_models(table, results)),
+        "analyse": ("analysis", analyse, (inputs, study), tuple(map_values)),
+        "model": ("models", compare_models, (), modelling),
     }
-    for stage, (folder, job) in later_stages.items():
+    for stage, (folder, job, context, own_settings) in later_stages.items():
         if stage not in stages:
             continue
-        edition = table.manifest()["edition"]
+        edition = {"table": table.manifest()["edition"], "settings": repr(own_settings)}
         results = ResultFolder(spark, f"{output_folder}/{folder}")
         marker = results.path("_finished_edition.json")
         if rerun or storage.read_json(spark, marker) != edition:
             storage.write_json(spark, marker, None)
-            job(results)
+            job(table, results, *context, own_settings)
             storage.write_json(spark, marker, edition)
             ran.append(stage)
 
@@ -81,3 +86,8 @@ def output_sizes(spark: SparkSession, output_folder: str) -> DataFrame:
     for folder, names in DELIVERED_TABLES.items():
         tables |= {name: spark.read.parquet(f"{output_folder}/{folder}/{name}") for name in names}
     return shapes(tables).withColumnRenamed("table_name", "output_name").drop("column_count")
+
+
+def run_report(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The figures that preprocessing and modelling have saved. No trips are read."""
+    return report_table(spark, f"{output_folder}/curated", f"{output_folder}/models")

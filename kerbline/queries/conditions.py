@@ -1,19 +1,17 @@
 """Weather and holidays: preparing them, joining them to trips, and their effect."""
 
-import logging
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analysis import conditions
+from kerbline.concurrency import together
 from kerbline.operators import profiling, weather
 from kerbline.operators.derive import with_time_parts
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import PERIOD, study_trips, study_weather
 from kerbline.sources.folder import DataFolder
-
-log = logging.getLogger(__name__)
+from kerbline.sources.reports import save_report
 
 _PICKUP = ("hvfhs_license_num", "pickup_datetime", "pulocationid")
 
@@ -36,13 +34,24 @@ SELECT datetime, feelslike, precip, coalesce(preciptype, 'None') AS preciptype
 FROM hourly_weather"""
 
 
-def prepare_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study period's weather, standardised and encoded as trips are joined to it."""
+def prepare_weather(
+    spark: SparkSession, data_dir: str, report_folder: str | None = None
+) -> DataFrame:
+    """The study period's weather, standardised and encoded as trips are joined to it.
+
+    A report has the export's null counts, and the shapes before and after.
+    """
     export = DataFolder(spark, data_dir).weather()
-    weather.report_missing_readings(export)
     readings = weather.weather_of_period(export, PERIOD)
-    prepared = weather.fit_weather_encoding(readings).apply(readings)
-    log.info("prepared weather: %d rows, %d columns", prepared.count(), len(prepared.columns))
+    figures, encoding, rows = together(
+        spark,
+        lambda: weather.profile_export(export),
+        lambda: weather.fit_weather_encoding(readings),
+        readings.count,
+    )
+    prepared = encoding.apply(readings)
+    figures["prepared"] = {"rows": rows, "columns": len(prepared.columns)}
+    save_report(spark, report_folder, figures)
     return prepared.withColumn("preciptype_vec", vector_to_array("preciptype_vec"))
 
 

@@ -65,7 +65,7 @@ FROM valid LEFT JOIN zone_lookup ON locationid = pulocationid GROUP BY 1, 2"""
 
 def monthly_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's demand, earnings and rank from month to month: do the best zones stay best?"""
-    return places.monthly_trends(study_trips(spark, data_dir))
+    return places.monthly_trends(study_trips(spark, data_dir)).drop("year")
 
 
 MONTHLY_ZONE_TRENDS_SQL = f"""

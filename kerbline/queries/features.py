@@ -1,12 +1,9 @@
 """Encoding trips as model input, and splitting them by time."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbline.functions import vectors
-from kerbline.models.split import split_by_month
+from kerbline.models.features import preview, readable_vectors
+from kerbline.models.split import split_sizes
 from kerbline.operators import encoding
 from kerbline.operators.cleaning import trips_in_scope
 from kerbline.operators.derive import with_time_parts
@@ -15,6 +12,8 @@ from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import PERIOD, feature_vectors, raw_trips
 from kerbline.study import DEFAULT_STUDY, Period
 
+_SHOWN = ("pickup_datetime", "pulocationid", "month", "earnings")
+
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index and trip count of each service, weekday, hour and zone, over the trips in scope."""
@@ -55,15 +54,7 @@ FROM scoped {sql.join_trip_levels("scoped")}"""
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of each valid trip with weather, shown by its non-zero entries."""
-    return feature_vectors(spark, data_dir).select(
-        "pickup_datetime",
-        "pulocationid",
-        "month",
-        "earnings",
-        vectors.vector_width("features").alias("feature_count"),
-        vectors.nonzero_positions("features").alias("positions"),
-        vectors.nonzero_amounts("features").alias("amounts"),
-    )
+    return readable_vectors(feature_vectors(spark, data_dir), *_SHOWN)
 
 
 ASSEMBLE_FEATURES_SQL = f"""
@@ -88,22 +79,15 @@ SELECT * EXCLUDE (entries), CAST(len(entries) AS INT) AS feature_count,
 FROM dense"""
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five rows of the model input, to inspect the feature vectors before training."""
+    return preview(feature_vectors(spark, data_dir), *_SHOWN)
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time span of the training months, the held-out month and the rest of the year."""
-    year = Period.of_year(PERIOD.start.year)
-    trips = with_time_parts(raw_trips(spark, data_dir).where(year.contains("pickup_datetime")))
-    train, test = split_by_month(trips, DEFAULT_STUDY.training.months, PERIOD.months[-1])
-    unused = trips.where(~F.col("month").isin(PERIOD.months))
-    spans = (
-        rows.agg(
-            F.lit(name).alias("split_name"),
-            F.count("*").alias("trip_count"),
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-        )
-        for name, rows in {"train": train, "test": test, "unused": unused}.items()
-    )
-    return reduce(DataFrame.union, spans)
+    trips = with_time_parts(raw_trips(spark, data_dir, Period.of_year(PERIOD.start.year)))
+    return split_sizes(trips, DEFAULT_STUDY.training.months, PERIOD.months[-1])
 
 
 _SPLIT_MONTHS = {"train": "BETWEEN 5 AND 10", "test": "= 11", "unused": "NOT BETWEEN 5 AND 11"}

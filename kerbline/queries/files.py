@@ -1,7 +1,5 @@
 """Reading published files and storing trips by month."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,18 @@ from kerbline.queries.inputs import PERIOD, raw_trips
 from kerbline.sources import side_files, storage
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.monthly import write_trips_of_period
+from kerbline.sources.reports import save_report
 from kerbline.sources.trips import read_trips
 
-log = logging.getLogger(__name__)
 
+def scan_trips(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """What the trip files hold for each pickup month, to spot a missing month or wrong clocks.
 
-def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the trip files hold for each pickup month, to spot a missing month or wrong clocks."""
+    The schema found in the files is saved as a report.
+    """
     trips = read_trips(spark, DataFolder(spark, data_dir).trips_path, schema=None)
-    log.info("schema of the trip files: %s", trips.schema.simpleString())
+    figures = {"raw_trips": {"columns": len(trips.columns)}}
+    save_report(spark, report_folder, figures, schemas={"raw_trips": trips.schema.simpleString()})
     first_day = F.trunc(F.to_date("pickup_datetime"), "month")
     months = trips.groupBy(first_day.alias("pickup_month")).agg(
         F.count("*").alias("row_count"),
@@ -47,12 +48,15 @@ def scan_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_files.read_weather_csv(spark, _unpack(spark, data_dir, "weather_"))
 
 
-def scan_holiday_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered ``holidays_*`` calendars, stacked by column position."""
+def scan_holiday_csvs(
+    spark: SparkSession, data_dir: str, report_folder: str | None = None
+) -> DataFrame:
+    """The delivered ``holidays_*`` calendars, stacked by position. A report counts their dates."""
     folder = _unpack(spark, data_dir, "holidays_")
     calendars = storage.matching_paths(spark, f"{folder}/*") or [folder]
     holidays = side_files.read_holiday_csvs(spark, calendars)
-    log.info("%d holiday dates loaded", holidays.agg(F.count("holiday_date")).first()[0])
+    (dates,) = holidays.agg(F.count("holiday_date")).first()
+    save_report(spark, report_folder, {"public_holidays": {"dates": dates}})
     return holidays
 
 
@@ -75,7 +79,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = drop_unused_columns(raw_trips(spark, data_dir))
     folder = storage.scratch_folder(spark, "monthly-trips")
     write_trips_of_period(trips, folder, PERIOD)
-    return write_trips_of_period(trips, folder, PERIOD)
+    return write_trips_of_period(trips, folder, PERIOD).drop("year")
 
 
 WRITE_TRIPS_BY_MONTH_SQL = f"""

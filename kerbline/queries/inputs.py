@@ -8,18 +8,18 @@ from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.weather import weather_of_period
 from kerbline.operators.zones import map_zones
 from kerbline.sources.folder import DataFolder
-from kerbline.study import DEFAULT_STUDY
+from kerbline.study import DEFAULT_STUDY, Period
 
 PERIOD = DEFAULT_STUDY.period
 
 
-def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).trips()
+def raw_trips(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    return DataFolder(spark, data_dir).trips(period)
 
 
 def study_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips with earnings and time parts. Spark prunes whatever a query does not use."""
-    return with_time_parts(with_earnings(valid_trips(raw_trips(spark, data_dir))))
+    return with_time_parts(with_earnings(valid_trips(raw_trips(spark, data_dir, PERIOD))))
 
 
 def study_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +31,15 @@ def study_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_zones(inputs.zone_lookup(), inputs.zone_shapes())
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips, untrimmed, with complete weather and the holiday flag."""
+def model_rows(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+    """A period's valid trips, untrimmed, with complete weather and the holiday flag."""
     inputs = DataFolder(spark, data_dir)
-    weather = study_weather(spark, data_dir)
-    return trip_features(valid_trips(inputs.trips()), weather, inputs.holidays(), PERIOD)
+    weather = weather_of_period(inputs.weather(), period)
+    return trip_features(valid_trips(inputs.trips(period)), weather, inputs.holidays(), period)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``model_rows`` with their features encoded as one vector."""
     inputs = DataFolder(spark, data_dir)
     weather = study_weather(spark, data_dir)
-    return trip_vectors(valid_trips(inputs.trips()), weather, inputs.holidays(), PERIOD)
+    return trip_vectors(valid_trips(inputs.trips(PERIOD)), weather, inputs.holidays(), PERIOD)

@@ -1,6 +1,7 @@
 """The whole jobs, run into a new folder, with their results as read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.operators.cleaning import valid_trips
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, EXACT
@@ -10,10 +11,11 @@ from kerbline.plans.increments import GrowingTripStore
 from kerbline.plans.preprocess import preprocess, vectors_as_indexes
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import raw_trips
+from kerbline.schemas import HOURLY_WEATHER
 from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.results import scratch_results
-from kerbline.sources.storage import scratch_folder
+from kerbline.sources.storage import scratch_folder, temporary_folder
 from kerbline.study import DEFAULT_STUDY
 
 _CURATED = f"""{sql.TRIPS}, {sql.WEATHER}, {sql.trim_steps("valid")},
@@ -22,7 +24,7 @@ curated AS (SELECT * FROM trimmed LEFT JOIN weather ON datetime = pickup_hour)""
 
 def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing with exact quartiles; return the curated rows, vectors shown as indexes."""
-    return vectors_as_indexes(_curated_table(spark, data_dir, EXACT).read())
+    return _curated_rows(spark, data_dir, EXACT)
 
 
 CURATE_TRIPS_SQL = f"""
@@ -42,13 +44,14 @@ LEFT JOIN {sql.levels("preciptype", "weather")} p ON p.level = preciptype"""
 
 def curate_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``curate_trips``, at the job's default of quartiles within 1% rank error."""
-    return vectors_as_indexes(_curated_table(spark, data_dir, DEFAULT_RANK_ERROR).read())
+    return _curated_rows(spark, data_dir, DEFAULT_RANK_ERROR)
 
 
 def analyse_curated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and analysis; return the main figure of every item of every chart."""
-    table = _curated_table(spark, data_dir, EXACT)
-    outputs = analyse(table, scratch_results(spark, "analysis"), DataFolder(spark, data_dir))
+    with temporary_folder(spark, "curated") as folder:
+        table = _curated_table(spark, data_dir, folder)
+        outputs = analyse(table, scratch_results(spark, "analysis"), DataFolder(spark, data_dir))
     return headline_figures(outputs)
 
 
@@ -69,8 +72,9 @@ FROM curated GROUP BY 2"""
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and modelling; return the linear and the lasso model's held-out errors."""
-    table = _curated_table(spark, data_dir, EXACT)
-    return modelling.compare_models(table, scratch_results(spark, "models"))
+    with temporary_folder(spark, "curated") as folder:
+        table = _curated_table(spark, data_dir, folder)
+        return modelling.compare_models(table, scratch_results(spark, "models")).drop("objective")
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +98,49 @@ SELECT unnest(['linear_predictions', 'lasso_predictions', 'actuals']), count(fee
 FROM curated WHERE month = 11"""
 
 
+def saved_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run preprocessing and modelling; return the row counts, nulls and fences that they saved."""
+    with temporary_folder(spark, "stages") as folder:
+        stages.run_stages(spark, data_dir, folder, ["preprocess", "model"], rank_error=EXACT)
+        report = stages.run_report(spark, folder)
+    is_detail = F.col("measure").isin("columns", "rows_in", "share_kept")
+    return report.where(~is_detail & ~F.col("subject").startswith("after_"))
+
+
+_COUNTED = {
+    **{name: name for name in ("raw_trips", "hourly_weather", "public_holidays", "valid")},
+    "survivors": "trimmed",
+    "curated": "curated",
+    "train": "curated WHERE month < 11 AND feelslike + precip IS NOT NULL",
+    "test": "curated WHERE month = 11 AND feelslike + precip IS NOT NULL",
+    "left_out": "curated WHERE feelslike + precip IS NULL",
+}
+_FIGURES = [
+    *(f"SELECT '{subject}', 'rows', count(*) FROM {rows}" for subject, rows in _COUNTED.items()),
+    *(
+        f"SELECT '{name}', 'nulls', count(*) - count({name}) FROM hourly_weather"
+        for name in HOURLY_WEATHER.names
+    ),
+    *(
+        f"""SELECT '{name}', unnest(['q1', 'q3', 'lower_fence', 'upper_fence', 'rows_removed']),
+                   unnest([q1, q3, if(q1 IS NULL, NULL, low), high,
+                           (SELECT count(*) FROM {source}) - (SELECT count(*) FROM after_{name})])
+            FROM {name}_fence"""
+        for name, source in zip(sql.MEASURES, ["valid", *(f"after_{m}" for m in sql.MEASURES)])
+    ),
+]
+SAVED_RUN_REPORT_SQL = f"""
+WITH {_CURATED}
+SELECT * FROM ({" UNION ALL ".join(_FIGURES)}) report (subject, measure, figure)"""
+
+
 def append_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a store with May to October, add November under their fit, and return all its rows."""
-    trips = valid_trips(raw_trips(spark, data_dir))
+    history, new_month = DEFAULT_STUDY.training, DEFAULT_STUDY.holdout
     store = GrowingTripStore(spark, scratch_folder(spark, "growing-store"))
-    store.start(trips, DEFAULT_STUDY.training, EXACT)
-    store.append(trips, DEFAULT_STUDY.holdout)
-    return store.read()
+    store.start(valid_trips(raw_trips(spark, data_dir, history)), history, EXACT)
+    store.append(valid_trips(raw_trips(spark, data_dir, new_month)), new_month)
+    return store.read().drop("year")
 
 
 APPEND_NEW_MONTH_SQL = f"""
@@ -112,7 +152,14 @@ FROM valid LEFT JOIN {sql.levels("pulocationid", "trimmed")} ON level = pulocati
 WHERE {sql.WITHIN_ALL_FENCES}"""
 
 
-def _curated_table(spark: SparkSession, data_dir: str, rank_error: float) -> CuratedTable:
-    table = CuratedTable(spark, scratch_folder(spark, "curated"))
+def _curated_rows(spark: SparkSession, data_dir: str, rank_error: float) -> DataFrame:
+    table = _curated_table(spark, data_dir, scratch_folder(spark, "curated"), rank_error)
+    return vectors_as_indexes(table.read())
+
+
+def _curated_table(
+    spark: SparkSession, data_dir: str, folder: str, rank_error: float = EXACT
+) -> CuratedTable:
+    table = CuratedTable(spark, folder)
     preprocess(DataFolder(spark, data_dir), table, rank_error=rank_error)
     return table

@@ -4,6 +4,7 @@ They use the valid trips that have complete weather, without outlier trimming.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,15 @@ from kerbline.models.design import EARNINGS_DESIGN
 from kerbline.models.linear import ELASTIC_NET, LASSO, RIDGE, fit
 from kerbline.models.mllib import vector_model_errors
 from kerbline.models.moments import measure
-from kerbline.models.split import Split, split_by_pickup
+from kerbline.models.split import Split, read_split, split_by_pickup
 from kerbline.plans import modelling
+from kerbline.plans.forecast import ZoneHourForecast
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import feature_vectors, model_rows, study_trips
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.results import scratch_results
-from kerbline.study import DEFAULT_STUDY
+from kerbline.sources.storage import scratch_folder
+from kerbline.study import DEFAULT_STUDY, Period
 
 _FIT_AND_ERROR = ("train_rows", "test_rows", "train_rmse", "rmse", "r2")
 
@@ -108,15 +111,16 @@ def hourly_earnings_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate models for the commuter peak, the late-evening peak and the rest of the day."""
-    rows = model_rows(spark, data_dir).withColumn("regime", studies.regime())
-    scores = studies.segment_models(split_by_pickup(rows), "regime")
+    sides = (rows.withColumn("regime", studies.regime()) for rows in _split(spark, data_dir))
+    scores = studies.segment_models(Split(*sides), "regime")
     return scores.select("regime", *_FIT_AND_ERROR)
 
 
 def borough_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model per borough, for the local differences that one model averages away."""
-    rows = with_borough(model_rows(spark, data_dir), DataFolder(spark, data_dir).zone_lookup())
-    scores = studies.segment_models(split_by_pickup(rows), "borough")
+    lookup = DataFolder(spark, data_dir).zone_lookup()
+    sides = (with_borough(rows, lookup) for rows in _split(spark, data_dir))
+    scores = studies.segment_models(Split(*sides), "borough")
     return scores.select("borough", *_FIT_AND_ERROR)
 
 
@@ -125,5 +129,14 @@ def boosted_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.benchmark_trees(_split(spark, data_dir), scratch_results(spark, "trees"))
 
 
+def forecast_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly earnings per zone and hour of December, from a model of all months."""
+    inputs, after = DataFolder(spark, data_dir), DEFAULT_STUDY.period.end
+    forecast = ZoneHourForecast(spark, scratch_folder(spark, "forecast"))
+    forecast.train(model_rows(spark, data_dir))
+    coming = Period.of_month(after.year, after.month)
+    return forecast.estimate(inputs.weather(), inputs.holidays(), coming)
+
+
 def _split(spark: SparkSession, data_dir: str) -> Split:
-    return split_by_pickup(model_rows(spark, data_dir))
+    return read_split(partial(model_rows, spark, data_dir))

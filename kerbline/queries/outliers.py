@@ -10,6 +10,7 @@ from kerbline.operators.outliers import EXACT
 from kerbline.operators.profiling import quartile_profile
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import raw_trips, study_trips
+from kerbline.sources.reports import save_report
 from kerbline.sources.results import scratch_results
 
 _TRIMMED_TRIP = (*TRIP_COLUMNS, "earnings", "earnings_per_hour")
@@ -24,10 +25,12 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartile_profile(raw_trips(spark, data_dir), TRIP_MEASURES)
 
 
-def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips whose pay lies within its size-scaled fences, which are logged."""
+def iqr_filter(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """The raw trips whose pay lies within its size-scaled fences, which a report states."""
     trips = drop_unused_columns(raw_trips(spark, data_dir))
-    return trips.where(outliers.fit_fence(trips, "driver_pay", EXACT).admits())
+    fence = outliers.fit_fence(trips, "driver_pay", EXACT)
+    save_report(spark, report_folder, {fence.column_name: fence.figures()})
+    return trips.where(fence.admits())
 
 
 IQR_FILTER_SQL = f"""
@@ -41,10 +44,14 @@ WHERE driver_pay BETWEEN (SELECT greatest(q1 - reach, 0) FROM fence)
                      AND (SELECT q3 + reach FROM fence)"""
 
 
-def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips left by trimming six measures in turn. Each step's figures are logged."""
+def trim_outliers(
+    spark: SparkSession, data_dir: str, report_folder: str | None = None
+) -> DataFrame:
+    """The valid trips left by trimming six measures in turn. A report has each step's figures."""
     trips = study_trips(spark, data_dir).select(*_TRIMMED_TRIP)
-    return outliers.fit_trim(trips, rank_error=EXACT).apply(trips)
+    trim = outliers.fit_trim(trips, rank_error=EXACT)
+    save_report(spark, report_folder, trim.figures())
+    return trim.apply(trips)
 
 
 TRIM_OUTLIERS_SQL = f"""

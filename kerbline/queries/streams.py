@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.models.design import EARNINGS_DESIGN
 from kerbline.models.linear import fit
 from kerbline.models.moments import measure
-from kerbline.models.split import split_by_pickup
 from kerbline.operators.outliers import EXACT
 from kerbline.queries import shared_sql as sql
 from kerbline.queries.inputs import model_rows
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.storage import scratch_folder
-from kerbline.streaming import curation, monitors, scoring
+from kerbline.streaming import curation, monitors, scoring, weather_join
+from kerbline.study import DEFAULT_STUDY
 
 
 def stream_curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips curated on arrival, under fences fitted beforehand on May to October."""
     inputs, folder = DataFolder(spark, data_dir), scratch_folder(spark, "live-trips")
-    return curation.curate_arrivals(inputs.trip_stream(), inputs, folder, rank_error=EXACT).finish()
+    live = curation.curate_arrivals(inputs.trip_stream(), inputs, folder, rank_error=EXACT)
+    return live.finish().drop("year")
 
 
 STREAM_CURATE_TRIPS_SQL = f"""
@@ -28,6 +29,18 @@ SELECT hvfhs_license_num, pickup_datetime, pulocationid, month, trip_miles, earn
 FROM valid LEFT JOIN weather ON datetime = pickup_hour WHERE {sql.WITHIN_ALL_FENCES}"""
 
 
+def stream_trips_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving trips joined to arriving weather, and corrected when the weather comes late."""
+    inputs, folder = DataFolder(spark, data_dir), scratch_folder(spark, "live-weather")
+    live = weather_join.join_arrivals(inputs.trip_stream(), inputs.weather_stream(), folder)
+    return live.finish()
+
+
+STREAM_TRIPS_AND_WEATHER_SQL = f"""
+WITH {sql.TRIPS}, {sql.WEATHER}
+SELECT {sql.TRIP_COLUMNS}, weather.* FROM valid LEFT JOIN weather ON datetime = pickup_hour"""
+
+
 def stream_zone_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live mean hourly earnings per pickup zone and hour of day."""
     arrivals = DataFolder(spark, data_dir).trip_stream()
@@ -76,8 +89,7 @@ FROM raw_trips GROUP BY 1"""
 def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of May to October, score November on arrival, and return the error per day."""
     inputs, folder = DataFolder(spark, data_dir), scratch_folder(spark, "live-scores")
-    model_file, scores = f"{folder}/model.json", f"{folder}/scores"
-    train = split_by_pickup(model_rows(spark, data_dir)).train
+    model_file, train = f"{folder}/model.json", model_rows(spark, data_dir, DEFAULT_STUDY.training)
     fit(measure(train, EARNINGS_DESIGN)).save(spark, model_file)
-    scoring.score_arrivals(inputs.trip_stream(), inputs, model_file, scores).finish()
-    return scoring.daily_error(spark, scores, f"{folder}/daily-error").finish()
+    scoring.score_arrivals(inputs.trip_stream(), inputs, model_file, folder).finish()
+    return scoring.daily_error(spark, folder).where("trip_count > 0").drop("unscored_count")

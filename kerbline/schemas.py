@@ -7,6 +7,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -94,3 +95,7 @@ CURATED_TRIPS = layout(
     preciptype_vec=VECTOR,
     is_public_holiday=INT,
 )
+
+# The same, with what only the names of the curated table's folders say. A z-score cannot tell
+# whether a trip had a reading, since it is also null if the readings never vary.
+CURATED_WITH_FOLDERS = T.StructType([*CURATED_TRIPS, *layout(year=INT, has_weather=FLAG)])

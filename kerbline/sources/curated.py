@@ -1,16 +1,17 @@
-"""The curated trip table, through which preprocessing hands over to the later jobs."""
+"""The curated trips, through which preprocessing hands over to the later jobs."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.schemas import CURATED_TRIPS
 from kerbline.sources import storage
-from kerbline.sources.monthly import read_by_month, write_by_month
+from kerbline.sources.monthly import read_by_month, read_chunks, write_by_month
+from kerbline.study import Month
 
 
 class CuratedTableNotReady(RuntimeError):
@@ -24,12 +25,15 @@ class CuratedTable:
     spark: SparkSession
     folder: str
 
-    def write(self, trips: DataFrame, months: Sequence[int], **notes: object) -> None:
-        """Replace the table. The manifest gets the months, the notes and a new ``edition``."""
+    def write(self, trips: DataFrame, months: Sequence[Month]) -> None:
+        """Replace some months. The table is not ready from now until ``finish``."""
         storage.claim(self.spark, self.folder)
         storage.write_json(self.spark, self._manifest_file, None)
-        write_by_month(trips, self.folder, months)
-        manifest = {"edition": uuid.uuid4().hex, "months": list(months), **notes}
+        write_by_month(trips, self.folder, months, within=["has_weather"])
+
+    def finish(self, months: Sequence[Month], **notes: object) -> None:
+        """Fill the manifest with the table's months, the notes and a new ``edition``."""
+        manifest = {"edition": uuid.uuid4().hex, "months": list(map(str, months)), **notes}
         storage.write_json(self.spark, self._manifest_file, manifest)
 
     def is_ready(self) -> bool:
@@ -41,11 +45,29 @@ class CuratedTable:
             raise CuratedTableNotReady(f"{self.folder} is missing or unfinished; preprocess first")
         return manifest
 
+    def months(self) -> list[Month]:
+        return [Month.parse(text) for text in self.manifest()["months"]]
+
     def read(self, schema: StructType = CURATED_TRIPS) -> DataFrame:
         """The rows of the manifest's months, under the declared schema."""
-        is_current = F.col("month").isin(self.manifest()["months"])
-        return read_by_month(self.spark, self.folder, schema).where(is_current)
+        return read_by_month(self.spark, self.folder, schema, self.months())
 
     @property
     def _manifest_file(self) -> str:
         return f"{self.folder}/_manifest.json"
+
+
+@dataclass(frozen=True)
+class CuratedChunks:
+    """Curated trips from any writer, known only by a path pattern and the declared schema.
+
+    Examples are ``curated/year=2023/month=*`` and ``exports/chunk_*.parquet``.
+    """
+
+    spark: SparkSession
+    pattern: str
+
+    def read(self, schema: StructType = CURATED_TRIPS) -> DataFrame:
+        plain_start = re.split(r"[*?\[{]|(?<=/)(?:year|month)=", self.pattern)[0]
+        folder, slash, _ = plain_start.rpartition("/")
+        return read_chunks(self.spark, folder or ".", self.pattern[len(folder + slash) :], schema)

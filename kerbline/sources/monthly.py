@@ -1,4 +1,4 @@
-"""Parquet tables with one ``month=<number>`` folder per month."""
+"""Parquet tables with one ``year=<number>/month=<number>`` folder per month, of any number."""
 
 from collections.abc import Sequence
 
@@ -8,53 +8,100 @@ from pyspark.sql.types import StructType
 
 from kerbline.functions.constants import empty_table
 from kerbline.sources import storage
-from kerbline.study import Period
+from kerbline.study import Month, Period, in_months
 
+MONTH_COLUMNS = ("year", "month")
 
-def write_by_month(rows: DataFrame, folder: str, months: Sequence[int]) -> DataFrame:
+
+def with_month_columns(rows: DataFrame, moment: str = "pickup_datetime") -> DataFrame:
+    return rows.withColumns({"year": F.year(moment), "month": F.month(moment)})
+
+
+def write_parts(rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
+    """Replace those innermost folders of a table that get rows, and touch no others.
+
+    All are written in one pass with no shuffle: each task writes its own rows, however many of
+    them one folder takes.
+    """
+    storage.claim(rows.sparkSession, folder)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(levels))
+
+
+def write_by_month(
+    rows: DataFrame, folder: str, months: Sequence[Month], within: Sequence[str] = ()
+) -> DataFrame:
     """Make the listed months of a table hold exactly the given rows, and return the whole table.
 
     Rows of other months are not written, and other months' files are not touched, so one month
-    can be delivered again and a rerun doubles nothing. All months are written in one pass with no
-    shuffle: each task writes its own rows, however many of them one month holds.
+    can be delivered again and a rerun doubles nothing. ``within`` names columns that divide each
+    month into sub-folders.
     """
-    spark = rows.sparkSession
-    storage.claim(spark, folder)
-    month_folders = [f"{folder}/month={month}" for month in months]
-    old_files = {path: storage.any_file(spark, path) for path in month_folders}
-
-    listed = rows.where(F.col("month").isin(list(months)))
-    writer = listed.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="month")
+    spark, levels = rows.sparkSession, (*MONTH_COLUMNS, *within)
+    old_folders = _stored_folders(spark, folder, months, within)
+    old_files = {path: storage.any_file(spark, path) for path in old_folders}
+    write_parts(rows.where(in_months(months)), folder, levels)
 
-    # Spark replaces only the months that got rows; a surviving old file shows one that got none.
+    # Spark replaces only the folders that got rows; a surviving old file shows one that got none.
     for path, old_file in old_files.items():
         if old_file and storage.exists(spark, old_file):
-            rows.drop("month").limit(0).write.parquet(path, mode="overwrite")
+            empty_table(spark, rows.drop(*levels).schema).write.parquet(path, mode="overwrite")
     return read_by_month(spark, folder, rows.schema)
 
 
-def write_trips_of_period(trips: DataFrame, folder: str, period: Period) -> DataFrame:
-    """Store the trips picked up in a period by pickup month, replacing that period's months."""
-    if len(period.months) > 12:
-        raise ValueError("month folders carry no year, so a period may touch at most 12 months")
-    dated = trips.withColumn("month", F.month("pickup_datetime"))
-    return write_by_month(dated.where(period.contains("pickup_datetime")), folder, period.months)
+def write_trips_of_period(
+    trips: DataFrame, folder: str, period: Period, within: Sequence[str] = ()
+) -> DataFrame:
+    """Make a period's days hold exactly the given trips of those days, and return the table.
+
+    Where the period covers only part of a month, that month's other stored days are written back
+    with all the columns that they have.
+    """
+    spark = trips.sparkSession
+    storage.claim(spark, folder)
+    inside = period.contains("pickup_datetime")
+    rows = with_month_columns(trips.where(inside))
+    cut_months = [month for month in period.months if month.period not in period.by_month()]
+    if paths := _stored_folders(spark, folder, cut_months):
+        found = spark.read.option("basePath", folder).parquet(*paths, mergeSchema=True).schema
+        schema = StructType([*rows.schema, *(f for f in found if f.name not in rows.columns)])
+        other_days = read_by_month(spark, folder, schema, cut_months).where(~inside)
+        rows = rows.unionByName(other_days, allowMissingColumns=True)
+    return write_by_month(rows, folder, period.months, within)
 
 
-def read_by_month(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a monthly table under a declared schema. A filter on ``month`` skips whole folders."""
-    return spark.read.schema(schema).parquet(folder).select(schema.names)
+def read_by_month(
+    spark: SparkSession, folder: str, schema: StructType, months: Sequence[Month] | None = None
+) -> DataFrame:
+    """Read a monthly table under a declared schema, or list and read only some of its months.
+
+    A later filter on ``year`` and ``month`` skips whole folders too.
+    """
+    paths = [folder] if months is None else _stored_folders(spark, folder, months)
+    return _read_paths(spark, folder, paths, schema)
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
     """Read the chunks of a folder whose names match a glob, under a declared schema.
 
-    The month may be in the chunk's name (``month=*``) or in its files (``chunk_*.parquet``).
+    The month may be in the chunk's path (``year=*/month=*``) or in its files (``chunk_*.parquet``).
     Declared columns that are not stored are null, and undeclared ones are not read.
     """
-    chunks = storage.matching_paths(spark, f"{folder}/{pattern}")
-    if not chunks and storage.exists(spark, folder):
+    return _read_paths(spark, folder, storage.matching_paths(spark, f"{folder}/{pattern}"), schema)
+
+
+def _read_paths(
+    spark: SparkSession, folder: str, paths: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not paths and storage.exists(spark, folder):
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).option("basePath", folder)
-    return reader.parquet(*(chunks or [folder])).select(schema.names)
+    return reader.parquet(*(paths or [folder])).select(schema.names)
+
+
+def _stored_folders(
+    spark: SparkSession, folder: str, months: Sequence[Month], within: Sequence[str] = ()
+) -> list[str]:
+    inner = "".join(f"/{name}=*" for name in within)
+    patterns = (f"{folder}/year={year}/month={number}{inner}" for year, number in months)
+    return [path for pattern in patterns for path in storage.matching_paths(spark, pattern)]

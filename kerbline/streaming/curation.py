@@ -4,28 +4,30 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from kerbline.operators.cleaning import valid_trips
+from kerbline import schemas
+from kerbline.operators.cleaning import TRIP_COLUMNS, valid_trips
 from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.holidays import with_holiday_flag
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, Trim, fit_trim
 from kerbline.operators.weather import join_weather, weather_of_period
 from kerbline.sources import storage
 from kerbline.sources.folder import DataFolder
-from kerbline.streaming.sinks import LiveTable, append_by_month
+from kerbline.streaming.sinks import BatchStore, LiveTable, data_folder, for_each_batch
 from kerbline.study import DEFAULT_STUDY, Study
 
-STORED_COLUMNS = (
-    "hvfhs_license_num",
-    "pickup_datetime",
-    "pulocationid",
-    "month",
-    "trip_miles",
-    "earnings",
-    "earnings_per_hour",
-    "feelslike",
-    "precip",
-    "preciptype",
-    "is_public_holiday",
+LIVE_TRIPS = schemas.layout(
+    hvfhs_license_num=schemas.TEXT,
+    pickup_datetime=schemas.CLOCK,
+    pulocationid=schemas.LONG,
+    year=schemas.INT,
+    month=schemas.INT,
+    trip_miles=schemas.DOUBLE,
+    earnings=schemas.DOUBLE,
+    earnings_per_hour=schemas.DOUBLE,
+    feelslike=schemas.DOUBLE,
+    precip=schemas.DOUBLE,
+    preciptype=schemas.TEXT,
+    is_public_holiday=schemas.INT,
 )
 
 
@@ -40,21 +42,25 @@ def curate_arrivals(
     """Append the valid arrivals within the fences, with weather and holiday, to a monthly store.
 
     The first start fits the fences on the training months of ``inputs`` and saves them. Later
-    starts load them, so that all stored rows have passed the same fences.
+    starts load them, so that all stored rows have passed the same fences. Each batch reads the
+    weather and holidays anew; for weather that comes after its trips, see ``weather_join``.
     """
     fences_file = f"{folder}/fences.json"
     if storage.read_json(inputs.spark, fences_file) is None:
-        history = inputs.trips().where(study.training.contains("pickup_datetime"))
+        history = inputs.trips(study.training)
         fitted = fit_trim(with_earnings(valid_trips(history, study)), rank_error=rank_error)
         storage.write_json(inputs.spark, fences_file, asdict(fitted))
     trim = Trim.from_dict(storage.read_json(inputs.spark, fences_file))
+    store = BatchStore(inputs.spark, data_folder(folder), LIVE_TRIPS)
 
-    curated = (
-        valid_trips(arrivals, study)
-        .transform(with_earnings)
-        .transform(trim.apply)
-        .transform(with_time_parts)
-        .transform(join_weather, weather_of_period(inputs.weather(), study.period))
-        .transform(with_holiday_flag, inputs.holidays(), study.period)
-    )
-    return append_by_month(curated.select(*STORED_COLUMNS), folder, interval)
+    def curate(trips: DataFrame, batch_no: int) -> None:
+        curated = (
+            trim.apply(with_earnings(trips))
+            .transform(with_time_parts)
+            .transform(join_weather, weather_of_period(inputs.weather(), study.period))
+            .transform(with_holiday_flag, inputs.holidays(), study.period)
+        )
+        store.write(curated, batch_no)
+
+    trips = valid_trips(arrivals, study).select(*TRIP_COLUMNS)
+    return LiveTable(for_each_batch(trips, curate, folder, interval), store.read)

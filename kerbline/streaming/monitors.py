@@ -53,4 +53,4 @@ def daily_retention(
     )
     share = F.col("valid_count") / F.col("row_count")
     report = days.withColumns({"pickup_day": day_label("pickup_day"), "valid_share": share})
-    return keep_current(report, folder, interval)
+    return log_corrections(report, ["pickup_day"], folder, interval)

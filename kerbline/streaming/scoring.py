@@ -1,16 +1,30 @@
 """Scoring trips as they arrive, and tracking the error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.models import scoring
-from kerbline.models.features import trip_features
+from kerbline.models.features import with_conditions
 from kerbline.models.linear import LinearModel
-from kerbline.operators.cleaning import valid_trips
+from kerbline.operators.cleaning import TRIP_COLUMNS, valid_trips
+from kerbline.operators.derive import with_earnings
 from kerbline.operators.weather import weather_of_period
 from kerbline.sources.folder import DataFolder
-from kerbline.streaming.sinks import LiveTable, append_by_month, data_folder, keep_current
+from kerbline.sources.monthly import MONTH_COLUMNS
+from kerbline.sources.snapshots import SnapshotTable
+from kerbline.streaming.sinks import BatchStore, LiveTable, data_folder, for_each_batch
 from kerbline.study import DEFAULT_STUDY, Study
 
+DAILY_SUMS = schemas.layout(
+    pickup_date=schemas.DATE,
+    trip_count=schemas.LONG,
+    unscored_count=schemas.LONG,
+    actual=schemas.DOUBLE,
+    predicted=schemas.DOUBLE,
+    squared_error=schemas.DOUBLE,
+)
+
 
 def score_arrivals(
     arrivals: DataFrame,
@@ -22,28 +36,53 @@ def score_arrivals(
 ) -> LiveTable:
     """Append label and prediction of the held-out month's arrivals, under a saved model.
 
-    Trips without complete weather in ``inputs``, or with a level new to the model, are not scored.
+    Each batch reads the weather and holidays of ``inputs`` anew. Trips without complete weather
+    by then, or with a level new to the model, are not scored; ``daily_error`` counts them.
     """
-    model = LinearModel.load(inputs.spark, model_file)
-    period = study.holdout
+    spark, period = inputs.spark, study.holdout
+    model = LinearModel.load(spark, model_file)
+    label = model.design.label
+    numbers = dict.fromkeys((label, "prediction"), schemas.DOUBLE)
+    folders = dict.fromkeys(MONTH_COLUMNS, schemas.INT)
+    layout = schemas.layout(pickup_date=schemas.DATE, **numbers, **folders)
+    scores, days = BatchStore(spark, data_folder(folder), layout), _daily_sums(spark, folder)
+
+    def score(trips: DataFrame, batch_no: int) -> None:
+        # The sums are committed last, so a batch that they know of is wholly stored.
+        if batch_no <= days.notes().get("batch_no", -1):
+            return
+        weather = weather_of_period(inputs.weather(), period)
+        rows = with_conditions(with_earnings(trips), weather, inputs.holidays(), period)
+        scores.write(scoring.predict_if_seen(rows, model), batch_no)
+
+        error = F.col(label) - F.col("prediction")
+        is_scored = error.isNotNull()
+        counts = is_scored.cast("long"), (~is_scored).cast("long")
+        parts = F.when(is_scored, F.col(label)), F.col("prediction"), error * error
+        added = days.read().union(scores.read(batch_no).select("pickup_date", *counts, *parts))
+        sums = (F.sum(name).alias(name) for name in DAILY_SUMS.names[1:])
+        days.publish(added.groupBy("pickup_date").agg(*sums), batch_no=batch_no)
+
     trips = valid_trips(arrivals, study).where(period.contains("pickup_datetime"))
-    weather = weather_of_period(inputs.weather(), period)
-    rows = trip_features(trips, weather, inputs.holidays(), period)
-    scored = scoring.predict(rows, model, seen_only=True)
-    columns = ["pickup_date", model.design.label, "prediction", "month"]
-    return append_by_month(scored.select(columns), folder, interval)
+    query = for_each_batch(trips.select(*TRIP_COLUMNS), score, folder, interval)
+    return LiveTable(query, lambda: scores.read().dropna(subset="prediction"))
 
 
-def daily_error(
-    spark: SparkSession,
-    scores_folder: str,
-    folder: str,
-    label: str = "earnings",
-    interval: str | None = None,
-) -> LiveTable:
-    """Follow what ``score_arrivals`` commits to ``scores_folder``, and keep the error per day."""
-    schema = f"pickup_date date, {label} double, prediction double, month int"
-    scores = spark.readStream.schema(schema).parquet(data_folder(scores_folder))
-    days = scores.groupBy("pickup_date")
-    errors = days.agg(*scoring.actual_and_predicted(label), scoring.rmse(label))
-    return keep_current(errors, folder, interval)
+def daily_error(spark: SparkSession, folder: str, label: str = "earnings") -> DataFrame:
+    """Per pickup day, the error and the unscored trips so far of ``score_arrivals`` in a folder."""
+
+    def mean(total: str) -> Column:
+        return F.try_divide(total, "trip_count")
+
+    return _daily_sums(spark, folder).read().select(
+        "pickup_date",
+        "trip_count",
+        mean("actual").alias(f"avg_{label}"),
+        mean("predicted").alias("avg_prediction"),
+        F.sqrt(mean("squared_error")).alias("rmse"),
+        "unscored_count",
+    )
+
+
+def _daily_sums(spark: SparkSession, folder: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{folder}/daily", DAILY_SUMS)

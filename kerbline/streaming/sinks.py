@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kerbline.sources.monthly import read_by_month
+from kerbline.sources import storage
+from kerbline.sources.monthly import MONTH_COLUMNS, write_parts
 from kerbline.sources.results import ResultFolder
 from kerbline.sources.snapshots import SnapshotTable
 
@@ -33,12 +34,46 @@ def data_folder(folder: str) -> str:
     return f"{folder}/data"
 
 
-def append_by_month(rows: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Append rows to one Parquet folder per ``month``. Spark's file log makes it exactly once."""
-    store = data_folder(folder)
-    writer = rows.writeStream.format("parquet").partitionBy("month").option("path", store)
-    query = _start(writer, folder, interval)
-    return LiveTable(query, lambda: read_by_month(rows.sparkSession, store, rows.schema))
+class BatchStore:
+    """A table in folders, by default one per month, in which each batch has a sub-folder.
+
+    A batch that is run again replaces its own sub-folders, so its rows are stored exactly once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        levels: Sequence[str] = MONTH_COLUMNS,
+    ) -> None:
+        storage.claim(spark, folder)
+        self._spark, self._folder, self._levels = spark, folder, (*levels, "batch_no")
+        self._schema = StructType([*schema, StructField("batch_no", LongType())])
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        self.rewrite(rows.withColumn("batch_no", F.lit(batch_no)))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the sub-folders that some rows, which have their ``batch_no``, belong to."""
+        write_parts(rows.select(self._schema.names), self._folder, self._levels)
+
+    def read(self, batch_no: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        rows = self.read_numbered()
+        chosen = rows if batch_no is None else rows.where(F.col("batch_no") == batch_no)
+        return chosen.drop("batch_no")
+
+    def read_numbered(self) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self._folder).select(self._schema.names)
+
+
+def for_each_batch(
+    rows: DataFrame, work: Callable[[DataFrame, int], None], folder: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch of new rows, and its number, to work that can safely be repeated."""
+    return _start(rows.writeStream.foreachBatch(work), folder, interval)
 
 
 def keep_current(aggregate: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,46 @@ from pyspark.sql import functions as F
 SERVICES = {"HV0003": "Uber", "HV0005": "Lyft"}
 
 
+class Month(NamedTuple):
+    """A calendar month of one year. As text it is like ``2023-05``."""
+
+    year: int
+    number: int
+
+    @classmethod
+    def parse(cls, text: str) -> Month:
+        first_day = date.fromisoformat(f"{text}-01")
+        return cls(first_day.year, first_day.month)
+
+    def __str__(self) -> str:
+        return f"{self.year:04}-{self.number:02}"
+
+    @property
+    def key(self) -> int:
+        """The value that ``month_key`` has in this month's rows."""
+        return 100 * self.year + self.number
+
+    @property
+    def period(self) -> Period:
+        return Period.of_month(*self)
+
+    def through(self, last: Month) -> list[Month]:
+        """The months from this one to ``last``, both included."""
+        return Period(self.period.start, last.period.end).months
+
+
+def month_key() -> Column:
+    """A row's ``year`` and ``month`` as one number, like 202305."""
+    return 100 * F.col("year") + F.col("month")
+
+
+def in_months(months: Iterable[Month]) -> Column:
+    """Whether a row is of one of some months. If its ``year`` is null, the number decides."""
+    months = list(months)
+    by_number = F.col("month").isin([month.number for month in months])
+    return F.coalesce(month_key().isin([month.key for month in months]), by_number)
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``start`` up to, but not including, ``end``."""
@@ -36,9 +78,9 @@ class Period:
         return (self.end - self.start).days
 
     @property
-    def months(self) -> list[int]:
-        """The numbers of the calendar months touched, in time order."""
-        return [part.start.month for part in self.by_month()]
+    def months(self) -> list[Month]:
+        """The calendar months touched, in time order."""
+        return [Month(part.start.year, part.start.month) for part in self.by_month()]
 
     def by_month(self) -> list[Period]:
         """The period cut at every change of month."""
@@ -73,11 +115,8 @@ class Study:
     pay_above: float = 3.0
 
     def __post_init__(self) -> None:
-        if not 2 <= len(self.period.months) <= 12:
-            raise ValueError(
-                "a study spans 2 to 12 calendar months: one is held out, "
-                "and stored months are told apart by their number"
-            )
+        if len(self.period.months) < 2:
+            raise ValueError("a study spans at least two calendar months, since one is held out")
 
     @property
     def holdout(self) -> Period:

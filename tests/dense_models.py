@@ -68,9 +68,10 @@ class Fit:
         return self.rmse(train) ** 2 / 2 + self.penalty
 
 
-def fit(train: pd.DataFrame, label="earnings", l1=0.0, l2=0.0, without=None) -> Fit:
+def fit(train: pd.DataFrame, label="earnings", l1=0.0, l2=0.0, without=None, rarest_in=None) -> Fit:
     """Least squares by singular values, or a penalised fit by proximal gradient steps."""
-    values, actual = terms(train).drop(columns=rarest_terms(train)), train[label]
+    omitted = rarest_terms(train if rarest_in is None else rarest_in)
+    values, actual = terms(train).drop(columns=omitted, errors="ignore"), train[label]
     used = [t for t in values if values[t].nunique() > 1 and t.partition("=")[0] != without]
     means, deviations = values[used].mean(), values[used].std(ddof=0)
     x, y = ((values[used] - means) / deviations).to_numpy(), (actual - actual.mean()).to_numpy()

@@ -1,6 +1,7 @@
 """Z-scores, category encodings and the feature vector."""
 
 import json
+from collections import Counter
 from dataclasses import asdict
 
 import pytest
@@ -13,7 +14,9 @@ from kerbline.models.features import trip_vectors
 from kerbline.operators import encoding
 from kerbline.operators.cleaning import valid_trips
 from kerbline.operators.fitted import Encoding, fit_encoding
+from kerbline.operators.outliers import fit_fence_and_scales
 from kerbline.operators.scaling import fit_scales, standardise
+from kerbline.queries import features
 from kerbline.queries.inputs import study_weather
 from kerbline.sources.folder import DataFolder
 from tests.made_up import NOT_NUMBERS, frame
@@ -33,6 +36,15 @@ def test_z_scores_use_the_sample_deviation_and_are_null_without_one(spark, value
     assert [row[1] for row in standardise(rows, fit_scales(rows, ["x"])).collect()] == scores
 
 
+@pytest.mark.parametrize("unit", [1.0, 1e160, 5e307])
+def test_scales_survive_overflow_in_their_own_pass_and_in_a_shared_one(spark, unit):
+    rows = frame(spark, [(unit, 1), (2 * unit, 1), (3 * unit, 9), (None, 5)], "x double, y long")
+    _, shared = fit_fence_and_scales(rows, "y", ["x"], rank_error=0)
+    for scales in (fit_scales(rows, ["x"]), shared):
+        scores = [row.x_standardised for row in standardise(rows, scales).collect()]
+        assert scores == pytest.approx([-1, 0, 1, None])
+
+
 def test_indexes_and_vectors_equal_those_of_mllib(spark):
     rows = frame(spark, [(2,), (10,), (3,), (3,)], "zone long")
     levels = encoding.fit_levels(rows, ["zone"])
@@ -55,11 +67,12 @@ def test_a_saved_encoding_applies_to_new_rows(spark):
     assert (unseen.kind_index, unseen.kind_vec) == (None, None)
 
 
-def test_a_column_of_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
+def test_a_column_of_too_many_values_is_refused(spark, set_conf):
+    set_conf(encoding.LEVEL_LIMIT_SETTING, "5")
     assert len(encoding.fit_levels(spark.range(5), ["id"])["id"]) == 5
     with pytest.raises(ValueError, match="over 5 values"):
         encoding.fit_levels(spark.range(6), ["id"])
+    assert len(encoding.fit_levels(spark.range(6), ["id"], max_levels=6)["id"]) == 6
 
 
 def test_trips_without_weather_can_be_refused(spark, awkward_dir):
@@ -73,3 +86,12 @@ def test_trips_without_weather_can_be_refused(spark, awkward_dir):
     )
     with pytest.raises(SparkRuntimeException, match="no complete weather"):
         vectors.select("features").collect()
+
+
+def test_a_preview_is_five_rows_of_the_model_input(spark, awkward_dir, empty_dir):
+    shown, everything = (
+        Counter(map(str, query(spark, awkward_dir).collect()))
+        for query in (features.preview_rows, features.assemble_features)
+    )
+    assert shown.total() == 5 and shown <= everything
+    assert features.preview_rows(spark, empty_dir).isEmpty()

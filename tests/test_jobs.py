@@ -3,28 +3,34 @@
 import logging
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline import DEFAULT_STUDY, Period, cli
+from kerbline import DEFAULT_STUDY, Month, Period, cli
+from kerbline.analysis.maps import MapValue
 from kerbline.operators.cleaning import valid_trips
 from kerbline.plans import stages
 from kerbline.plans.increments import GrowingTripStore, ZoneSummaryStore
-from kerbline.plans.modelling import model_input
+from kerbline.plans.modelling import ModelSettings, model_input
 from kerbline.plans.preprocess import Curation
 from kerbline.queries import jobs, shared_sql
-from kerbline.queries.inputs import raw_trips
+from kerbline.queries.inputs import raw_trips, study_zones
 from kerbline.schemas import CURATED_TRIPS
 from kerbline.sources import curated, storage
 from kerbline.sources.curated import CuratedTable, CuratedTableNotReady
-from tests.comparison import assert_matches_sql, run_sql
+from kerbline.sources.reports import read_report
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+
+MAY = [Month(2023, 5)]
+ROW_OF_MAY = "SELECT 2023 year, 5 month, true has_weather, 1 x"
 
 
 class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
@@ -37,9 +43,9 @@ def finished(spark, awkward_dir, tmp_path_factory):
 
 
 def test_the_curated_table_has_its_fields_and_a_folder_per_month(spark, finished):
-    months = {path.name for path in finished.glob("curated/month=*")}
+    months = {path.name for path in finished.glob("curated/year=2023/month=*")}
     assert months == {f"month={month}" for month in range(5, 12)}
-    stored = spark.read.parquet(f"{finished}/curated").schema
+    stored = spark.read.parquet(f"{finished}/curated").drop("year", "has_weather").schema
     assert {f.name: f.dataType for f in stored} == {f.name: f.dataType for f in CURATED_TRIPS}
 
 
@@ -50,6 +56,50 @@ def test_the_saved_fit_describes_the_feature_vector(spark, finished):
     assert model_input(table).first().features.size == 4 + sum(len(one) - 1 for one in levels)
 
 
+@pytest.mark.parametrize("layer", ["earnings_map", "demand_map"])
+def test_map_layers_hold_the_outlines_in_degrees(spark, awkward_dir, finished, layer):
+    stored = spark.read.parquet(f"{finished}/analysis/{layer}").select("locationid", "outline")
+    zones = study_zones(spark, awkward_dir).select(stored.columns)
+    assert_same_rows(stored.collect(), zones.collect())
+    corner = stored.where("locationid = 1").first().outline[0][0][0]
+    assert corner == pytest.approx([-73.94, 40.72], abs=0.01)
+
+
+def test_modelling_reports_its_input_and_the_rows_left_out(spark, finished, capsys):
+    report = read_report(spark, f"{finished}/models")
+    rows = spark.read.parquet(f"{finished}/curated")
+    sizes = {subject: figures["rows"] for subject, figures in report["figures"].items()}
+    assert sizes["left_out"] == rows.where("feelslike + precip_standardised IS NULL").count() > 0
+    assert sum(sizes.values()) == rows.count()
+    assert [len(row["positions"]) == len(row["amounts"]) for row in report["preview"]] == [True] * 5
+    assert cli.main(["report", f"{finished}/curated", f"{finished}/models"]) == 0
+    assert "share_kept" in capsys.readouterr().out
+
+
+def test_chunks_of_another_writer_are_analysed_and_modelled(spark, awkward_dir, finished, tmp_path):
+    rows = CuratedTable(spark, f"{finished}/curated").read()
+    for name, months in {"chunk_a": "(6, 7)", "chunk_b": "(8)", "backup": "(7)"}.items():
+        rows.where(f"month IN {months}").write.parquet(f"{tmp_path}/{name}.parquet")
+    pattern = f"{tmp_path}/chunk_*.parquet"
+    own = spark.read.parquet(pattern).drop(*(name for name in rows.columns if "_vec" in name))
+    own = own.toPandas()
+
+    assert cli.main(["analyse", pattern, awkward_dir, f"{tmp_path}/maps", "--map", "earnings"]) == 0
+    best = spark.read.parquet(f"{tmp_path}/maps/avg_earnings_map").where("marker_rank = 1").first()
+    dollars = own[own.pulocationid == 1].earnings.mean()
+    assert best.marker_text == f"Airfield, Gate 1 -> {dollars:.2f}"
+
+    command = ["model", pattern, f"{tmp_path}/models", "--label", "earnings_per_hour"]
+    command += ["--features", "trip_miles", "--train", "2023-05", "2023-07", "--strength", "1000"]
+    assert cli.main([*command, "--test", "2023-06"]) == 1
+    assert cli.main([*command, "--test", "2023-08"]) == 0
+    train = own[own.month < 8].dropna()
+    lasso, linear = spark.read.parquet(f"{tmp_path}/models/metrics").orderBy("model").collect()
+    _, intercept = np.polyfit(train.trip_miles, train.earnings_per_hour, 1)
+    assert (linear.train_rows, linear.intercept) == pytest.approx((len(train), intercept))
+    assert lasso.intercept == pytest.approx(train.earnings_per_hour.mean())
+
+
 def test_finished_stages_are_kept(spark, awkward_dir, finished):
     files = sorted(finished.rglob("*.parquet"))
     assert stages.run_stages(spark, awkward_dir, str(finished)) == []
@@ -71,11 +121,12 @@ def test_a_stopped_stage_is_resumed_and_doubles_nothing(spark, awkward_dir, fini
 def test_later_stages_refuse_a_missing_or_unfinished_table(spark, tmp_path, monkeypatch, stage):
     assert cli.main(["run", "unread", str(tmp_path), "--stage", stage]) == 1
 
-    table, rows = CuratedTable(spark, f"{tmp_path}/curated"), spark.sql("SELECT 5 month, 1 x")
-    table.write(rows, [5])
+    table, rows = CuratedTable(spark, f"{tmp_path}/curated"), spark.sql(ROW_OF_MAY)
+    table.write(rows, MAY)
+    table.finish(MAY)
     monkeypatch.setattr(curated, "write_by_month", stop)
     with pytest.raises(Stopped):
-        table.write(rows, [5])
+        table.write(rows, MAY)
     with pytest.raises(CuratedTableNotReady):
         stages.run_stages(spark, "unread", str(tmp_path), [stage])
 
@@ -83,7 +134,8 @@ def test_later_stages_refuse_a_missing_or_unfinished_table(spark, tmp_path, monk
 def test_new_settings_make_every_stage_run_again(spark, tmp_path, monkeypatch):
     def preprocess(inputs, table, study, rank_error):
         settings = stages.settings_of(inputs, study, rank_error)
-        table.write(spark.sql("SELECT 5 month, 1 x"), [5], settings=settings)
+        table.write(spark.sql(ROW_OF_MAY), MAY)
+        table.finish(MAY, settings=settings)
 
     monkeypatch.setattr(stages, "preprocess", preprocess)
     for job in ("analyse", "compare_models"):
@@ -91,6 +143,11 @@ def test_new_settings_make_every_stage_run_again(spark, tmp_path, monkeypatch):
     runs = [stages.run_stages(spark, "in", str(tmp_path), rank_error=e) for e in (0.01, 0.01, 0)]
     assert runs == [list(stages.STAGES), [], list(stages.STAGES)]
 
+    changes = {"rank_error": 0, "modelling": ModelSettings(test_month=Month(2023, 9))}
+    assert stages.run_stages(spark, "in", str(tmp_path), **changes) == ["model"]
+    changes["map_values"] = [MapValue("earnings")]
+    assert stages.run_stages(spark, "in", str(tmp_path), **changes) == ["analyse"]
+
 
 def test_approximate_curation_keeps_nearly_the_same_rows_and_reports(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "kerbline"):
@@ -117,9 +174,9 @@ def test_a_new_month_leaves_the_earlier_ones_untouched(spark, awkward_dir, tmp_p
     assert len(sizes) == 1 and sizes != {0}
     assert earlier_files < set(tmp_path.rglob("*.parquet"))
 
-    for clashing in (Period.of_month(2024, 5), Period(date(2023, 10, 15), date(2023, 11, 1))):
-        with pytest.raises(ValueError, match="would replace"):
-            store.append(trips, clashing)
+    before = store.read().collect()
+    store.append(trips, Period(date(2023, 11, 1), date(2023, 11, 4)))
+    assert_same_rows(store.read().collect(), before)
 
 
 def test_deliveries_merge_once_in_any_order_and_across_a_stop(

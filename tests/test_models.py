@@ -9,13 +9,26 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 
+from kerbline import DEFAULT_STUDY, Month
 from kerbline.models import moments, scoring
 from kerbline.models.design import Design
-from kerbline.models.linear import ELASTIC_NET, LASSO, LEAST_SQUARES, RIDGE, LinearModel, fit
+from kerbline.models.linear import (
+    ELASTIC_NET,
+    LASSO,
+    LEAST_SQUARES,
+    RIDGE,
+    LinearModel,
+    Penalty,
+    fit,
+)
 from kerbline.models.mllib import fit_on_vectors
 from kerbline.models.solver import minimise
-from kerbline.models.split import split_by_month
+from kerbline.models.split import Split, split_by_month
+from kerbline.operators.profiling import correlations
+from kerbline.plans.modelling import benchmark_trees
 from kerbline.queries import jobs, models, streams
+from kerbline.queries.shared_sql import IS_HOLIDAY
+from kerbline.sources.results import ResultFolder
 from tests import comparison
 from tests import dense_models as dense
 from tests.made_up import frame
@@ -172,9 +185,48 @@ def test_boosted_trees_do_about_as_well_on_the_held_out_month(spark, medium_dir)
     assert linear.rmse != boosted.rmse < 1.1 * linear.rmse
 
 
+def test_trees_find_a_zone_by_hour_interaction_that_a_line_cannot(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "id",
+        "id % 4 AS pulocationid",
+        "id DIV 4 % 6 AS hour",
+        "1 + id % 7 / 7 AS trip_miles",
+        "trip_miles + if(pulocationid = 1 AND hour < 2, 30, 10) AS earnings",
+        *(f"0 AS {name}" for name in ("feelslike", "precip", "holiday", "weekday")),
+        *(f"'same' AS {name}" for name in ("service", "preciptype")),
+    )
+    split = Split(rows.where("id < 2400"), rows.where("id >= 2400"))
+    boosted, linear = sorted(benchmark_trees(split, ResultFolder(spark, str(tmp_path))).collect())
+    assert boosted.rmse < 0.1 * linear.rmse
+    stored = spark.read.parquet(f"{tmp_path}/boosted_predictions")
+    assert (stored.count(), stored.columns) == (600, ["earnings", "prediction"])
+
+
+def test_forecast_of_the_coming_month(spark, small_dir):
+    rows = dense.model_rows(small_dir)
+    statement = f"""
+        SELECT datetime, feelslike, precip, coalesce(preciptype, 'None') AS preciptype,
+               dayofweek(datetime) + 1 AS weekday, hour(datetime) AS hour, {IS_HOLIDAY} AS holiday
+        FROM (SELECT *, CAST(datetime AS DATE) AS pickup_date FROM hourly_weather)
+        WHERE strftime(datetime, '%Y-%m') = '2023-12' AND isfinite(feelslike + precip)
+          AND datetime = date_trunc('hour', datetime)"""
+    zones = rows.groupby("pulocationid")
+    mix = zones.service.value_counts(normalize=True).reset_index()
+    typical = mix.merge(zones.trip_miles.mean().reset_index()).query("pulocationid < 12")
+    readings = comparison.run_sql(statement, small_dir).to_pandas()
+    cases = dense.seen(readings.merge(typical, "cross"), rows)
+    weighted = dense.fit(rows, "earnings_per_hour").predict(cases) * cases.proportion
+    sums = cases.assign(weighted=weighted).groupby(["pulocationid", "datetime"])
+    expected = (sums.weighted.sum() / sums.proportion.sum()).reset_index().itertuples(index=False)
+    found = models.forecast_zone_hours(spark, small_dir).where("pulocationid < 12").collect()
+    assert found
+    assert_same_rows(found, expected)
+
+
 def test_without_trips_there_are_no_terms_and_no_figures(spark, empty_dir):
     for query in (models.fit_linear_model, models.regime_models, streams.stream_score_trips):
         assert query(spark, empty_dir).isEmpty()
+    assert models.forecast_zone_hours(spark, empty_dir).isEmpty()
     assert sorted(models.rolling_month_backtest(spark, empty_dir).collect()) == [
         (month, 0, 0, None, None, None) for month in range(6, 12)
     ]
@@ -238,15 +290,39 @@ def test_a_saved_model_predicts_the_same_and_knows_its_levels(spark, tmp_path):
     assert scoring.predict(new, model, seen_only=True).count() == 1
 
 
-def test_too_many_levels_are_refused_and_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_TERM_PAIRS", 10)
-    with pytest.raises(ValueError, match="too many"):
-        moments.measure(spark.range(20).selectExpr("id", "id AS y"), Design("y", (), ("id",)))
+@pytest.mark.parametrize("penalty", [LEAST_SQUARES, Penalty(0.2, 0.5)], ids=str)
+def test_a_wide_fit_agrees_with_the_direct_one(spark, monkeypatch, penalty):
+    columns = ("id % 2 AS half", "id % 7 AS a", "string(id % 30) AS b", "sin(id) AS x")
+    rows = spark.range(500, numPartitions=1).selectExpr(*columns, "3 * x + a + cos(id * id) AS y")
+    design = Design("y", ("x",), ("a", "b"))
+    direct = fit(moments.measure(rows, design), penalty)
+    monkeypatch.setattr(moments, "DIRECT_TERM_PAIRS", 10)
+    even, odd = moments.measure_segments(rows, design, rows.half).values()
+    wide = fit(even + odd, penalty)
+    assert even.wide_rows is not None
+    assert wide.weights == pytest.approx(direct.weights, abs=1e-4)
+    assert wide.objective == pytest.approx(direct.objective)
+
+
+def test_a_design_of_five_thousand_indicators_is_fitted(spark):
+    rows = spark.range(15_000, numPartitions=1).selectExpr("id % 5000 AS zone", "zone % 7 AS y")
+    model = fit(moments.measure(rows, Design("y", (), ("zone",))))
+    assert len(model.level_weights("zone")) == 5000
+    assert scoring.predict(rows, model).agg(scoring.rmse("y")).first()[0] < 1e-3
+
+
+@pytest.mark.parametrize("huge", [(1e160, 2.0), (2.0, 1e160)], ids=["feature", "label"])
+def test_overflow_gives_no_figures_rather_than_false_ones(spark, huge):
+    rows = frame(spark, [(1.0, 3.0), (3.0, 8.0), huge], "x double, y double")
+    model = fit(moments.measure(rows, Design("y", ("x",))))
+    assert (model.train_rows, model.train_rmse, model.weights) == (3, None, {})
+    assert correlations(rows, ["x"], "y").first().correlation is None
 
 
 def test_a_split_by_month_has_no_row_on_both_sides(spark):
-    rows = frame(spark, [(4,), (5,), (10,), (11,), (12,), (None,)], "month int")
-    train, test = split_by_month(rows, range(5, 11), 11)
-    assert (train.collect(), test.collect()) == ([(5,), (10,)], [(11,)])
+    months = [(2023, 4), (2023, 5), (2023, 10), (2023, 11), (2023, 12), (2024, 5), (None, None)]
+    rows, training = frame(spark, months, "year int, month int"), DEFAULT_STUDY.training.months
+    train, test = split_by_month(rows, training, Month(2023, 11))
+    assert (train.collect(), test.collect()) == ([(2023, 5), (2023, 10)], [(2023, 11)])
     with pytest.raises(ValueError, match="training months"):
-        split_by_month(rows, range(5, 11), 10)
+        split_by_month(rows, training, Month(2023, 10))

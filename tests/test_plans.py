@@ -10,11 +10,13 @@ from kerbline.concurrency import together
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbline.operators.reuse import cached, set_aside
 from kerbline.operators.weather import join_weather
-from kerbline.plans.preprocess import curate, fit_curation
+from kerbline.plans.preprocess import curate, fit_curation, preprocess
 from kerbline.queries import conditions
 from kerbline.queries.inputs import study_weather
 from kerbline.sources import storage
+from kerbline.sources.curated import CuratedTable
 from kerbline.sources.folder import DataFolder
+from tests import made_up
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -67,6 +69,7 @@ class TestStaticPlans:
             "rain_effect_by_zone_hour",
             "regime_models",
             "service_box_stats",
+            "time_split",
         ],
     )
     def test_one_compiled_scan_and_no_python(self, spark, small_dir, name):
@@ -91,6 +94,23 @@ class TestStaticPlans:
         assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 11", plan_of(november))
 
 
+def test_preprocessing_takes_nine_passes_over_trip_data(spark, tmp_path):
+    context, trips = spark.sparkContext, [made_up.trip()] * 1000
+    inputs = DataFolder(spark, made_up.write_folder(tmp_path / "in", raw_trips=trips))
+    context.setLocalProperty("spark.jobGroup.id", "preprocessing")
+    try:
+        figures = preprocess(inputs, CuratedTable(spark, f"{tmp_path}/out"), rank_error=0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("preprocessing"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert figures["curated"]["rows"] == len(trips)
+    assert sum(store.lastStageAttempt(stage).inputRecords() for stage in stages) == 9 * len(trips)
+
+
 @pytest.mark.parametrize("name", ["join_hourly_weather", "flag_holidays"])
 def test_a_side_table_over_the_limit_is_shuffled_instead(spark, awkward_dir, set_conf, name):
     assert "BroadcastHashJoin" in plan_of(QUERIES[name](spark, awkward_dir))

@@ -13,6 +13,7 @@ from kerbline.operators import outliers, quantiles
 from kerbline.queries import shared_sql
 from kerbline.queries.earnings import service_box_stats_approx
 from kerbline.queries.outliers import approx_quartiles, trim_outliers_approx
+from kerbline.sources.results import ResultFolder
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import NOT_NUMBERS, frame
 
@@ -109,7 +110,11 @@ def test_the_quartile_profile_is_within_its_rank_error(spark, awkward_dir):
         assert has_rank_near(ordered, q1, 0.25) and has_rank_near(ordered, q3, 0.75)
 
 
-def test_each_approximate_step_follows_from_the_one_before(spark, medium_dir):
+def test_each_approximate_step_follows_from_the_one_before(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    results = ResultFolder(spark, str(tmp_path))
+    monkeypatch.setattr("kerbline.queries.outliers.scratch_results", lambda *_: results)
     trips, steps = valid_trips(medium_dir), trim_outliers_approx(spark, medium_dir).collect()
     assert [(s.step_no, s.column_name) for s in steps] == list(enumerate(shared_sql.MEASURES, 1))
     for step in steps:
@@ -119,6 +124,8 @@ def test_each_approximate_step_follows_from_the_one_before(spark, medium_dir):
         assert (step.lower_fence, step.upper_fence) == (max(step.q1 - reach, 0), step.q3 + reach)
         trips = trips[trips[step.column_name].between(step.lower_fence, step.upper_fence)]
         assert (step.rows_in, step.rows_out) == (len(ordered), len(trips))
+    stored = spark.read.parquet(results.path("trimmed_trips"))
+    assert_same_rows(stored.collect(), trips[stored.columns].itertuples(index=False))
 
 
 def test_the_sketched_box_follows_exactly_from_its_quartiles(spark, medium_dir):

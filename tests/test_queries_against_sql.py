@@ -23,7 +23,9 @@ WITHOUT_ROWS = [
     "fare_leakage_check",
     "outlier_rule_comparison",
     "run_all_stages",
+    "saved_run_report",
     "stream_hourly_demand",
+    "stream_trips_and_weather",
     "table_shapes",
     "time_split",
     "trip_null_counts",

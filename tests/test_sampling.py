@@ -50,5 +50,12 @@ def test_sampled_summaries_stay_near_the_full_ones(spark, medium_dir, query, key
     for key, group in trips.groupby(keys):
         hourly, row = group.earnings_per_hour, found.pop(key, None)
         assert is_plausible_size(row.sample_count if row else 0, len(hourly), fraction)
-        assert row is None or hourly.min() <= row.avg_earnings_per_hour <= hourly.max()
+        if row is None:
+            continue
+        mean, drawn, span = row.avg_earnings_per_hour, row.sample_count, hourly.max() - hourly.min()
+        assert hourly.min() <= mean <= hourly.max()
+        margin = 6 * hourly.std(ddof=0) / math.sqrt(drawn) + 12 * span / drawn
+        assert mean == pytest.approx(hourly.mean(), abs=margin + 1e-9)
+        if query is samples.sampled_zone_summary:
+            assert row.log_avg_earnings_per_hour == pytest.approx(math.log1p(mean))
     assert not found

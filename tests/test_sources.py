@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from kerbline import schemas
+from kerbline import Month, schemas
 from kerbline.functions.vectors import one_hot
 from kerbline.queries import files
 from kerbline.sources import monthly, side_files, storage
@@ -31,12 +31,14 @@ DIRTY_FILES = {
         '2024-03-10T02:00:00,1.5,n/a,,0.0,"rain,snow",1,2,3," Say ""hi"" ",A,surplus\r\n'
         "\r\n"
         '2024-03-1,4.5,"",7\r\n'
+        "   \r\n"
+        "2024-03-11T00:00:00,72F,5d,0x1p3,.5,,+1.,1e,-\r\n"
         "2024-02-30T00:00:00,-1e1"
     ),
     "weather_../../only_a_header.csv": WEATHER_HEADER,
     "holidays_1.csv": '﻿Date,Name,Day\r\n2025-01-31," Fête, la ",Friday,x\r\n,,\r\n\r\n',
-    "holidays_{2},.csv": "When,What\n2025-13-01,No such month\n2025-01-31\n2025-01-31\n",
-    "lookup_1.csv": 'Id,B,Z,S\n1, N/A,"A ""B"", C ",N/A\nx,n/a\n1.5,,,Core,more\n1,"N/A",\n',
+    "holidays_{2},.csv": "When,What\n2025-13-01,No such month\n \n2025-01-31\n2025-01-31\n",
+    "lookup_1.csv": 'Id,B,Z,S\n1, N/A,"A ""B"", C ",N/A\nx,n/a\n1.5,,,Core,more\n1,"N/A",\n\t\n',
     "shapes_1.geojsonl": "\n".join(
         [
             json.dumps({"properties": {"OBJECTID": 1, "LocationID": 5}, "geometry": POLYGON}),
@@ -44,6 +46,8 @@ DIRTY_FILES = {
             ' {"properties": {"LocationID": 5}, "geometry": null} \r',
             '{"geometry": {"type": "Point", "coordinates": [1, 2]}}',
             '{"properties": 7, "geometry": {"type": "Polygon"}}',
+            '{"id": 1, "id": 2, "properties": {"LocationID": 3, "LocationID": 4}}',
+            '{"geometry": {"type": tru}}',
             "{}",
             *("", "null", "[{}]", "{} {}", "{},{}", '{"cut": {}', "{'single': 1}", "{} junk"),
         ]
@@ -141,38 +145,43 @@ def test_a_data_folder_takes_published_files(spark, tmp_path):
     assert inputs.trips().select("pulocationid", "tips").collect() == [(7, None)] * 2
     assert inputs.weather().select("feelslike", "preciptype").collect() == [(2.0, None)]
     assert inputs.holidays().collect() == [(date(2023, 5, 1), "A", "Monday")]
-    assert (inputs.zone_lookup().count(), inputs.zone_shapes().count()) == (4, 6)
+    assert (inputs.zone_lookup().count(), inputs.zone_shapes().count()) == (5, 7)
 
 
 def month_rows(spark, *rows):
-    return frame(spark, list(rows), "month int, name string")
+    return frame(spark, list(rows), "month int, name string").withColumn("year", F.lit(2023))
+
+
+def write_months(rows, folder, numbers):
+    months = [Month(2023, number) for number in numbers]
+    return monthly.write_by_month(rows, folder, months).drop("year")
 
 
 def test_only_the_listed_months_are_written_or_replaced(spark, tmp_path):
     folder = str(tmp_path)
     first = month_rows(spark, (4, "unlisted"), (5, "a"), (6, "b"), (7, "c"), (None, "undated"))
-    monthly.write_by_month(first, folder, [5, 6, 7])
-    may_files = sorted(tmp_path.glob("month=5/*"))
+    write_months(first, folder, [5, 6, 7])
+    may_files = sorted(tmp_path.glob("year=2023/month=5/*"))
 
-    stored = monthly.write_by_month(month_rows(spark, (5, "unlisted"), (6, "new")), folder, [6, 7])
+    stored = write_months(month_rows(spark, (5, "unlisted"), (6, "new")), folder, [6, 7])
     assert sorted(stored.collect()) == [(5, "a"), (6, "new")]
-    assert sorted(tmp_path.glob("month=5/*")) == may_files
-    assert {path.name for path in tmp_path.glob("month=*")} == {"month=5", "month=6", "month=7"}
+    assert sorted(tmp_path.glob("year=2023/month=5/*")) == may_files != []
+    assert {path.name for path in tmp_path.glob("*/month=*")} == {"month=5", "month=6", "month=7"}
 
 
 def test_a_failed_write_leaves_the_month_as_it_was(spark, tmp_path):
-    monthly.write_by_month(month_rows(spark, (5, "a")), str(tmp_path), [5])
-    failing = spark.range(1).select(F.lit(5).alias("month"), F.raise_error("lost").cast("string"))
+    write_months(month_rows(spark, (5, "a")), str(tmp_path), [5])
+    failing = spark.range(1).selectExpr("5 month", "string(raise_error('lost')) name", "2023 year")
     with pytest.raises(SparkRuntimeException):
-        monthly.write_by_month(failing.toDF("month", "name"), str(tmp_path), [5])
-    assert spark.read.parquet(str(tmp_path)).collect() == [("a", 5)]
+        write_months(failing, str(tmp_path), [5])
+    assert spark.read.parquet(str(tmp_path)).collect() == [("a", 2023, 5)]
 
 
 def test_a_folder_of_someone_elses_files_is_not_written_to(spark, tmp_path):
     theirs = tmp_path / "month=5" / "theirs.parquet"
     write_table(theirs, [])
     with pytest.raises(FileExistsError):
-        monthly.write_by_month(month_rows(spark, (5, "a")), str(tmp_path), [5])
+        write_months(month_rows(spark, (5, "a")), str(tmp_path), [5])
     with pytest.raises(FileExistsError):
         ResultFolder(spark, str(tmp_path))
     assert sorted(tmp_path.rglob("*")) == [theirs.parent, theirs]

@@ -2,12 +2,13 @@
 
 import shutil
 from datetime import datetime
+from itertools import count
 
 import pytest
 
 from kerbline.models import scoring
-from kerbline.models.design import EARNINGS_DESIGN
-from kerbline.models.linear import fit
+from kerbline.models.design import EARNINGS_DESIGN, Design
+from kerbline.models.linear import LinearModel, fit
 from kerbline.models.moments import measure
 from kerbline.models.split import split_by_pickup
 from kerbline.operators.outliers import EXACT
@@ -17,6 +18,7 @@ from kerbline.sources.folder import DataFolder
 from kerbline.sources.trips import stream_trips
 from kerbline.streaming import curation, monitors, sinks
 from kerbline.streaming.scoring import daily_error, score_arrivals
+from kerbline.streaming.weather_join import join_arrivals
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -75,27 +77,104 @@ def test_curation_keeps_its_fences_when_the_history_changes(spark, awkward_dir,
         return live
 
     stored = run_with_a_stop(spark, tmp_path, start)
-    assert_matches_sql(stored, streams.STREAM_CURATE_TRIPS_SQL, awkward_dir)
-    assert len(list(tmp_path.glob("live/data/month=*"))) == 7
+    assert_matches_sql(stored.drop("year"), streams.STREAM_CURATE_TRIPS_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("live/data/year=2023/month=*"))) == 7
 
 
 def test_scoring(spark, awkward_dir, tmp_path):
     train, test = split_by_pickup(model_rows(spark, awkward_dir))
     model, model_file = fit(measure(train, EARNINGS_DESIGN)), f"{tmp_path}/model.json"
     model.save(spark, model_file)
-    errors = []
 
     def start(arrivals, folder):
-        live = score_arrivals(arrivals, DataFolder(spark, awkward_dir), model_file, folder)
-        live.finish()
-        errors.append(daily_error(spark, folder, f"{tmp_path}/errors").finish().collect())
-        return live
+        return score_arrivals(arrivals, DataFolder(spark, awkward_dir), model_file, folder)
 
     stored = run_with_a_stop(spark, tmp_path, start)
     in_batch = scoring.predict(test, model, seen_only=True)
     assert_same_rows(stored.collect(), in_batch.select(stored.columns).collect())
     figures = [*scoring.actual_and_predicted("earnings"), scoring.rmse("earnings")]
-    assert_same_rows(errors[-1], in_batch.groupBy("pickup_date").agg(*figures).collect())
+    errors = daily_error(spark, f"{tmp_path}/live").where("trip_count > 0").drop("unscored_count")
+    assert_same_rows(errors.collect(), in_batch.groupBy("pickup_date").agg(*figures).collect())
+
+
+class Landing:
+    """A data folder into which trip and weather files are delivered whole."""
+
+    def __init__(self, spark, folder):
+        self.inputs, self._folder, self._numbers = DataFolder(spark, str(folder)), folder, count()
+        for table in ("raw_trips", "hourly_weather", "public_holidays"):
+            (folder / f"{table}.parquet").mkdir(parents=True)
+
+    def deliver(self, *running, trips=(), weather=()):
+        """Add weather and then trips for some days of November, and wait for the streams."""
+        readings = [{"datetime": november(day), "feelslike": day, "precip": 0} for day in weather]
+        rides = [made_up.trip(pickup_datetime=november(day)) for day in trips]
+        for table, rows in (("hourly_weather", readings), ("raw_trips", rides)):
+            if rows:
+                self.add(table, rows)
+        for live in running * 2:
+            live.query.processAllAvailable()
+
+    def add(self, table, rows):
+        made_up.write_table(self._folder / "upload", rows, made_up.SCHEMAS[table])
+        (self._folder / "upload").rename(self._folder / f"{table}.parquet/{next(self._numbers)}")
+
+
+def november(day):
+    return datetime(2023, 11, day, 8)
+
+
+def test_running_streams_see_weather_that_came_after_their_start(spark, tmp_path):
+    landing, model_file = Landing(spark, tmp_path / "in"), f"{tmp_path}/model.json"
+    landing.add("raw_trips", [made_up.trip()])
+    weights = {"intercept": 0.0, "feelslike": 2.0}
+    LinearModel(Design("earnings", ("feelslike",)), 1, weights).save(spark, model_file)
+
+    def start(**when):
+        inputs, scores = landing.inputs, f"{tmp_path}/scores"
+        curated = curation.curate_arrivals(inputs.trip_stream(), inputs, f"{tmp_path}/live", **when)
+        return curated, score_arrivals(inputs.trip_stream(), inputs, model_file, scores, **when)
+
+    running = start(interval="200 milliseconds")
+    try:
+        landing.deliver(*running, trips=[3, 4], weather=[3])
+    finally:
+        for live in running:
+            live.query.stop()
+
+    curated, scores = (live.finish() for live in start())
+    felt = curated.where("month = 11").select("pickup_datetime", "feelslike")
+    assert sorted(felt.collect()) == [(november(3), 3), (november(4), None)]
+    assert scores.select("prediction").collect() == [(6,)]
+    days = daily_error(spark, f"{tmp_path}/scores").orderBy("pickup_date")
+    assert days.select("rmse", "unscored_count").collect() == [(6.5, 0), (None, 1)]
+
+
+def test_trips_are_corrected_when_their_weather_comes_late(spark, tmp_path):
+    landing, folder = Landing(spark, tmp_path / "in"), tmp_path / "live"
+
+    def start(**when):
+        trips, weather = landing.inputs.trip_stream(), landing.inputs.weather_stream()
+        return join_arrivals(trips, weather, str(folder), **when)
+
+    def assert_stored(rows, expected):
+        assert_same_rows(rows.selectExpr("day(pickup_datetime)", "feelslike").collect(), expected)
+
+    live = start(interval="200 milliseconds")
+    try:
+        landing.deliver(live, trips=[1, 2, 2, 3], weather=[1])
+        assert_stored(live.read(), [(1, 1.0), (2, None), (2, None), (3, None)])
+        untouched = sorted(folder.glob("data/day=2023-11-03/*/*"))
+        landing.deliver(live, weather=[1, 2])
+    finally:
+        live.query.stop()
+
+    last = max(int(commit.name) for commit in folder.glob("checkpoint/commits/[0-9]*"))
+    for commit in folder.glob(f"checkpoint/commits/*{last}*"):
+        commit.unlink()
+    landing.deliver(trips=[2])
+    assert_stored(start().finish(), [*[(1, 1.0)] * 2, *[(2, 2.0)] * 3, (3, None)])
+    assert sorted(folder.glob("data/day=2023-11-03/*/*")) == untouched != []
 
 
 def test_a_stream_with_an_interval_keeps_its_table_current(spark, tmp_path):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline import DEFAULT_STUDY, Period, Study
+from kerbline import DEFAULT_STUDY, Month, Period, Study
 from kerbline.operators import cleaning, derive
 from kerbline.plans.quarantine import quarantine
 from kerbline.schemas import RAW_TRIPS
@@ -16,15 +16,15 @@ from tests.made_up import NOT_NUMBERS, frame, trip
 
 
 def test_the_last_month_is_held_out():
-    assert DEFAULT_STUDY.training.months == [5, 6, 7, 8, 9, 10]
+    assert DEFAULT_STUDY.training.months == Month(2023, 5).through(Month.parse("2023-10"))
     assert DEFAULT_STUDY.holdout == Period.of_month(2023, 11)
     winter = Study(period=Period(date(2023, 11, 15), date(2024, 2, 10)))
-    assert winter.period.months == [11, 12, 1, 2]
+    assert winter.period.months == [(2023, 11), (2023, 12), (2024, 1), (2024, 2)]
     assert winter.holdout == Period(date(2024, 2, 1), date(2024, 2, 10))
 
 
-@pytest.mark.parametrize("end", [date(2023, 5, 1), date(2023, 6, 1), date(2024, 5, 2)])
-def test_a_study_of_too_few_or_too_many_months_is_refused(end):
+@pytest.mark.parametrize("end", [date(2023, 5, 1), date(2023, 6, 1)])
+def test_a_study_of_too_few_months_is_refused(end):
     with pytest.raises(ValueError):
         Study(period=Period(date(2023, 5, 1), end))
 
