@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.constants import constant
-from kerbline.llm.arrays import from_binary, to_binary
+from kerbline.llm.arrays import bounds_of, from_binary, to_binary
 from kerbline.llm.runtime import map_texts, stored, text_column
 from kerbline.llm.words import Words
 from kerbline.operators.quantiles import column_quantiles
@@ -82,9 +82,9 @@ def fit_quality_filter(
     ``reject_share`` quantile of the strengths of all documents; ties with it are kept. Without a
     share, the one that agrees best with all the labels is taken.
 
-    Every row is scored, whether its id is null or repeated. Labels that are null or name no
-    document are ignored, as are other columns. Without a good and a bad example there is nothing
-    to prefer: all strengths are 0 and all documents are kept. No rows give no scores.
+    Every row is scored on its whole text, whether its id is null or repeated; a null text is an
+    empty one. Labels that are null or name no document are ignored, as are other columns. Without
+    a good and a bad example all strengths are 0 and all documents are kept. No rows give no scores.
     """
     labels = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -174,18 +174,23 @@ def minimise_pair_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
 def best_reject_share(strengths: DataFrame, labels: DataFrame) -> float:
     """The quantile of all documents' strengths at which the fewest labels fall on the wrong side.
 
-    Of equally good cuts the middle one is taken. One row per band of strengths is collected, and
-    the bounded features and weights bound their number.
+    Of equally good cuts, the one halfway between their ends is taken. One row per band of strengths
+    is collected; features and weights are bounded, and so is the number of bands.
     """
     band = F.floor(F.col("strength") * _BANDS_PER_UNIT).alias("band")
-    labelled = strengths.join(labels.groupBy("doc_id").agg(F.max("quality")), "doc_id", "left")
-    counts = (F.count("*"), *(F.count_if(F.col("max(quality)") == kind) for kind in (0, 1)))
-    bands = np.array(sorted(labelled.groupBy(band).agg(*counts).collect())).reshape(-1, 4)
-    _, rows, bad, good = (np.cumsum(bands, axis=0) - bands).T
-    if not len(bands):
+    verdicts = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    counts = (F.count("*"), *(F.count_if(F.col("quality") == kind) for kind in (0, 1)))
+    found = strengths.join(verdicts, "doc_id", "left").groupBy(band).agg(*counts).collect()
+    if not found:
         return 0.0
-    best = np.flatnonzero(good - bad == (good - bad).min())
-    return float((rows[best[len(best) // 2]] + 0.5) / bands[:, 1].sum())
+    bands, *within = np.array(sorted(found)).T
+    rows, bad, good = (bounds_of(count) for count in within)
+    mistakes = (good - bad)[:-1]
+    best = np.flatnonzero(mistakes == mistakes.min())
+    if not best[0]:
+        return 0.0
+    cut = best[2 * bands[best] > bands[best[0] - 1] + bands[best[-1]]][0]
+    return float((rows[cut] + 0.5) / rows[-1])
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
