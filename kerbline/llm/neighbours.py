@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import is_finite
-from kerbline.llm.runtime import part_count, ship_library, stored
+from kerbline.llm.runtime import part_count, stored
 from kerbline.llm.vantage_tree import Search, VantageTree
+from kerbline.shipping import ship_library
 
 PRUNING_FACTOR = 2.0
 

@@ -1,12 +1,10 @@
 """What the corpus operators share: durable intermediate tables, task sizes and Arrow tasks."""
 
-import io
 import math
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.logic import all_of
 from kerbline.llm.arrays import portions
-from kerbline.sources.storage import scratch_folder, write_bytes
+from kerbline.shipping import ship_library
+from kerbline.sources.storage import scratch_folder, temporary_folder
 
 LAST_ID = 2**63 - 1
 
@@ -23,7 +22,7 @@ LAST_ID = 2**63 - 1
 _PORTION_BYTES = 2**20
 _ROW_BYTES = 64
 
-_contexts_with_library = weakref.WeakSet()
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
 
 def stored(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
@@ -31,12 +30,26 @@ def stored(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
 
     Spark reads thousands of a file's rows at once, so very large rows need ``rows_per_file``.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    spark, within = rows.sparkSession, _work_folder.get()
+    folder = f"{within}/{label}{spare_name()}" if within else scratch_folder(spark, label)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidy_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that operators have ``stored`` within the block when it ends.
+
+    An operator's result reads those tables, so write it out before then.
+    """
+    with temporary_folder(spark, "work") as folder:
+        earlier = _work_folder.set(folder)
+        try:
+            yield
+        finally:
+            _work_folder.reset(earlier)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -101,18 +114,3 @@ def text_column(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kind:
 
     ship_library(spark)
     return F.arrow_udf(in_portions, kind)(F.col("text").cast("string"))
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let tasks import this library. If it was loaded from an archive, they have that already."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _contexts_with_library.add(context)

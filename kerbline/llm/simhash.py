@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.constants import constant
 from kerbline.llm.arrays import portions, ranges, run_bounds
 from kerbline.llm.components import LINKS, as_stars, connected_components
-from kerbline.llm.runtime import id_or_last, map_texts, ship_library, spare_name, stored
+from kerbline.llm.runtime import id_or_last, map_texts, spare_name, stored
+from kerbline.shipping import ship_library
 
 _BYTES = 8
 _SHINGLES_AT_ONCE = 2**15

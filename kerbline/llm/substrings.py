@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.llm.arrays import from_binary, run_bounds, to_binary
-from kerbline.llm.runtime import id_or_last, part_count, ship_library
+from kerbline.llm.runtime import id_or_last, part_count
 from kerbline.llm.words import Words
+from kerbline.shipping import ship_library
 
 WINDOW_WORDS = 13
 

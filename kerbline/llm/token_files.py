@@ -13,7 +13,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +20,12 @@ from pyspark.sql import functions as F
 from kerbline.functions.constants import constant
 from kerbline.llm.arrays import bounds_of, portions, to_binary
 from kerbline.llm.prefix_sums import with_prefix_sums
-from kerbline.llm.runtime import id_or_last, ship_library, shuffle_partitions, text_portions
+from kerbline.llm.runtime import id_or_last, shuffle_partitions, text_portions
 from kerbline.llm.seekable import FrameReader, FrameWriter
 from kerbline.llm.tokenizing import ID_TYPE, PORTION_BYTES, Vocabulary
 from kerbline.operators.reuse import set_aside
-from kerbline.sources.storage import exists
+from kerbline.shipping import ship_library
+from kerbline.sources.storage import arrow_location, exists
 
 _DOCUMENTS_PER_FILE = 2**18
 _TOKENS_PER_BATCH = 2**20
@@ -79,7 +79,7 @@ def read_token_files(
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _frames_folder(folder)
+    system, path = arrow_location(f"{folder}/frames")
     task = TaskContext.get().partitionId()
     documents = _encoded(batches, vocabulary)
     for number, first in enumerate(documents):
@@ -116,7 +116,7 @@ def _encoded(
 def _read_files(
     batches: Iterator[pa.RecordBatch], folder: str, wanted: frozenset[int] | None
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _frames_folder(folder)
+    system, path = arrow_location(f"{folder}/frames")
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{path}/{entry['file']}") as stream:
             reader = FrameReader(stream, stream.size())
@@ -132,11 +132,3 @@ def _read_files(
                     "ids": to_binary(ids, bounds_of(sizes[frames])),
                 }
                 yield pa.record_batch(columns)
-
-
-def _frames_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a path as Hadoop writes it."""
-    path = f"{folder}/frames"
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -49,7 +49,7 @@ def test_edited_copies_are_caught_and_clean_documents_are_not(spark):
     }
     clean = {20: " ".join(item[:6]), 21: " ".join(sorted(item)), 22: template}
     planted = enumerate((copies | clean).items(), start=2000)
-    rows = [(key, f"{prose(seed, 300)} {text} {prose(3 * seed, 9)}") for seed, (key, text) in planted]
+    rows = [(key, f"{prose(at, 300)} {text} {prose(3 * at, 9)}") for at, (key, text) in planted]
     rows += [rows[0], *odd_rows()]
 
     docs = documents(spark, rows, "score", "text_key", "gram")

@@ -32,7 +32,9 @@ def planted_rows():
     return rows + [(doc_id, " ".join(chance.choices("ab", k=45))) for doc_id in range(300, 380)]
 
 
-@pytest.mark.parametrize(("window", "slab_bytes"), [(13, 2**22), (13, 2**14), (4, 2**16), (1, 2**16)])
+@pytest.mark.parametrize(
+    ("window", "slab_bytes"), [(13, 2**22), (13, 2**14), (4, 2**16), (1, 2**16)]
+)
 def test_exactly_the_words_of_repeated_windows_go(spark, window, slab_bytes):
     rows = planted_rows() + odd_rows()
     docs = documents(spark, rows, "slab", "id", "row", "n_words")
