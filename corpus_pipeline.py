@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import decontamination, packing, quality, simhash, substrings
 from kerbline.llm.queries import packing_vocabulary, quality_training_labels, read_table
+from kerbline.llm.runtime import tidy_scope
 from kerbline.session import session_builder
 from kerbline.sources.storage import scratch_folder, temporary_folder
 
@@ -81,14 +82,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, each reading the Parquet that the one before wrote.
 
     The last writes to ``output``, a new folder that is by default in the shared one, and is read
-    back from there. The tables in between are removed at the end.
+    back from there. Everything else that the run writes is removed again.
     """
     output = output or scratch_folder(spark, "packed-corpus")
     docs = read_table(spark, sf_dir, "documents")
     with temporary_folder(spark, "corpus-stages") as between:
         for name, stage in STAGES:
             folder = output if name == STAGES[-1][0] else f"{between}/{name}"
-            stage(spark, docs, sf_dir).write.parquet(folder)
+            with tidy_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
             docs = spark.read.parquet(folder)
     return docs
 
