@@ -1,5 +1,7 @@
 """The five stages on a corpus with planted cases. The spoilt texts are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql.types import StructType
@@ -71,5 +73,9 @@ def test_the_packed_ids_are_those_of_the_cleaned_text(outputs):
     assert tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) == prose(103, 40)
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_output(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/"))
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [(1, 1), (2, 0)])).isEmpty()
+    (left,) = set(shared.glob("*/")) - before
+    assert left.name.startswith("packed-corpus")

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from kerbline.llm import queries
+from kerbline.llm.__main__ import main
 from tests.comparison import assert_same_rows
 
 
@@ -49,8 +50,9 @@ def test_nearest_vectors_have_the_recall_of_brute_force(spark, medium_dir):
     assert np.mean(shares) >= 0.9
 
 
-def test_shards_describe_every_text(spark, small_dir):
-    shards = queries.balanced_shards(spark, small_dir).toPandas()
+def test_shards_from_the_command_line_describe_every_text(spark, small_dir, tmp_path):
+    main(["balanced_shards", small_dir, f"{tmp_path}/shards"])
+    shards = spark.read.parquet(f"{tmp_path}/shards").toPandas()
     rows = table(small_dir, "documents").merge(shards, how="left", validate="one_to_one")
     assert list(rows.text_crc32) == [zlib.crc32(text.encode()) for text in rows.text]
     assert list(rows["size"]) == [len(text.encode()) + 16 for text in rows.text]
