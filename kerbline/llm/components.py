@@ -1,4 +1,4 @@
-"""Connected components of a table of links, in rounds of joins."""
+"""Connected components of a table of links, by repeated joins."""
 
 import math
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ LINKS = "high long, low long"
 def connected_components(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
     """From links with ``high`` above ``low``, each ``node`` and its component's least, ``root``.
 
-    Roots have no row of their own. In each round, tasks first reduce their own share of the
+    Roots have no row of their own. In each turn, tasks first reduce their own share of the
     links to stars. Then a node's least neighbour becomes its parent, the link to the parent moves
     up to the grandparent, and every other link moves to the parents of its ends. The number of
     links never grows, and paths halve (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for

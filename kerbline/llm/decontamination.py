@@ -31,8 +31,8 @@ class LeakSettings:
     """Which n-grams are seeds, and which alignments count as a copy.
 
     A seed has ``seed_words`` words, a chance of at most ``2 ** -rare_bits`` (or of once in the
-    corpus), and stands in at most ``template_items`` items. An item with fewer than ``min_seeds``
-    of those also takes its next rarest.
+    corpus), and stands in at most ``template_items`` differently worded items. An item with fewer
+    than ``min_seeds`` of those also takes its next rarest.
 
     A copy reaches ``share`` of the item's full score, but at least the score of ``short_words``
     matching words or else of the whole item. The score of ``long_words`` matches is always enough.
@@ -86,9 +86,9 @@ def find_leaks(
 
     The columns are ``doc_id``, ``text_key`` (a hash of the text), ``item_id``, the alignment's
     ``score``, its ``similarity`` (1 for a full copy), and its ``word_start`` and ``word_end``.
-    Words are runs of letters and digits in any case. Null and empty texts, and items shorter than
-    a seed, match nothing. Repeated rows count once, null ids are passed on, and other columns are
-    ignored. Either table may be empty, and neither has to fit in memory.
+    Words are runs of letters and digits in any case, over texts of any length. Null and empty
+    texts, and items shorter than a seed, match nothing. Repeated rows count once, null ids are
+    passed on, and other columns are ignored. Either table may be empty, or too large for memory.
     """
     text = F.make_valid_utf8("text").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text)
@@ -184,7 +184,8 @@ def _seeds(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataF
     bits = F.sum(F.log2(total / (1 + F.coalesce("times", F.lit(0)))).cast("decimal(9, 4)"))
     grams = words.groupBy("item_no", "at", "gram").agg(bits.alias("bits"))
 
-    in_items = items.select(F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram")
+    wordings = items.select("grams").distinct()
+    in_items = wordings.select(F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram")
     templates = in_items.count().where(F.col("count") > settings.template_items)
     grams = grams.join(templates, "gram", "left")
     rarest_first = Window.partitionBy("item_no").orderBy("count", F.desc("bits"), "at")

@@ -35,6 +35,7 @@ def test_edited_copies_are_caught_and_clean_documents_are_not(spark):
     item, template = prose(1, 40).split(), prose(2, 15)
     benchmark = [(1, " ".join(item)), (1, " ".join(item)), (None, prose(3, 5)), (4, "One")]
     benchmark += [(5, None), (6, ""), *((n, f"{template} {prose(n, 20)}") for n in range(10, 40))]
+    benchmark += [(item_id, prose(4, 40)) for item_id in range(50, 70)]
     reworded = ["other" if at % 5 == 4 else word for at, word in enumerate(item)]
     copies = {
         1: " ".join(item),
@@ -44,6 +45,7 @@ def test_edited_copies_are_caught_and_clean_documents_are_not(spark):
         5: " ".join(item[20:34]),
         6: prose(3, 5),
         7: f"{template} {prose(12, 20)} {prose(7, 500)} {' '.join(item[:30])}",
+        **{8 + part: " ".join(prose(4, 40).split()[13 * part :][:13]) for part in range(3)},
         None: " ".join(item),
         **dict.fromkeys(range(100, 160), " ".join(item)),
     }
