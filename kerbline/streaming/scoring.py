@@ -59,9 +59,9 @@ def score_arrivals(
         is_scored = error.isNotNull()
         counts = is_scored.cast("long"), (~is_scored).cast("long")
         parts = F.when(is_scored, F.col(label)), F.col("prediction"), error * error
-        added = days.read().union(scores.read(batch_no).select("pickup_date", *counts, *parts))
+        added = scores.read(batch_no=[batch_no]).select("pickup_date", *counts, *parts)
         sums = (F.sum(name).alias(name) for name in DAILY_SUMS.names[1:])
-        days.publish(added.groupBy("pickup_date").agg(*sums), batch_no=batch_no)
+        days.publish(days.read().union(added).groupBy("pickup_date").agg(*sums), batch_no=batch_no)
 
     trips = valid_trips(arrivals, study).where(period.contains("pickup_datetime"))
     query = for_each_batch(trips.select(*TRIP_COLUMNS), score, folder, interval)

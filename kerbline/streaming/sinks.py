@@ -1,6 +1,6 @@
 """Where streams end. Writing a batch a second time changes nothing in any of these."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbline.sources import storage
-from kerbline.sources.monthly import MONTH_COLUMNS, write_parts
+from kerbline.sources.monthly import MONTH_COLUMNS, read_chunks, write_parts
 from kerbline.sources.results import ResultFolder
 from kerbline.sources.snapshots import SnapshotTable
 
@@ -58,15 +58,18 @@ class BatchStore:
         """Replace the sub-folders that some rows, which have their ``batch_no``, belong to."""
         write_parts(rows.select(self._schema.names), self._folder, self._levels)
 
-    def read(self, batch_no: int | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        rows = self.read_numbered()
-        chosen = rows if batch_no is None else rows.where(F.col("batch_no") == batch_no)
-        return chosen.drop("batch_no")
-
-    def read_numbered(self) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(self._folder).select(self._schema.names)
+    def read(self, **wanted: Collection) -> DataFrame:
+        """All rows, or those with some values of some levels; only those folders are listed."""
+        return self.read_numbered(**wanted).drop("batch_no")
+
+    def read_numbered(self, **wanted: Collection) -> DataFrame:
+        """As ``read``, with each row's ``batch_no``."""
+        if not wanted:
+            reader = self._spark.read.schema(self._schema)
+            return reader.parquet(self._folder).select(self._schema.names)
+        globs = {level: f"{{{','.join(map(str, wanted[level]))}}}".lower() for level in wanted}
+        pattern = "/".join(f"{level}={globs.get(level, '*')}" for level in self._levels)
+        return read_chunks(self._spark, self._folder, pattern, self._schema)
 
 
 def for_each_batch(

@@ -47,14 +47,14 @@ def join_arrivals(
     def update(rows: DataFrame, batch_no: int) -> None:
         # In day order, so that a later correction skips the row groups of other days.
         log.write(rows.sortWithinPartitions("is_trip", *MONTH_COLUMNS, "day"), batch_no)
-        logged, is_new = log.read_numbered(), F.col("batch_no") == batch_no
-        readings = logged.where(~F.col("is_trip"))
-        changed = [row.day for row in readings.where(is_new).select("day").distinct().collect()]
-
-        months = F.col("year").isin({day.year for day in changed})
-        months &= F.col("month").isin({day.month for day in changed})
-        stale = logged.where(~is_new & months & F.col("day").isin(changed))
-        due = logged.where(is_new).union(stale).where("is_trip").drop(*weather.columns)
+        new_readings = log.read(is_trip=[False], batch_no=[batch_no])
+        days = [row.day for row in new_readings.select("day").distinct().collect()]
+        months = {"year": {day.year for day in days}, "month": {day.month for day in days}}
+        stale = log.read_numbered(is_trip=[True], **months)
+        stale = stale.where(F.col("day").isin(days) & (F.col("batch_no") < batch_no))
+
+        new_trips = log.read_numbered(is_trip=[True], batch_no=[batch_no])
+        due, readings = new_trips.union(stale).drop(*weather.columns), log.read(is_trip=[False])
         due = due.withColumn("pickup_hour", hour_start("pickup_datetime"))
         joined.rewrite(join_weather(due, readings.select(weather.columns)))
 
