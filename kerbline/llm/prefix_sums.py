@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from kerbline.llm.runtime import shuffle_partitions, spare_name
 
 # Ranges are hashed to tasks, so that several to a task even out the load.
 _RANGES_PER_TASK = 4
+_SAMPLES_PER_RANGE = 16
 
 
 def with_prefix_sums(
@@ -41,9 +43,12 @@ def with_prefix_sums(
 
 
 def _cuts(rows: DataFrame, key: Column, parts: int) -> list[int]:
-    shares = F.expr(f"array({', '.join(f'{at / parts}D' for at in range(1, parts))})")
-    ((cuts,),) = rows.agg(F.percentile_approx(key.cast("long"), shares, 10 * parts)).collect()
-    return sorted(set(cuts or ()))
+    """Keys that part the rows about evenly, from a sample whose size follows the parts alone."""
+    keys = rows.select(key.cast("long").alias("key")).dropna()
+    share = min(parts * _SAMPLES_PER_RANGE / max(keys.count(), 1), 1.0)
+    drawn = np.sort(keys.sample(share, seed=0).toArrow()["key"].to_numpy())
+    step = max(len(drawn) // parts, 1)
+    return np.unique(drawn[step::step]).tolist()
 
 
 def _cuts_below(key: Column, cuts: Sequence[int]) -> Column:
