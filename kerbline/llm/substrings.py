@@ -9,11 +9,12 @@ window holds a whole block. These are the anchors.
    every anchor in turn would take the square of a passage's number of copies.
 3. Chain. Matching extensions that follow each other make up the maximal repeats, which are cut.
 
-Documents are shuffled once, into slabs of a few megabytes, and all three steps read that shuffle.
+Documents are shuffled once, into slabs of a bounded size, and all three steps read that shuffle.
 The index lives in hash buckets. A slab sends a key once however often it has it, so a passage in a
 third of the corpus weighs one entry per slab. All that a slab sends to a bucket is one binary row.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,7 @@ from kerbline.shipping import ship_library
 
 WINDOW_WORDS = 13
 
+_SLAB_BYTES = (4 * 2**20, 64 * 2**20)
 _SLABS_PER_BUCKET = 3
 _RESULTS = (
     "text string, n_words long, n_removed long, "
@@ -42,7 +44,7 @@ _KEY = ~(_ANCHOR | _TWICE)
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_WORDS, slab_bytes: int = 4 * 2**20
+    docs: DataFrame, window: int = WINDOW_WORDS, slab_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` each word in a run of ``window`` words that a smaller ``doc_id`` has too.
 
@@ -56,14 +58,16 @@ def remove_repeats(
 
     Extensions are compared by a 64-bit hash within a bucket that another hash picks. Buckets do
     not grow with the corpus, so at any size under one window in 10**12 matches by mistake.
-    ``slab_bytes`` changes no result. A task needs about 40 times that in memory, and larger slabs
-    make for fewer, fuller rows in the shuffles.
+
+    ``slab_bytes`` changes no result. A task needs about 25 times that in memory. By default it
+    grows from 4 to 64 MB with the root of the corpus size, which keeps the shuffled rows full.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
     spark = docs.sparkSession
     ship_library(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slab_bytes = slab_bytes or int(np.clip(8 * math.sqrt(size), *_SLAB_BYTES))
     anchors = _Anchors(window, part_count(spark, size, _SLABS_PER_BUCKET * slab_bytes))
     slab = F.pmod(F.xxhash64("doc_id", "text"), F.lit(part_count(spark, size, slab_bytes)))
     others = F.struct("*").withField("text", F.lit("")).alias("row")
