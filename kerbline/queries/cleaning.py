@@ -152,7 +152,7 @@ FROM trips"""
 def derive_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar features and join keys of every raw trip's pickup."""
     pickups = raw_trips(spark, data_dir).select("pickup_datetime", "pulocationid")
-    return derive.with_time_parts(pickups)
+    return derive.with_time_parts(pickups).drop("year")
 
 
 DERIVE_TIME_PARTS_SQL = f"""
