@@ -23,10 +23,10 @@ from kerbline.operators.reuse import cached
 
 TREE_SETTINGS = {
     "maxIter": 12,
-    "maxDepth": 4,
-    "maxBins": 256,
+    "maxDepth": 5,
+    "maxBins": 1024,
     "stepSize": 0.3,
-    "minInstancesPerNode": 50,
+    "minInstancesPerNode": 20,
     "seed": 42,
 }
 
