@@ -25,7 +25,7 @@ def files_of_period(
     """The paths of those files in which a time column may have a value in the period.
 
     Tasks read the footers, unless there are so few that Spark would also list them without a job.
-    A file whose footer has no range, or that Arrow cannot open, is kept.
+    A file whose footer has no readable range, or that Arrow cannot open, is kept.
     """
     paths = [unquote(uri) for uri in uris]
     if len(paths) <= int(spark.conf.get(_PARALLEL_LISTING_SETTING)):
@@ -46,15 +46,16 @@ def _may_hold(path: str, column: str, period: Period) -> bool:
         system, location = arrow_location(path)
         footer = pq.read_metadata(location, filesystem=system)
         place = [name.lower() for name in footer.schema.names].index(column)
-    except (OSError, ValueError):
+        groups = map(footer.row_group, range(footer.num_row_groups))
+        return any(_may_overlap(group.column(place), period) for group in groups)
+    except (OSError, OverflowError, ValueError, NotImplementedError):
         return True
-    for group in map(footer.row_group, range(footer.num_row_groups)):
-        seen = group.column(place).statistics
-        if seen is None or seen.logical_type.type != "TIMESTAMP":
-            return True
-        if not seen.has_min_max:
-            if seen.null_count != group.num_rows:
-                return True
-        elif seen.min.date() < period.end and seen.max.date() >= period.start:
-            return True
-    return False
+
+
+def _may_overlap(chunk: pq.ColumnChunkMetaData, period: Period) -> bool:
+    seen = chunk.statistics
+    if seen is None or seen.logical_type.type != "TIMESTAMP":
+        return True
+    if not seen.has_min_max:
+        return seen.null_count != chunk.num_values
+    return seen.min.date() < period.end and seen.max.date() >= period.start

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,10 +123,12 @@ def test_a_period_opens_only_the_files_that_can_hold_it(
     write_table(published / "undated.parquet", [trip(pickup_datetime=None)])
     no_ranges = pq.read_table(published / "[2023-01] 100%.parquet")
     pq.write_table(no_ranges, published / "unknown.parquet", write_statistics=False)
+    wrong_clock = pa.table({"pickup_datetime": pa.array([2**62], pa.timestamp("us"))})
+    pq.write_table(wrong_clock, published / "unreadable.parquet")
 
     november = DataFolder(spark, str(tmp_path)).trips(DEFAULT_STUDY.holdout)
     scored = model_rows(spark, str(tmp_path), DEFAULT_STUDY.holdout)
     assert november.count() == 5
     for rows in (november, scored):
         opened = {Path(unquote(file)).stem for file in rows.inputFiles() if "raw_trips" in file}
-        assert opened == {"[2023-11] 100%", "[2024-01] 100%", "unknown"}
+        assert opened == {"[2023-11] 100%", "[2024-01] 100%", "unknown", "unreadable"}
