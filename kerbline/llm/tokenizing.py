@@ -21,7 +21,8 @@ PORTION_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 1024
-_TRIAL_TEXT = "It's a  test, of\n\nwords: 12 345; ΟΔΟΣ é\u00a0 x \u0301y.z!  \tEnd?\n a \n"
+_ENDS_A_WORD = np.isin(np.arange(256), list(b'\n!"#$%&()*+,.:;=?'))
+_TRIAL_TEXT = "It's a  test, of\n\nwords: 12 345; ΟΔΟΣ é\u00a0 x \u0301y.z!  \tEnd?\n a \nf(x)=b*c.\nNew"
 
 
 @dataclass(frozen=True)
@@ -109,12 +110,12 @@ def _encoder(definition: str) -> _WordEncoder:
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut before a space next to visible ASCII, and between a letter and a stop or line end."""
+    """Cut before a space next to visible ASCII, at a word's end, and after a single line break."""
     visible, space = (data > 32) & (data < 127), data == 32
     letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
-    stop = (data == ord(".")) | (data == ord(",")) | (data == ord("\n"))
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
+    cut[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & _ENDS_A_WORD.take(data[1:]))
     cut[:-2] |= space[:-1] & visible[1:]
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)

@@ -22,7 +22,7 @@ from kerbline.llm.token_files import read_token_files, write_token_files
 from kerbline.llm.tokenizing import Vocabulary
 from tests.llm.corpus import documents, null_last, odd_rows, prose
 
-PIECES = [*"aZ1.,'é \n\t\u00a0\u2003\u0301\x1c\x85Σİ", "  ", "'s", "word", "<|endoftext|>"]
+PIECES = [*"aZ1.,!$'é \n\t\u00a0\u2003\u0301\x1c\x85Σİ", "  ", "'s", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), max_size=4)
 
 load = cache(Vocabulary.load)
