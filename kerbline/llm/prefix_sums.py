@@ -23,7 +23,8 @@ def with_prefix_sums(
     Rows are in the order of the integer ``key``, nulls first, and then of ``ties``. The keys are
     partitioned into ranges of about equal row count. One total per range is collected, and each
     range then counts on from the total of those before it. The cuts are constants of the plan,
-    so a task that is run again gets the same rows, and they have no effect on the sums.
+    so a task that is run again gets the same rows, and they have no effect on the sums. The rows
+    are read several times, so they must be the same each time.
     """
     cuts = _cuts(rows, key, _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession))
     part = spare_name()

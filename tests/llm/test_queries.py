@@ -5,10 +5,22 @@ import zlib
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql.types import StructType
 
 from kerbline.llm import queries
-from kerbline.llm.__main__ import main
+from kerbline.llm.__main__ import QUERIES, main
 from tests.comparison import assert_same_rows
+from tests.made_up import write_table
+
+TABLES = {
+    "documents": "doc_id long, text string, lang string",
+    "labels": "doc_id long, quality int, toxic int, text string, url string",
+    "benchmark": "item_id long, text string, doc_id long",
+    "pages": "page_id long, url string, doc_id long, quality int",
+    "embeddings": "vec_id long, embedding array<float>",
+}
+CLASHING = "score string, size string, count string, id string, rank string, held_out string"
 
 
 def table(folder, name):
@@ -57,3 +69,12 @@ def test_shards_from_the_command_line_describe_every_text(spark, small_dir, tmp_
     assert list(rows.text_crc32) == [zlib.crc32(text.encode()) for text in rows.text]
     assert list(rows["size"]) == [len(text.encode()) + 16 for text in rows.text]
     assert set(rows.shard) <= set(range(40))
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_tables_of_nothing_but_ids_nulls_and_clashing_names(spark, tmp_path, query):
+    for name, columns in TABLES.items():
+        schema = StructType.fromDDL(f"{columns}, {CLASHING}")
+        write_table(tmp_path / f"{name}.parquet", [(0,), (1,)], schema)
+    ids = sorted(row[0] for row in query(spark, str(tmp_path)).collect())
+    assert ids == ([] if query is queries.nearest_vectors else [0, 1])
