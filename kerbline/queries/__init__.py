@@ -1,6 +1,7 @@
 """Ready-made questions: each is a function of a session and a data folder, and returns a table.
 
 They use the default study and, unless their name says otherwise, exact quartiles. Those that write
-do so to a new folder under ``spark.checkpoint.dir``. Where SQL can state a result, a ``*_SQL``
-constant beside the function does so for DuckDB, and the tests compare the two.
+do so to a new folder under ``spark.checkpoint.dir``; those that save a report also take a
+``report_folder``. Where SQL can state a result, a ``*_SQL`` constant beside the function does so
+for DuckDB, and the tests compare the two.
 """
