@@ -17,6 +17,7 @@ from kerbline.llm.arrays import from_binary, ranges, run_bounds
 from kerbline.llm.gru import Network, train
 from kerbline.llm.runtime import spare_name, text_column
 from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.reuse import set_aside
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
@@ -70,19 +71,24 @@ def fit_language_model(
     """Train on the ``text`` and ``lang`` of at most ``max_documents`` rows.
 
     They are chosen by a hash of the text, in about equal numbers per language, and each gives
-    ``segments_each`` segments from a place that the hash picks. Rows with a null language or no
-    letter are not used. Many or similar languages need more ``units`` and ``steps``.
+    ``segments_each`` segments from a place that the hash picks. Copies count once, and rows with
+    a null language or no letter not at all. Many or similar languages need more ``units`` and
+    ``steps``.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    sizes = broadcast_if_small(labelled.groupBy("lang").count())
+    labelled = labelled.where(_has_letter())
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     draw, size = F.shiftrightunsigned(F.xxhash64("text"), 1), segments_each * SEGMENT_BYTES
     start = 1 + draw % F.greatest(F.octet_length("text") - size + 1, F.lit(1))
-    excerpts = labelled.where(_has_letter()).join(sizes, "lang").select(
-        (draw.cast("double") * F.col("count")).alias("turn"),
-        "lang",
-        F.substring(F.col("text").cast("binary"), start.cast("int"), size).alias("excerpt"),
-    )
-    sample = excerpts.orderBy("turn", "lang").limit(max_documents).toArrow()
+    with set_aside(texts) as texts:
+        # A text's turn is about its place among those of its language, in the order of the hash.
+        excerpts = labelled.join(broadcast_if_small(texts), "lang").select(
+            (draw / 2.0**63 * F.col("texts")).alias("turn"),
+            "lang",
+            F.substring(F.col("text").cast("binary"), start.cast("int"), size).alias("excerpt"),
+        )
+        early = excerpts.where(F.col("turn") * texts.count() < max_documents).distinct()
+        sample = early.orderBy("turn", "lang").limit(max_documents).toArrow()
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -95,7 +101,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Of equally likely languages the first by name is given. Every row is kept,
-    and so is every column but these two. Nothing is shuffled.
+    repeated or not, and so is every column but these two. No rows give no rows, and nothing is
+    shuffled.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -15,7 +15,7 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(seed, 3 + seed, lang), lang) for seed in range(40) for lang in SYLLABLES]
-    rows += [rows[0], (None, "no text"), ("123", "no letter"), ("unlabelled", None)]
+    rows += [*rows[:3] * 100, (None, "no text"), ("123", "no letter"), ("unlabelled", None)]
     return fit_language_model(frame(spark, rows, LABELLED), max_documents=100, steps=40)
 
 
