@@ -107,9 +107,11 @@ def preferences_from_labels(
     Each kind gives at most half of the ``max_examples``, chosen and paired by hashes.
     """
     draws, sides = labels.sparkSession.range(pairs, numPartitions=1), []
+    sizes, most = dict(labels.groupBy("quality").count().collect()), max_examples // 2
+    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
     for name, quality in (("winner_id", 1), ("loser_id", 0)):
-        ids = labels.where(F.col("quality") == quality).select("doc_id")
-        chosen = ids.orderBy(F.xxhash64("doc_id")).limit(max_examples // 2).collect()
+        early = (F.col("quality") == quality) & (turn * sizes.get(quality, 0) <= most)
+        chosen = labels.where(early).select("doc_id").orderBy(turn).limit(most).collect()
         pick = F.pmod(F.xxhash64("id", F.lit(name)), F.lit(max(len(chosen), 1))).cast("int")
         listed = constant([row.doc_id for row in chosen], "array<bigint>")
         sides.append(F.get(listed, pick).alias(name))
