@@ -25,6 +25,7 @@ from kerbline.functions.constants import constant
 from kerbline.llm.arrays import portions, ranges, run_bounds
 from kerbline.llm.components import LINKS, as_stars, connected_components
 from kerbline.llm.runtime import id_or_last, map_texts, spare_name, stored
+from kerbline.operators.reuse import set_aside
 from kerbline.shipping import ship_library
 
 _BYTES = 8
@@ -79,27 +80,9 @@ def near_duplicate_groups(
     too, but names no group: ``component_id`` is null where all ids are. Other columns are ignored,
     and no rows give no rows. Copies share a fingerprint, and enter the index as one.
     """
-
-    def with_fingerprints(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        found = pa.array([fingerprint(text or b"", settings) for text in texts], pa.int64())
-        return batch.drop_columns("text").append_column("fingerprint", found)
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    prints = map_texts(texts, with_fingerprints, "doc_id long, text_key long, fingerprint long")
-    prints = stored(prints, "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = stored(distinct, "distinct-fingerprints")
-
-    roots = connected_components(link_fingerprints(distinct, settings)).toDF("fingerprint", "root")
-
-    def with_root(rows: DataFrame) -> DataFrame:
-        rooted = rows.join(roots, "fingerprint", "left")
-        return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-
-    names = with_root(distinct).groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = with_root(prints).join(stored(names, "group-names"), "root")
-    return grouped.select(*prints.columns, "root", "component_id")
+    prints = stored(_rooted_fingerprints(docs, settings), "rooted-fingerprints")
+    names = prints.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return prints.join(stored(names, "group-names"), "root").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(
@@ -111,7 +94,7 @@ def drop_near_duplicates(
     """
     keys = {spare_name(): id_or_last(), spare_name(): F.xxhash64("text")}
     first = F.min(F.struct(id_or_last().alias("id"), "text_key")).alias("first")
-    chosen = near_duplicate_groups(docs, settings).groupBy("root").agg(first).select("first.*")
+    chosen = _rooted_fingerprints(docs, settings).groupBy("root").agg(first).select("first.*")
     kept = docs.withColumns(keys).join(chosen.toDF(*keys), list(keys), "left_semi")
     copy = spare_name()
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
@@ -131,6 +114,23 @@ def link_fingerprints(
     return in_order.mapInArrow(partial(_link_cells, settings=settings), LINKS)
 
 
+def _rooted_fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each document's ``doc_id``, ``text_key`` and ``fingerprint``, and its group's ``root``."""
+
+    def with_fingerprints(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        found = pa.array([fingerprint(text or b"", settings) for text in texts], pa.int64())
+        return batch.drop_columns("text").append_column("fingerprint", found)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    prints = map_texts(texts, with_fingerprints, "doc_id long, text_key long, fingerprint long")
+    prints = stored(prints, "fingerprints")
+    with set_aside(prints.select("fingerprint").distinct()) as distinct:
+        roots = connected_components(link_fingerprints(distinct, settings))
+    rooted = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return rooted.select(*prints.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
 def _cells(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each ``fingerprint`` in its cells: ``fixed`` masks the shared bytes, ``value`` holds them."""
     key = ["fixed", "value"]
