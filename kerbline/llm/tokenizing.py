@@ -4,6 +4,7 @@ import os
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -11,18 +12,18 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from kerbline.llm.arrays import from_binary, to_binary
+from kerbline.llm.arrays import bounds_of, from_binary, to_binary
 
 ID_TYPE = np.dtype("<u4")
 
 # Larger portions hold fewer distinct words for their size, and each of those is one lookup.
 PORTION_BYTES = 4 * 2**20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 _ENDS_A_WORD = np.isin(np.arange(256), list(b'\n!"#$%&()*+,.:;=?'))
-_TRIAL_TEXT = "It's a  test, of\n\nwords: 12 345; ΟΔΟΣ é\u00a0 x \u0301y.z!  \tEnd?\n a \nf(x)=b*c.\nNew"
+_TRIAL_TEXT = "It's a  test, of\n\nwords: 12 345; ΟΔΟΣ 龘 é\u00a0 x \u0301y.z!  \tEnd?\n a \nf(x)=b*c.\nNew"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ class _WordEncoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
         added = self._tokenizer.get_added_tokens_decoder().values()
-        trial = " ".join([_TRIAL_TEXT, *(token.content for token in added), _TRIAL_TEXT])
+        backwards = reversed(_TRIAL_TEXT.split(" "))
+        trial = " ".join([_TRIAL_TEXT, *(token.content for token in added), *backwards])
         ids, _ = self._encode_by_word(pa.array([trial]))
         self._by_word = [ids.tobytes()] == self._ids_of([trial])
 
@@ -83,8 +85,13 @@ class _WordEncoder:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._ids_of([words[at] for at in new])):
+        plain, others = [], []
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            is_plain = words[at][0] == " " and words[at][1:].isalpha()
+            (plain if is_plain else others).append(at)
+        encoded = self._ids_of_plain([words[at] for at in plain])
+        encoded += self._ids_of([words[at] for at in others])
+        for at, ids in zip(plain + others, encoded):
             found[at] = ids
             if len(words[at]) <= _LONGEST_REMEMBERED:
                 self._known[words[at]] = ids
@@ -94,6 +101,17 @@ class _WordEncoder:
                 self._known.popitem()
         return found
 
+    def _ids_of_plain(self, words: list[str]) -> list[bytes]:
+        """Words of a space and letters encode faster as running text; offsets part them again."""
+        found = []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            run = words[at : at + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode("".join(run), add_special_tokens=False)
+            ids, ends = array("I", encoded.ids).tobytes(), [end for _, end in encoded.offsets]
+            cuts = np.searchsorted(ends, bounds_of([*map(len, run)]), side="right")
+            found += (ids[a:b] for a, b in pairwise((cuts * ID_TYPE.itemsize).tolist()))
+        return found
+
     def _ids_of(self, texts: list[str]) -> list[bytes]:
         return [
             array("I", encoded.ids).tobytes()

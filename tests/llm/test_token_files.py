@@ -47,6 +47,14 @@ def test_word_by_word_encoding_gives_the_ids_of_whole_texts(name, texts):
     assert_encodes_as_whole_texts(load(name, 2), texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@settings(max_examples=300, deadline=None, database=None)
+@given(words=st.lists(st.text(st.characters(categories=["L"]), min_size=1), max_size=8))
+def test_words_of_any_script_keep_their_ids_in_another_order(name, words):
+    texts = [" x ".join(order) for order in (words, words[::-1])]
+    assert_encodes_as_whole_texts(load(name, 2), texts)
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     for seed in (1, 2, 1):
