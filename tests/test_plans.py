@@ -106,7 +106,8 @@ def test_preprocessing_takes_nine_passes_over_trip_data(spark, tmp_path):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("preprocessing"))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets skipped stages at once; they have read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert figures["curated"]["rows"] == len(trips)
     assert sum(store.lastStageAttempt(stage).inputRecords() for stage in stages) == 9 * len(trips)
 
