@@ -5,7 +5,8 @@ are matched through an inverted index: a URL looks up its host's suffixes and it
 the rules filed under those are tested. Everything runs in the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,9 +70,10 @@ def mine_rules(
     the rows that have its tokens. A rule that only adds tokens to another is pruned, and ``key``
     is the rarest token, under which the index files the rule.
 
-    One long, much repeated URL would make all subsets of its tokens frequent. So FP-growth sees
-    each URL's ``basket_tokens`` most telling tokens, and what it proposes is counted again on the
-    whole URLs. Repeated rows count, null labels do not, and no rows give no rules.
+    ``basket_tokens`` changes the work, never the rules. One long, much repeated URL would make all
+    subsets of its tokens frequent, so FP-growth sees that many of each URL's most telling tokens.
+    URLs with more are also searched level by level, and every rule is counted on whole URLs.
+    Repeated rows count, null labels do not, and no rows give no rules.
     """
     examples = labelled.where(F.col("blocked").isNotNull()).select(
         F.monotonically_increasing_id().alias("example"),
@@ -84,22 +86,23 @@ def mine_rules(
         if total < least:
             return constant_table(labelled.sparkSession, [], _MINED)
         figures = (F.count("*").alias("rows"), F.count_if("blocked").alias("hits"))
-        confidence = F.col("hits") / F.col("rows")
-        sound = (F.col("hits") >= least) & (confidence >= min_confidence)
+        supported, confidence = F.col("hits") >= least, F.col("hits") / F.col("rows")
+        sound = supported & (confidence >= min_confidence)
 
         postings = examples.select("example", "blocked", F.explode("has").alias("key"))
-        frequent = postings.groupBy("key").agg(*figures).where(F.col("hits") >= least)
         with (
-            set_aside(frequent) as frequent,
-            set_aside(_baskets(postings, frequent, basket_tokens)) as baskets,
-            set_aside(_itemsets(baskets, least)) as itemsets,
+            set_aside(postings.groupBy("key").agg(*figures).where(supported)) as frequent,
+            set_aside(_baskets(postings, frequent)) as baskets,
+            set_aside(baskets.groupBy("has").agg(*figures)) as distinct,
+            set_aside(_itemsets(baskets, basket_tokens, least)) as itemsets,
         ):
-            proposed = itemsets.where(sound).select("tokens", F.explode("tokens").alias("key"))
-            rarest = F.min_by("key", F.struct("rows", "key")).alias("key")
-            proposed = proposed.join(frequent, "key").groupBy("tokens").agg(rarest)
-            counted = _matches(examples, proposed).groupBy("tokens", "key").agg(*figures)
+            count = partial(_counted, baskets=distinct, frequent=frequent)
+            long = distinct.where(F.size("has") > basket_tokens).select("has")
+            levels = _levels_within(long, count, grows=supported & ~sound)
+            counted = reduce(DataFrame.unionByName, levels, count(itemsets.where(sound)))
             shares = ((F.col("hits") / total).alias("support"), confidence.alias("confidence"))
-            with set_aside(counted.where(sound).select("tokens", "key", *shares)) as rules:
+            rules = counted.where(sound).select("tokens", "key", *shares).distinct()
+            with set_aside(rules) as rules:
                 return stored(_most_general(rules), "url-rules")
 
 
@@ -146,27 +149,69 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
 
-def _baskets(postings: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Each example's frequent tokens, those most often blocked first, and its label."""
+def _baskets(postings: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent tokens that each example ``has``, most often blocked first, and its label."""
     telling = F.struct((F.col("hits") / F.col("rows")).alias("share"), "key")
     known = postings.join(broadcast_if_small(frequent), "key").groupBy("example", "blocked")
     ranked = known.agg(F.sort_array(F.collect_list(telling), asc=False).alias("ranked"))
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _LABEL)))
-    return ranked.select(F.concat(F.slice("ranked.key", 1, size), label).alias("items"))
+    return ranked.select(F.col("ranked.key").alias("has"), "blocked")
 
 
-def _itemsets(baskets: DataFrame, least: float) -> DataFrame:
-    """Frequent ``tokens``, the ``rows`` that have them, and how many of those are ``hits``."""
+def _itemsets(baskets: DataFrame, size: int, least: float) -> DataFrame:
+    """Sets of ``tokens`` frequent in the baskets' first ``size``, with ``rows`` and ``hits``."""
     count = baskets.count()
     if count < least:
         itemsets = constant_table(baskets.sparkSession, [], "items array<string>, freq long")
     else:
-        itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
+        label = F.array_compact(F.array(F.when(F.col("blocked"), _LABEL)))
+        items = baskets.select(F.concat(F.slice("has", 1, size), label).alias("items"))
+        itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(items).freqItemsets
     tokens = F.array_sort(F.array_remove("items", _LABEL)).alias("tokens")
     hits = F.max(F.when(F.array_contains("items", _LABEL), F.col("freq")))
     return itemsets.groupBy(tokens).agg(F.max("freq").alias("rows"), hits.alias("hits"))
 
 
+def _counted(sets: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each set of ``tokens``, its rarest as ``key``, and its exact ``rows`` and ``hits``."""
+    members = sets.select("tokens", F.explode("tokens").alias("key")).join(frequent, "key")
+    filed = members.groupBy("tokens").agg(F.min_by("key", F.struct("rows", "key")).alias("key"))
+    totals = (F.sum(name).alias(name) for name in ("rows", "hits"))
+    return _matches(baskets, filed).groupBy("tokens", "key").agg(*totals)
+
+
+def _levels_within(
+    baskets: DataFrame, count: Callable[[DataFrame], DataFrame], grows: Column
+) -> Iterator[DataFrame]:
+    """The counted token sets of some baskets that could be most general rules, by rising size.
+
+    A set is tried only if it ``grows`` from each of its subsets of one token less. It is kept only
+    if each token rules out some allowed URL that the others let through: otherwise it and all
+    its supersets are at least as confident without that token. Tokens that always stand together
+    therefore never combine.
+    """
+    if baskets.isEmpty():
+        return
+    singles = baskets.select(F.explode("has").alias("key")).distinct()
+    level = stored(count(singles.select(F.array("key").alias("tokens"))), "url-sets")
+    allowed, tokens = F.col("rows") - F.col("hits"), F.col("tokens")
+    later = F.explode(F.filter("has", lambda token: token > F.array_max(tokens))).alias("added")
+    less_one = F.explode(F.transform(tokens, lambda token: F.array_except(tokens, F.array(token))))
+    while not level.isEmpty():
+        yield level
+        growing = level.where(grows)
+        longer = _matches(baskets, growing.select(tokens, "key")).select(tokens, later).distinct()
+        longer = longer.select(F.array_append(tokens, F.col("added")).alias("tokens"))
+        subsets = longer.select(tokens, less_one.alias("subset")).join(
+            growing.select(tokens.alias("subset"), allowed.alias("allowed")), "subset"
+        )
+        tried = subsets.groupBy(tokens).agg(
+            F.count("*").alias("growing"), F.min("allowed").alias("fewest")
+        )
+        with set_aside(tried.where(F.col("growing") == F.size(tokens))) as tried:
+            narrower = count(tried).join(tried, "tokens").where(allowed < F.col("fewest"))
+            level = stored(narrower.select(level.columns), "url-sets")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside each rule whose tokens it ``has``, found through the rule's ``key``."""
     looked_up = rows.withColumn("key", F.explode("has")).join(broadcast_if_small(rules), "key")

@@ -55,19 +55,37 @@ def mined(spark):
     return mine_rules(frame(spark, [*rows, (None, True), ("http://wiki.net/", None)], LABELLED))
 
 
-def test_mined_rules_are_the_most_general_sound_ones(mined):
+def most_general_sound_rules(labelled, total):
     rows, hits = Counter(), Counter()
-    for _, blocked, tokens in examples():
-        subsets = [subset for size in range(1, 5) for subset in combinations(tokens, size)]
+    for _, blocked, tokens in labelled:
+        subsets = [one for size in range(len(tokens)) for one in combinations(tokens, size + 1)]
         rows.update(subsets)
         hits.update(subsets * blocked)
     sound = [subset for subset, count in hits.items() if count >= max(10, 0.8 * rows[subset])]
     general = [one for one in sound if not any(set(other) < set(one) for other in sound)]
-    assert sorted(general) == [("host:casino",), ("host:free", "path:pills")]
-    assert_same_rows(
-        mined.select("tokens", "support", "confidence").collect(),
-        [(list(one), hits[one] / 601, hits[one] / rows[one]) for one in general],
-    )
+    return [(list(one), hits[one] / total, hits[one] / rows[one]) for one in sorted(general)]
+
+
+def test_mined_rules_are_the_most_general_sound_ones(mined):
+    expected = most_general_sound_rules(examples(), 601)
+    assert [rule[0] for rule in expected] == [["host:casino"], ["host:free", "path:pills"]]
+    assert_same_rows(mined.select("tokens", "support", "confidence").collect(), expected)
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 4])
+def test_urls_with_more_tokens_than_a_basket_lose_no_rule(spark, basket_tokens):
+    chance, labelled = random.Random(5), []
+    for _ in range(400):
+        parts = sorted(chance.sample("abcdefgh", chance.randint(1, 7)))
+        blocked = {*"abc"} <= {*parts} or {*"gh"} <= {*parts} or chance.random() < 0.05
+        tokens = ["host:site", *(f"path:{part}" for part in parts)]
+        labelled.append((f"http://site/{'/'.join(parts)}", blocked, tokens))
+    expected = most_general_sound_rules(labelled, 400)
+    assert {len(rule[0]) for rule in expected} >= {2, 3}
+
+    rows = frame(spark, [row[:2] for row in labelled], LABELLED)
+    rules = mine_rules(rows, basket_tokens=basket_tokens)
+    assert_same_rows(rules.select("tokens", "support", "confidence").collect(), expected)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
@@ -81,11 +99,12 @@ def test_listed_rules_come_before_mined_ones(spark, set_conf, mined, broadcast_l
     assert_same_rows(found, expected)
 
 
-def test_a_long_url_in_a_third_of_the_rows_does_not_explode(spark):
+@pytest.mark.parametrize(("blocked", "rule_count"), [(50, 61), (25, 0)])
+def test_a_long_url_in_a_third_of_the_rows_does_not_explode(spark, blocked, rule_count):
     long_url = "http://spam.net/" + "/".join(f"word{number}" for number in range(60))
-    rows = [(long_url, True)] * 50 + [("http://wiki.net/", False)] * 100
+    rows = [(long_url, copy < blocked) for copy in range(50)] + [("http://wiki.net/", False)] * 100
     rules = mine_rules(frame(spark, rows, LABELLED)).collect()
-    assert len(rules) == 10 and all(len(rule.tokens) == 1 for rule in rules)
+    assert len(rules) == rule_count and all(len(rule.tokens) == 1 for rule in rules)
 
 
 def test_without_rules_everything_is_allowed(spark):
