@@ -2,8 +2,10 @@
 
 Seeds are an item's rare n-grams: those whose words, counted over the whole corpus, are unlikely
 to stand together by chance. An n-gram's own count would not do, since the most widely leaked
-items would look the most ordinary. Passages around possible seeds are joined to the items on the
-seed, and each pair is scored by Smith-Waterman alignment of the words.
+items would look the most ordinary. An n-gram may skip a word before its last one, so that a copy
+keeps seeds even if every third word is changed, dropped or added. Passages around possible seeds
+are joined to the items on the seed, and each pair is scored by Smith-Waterman alignment of the
+words. Items of the same words are one wording, which is aligned once however many ids it has.
 """
 
 import math
@@ -25,14 +27,20 @@ from kerbline.operators.reuse import set_aside
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# An alignment that spans this many times its item's words has lost all its score to gaps.
+_STRETCH = 1 + MATCH // -GAP
+_HASH_BYTES = 8
+_FIGURES = ("score", "similarity", "word_start", "word_end")
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """Which n-grams are seeds, and which alignments count as a copy.
 
-    A seed has ``seed_words`` words, a chance of at most ``2 ** -rare_bits`` (or of once in the
-    corpus), and stands in at most ``template_items`` differently worded items. An item with fewer
-    than ``min_seeds`` of those also takes its next rarest.
+    A seed has ``seed_words`` words, with up to ``skipped_words`` others before its last. It has a
+    chance of at most ``2 ** -rare_bits`` (or of once in the corpus), and stands in at most
+    ``template_items`` differently worded items. An item with fewer than ``min_seeds`` of those
+    also takes its next rarest.
 
     A copy reaches ``share`` of the item's full score, but at least the score of ``short_words``
     matching words or else of the whole item. The score of ``long_words`` matches is always enough.
@@ -45,6 +53,7 @@ class LeakSettings:
     share: float = 0.4
     short_words: int = 7
     long_words: int = 13
+    skipped_words: int = 1
 
     def needed_score(self, item_words: Column) -> Column:
         words = F.greatest(item_words * self.share, F.lit(self.short_words))
@@ -90,31 +99,10 @@ def find_leaks(
     texts, and items shorter than a seed, match nothing. Repeated rows count once, null ids are
     passed on, and other columns are ignored. Either table may be empty, or too large for memory.
     """
-    text = F.make_valid_utf8("text").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text)
-    with (
-        set_aside(_items(benchmark.select("item_id", text), settings)) as items,
-        set_aside(_word_counts(texts.select("text"), items)) as counts,
-        set_aside(_seeds(items, counts, settings)) as seeds,
-        set_aside(_passages(texts, items, seeds, settings)) as passages,
-    ):
-        hits = passages.select("passage_no", F.explode("grams").alias("gram"))
-        pairs = hits.join(broadcast_if_small(seeds), "gram").drop("gram").distinct()
-        pairs = pairs.join(passages.drop("grams").hint("merge"), "passage_no")
-        pairs = pairs.join(broadcast_if_small(items.drop("grams")), "item_no")
-
-        alignment = F.arrow_udf(_align_pairs, "score long, start long, end long")
-        aligned = pairs.withColumn("best", alignment("words", "passage"))
-        score, size = F.col("best.score"), F.size("words")
-        figures = F.struct(
-            score.alias("score"),
-            (score / (MATCH * size)).alias("similarity"),
-            (F.col("offset") + F.col("best.start")).alias("word_start"),
-            (F.col("offset") + F.col("best.end")).alias("word_end"),
-        )
-        copy = F.max(F.when(score >= settings.needed_score(size), figures)).alias("copy")
-        best = aligned.groupBy("doc_id", "text_key", "item_id").agg(copy).where("copy IS NOT NULL")
-        return stored(best.select("doc_id", "text_key", "item_id", "copy.*"), "leaks")
+    items = stored(_items(benchmark, settings), "items")
+    copies = _copies(docs, items, settings).drop("item_id")
+    named = copies.join(broadcast_if_small(items.select("item_no", "item_id")), "item_no")
+    return named.select("doc_id", "text_key", "item_id", *_FIGURES)
 
 
 def with_contamination(
@@ -126,9 +114,9 @@ def with_contamination(
     is named. Columns of the same names are replaced.
     """
     closest_first = F.struct(-F.col("similarity"), -F.col("score"), "item_id")
-    figures = F.struct("item_id", "score", "similarity", "word_start", "word_end")
-    leaks = find_leaks(docs, benchmark, settings).groupBy("doc_id", "text_key")
-    facts = leaks.agg(F.count("*").alias("n_items"), F.min_by(figures, closest_first).alias("top"))
+    closest = F.min_by(F.struct("item_id", *_FIGURES), closest_first).alias("top")
+    copies = _copies(docs, _items(benchmark, settings), settings)
+    facts = copies.groupBy("doc_id", "text_key").agg(F.sum("n_items").alias("n_items"), closest)
     facts = broadcast_if_small(facts.select("doc_id", "text_key", "n_items", "top.*"))
     marked = with_facts(docs, facts, {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")})
     n_items = F.coalesce("n_items", F.lit(0))
@@ -139,26 +127,90 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
     """The rows for which ``find_leaks`` finds nothing, unchanged and with their repeats."""
-    leaks = find_leaks(docs, benchmark, settings).select("doc_id", "text_key").alias("leak")
+    copies = _copies(docs, _items(benchmark, settings), settings)
+    leaks = copies.select("doc_id", "text_key").alias("leak")
     same = F.expr("doc.doc_id <=> leak.doc_id AND xxhash64(doc.text) = leak.text_key")
     return docs.alias("doc").join(broadcast_if_small(leaks), same, "left_anti")
 
 
 def _items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The distinct items, numbered, with the hashes of their words and n-grams."""
-    width = settings.seed_words
+    """The distinct items with the hashes of their words and n-grams; ``item_no`` is the wording."""
 
     def hash_items(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.normalised(batch["text"])
-        starts = words.window_starts(width)
-        grams = _lists(words.window_hashes(starts, width), np.searchsorted(starts, words.bounds))
-        hashes = _lists(words.hashes, words.bounds)
-        return pa.record_batch({"item_id": batch["item_id"], "words": hashes, "grams": grams})
+        firsts, lasts, hashes = _grams(words, settings)
+        places = {"at": words.positions[firsts], "last": words.positions[lasts]}
+        columns = {
+            "item_id": batch["item_id"],
+            "words": _lists(words.hashes.view(np.int64), words.bounds),
+            "grams": _gram_lists(hashes, np.searchsorted(firsts, words.bounds), **places),
+        }
+        return pa.record_batch(columns)
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"item_id {id_type}, words array<long>, grams array<long>"
-    items = map_texts(benchmark.distinct(), hash_items, schema).where(F.size("grams") > 0)
-    return items.withColumn("item_no", F.monotonically_increasing_id())
+    grams = "array<struct<gram long, at long, last long>>"
+    texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
+    items = map_texts(texts, hash_items, f"item_id {id_type}, words array<long>, grams {grams}")
+    items = items.where(F.size("grams") > 0).withColumn("item_no", F.xxhash64("words"))
+    return items.distinct()
+
+
+def _copies(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """One row per document and wording that it holds, with its least ``item_id`` of ``n_items``."""
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text)
+    wordings = items.groupBy("item_no", "words", "grams").agg(
+        F.min("item_id").alias("item_id"), F.count("*").alias("n_items")
+    )
+    with (
+        set_aside(wordings) as wordings,
+        set_aside(_word_counts(texts.select("text"), wordings)) as counts,
+        set_aside(_seeds(wordings, counts, settings)) as seeds,
+        set_aside(_passages(texts, wordings, seeds, settings)) as passages,
+    ):
+        hits = passages.select("passage_no", F.inline("grams"))
+        pairs = hits.join(broadcast_if_small(seeds), "gram").groupBy("passage_no", "item_no")
+        pairs = pairs.agg(F.min("at").alias("first_seed"), F.max("at").alias("last_seed"))
+        pairs = pairs.join(passages.drop("grams").hint("merge"), "passage_no")
+        pairs = pairs.join(broadcast_if_small(wordings.drop("grams")), "item_no")
+
+        alignment = F.arrow_udf(_align_pairs, "score long, start long, end long")
+        aligned = _within_reach(pairs).withColumn("best", alignment("words", "passage"))
+        score, size = F.col("best.score"), F.size("words")
+        figures = F.struct(
+            score.alias("score"),
+            (score / (MATCH * size)).alias("similarity"),
+            (F.col("offset") + F.col("best.start")).alias("word_start"),
+            (F.col("offset") + F.col("best.end")).alias("word_end"),
+        )
+        copy = F.max(F.when(score >= settings.needed_score(size), figures)).alias("copy")
+        keys = ("doc_id", "text_key", "item_no", "item_id", "n_items")
+        best = aligned.groupBy(*keys).agg(copy).where("copy IS NOT NULL")
+        return stored(best.select(*keys, "copy.*"), "leaks")
+
+
+def _within_reach(pairs: DataFrame) -> DataFrame:
+    """Cut each pair's passage, which has room for the longest item, to what its own can span."""
+    reach = F.size("words") * _STRETCH
+    first = F.greatest(F.col("first_seed") - reach, F.lit(0))
+    length = F.col("last_seed") + reach - first
+    near = F.substring("passage", first * _HASH_BYTES + 1, length * _HASH_BYTES)
+    return pairs.withColumns({"passage": near, "offset": F.col("offset") + first})
+
+
+def _grams(
+    words: Words, settings: LeakSettings, sieve: Sieve | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In text order, the first word, last word and hash of all n-grams or those a sieve passes."""
+    width, found = settings.seed_words, []
+    for last in range(width - 1, width + settings.skipped_words):
+        firsts = words.window_starts(last + 1)
+        hashes = words.spaced_hashes(firsts, [*range(width - 1), last])
+        kept = sieve.passing(hashes) if sieve else slice(None)
+        found.append((firsts[kept], firsts[kept] + last, hashes[kept]))
+    firsts, lasts, hashes = map(np.concatenate, zip(*found))
+    order = np.argsort(firsts, kind="stable")
+    return firsts[order], lasts[order], hashes[order]
 
 
 def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -178,17 +230,17 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
 def _seeds(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataFrame:
     """The seeds as distinct rows of ``gram`` and ``item_no``."""
     total = 1 + sum(row.times for row in counts.where("word IS NULL").collect())
-    grams = items.select("item_no", "words", F.posexplode("grams").alias("at", "gram"))
-    its_words = F.explode(F.slice("words", F.col("at") + 1, settings.seed_words)).alias("word")
-    words = grams.select("item_no", "at", "gram", its_words).join(counts, "word", "left")
+    grams, keys = items.select("item_no", "words", F.inline("grams")), ("at", "last", "gram")
+    leading = F.slice("words", F.col("at").cast("int") + 1, settings.seed_words - 1)
+    its_words = F.explode(F.array_append(leading, F.col("words")[F.col("last")])).alias("word")
+    words = grams.select("item_no", *keys, its_words).join(counts, "word", "left")
     bits = F.sum(F.log2(total / (1 + F.coalesce("times", F.lit(0)))).cast("decimal(9, 4)"))
-    grams = words.groupBy("item_no", "at", "gram").agg(bits.alias("bits"))
+    grams = words.groupBy("item_no", *keys).agg(bits.alias("bits"))
 
-    wordings = items.select("grams").distinct()
-    in_items = wordings.select(F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram")
+    in_items = items.select(F.explode(F.array_distinct("grams.gram")).alias("gram")).groupBy("gram")
     templates = in_items.count().where(F.col("count") > settings.template_items)
     grams = grams.join(templates, "gram", "left")
-    rarest_first = Window.partitionBy("item_no").orderBy("count", F.desc("bits"), "at")
+    rarest_first = Window.partitionBy("item_no").orderBy("count", F.desc("bits"), *keys)
     rare = F.col("count").isNull() & (F.col("bits") >= min(settings.rare_bits, math.log2(total)))
     ranked = grams.withColumn("rank", F.row_number().over(rarest_first))
     chosen = ranked.where(rare | (F.col("rank") <= settings.min_seeds))
@@ -200,21 +252,19 @@ def _passages(
 ) -> DataFrame:
     """The stretches of documents around n-grams that may be seeds, numbered."""
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
-    # An alignment that spans more words than this has lost all its score to gaps.
-    reach = longest * (1 + MATCH // -GAP)
     sieve = Sieve.of(seeds.select("gram"))
-    cut = partial(_cut_passages, sieve=sieve, reach=reach, width=settings.seed_words)
-    schema = "doc_id long, text_key long, offset long, passage binary, grams array<long>"
+    cut = partial(_cut_passages, sieve=sieve, reach=longest * _STRETCH, settings=settings)
+    grams = "array<struct<gram long, at long>>"
+    schema = f"doc_id long, text_key long, offset long, passage binary, grams {grams}"
     return map_texts(texts, cut, schema).withColumn("passage_no", F.monotonically_increasing_id())
 
 
-def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, reach: int, width: int) -> pa.RecordBatch:
+def _cut_passages(
+    batch: pa.RecordBatch, sieve: Sieve, reach: int, settings: LeakSettings
+) -> pa.RecordBatch:
     """One passage for the hits in each ``reach`` words of a text, with as much on either side."""
     words = Words.normalised(batch["text"])
-    starts = words.window_starts(width)
-    grams = words.window_hashes(starts, width)
-    passing = sieve.passing(grams)
-    hits = starts[passing]
+    hits, _, hashes = _grams(words, settings, sieve)
     owners = np.searchsorted(words.bounds, hits, side="right") - 1
     groups = run_bounds(owners, (hits - words.bounds[owners]) // reach)
 
@@ -226,7 +276,7 @@ def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, reach: int, width: int) -
         "text_key": batch["text_key"].take(doc),
         "offset": first - words.bounds[doc],
         "passage": to_binary(words.hashes[ranges(first, lengths)], bounds_of(lengths)),
-        "grams": _lists(grams[passing], groups),
+        "grams": _gram_lists(hashes, groups, at=hits - np.repeat(first, np.diff(groups))),
     }
     return pa.record_batch(columns)
 
@@ -239,5 +289,10 @@ def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.array(found, pa.struct([(name, pa.int64()) for name in Alignment._fields]))
 
 
-def _lists(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
+def _gram_lists(hashes: np.ndarray, bounds: np.ndarray, **places: np.ndarray) -> pa.Array:
+    grams = pa.record_batch({"gram": hashes.view(np.int64), **places})
+    return _lists(grams.to_struct_array(), bounds)
+
+
+def _lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

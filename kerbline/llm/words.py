@@ -1,5 +1,6 @@
 """The words of a batch of texts as arrays, with hashes of words and of runs of words."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -94,9 +95,15 @@ class Words:
 
     def window_hashes(self, starts: np.ndarray, width: int, variant: int = 0) -> np.ndarray:
         """A 64-bit hash of the ``width`` words from each start. Variants 0 and 1 are unrelated."""
-        span = max(len(self.hashes) - width + 1, 0)
-        rolled = self.hashes[:span].copy()
-        for step in range(1, width):
+        return self.spaced_hashes(starts, range(width), variant)
+
+    def spaced_hashes(
+        self, starts: np.ndarray, steps: Sequence[int], variant: int = 0
+    ) -> np.ndarray:
+        """The hash of the words that lie some rising ``steps`` after each start, as one run."""
+        span = max(len(self.hashes) - steps[-1], 0)
+        rolled = self.hashes[steps[0] :][:span].copy()
+        for step in steps[1:]:
             rolled *= _MIXERS[variant]
             rolled += self.hashes[step : step + span]
         return _mix(rolled[starts])

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbline.llm.decontamination import align, drop_contaminated, with_contamination
+from kerbline.llm.decontamination import align, drop_contaminated, find_leaks, with_contamination
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.made_up import frame
@@ -65,6 +65,32 @@ def test_edited_copies_are_caught_and_clean_documents_are_not(spark):
     assert (found[7].n_items, found[7].item_id, found[6].item_id) == (2, 12, None)
 
 
+def test_a_copy_is_caught_when_every_third_word_is_edited(spark):
+    item = prose(1, 42).split()
+    edits = [
+        ["other" if at % 3 == 2 else word for at, word in enumerate(item)],
+        [word for at, word in enumerate(item) if at % 3 != 2],
+        [word for at in range(0, 42, 2) for word in (*item[at : at + 2], "other")],
+    ]
+    rows = [(at, f"{prose(50 + at, 900)} {' '.join(words)}") for at, words in enumerate(edits)]
+    docs = documents(spark, [*rows, (9, prose(9, 5000))])
+    # The long item widens every passage, which must change nothing for the short one.
+    benchmark = frame(spark, [(1, " ".join(item)), (2, prose(2, 3000))], ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "score", "word_start")
+    expected = [(at, 1, matrix_score(item, words), 900) for at, words in enumerate(edits)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_wording_with_many_ids_is_named_by_the_least_and_listed_for_all(spark):
+    text, ids = prose(1, 30), range(7, 40)
+    benchmark = frame(spark, [(n, text.upper() if n % 2 else text) for n in [*ids, 8]], ITEMS)
+    docs = documents(spark, [(1, text), (2, prose(2, 30))])
+    marked = with_contamination(docs, benchmark).select("doc_id", "n_items", "item_id")
+    assert_same_rows(marked.collect(), [(1, len(ids), 7), (2, 0, None)])
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id")
+    assert_same_rows(leaks.collect(), [(1, item_id) for item_id in ids])
+
+
 @pytest.mark.parametrize(
     ("rows", "items"), [([], [(1, prose(1, 20))]), ([(1, "a b c")] * 2, [])], ids=["docs", "items"]
 )
