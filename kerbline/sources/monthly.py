@@ -12,6 +12,10 @@ from kerbline.study import Month, Period, in_months
 
 MONTH_COLUMNS = ("year", "month")
 
+# Within a table: copies of months that are being rewritten, and a note that names the current one.
+_REWRITES = "_rewrites"
+_REWRITE_NOTE = f"{_REWRITES}/unfinished.json"
+
 
 def with_month_columns(rows: DataFrame, moment: str = "pickup_datetime") -> DataFrame:
     return rows.withColumns({"year": F.year(moment), "month": F.month(moment)})
@@ -23,9 +27,8 @@ def write_parts(rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
     All are written in one pass with no shuffle: each task writes its own rows, however many of
     them one folder takes.
     """
-    storage.claim(rows.sparkSession, folder)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(levels))
+    finish_rewrite(rows.sparkSession, folder)
+    _replace_parts(rows, folder, levels)
 
 
 def write_by_month(
@@ -37,16 +40,9 @@ def write_by_month(
     can be delivered again and a rerun doubles nothing. ``within`` names columns that divide each
     month into sub-folders.
     """
-    spark, levels = rows.sparkSession, (*MONTH_COLUMNS, *within)
-    old_folders = _stored_folders(spark, folder, months, within)
-    old_files = {path: storage.any_file(spark, path) for path in old_folders}
-    write_parts(rows.where(in_months(months)), folder, levels)
-
-    # Spark replaces only the folders that got rows; a surviving old file shows one that got none.
-    for path, old_file in old_files.items():
-        if old_file and storage.exists(spark, old_file):
-            empty_table(spark, rows.drop(*levels).schema).write.parquet(path, mode="overwrite")
-    return read_by_month(spark, folder, rows.schema)
+    finish_rewrite(rows.sparkSession, folder)
+    _replace_months(rows, folder, months, within)
+    return read_by_month(rows.sparkSession, folder, rows.schema)
 
 
 def write_trips_of_period(
@@ -55,19 +51,35 @@ def write_trips_of_period(
     """Make a period's days hold exactly the given trips of those days, and return the table.
 
     Where the period covers only part of a month, that month's other stored days are written back
-    with all the columns that they have.
+    with all the columns that they have. The caller could not deliver those again, so the new month
+    is saved in full before the old one is touched, and no stop can lose them.
     """
     spark = trips.sparkSession
     storage.claim(spark, folder)
+    finish_rewrite(spark, folder)
     inside = period.contains("pickup_datetime")
     rows = with_month_columns(trips.where(inside))
-    cut_months = [month for month in period.months if month.period not in period.by_month()]
-    if paths := _stored_folders(spark, folder, cut_months):
+    schema, whole = rows.schema, period.by_month()
+    cut = [month for month in period.months if month.period not in whole]
+    shared = [month for month in cut if _stored_folders(spark, folder, [month])]
+    if shared:
+        paths = _stored_folders(spark, folder, shared)
         found = spark.read.option("basePath", folder).parquet(*paths, mergeSchema=True).schema
-        schema = StructType([*rows.schema, *(f for f in found if f.name not in rows.columns)])
-        other_days = read_by_month(spark, folder, schema, cut_months).where(~inside)
-        rows = rows.unionByName(other_days, allowMissingColumns=True)
-    return write_by_month(rows, folder, period.months, within)
+        schema = StructType([*schema, *(f for f in found if f.name not in rows.columns)])
+        other_days = read_by_month(spark, folder, schema, shared).where(~inside)
+        merged = rows.unionByName(other_days, allowMissingColumns=True)
+        _rewrite_months(merged, folder, shared, within)
+    if own := [month for month in period.months if month not in shared]:
+        _replace_months(rows, folder, own, within)
+    return read_by_month(spark, folder, schema)
+
+
+def finish_rewrite(spark: SparkSession, folder: str) -> None:
+    """Complete a rewrite of months that was stopped part-way, if any. All writes do this first."""
+    if note := storage.read_json(spark, f"{folder}/{_REWRITE_NOTE}"):
+        rows = spark.read.parquet(f"{folder}/{_REWRITES}/{note['copy']}/rows")
+        _replace_months(rows, folder, [Month(*month) for month in note["months"]], note["within"])
+        storage.write_json(spark, f"{folder}/{_REWRITE_NOTE}", None)
 
 
 def read_by_month(
@@ -75,8 +87,11 @@ def read_by_month(
 ) -> DataFrame:
     """Read a monthly table under a declared schema, or list and read only some of its months.
 
-    A later filter on ``year`` and ``month`` skips whole folders too.
+    A later filter on ``year`` and ``month`` skips whole folders too. A table in the middle of a
+    rewrite may lack rows, and is refused.
     """
+    if storage.read_json(spark, f"{folder}/{_REWRITE_NOTE}"):
+        raise RuntimeError(f"{folder} is being rewritten; if that has stopped, call finish_rewrite")
     paths = [folder] if months is None else _stored_folders(spark, folder, months)
     return _read_paths(spark, folder, paths, schema)
 
@@ -90,6 +105,38 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str, schema: StructTy
     return _read_paths(spark, folder, storage.matching_paths(spark, f"{folder}/{pattern}"), schema)
 
 
+def _replace_parts(rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
+    storage.claim(rows.sparkSession, folder)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(levels))
+
+
+def _replace_months(
+    rows: DataFrame, folder: str, months: Sequence[Month], within: Sequence[str]
+) -> None:
+    spark, levels = rows.sparkSession, (*MONTH_COLUMNS, *within)
+    old_folders = _stored_folders(spark, folder, months, within)
+    old_files = {path: storage.any_file(spark, path) for path in old_folders}
+    _replace_parts(rows.where(in_months(months)), folder, levels)
+
+    # Spark replaces only the folders that got rows; a surviving old file shows one that got none.
+    for path, old_file in old_files.items():
+        if old_file and storage.exists(spark, old_file):
+            empty_table(spark, rows.drop(*levels).schema).write.parquet(path, mode="overwrite")
+
+
+def _rewrite_months(
+    rows: DataFrame, folder: str, months: Sequence[Month], within: Sequence[str]
+) -> None:
+    """Replace months by way of a copy: Spark drops a folder before it moves the new one in."""
+    spark = rows.sparkSession
+    with storage.recovery_folder(spark, f"{folder}/{_REWRITES}") as copy:
+        rows.where(in_months(months)).write.parquet(f"{copy}/rows")
+        note = {"copy": copy.rpartition("/")[2], "months": months, "within": within}
+        storage.write_json(spark, f"{folder}/{_REWRITE_NOTE}", note)
+        finish_rewrite(spark, folder)
+
+
 def _read_paths(
     spark: SparkSession, folder: str, paths: Sequence[str], schema: StructType
 ) -> DataFrame:

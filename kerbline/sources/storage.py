@@ -44,6 +44,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+@contextmanager
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name. It is removed if the block ends well, and stays if it fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    yield folder
+    files.delete(location, True)
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark a new or empty folder as one in which reruns may replace this library's output.
 

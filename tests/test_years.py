@@ -108,6 +108,29 @@ def test_an_archive_takes_late_rows_and_corrections(spark, trips, tmp_path):
     assert all("year=2023/month=5" in file for file in archive.read(days).inputFiles())
 
 
+def test_a_stop_in_the_middle_of_a_correction_loses_no_day(spark, trips, tmp_path, monkeypatch):
+    archive, days = TripArchive(spark, str(tmp_path)), Period(date(2023, 5, 10), date(2023, 5, 21))
+    archive.add("first", trips.where(Period.of_month(2023, 5).contains("pickup_datetime")))
+    replace_parts = monthly._replace_parts
+
+    def stop_with_rows_missing(rows, folder, levels):
+        replace_parts(rows.where("day(pickup_datetime) = 1"), folder, levels)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(monthly, "_replace_parts", stop_with_rows_missing)
+        archive.correct(days, trips.where("day(pickup_datetime) = 20"))
+    with pytest.raises(RuntimeError, match="finish_rewrite"):
+        archive.read()
+
+    archive.add("late", frame(spark, [trip(pickup_datetime=datetime(2023, 5, 2))], RAW_TRIPS))
+    assert [moment.day for moment in pickups(archive.read())] == [1, 2, 20, 28]
+
+    left_by_the_stop = files_of(tmp_path / "_rewrites")
+    archive.correct(Period(date(2023, 5, 1), date(2023, 5, 30)), trips.limit(0))
+    assert archive.read().isEmpty() and files_of(tmp_path / "_rewrites") == left_by_the_stop
+
+
 @pytest.mark.parametrize("listed_without_a_job", ["32", "2"])
 def test_a_period_opens_only_the_files_that_can_hold_it(
     spark, tmp_path, set_conf, listed_without_a_job
