@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.functions.logic import all_of
@@ -14,15 +14,23 @@ BROADCAST_LIMIT_SETTING = "spark.kerbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
+def measuring(side: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and their size as ``bytes`` once some pass has read all of them."""
+    size = Observation()
+    return side.observe(size, _size_as_text().alias("bytes")), size
+
+
+def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
     """Mark a side table for broadcast if its measured size is within the limit.
 
     The rows are measured as text, because Spark's own estimate comes from compressed file sizes
     and can be far too low for a table of repeated rows. A larger side is marked for a sort-merge
-    join, which spills, and in which adaptive execution splits the partition of a hot key.
+    join, which spills, and in which adaptive execution splits the partition of a hot key. A
+    ``size`` from ``measuring`` saves the scan.
     """
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    ((size,),) = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    if size is None:
+        ((size,),) = side.agg(_size_as_text()).collect()
     if (size or 0) <= limit:
         return F.broadcast(side)
     log.info("a side table of %d bytes is too large to broadcast and will be shuffled", size)
@@ -34,3 +42,7 @@ def join_groups(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataF
     keys = {name: f"_group_{name}" for name in by}
     same_group = all_of(F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items())
     return rows.join(figures.withColumnsRenamed(keys), same_group).drop(*keys.values())
+
+
+def _size_as_text() -> Column:
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))

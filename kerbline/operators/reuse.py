@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.sources.storage import temporary_folder
@@ -35,6 +36,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def observed(observation: Observation, name: str) -> int | None:
+    """A figure that a finished pass took on its way, or None if it had no rows to take it from.
+
+    Adaptive execution drops a step that turns out to be empty, and its figures with it. Spark then
+    fails an assertion when it is asked for them.
+    """
+    try:
+        return observation.get.get(name)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return None
+
+
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with some derived columns evaluated before any later filter on them.
 

@@ -50,10 +50,14 @@ def fit_weather_encoding(weather: DataFrame) -> Encoding:
     return fit_encoding(weather, WEATHER_MEASURES, ["preciptype"])
 
 
-def join_weather(trips: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
+def join_weather(
+    trips: DataFrame, weather: DataFrame, how: str = "left", weather_bytes: int | None = None
+) -> DataFrame:
     """Pair trips with every weather row stamped exactly at their ``pickup_hour``.
 
-    A repeated hour repeats its trips, and no neighbouring hour stands in for a missing one.
+    A repeated hour repeats its trips, and no neighbouring hour stands in for a missing one. The
+    weather is measured before it is broadcast, unless an earlier pass has found ``weather_bytes``.
     """
     keyed = computed_once(trips, ["pickup_hour"])
-    return keyed.join(broadcast_if_small(weather), F.col("pickup_hour") == F.col("datetime"), how)
+    side = broadcast_if_small(weather, weather_bytes)
+    return keyed.join(side, F.col("pickup_hour") == F.col("datetime"), how)

@@ -22,8 +22,9 @@ from kerbline.operators.derive import with_earnings, with_time_parts
 from kerbline.operators.encoding import TRIP_CATEGORIES, count_levels
 from kerbline.operators.fitted import Encoding
 from kerbline.operators.holidays import with_holiday_flag
+from kerbline.operators.joins import measuring
 from kerbline.operators.outliers import DEFAULT_RANK_ERROR, TRIMMED_COLUMNS, Trim
-from kerbline.operators.reuse import set_aside
+from kerbline.operators.reuse import observed, set_aside
 from kerbline.operators.scaling import Scale
 from kerbline.operators.weather import (
     WEATHER_MEASURES,
@@ -86,6 +87,7 @@ def curate(
     curation: Curation,
     study: Study = DEFAULT_STUDY,
     counts: dict[str, Observation] | None = None,
+    weather_bytes: int | None = None,
 ) -> DataFrame:
     """Turn raw trips into curated rows, in one scan and with no shuffle.
 
@@ -101,7 +103,7 @@ def curate(
         .transform(curation.trim.apply)
         .transform(counted, "survivors")
         .transform(with_time_parts)
-        .transform(join_weather, weather)
+        .transform(join_weather, weather, weather_bytes=weather_bytes)
         .transform(with_holiday_flag, holidays, study.period)
         .transform(counted, "curated")
         .transform(in_curated_layout, curation.trips, curation.weather)
@@ -127,17 +129,19 @@ def preprocess(
     """Write the curated table and, beside it, a report with the returned figures."""
     raw, export, holidays = inputs.trips(), inputs.weather(), inputs.holidays()
     weather = weather_of_period(export, study.period)
+    measured, size = measuring(weather)
     curation, weather_figures, holiday_rows = together(
         inputs.spark,
-        lambda: fit_curation(raw, weather, study, rank_error),
+        lambda: fit_curation(raw, measured, study, rank_error),
         lambda: profile_export(export),
         holidays.count,
     )
     counts = {"survivors": Observation(), "curated": Observation()}
-    rows = curate(inputs.trips(study.period), weather, holidays, curation, study, counts)
+    trips = inputs.trips(study.period)
+    rows = curate(trips, weather, holidays, curation, study, counts, observed(size, "bytes"))
     table.write(rows, study.period.months)
 
-    survivors, curated = (count.get.get("rows", 0) for count in counts.values())
+    survivors, curated = (observed(count, "rows") or 0 for count in counts.values())
     figures = _trip_figures(raw, curation, survivors, curated) | weather_figures
     figures["public_holidays"] = {"rows": holiday_rows, "columns": len(holidays.columns)}
     tables = {"raw_trips": raw, "hourly_weather": export, "public_holidays": holidays}

@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 
 from kerbline.cli import named_queries
 from kerbline.concurrency import together
-from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
+from kerbline.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, measuring
 from kerbline.operators.reuse import cached, set_aside
 from kerbline.operators.weather import join_weather
 from kerbline.plans.preprocess import curate, fit_curation, preprocess
@@ -121,6 +121,25 @@ def test_a_side_table_over_the_limit_is_shuffled_instead(spark, awkward_dir, set
     assert_matches_sql(rows, getattr(conditions, f"{name.upper()}_SQL"), awkward_dir)
 
 
+def test_a_size_from_an_earlier_pass_decides_the_join_without_a_scan(spark, set_conf):
+    measured, size = measuring(spark.range(10))
+    assert measured.count() == 10 and size.get == {"bytes": 10 * len('{"id":0}')}
+    unreadable = spark.range(10).where("assert_true(id < 0) IS NULL")
+    for limit, join in (("80", "BroadcastHashJoin"), ("79", "SortMergeJoin")):
+        set_conf(BROADCAST_LIMIT_SETTING, limit)
+        side = broadcast_if_small(unreadable, size.get["bytes"])
+        assert join in plan_of(spark.range(5).join(side, "id"))
+
+
+def test_preprocessing_counts_no_trips_when_the_weather_is_shuffled(spark, tmp_path, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    unpaid = made_up.trip(driver_pay=0.0)
+    weather = [{"datetime": unpaid["pickup_datetime"], "feelslike": 50, "precip": 0}]
+    folder = made_up.write_folder(tmp_path / "in", raw_trips=[unpaid], hourly_weather=weather)
+    figures = preprocess(DataFolder(spark, folder), CuratedTable(spark, f"{tmp_path}/out"))
+    assert [figures[name]["rows"] for name in ("raw_trips", "survivors", "curated")] == [1, 0, 0]
+
+
 def test_a_hot_hour_is_split_when_the_weather_is_shuffled(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, "10")
     for threshold in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
