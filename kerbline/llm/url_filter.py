@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.constants import constant_table
+from kerbline.functions.logic import all_of
 from kerbline.llm.runtime import stored, with_facts
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.reuse import set_aside
@@ -215,7 +216,9 @@ def _levels_within(
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside each rule whose tokens it ``has``, found through the rule's ``key``."""
     looked_up = rows.withColumn("key", F.explode("has")).join(broadcast_if_small(rules), "key")
-    return looked_up.where(F.size(F.array_except("tokens", "has")) == 0)
+    # Most pairs fail on the rule's first or last token, which saves building a set for them.
+    ends = (F.array_contains("has", F.try_element_at("tokens", F.lit(end))) for end in (1, -1))
+    return looked_up.where(all_of(ends) & (F.size(F.array_except("tokens", "has")) == 0))
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
