@@ -36,6 +36,11 @@ def stored(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells repeated rows apart. It is stored, so a rerun task sees the same."""
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 @contextmanager
 def tidy_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that operators have ``stored`` within the block when it ends.

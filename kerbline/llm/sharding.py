@@ -24,7 +24,8 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
     ``size`` is ``document_size()`` unless given; a null or smaller size counts as 1.
 
     Every row gets a slot of its own, repeated rows too. Null ids come last, and equal ids go by
-    size. Other columns are kept, unless they have one of the four names. No rows give no rows.
+    size; however many rows share an id, they are spread over tasks. Other columns are kept, unless
+    they have one of the four names. No rows give no rows.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, got {shards}")

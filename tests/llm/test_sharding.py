@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.llm.prefix_sums import with_prefix_sums
+from kerbline.llm.prefix_sums import with_prefix_sums, with_range_number
 from kerbline.llm.sharding import assign_shards, write_shards
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, null_last, odd_rows, prose
 
 EVEN = [(doc_id * 7, prose(doc_id, doc_id % 30)) for doc_id in range(400)]
+CROWDED = EVEN + 400 * [EVEN[9]] + [(None, text) for _, text in EVEN]
 
 
 def sharded_in_turn(rows, shards):
@@ -23,7 +24,9 @@ def sharded_in_turn(rows, shards):
         before, filled[shard] = before + size, filled[shard] + 1
 
 
-@pytest.mark.parametrize("rows", [EVEN + odd_rows(), EVEN[:2], []], ids=["odd", "few", "none"])
+@pytest.mark.parametrize(
+    "rows", [EVEN + odd_rows(), CROWDED, EVEN[:2], []], ids=["odd", "crowded", "few", "none"]
+)
 def test_shards_are_those_of_one_running_total(spark, rows):
     placed = assign_shards(documents(spark, rows, "size", "shard", "slot"), 7)
     found = placed.select("doc_id", "size", "byte_offset", "shard", "slot").collect()
@@ -47,6 +50,16 @@ def test_prefix_sums_put_null_keys_first(spark):
     assert totals == {"rank": 100} and in_order == sorted(range(100), key=lambda n: (n + 1) % 10)
 
 
+@pytest.mark.parametrize("common", [None, 15_000, 2**63 - 1])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, common):
+    key = F.when(F.col("id") % 3 == 0, common).otherwise(F.col("id"))
+    rows = spark.range(30_000).select(key.alias("key"))
+    parted = with_range_number(rows, "part", [F.col("key")], 32)
+    parts = [row.part for row in parted.orderBy("key", "part").collect()]
+    assert parted.columns == ["key", "part"] and len(parts) == 30_000
+    assert parts == sorted(parts) and max(Counter(parts).values()) < 2_500 and parts[-1] < 32
+
+
 def test_no_shards_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         assign_shards(documents(spark, []), 0)
