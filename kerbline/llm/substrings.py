@@ -20,12 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.llm.arrays import from_binary, run_bounds, to_binary
-from kerbline.llm.runtime import id_or_last, part_count
+from kerbline.llm.runtime import id_or_last, numbered, part_count
 from kerbline.llm.words import Words
 from kerbline.shipping import ship_library
 
@@ -61,17 +61,21 @@ def remove_repeats(
 
     ``slab_bytes`` changes no result. A task needs about 25 times that in memory. By default it
     grows from 4 to 64 MB with the root of the corpus size, which keeps the shuffled rows full.
+    A row that is repeated often enough to fill a slab is spread over all of them.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
     spark = docs.sparkSession
     ship_library(spark)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    texts, draw = docs.select(id_or_last().alias("id"), "text", others), F.xxhash64("id", "text")
+    size, repeated = _weigh(texts, draw)
     slab_bytes = slab_bytes or int(np.clip(8 * math.sqrt(size), *_SLAB_BYTES))
     anchors = _Anchors(window, part_count(spark, size, _SLABS_PER_BUCKET * slab_bytes))
-    slab = F.pmod(F.xxhash64("doc_id", "text"), F.lit(part_count(spark, size, slab_bytes)))
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    slabbed = docs.select(slab.alias("slab"), id_or_last().alias("id"), "text", others)
+    if repeated > slab_bytes:
+        texts, draw = numbered(texts, "number"), F.xxhash64("number")
+    slab = F.pmod(draw, F.lit(part_count(spark, size, slab_bytes)))
+    slabbed = texts.select(slab.alias("slab"), "id", "text", "row")
     slabs = slabbed.groupBy("slab")
 
     keys = "slab long, bucket long, keys binary"
@@ -90,6 +94,14 @@ def remove_repeats(
     return cut.select(row.alias("row")).select("row.*")
 
 
+def _weigh(texts: DataFrame, draw: Column) -> tuple[int, int]:
+    """The bytes of all texts, and the most that rows of one ``draw`` add to the first of them."""
+    size = F.octet_length("text")
+    groups = texts.groupBy(draw).agg(F.sum(size).alias("all"), F.max(size).alias("once"))
+    total, repeated = groups.agg(F.sum("all"), F.max(F.col("all") - F.col("once"))).first()
+    return total or 0, repeated or 0
+
+
 @dataclass(frozen=True)
 class _Anchors:
     """The three steps, as they run on one slab."""

@@ -1,8 +1,10 @@
 """Removed passages against a set of all earlier windows."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.llm.substrings import remove_repeats
 from tests.comparison import assert_same_rows
@@ -45,6 +47,16 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window, slab_bytes):
     assert {(row.doc_id, row.text) for row in cut if not row.n_removed} <= set(rows)
 
 
+def test_a_row_that_fills_a_third_of_the_corpus_is_spread_over_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(600)] + 300 * [(None, prose(7, 30))]
+    cut = remove_repeats(documents(spark, rows, "number"), slab_bytes=2**12)
+    cut = cut.withColumn("task", F.spark_partition_id()).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, row.text) for row in cut]
+    assert_same_rows(found, kept_words(rows, 13))
+    assert max(Counter(row.task for row in cut if row.doc_id is None).values()) < 100
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     first, second = prose(1, 55), prose(2, 13)
     rows = [
