@@ -1,12 +1,16 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
 Vectors are dealt to shards, and queries to blocks, by a hash of their ids, so equal vectors are
-spread out like any others. Every block is put to every shard's tree. A task holds one tree and
-one block at a time, and each query's best finds are merged.
+spread out like any others. A task holds a forest of a few trees, and the blocks pass by it one at
+a time. So the index is shuffled once, the queries once per forest, and what one tree has found
+prunes the next. Each query's best finds from all forests are then merged.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,9 @@ from kerbline.shipping import ship_library
 
 PRUNING_FACTOR = 2.0
 
+# However long the vectors are, a shard or a block holds about this many components at most: 8 MB.
+_COMPONENTS_PER_PART = 2**20
+
 
 def build_index(vectors: DataFrame, shard_rows: int = 2**14, leaf_size: int = 128) -> DataFrame:
     """Index every usable row of ``vec_id`` and ``embedding``: a stored table with a row per tree.
@@ -34,7 +41,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 2**14, leaf_size: int = 12
         tree = VantageTree.build(*_as_arrays(rows), leaf_size)
         return rows.select(["dims", "part"])[:1].append_column("tree", [[tree.to_bytes()]])
 
-    shards = _dealt(vectors, part_count(vectors.sparkSession, vectors.count(), shard_rows))
+    count, shard_rows = _count_and_part_rows(vectors, shard_rows)
+    shards = _dealt(vectors, part_count(vectors.sparkSession, count, shard_rows))
     trees = shards.applyInArrow(plant, "dims int, part long, tree binary")
     return stored(trees.withColumnRenamed("part", "shard"), "trees", rows_per_file=1)
 
@@ -45,6 +53,7 @@ def nearest_neighbours(
     k: int = 10,
     factor: float = PRUNING_FACTOR,
     block_rows: int = 2**11,
+    forest_trees: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``distance``.
 
@@ -55,6 +64,8 @@ def nearest_neighbours(
     Queries are rows of ``vec_id`` and ``embedding``, usable as in ``build_index``. A query finds
     only vectors of its own length and never its own id, and gets fewer rows if there are no more.
     A repeated query is answered once, and a repeated id is listed once.
+
+    A task holds at most ``forest_trees`` trees, each of up to about 8 MB.
     """
     if k < 1 or factor < 1:
         raise ValueError(f"k and the factor must be at least 1, got {k} and {factor}")
@@ -63,20 +74,18 @@ def nearest_neighbours(
         ids, points = (array.tobytes() for array in _as_arrays(rows))
         return pa.table({"dims": rows["dims"][:1], "ids": [ids], "points": [points]})
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, ids, points in zip(*batch.columns):
-                ids = np.frombuffer(ids.as_py(), np.int64)
-                points = np.frombuffer(points.as_py()).reshape(len(ids), -1)
-                found = Search(VantageTree.from_bytes(tree.as_py()), ids, points, k, factor)
-                yield pa.record_batch(list(found.results()), ["query_id", "vec_id", "distance"])
-
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    blocks = _dealt(queries, max(math.ceil(queries.count() / block_rows), 1))
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    forests = part_count(index.sparkSession, shards, forest_trees)
+    trees = index.withColumn("forest", (F.col("shard") % forests).cast("int"))
+    count, block_rows = _count_and_part_rows(queries, block_rows)
+    blocks = _dealt(queries, max(math.ceil(count / block_rows), 1))
     blocks = blocks.applyInArrow(bundle, "dims int, ids binary, points binary")
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    work = visits.join(index.hint("merge"), ["dims", "shard"]).select("tree", "ids", "points")
-    found = work.mapInArrow(search, "query_id long, vec_id long, distance double")
+    visits = blocks.withColumn("forest", F.explode(F.sequence(F.lit(0), F.lit(forests - 1))))
+
+    work = trees.unionByName(visits, allowMissingColumns=True).repartitionById(forests, "forest")
+    trees_first = work.sortWithinPartitions("forest", "dims", F.asc_nulls_last("shard"))
+    search = partial(_search_forests, k=k, factor=factor)
+    found = trees_first.mapInArrow(search, "query_id long, vec_id long, distance double")
 
     nearest_first = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))
@@ -89,6 +98,28 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
     return exact.join(found, pairs, "left_semi").count() / total if total else None
 
 
+def _search_forests(
+    batches: Iterator[pa.RecordBatch], k: int, factor: float
+) -> Iterator[pa.RecordBatch]:
+    """Hold each forest's trees, which come first, and answer the blocks that follow them."""
+    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for (_, dims), members in groupby(rows, itemgetter("forest", "dims")):
+        forest = []
+        for row in members:
+            if row["tree"] is not None:
+                forest.append(VantageTree.from_bytes(row["tree"]))
+                continue
+            ids = np.frombuffer(row["ids"], np.int64)
+            found = Search(forest, ids, np.frombuffer(row["points"]).reshape(-1, dims), k, factor)
+            yield pa.record_batch(list(found.results()), ["query_id", "vec_id", "distance"])
+
+
+def _count_and_part_rows(vectors: DataFrame, most_rows: int) -> tuple[int, int]:
+    """The number of rows, and how many of them go in a part: fewer if the vectors are long."""
+    count, mean_length = vectors.agg(F.count("*"), F.avg(F.array_size("embedding"))).first()
+    return count, min(most_rows, math.ceil(_COMPONENTS_PER_PART / (mean_length or 1)))
+
+
 def _dealt(vectors: DataFrame, parts: int) -> GroupedData:
     """The usable vectors, grouped by their length ``dims`` and a ``part`` that the id picks."""
     ship_library(vectors.sparkSession)

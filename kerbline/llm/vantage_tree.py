@@ -1,4 +1,4 @@
-"""A vantage-point tree over one shard of vectors, searched with a block of queries at a time.
+"""Vantage-point trees over shards of vectors, searched with a block of queries at a time.
 
 After Yianilos, "Data Structures and Algorithms for Nearest Neighbor Search in General Metric
 Spaces" (1993). Node ``n`` has the children ``2n`` and ``2n + 1``, which hold the nearer and the
@@ -6,11 +6,12 @@ farther half of its points as seen from its vantage point. The root is node 1.
 """
 
 import io
+from collections.abc import Iterable
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from kerbline.llm.arrays import ranges, run_bounds
+from kerbline.llm.arrays import bounds_of, ranges, run_bounds
 
 # Room for rounding, relative to the sizes involved, so that no tie or near tie is ruled out.
 _SLACK = 1e-12
@@ -18,18 +19,23 @@ _PAIRS_AT_ONCE = 2**13
 
 
 class VantageTree(NamedTuple):
-    ids: np.ndarray
-    points: np.ndarray  # leaf after leaf
+    ids: np.ndarray  # point after point, and ascending within each
+    id_bounds: np.ndarray
+    points: np.ndarray  # the distinct vectors, leaf after leaf
     leaf_bounds: np.ndarray
     vantages: np.ndarray  # per inner node
     shells: np.ndarray  # per node, the least and greatest distance from its parent's vantage
 
     @classmethod
-    def build(cls, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> Self:
-        """Halve by rank and not by value, so that equal vectors cannot unbalance the tree."""
-        leaves = 1 << ((len(ids) - 1) // max(leaf_size, 2)).bit_length()
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Self:
+        """Equal vectors are one point. Halving by rank keeps ties from unbalancing the tree."""
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, first, point_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+        points = vectors[first]
+
+        leaves = 1 << ((len(points) - 1) // max(leaf_size, 2)).bit_length()
         vantages, shells = np.zeros((leaves, points.shape[1])), np.zeros((2 * leaves, 2))
-        members = {1: np.argsort(ids, kind="stable")}
+        members = {1: np.arange(len(points))}
         for node in range(1, leaves):
             own = members.pop(node)
             # A point at the edge sees the widest spread of distances.
@@ -38,9 +44,25 @@ class VantageTree(NamedTuple):
             for child, half in enumerate(np.array_split(np.argsort(away, kind="stable"), 2)):
                 members[2 * node + child] = own[half]
                 shells[2 * node + child] = away[half[[0, -1]]]
+
         order = np.concatenate(list(members.values()))
-        bounds = np.cumsum([0, *map(len, members.values())])
-        return cls(ids[order], points[order], bounds, vantages, shells)
+        place = np.argsort(order)[point_of]
+        ids, id_bounds = ids[np.lexsort((ids, place))], bounds_of(np.bincount(place))
+        leaf_bounds = bounds_of([len(own) for own in members.values()])
+        return cls(ids, id_bounds, points[order], leaf_bounds, vantages, shells)
+
+    @property
+    def leaves(self) -> int:
+        """How many leaves there are, which is also the number of the first."""
+        return len(self.vantages)
+
+    def home_leaves(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf that each query would belong to."""
+        nodes = np.ones(len(queries), np.int64)
+        for _ in range(self.leaves.bit_length() - 1):
+            away = _distances(queries, self.vantages[nodes])
+            nodes = 2 * nodes + (away > self.shells[2 * nodes, 1])
+        return nodes
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()
@@ -53,81 +75,86 @@ class VantageTree(NamedTuple):
 
 
 class Search:
-    """The ``k`` nearest points that a tree gives each query, other than those with its id.
+    """The ``k`` nearest vectors that some trees give each query, other than the one with its id.
 
     By the triangle inequality, nothing in a node is nearer to a query than the query's gap to the
     node's shell. A node is skipped when ``factor`` times that gap exceeds the k-th distance so
-    far. ``compared`` counts the pairs of a query and a point that were looked at.
+    far, which carries over from tree to tree. ``compared`` counts the pairs of a query and a point
+    that were looked at.
     """
 
     def __init__(
-        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self,
+        trees: Iterable[VantageTree],
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
     ):
-        self._tree, self._ids, self._queries, self._factor = tree, ids, queries, factor
-        self._leaves = len(tree.vantages)
-        self._found = np.full((len(ids), k), -1)
+        self._ids, self._queries, self._k, self._factor = ids, queries, k, factor
+        self._found = np.zeros((len(ids), k), np.int64)
+        self._filled = np.zeros((len(ids), k), bool)
         self._nearness = np.full((len(ids), k), np.inf)
         self.compared = 0
 
-        self._homes = self._descend()
-        for leaf in np.unique(self._homes):
-            self._scan(leaf, np.flatnonzero(self._homes == leaf))
-        self._visit(1, np.arange(len(ids)))
+        for tree in trees:
+            homes = tree.home_leaves(queries)
+            for leaf in np.unique(homes):
+                self._scan(tree, leaf, np.flatnonzero(homes == leaf))
+            self._visit(tree, 1, np.arange(len(ids)), homes)
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query's id, the point's id and the distance of everything found."""
-        query, place = np.nonzero(self._found >= 0)
-        found = self._tree.ids[self._found[query, place]]
-        return self._ids[query], found, self._nearness[query, place]
-
-    def _descend(self) -> np.ndarray:
-        """The leaf that each query would belong to, which gives it a first k-th distance."""
-        nodes = np.ones(len(self._ids), np.int64)
-        for _ in range(self._leaves.bit_length() - 1):
-            away = _distances(self._queries, self._tree.vantages[nodes])
-            nodes = 2 * nodes + (away > self._tree.shells[2 * nodes, 1])
-        return nodes
+        """The query's id, the vector's id and the distance of everything found."""
+        query, place = np.nonzero(self._filled)
+        return self._ids[query], self._found[query, place], self._nearness[query, place]
 
-    def _visit(self, node: int, asking: np.ndarray) -> None:
+    def _visit(self, tree: VantageTree, node: int, asking: np.ndarray, homes: np.ndarray) -> None:
         if not len(asking):
             return
-        if node >= self._leaves:
-            self._scan(node, asking[self._homes[asking] != node])
+        if node >= tree.leaves:
+            self._scan(tree, node, asking[homes[asking] != node])
             return
-        away = _distances(self._queries[asking], self._tree.vantages[node])
+        away = _distances(self._queries[asking], tree.vantages[node])
         for child in (2 * node, 2 * node + 1):
-            least, greatest = self._tree.shells[child]
+            least, greatest = tree.shells[child]
             gap = np.maximum(least - away, away - greatest) - _SLACK * (away + greatest)
-            self._visit(child, asking[~(self._factor * gap > self._nearness[asking, -1])])
+            beyond = self._factor * gap > self._nearness[asking, -1]
+            self._visit(tree, child, asking[~beyond], homes)
 
-    def _scan(self, leaf: int, asking: np.ndarray) -> None:
+    def _scan(self, tree: VantageTree, leaf: int, asking: np.ndarray) -> None:
         """Screen a leaf with one matrix product, and measure exactly what may be near enough."""
-        start, stop = self._tree.leaf_bounds[leaf - self._leaves :][:2]
-        points, queries = self._tree.points[start:stop], self._queries[asking]
+        start, stop = tree.leaf_bounds[leaf - tree.leaves :][:2]
+        points, queries = tree.points[start:stop], self._queries[asking]
         self.compared += len(points) * len(queries)
         lengths = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
         at_least = (1 - _SLACK) * lengths - 2 * queries @ points.T
-        too_far = at_least > np.square(self._nearness[asking, -1:])
-        own = self._ids[asking, None] == self._tree.ids[start:stop]
-        row, column = np.nonzero(~(too_far | own))
+        row, column = np.nonzero(~(at_least > np.square(self._nearness[asking, -1:])))
         for at in range(0, len(row), _PAIRS_AT_ONCE):
             part = slice(at, at + _PAIRS_AT_ONCE)
-            self._admit(asking[row[part]], start + column[part])
-
-    def _admit(self, query: np.ndarray, point: np.ndarray) -> None:
-        nearness = _distances(self._queries[query], self._tree.points[point])
+            self._measure(tree, asking[row[part]], start + column[part])
+
+    def _measure(self, tree: VantageTree, query: np.ndarray, point: np.ndarray) -> None:
+        """Of a point's ids only the least ``k`` can win, or one more if the query is among them."""
+        nearness = _distances(self._queries[query], tree.points[point])
+        first = tree.id_bounds[point]
+        copies = np.minimum(tree.id_bounds[point + 1] - first, self._k + 1)
+        query, found = np.repeat(query, copies), tree.ids[ranges(first, copies)]
+        other = found != self._ids[query]
+        self._admit(query[other], found[other], np.repeat(nearness, copies)[other])
+
+    def _admit(self, query: np.ndarray, found: np.ndarray, nearness: np.ndarray) -> None:
         touched = np.unique(query)
-        row, place = np.nonzero(self._found[touched] >= 0)
+        row, place = np.nonzero(self._filled[touched])
         held = touched[row]
         query = np.concatenate([held, query])
-        point = np.concatenate([self._found[held, place], point])
+        found = np.concatenate([self._found[held, place], found])
         nearness = np.concatenate([self._nearness[held, place], nearness])
 
-        order = np.lexsort((self._tree.ids[point], nearness, query))
+        order = np.lexsort((found, nearness, query))
         place = ranges(0, np.diff(run_bounds(query[order])))
-        kept = place < self._found.shape[1]
-        order, place = order[kept], place[kept]
-        self._found[query[order], place] = point[order]
+        order, place = order[place < self._k], place[place < self._k]
+        self._filled[query[order], place] = True
+        self._found[query[order], place] = found[order]
         self._nearness[query[order], place] = nearness[order]
 
 

@@ -24,28 +24,55 @@ def by_all_pairs(ids, points, asked, k):
             yield int(ids[query]), rank, int(other), float(distance)
 
 
+def forest(ids, points, shards):
+    return [VantageTree.build(ids[at::shards], points[at::shards], 128) for at in range(shards)]
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(seed=st.integers(0, 10**6), count=st.integers(1, 70), leaf=st.integers(1, 9))
 def test_factor_one_is_exact_among_many_ties(seed, count, leaf):
     chance = np.random.default_rng(seed)
     ids, points = chance.permutation(count), 1000 + 0.1 * chance.integers(4, size=(count, 2))
-    found = Search(VantageTree.build(ids, points, leaf), ids, points, 5, 1.0).results()
+    shards = np.array_split(np.arange(count), min(1 + seed % 4, count))
+    trees = [VantageTree.build(ids[shard], points[shard], leaf) for shard in shards]
+    found = Search(trees, ids, points, 5, 1.0).results()
     expected = by_all_pairs(ids, points, range(count), 5)
     assert list(zip(*found)) == [(query, other, away) for query, _, other, away in expected]
 
 
+@pytest.mark.parametrize("shards", [1, 4])
 @pytest.mark.parametrize("dims", [4, 8, 32])
-def test_the_default_factor_compares_less_and_keeps_the_recall(dims):
+def test_the_default_factor_compares_less_and_keeps_the_recall(dims, shards):
     points, ids = np.random.default_rng(dims).normal(size=(4000, dims)), np.arange(4000)
-    tree = VantageTree.from_bytes(VantageTree.build(ids, points, 128).to_bytes())
-    exact, relaxed = (Search(tree, ids[::20], points[::20], 10, f) for f in (1, PRUNING_FACTOR))
+    trees = [VantageTree.from_bytes(tree.to_bytes()) for tree in forest(ids, points, shards)]
+    exact, relaxed = (Search(trees, ids[::20], points[::20], 10, f) for f in (1, PRUNING_FACTOR))
     true, found = (set(zip(*search.results()[:2])) for search in (exact, relaxed))
     assert len(true & found) >= 0.9 * len(true)
     assert relaxed.compared <= exact.compared and (dims > 8 or relaxed.compared < exact.compared)
     assert np.all(relaxed.results()[2] <= PRUNING_FACTOR * exact.results()[2])
 
 
-def test_shards_and_blocks_give_the_exact_neighbours(spark):
+def test_what_one_tree_finds_prunes_the_next():
+    points, ids = np.random.default_rng(1).normal(size=(16_000, 4)), np.arange(16_000)
+    trees, asked = forest(ids, points, 8), (ids[::100], points[::100], 10, 1.0)
+    apart = sum(Search([tree], *asked).compared for tree in trees)
+    assert Search(trees, *asked).compared < 0.9 * apart
+
+
+def test_copies_of_a_vector_are_measured_once():
+    ids, points = np.arange(5000)[::-1], np.ones((5000, 3))
+    search = Search(forest(ids, points, 1), np.array([1, 4000]), points[:2], 3, 1.0)
+    assert search.results()[1].tolist() == [0, 2, 3, 0, 1, 2] and search.compared == 2
+
+
+def test_long_vectors_make_shards_of_fewer_rows(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1")
+    vectors = spark.range(600).selectExpr("id AS vec_id", "array_repeat(id + 1D, 4096) embedding")
+    assert build_index(vectors).count() == 3
+
+
+@pytest.mark.parametrize("forest_trees", [1, 40, 1000])
+def test_shards_and_blocks_give_the_exact_neighbours(spark, forest_trees):
     points = np.random.default_rng(0).normal(size=(600, 5))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
@@ -56,7 +83,7 @@ def test_shards_and_blocks_give_the_exact_neighbours(spark):
     queries = vectors.where("vec_id % 20 = 0")
 
     index = build_index(vectors, shard_rows=100, leaf_size=8)
-    exact = nearest_neighbours(index, queries, factor=1, block_rows=10)
+    exact = nearest_neighbours(index, queries, factor=1, block_rows=10, forest_trees=forest_trees)
     expected = [*by_all_pairs(range(600), points, range(0, 600, 20), 10), (2000, 1, 2001, 5.0)]
     assert_same_rows(exact.collect(), expected)
     assert recall(nearest_neighbours(index, queries), exact) >= 0.9
