@@ -6,9 +6,14 @@ items would look the most ordinary. An n-gram may skip a word before its last on
 keeps seeds even if every third word is changed, dropped or added. Passages around possible seeds
 are joined to the items on the seed, and each pair is scored by Smith-Waterman alignment of the
 words. Items of the same words are one wording, which is aligned once however many ids it has.
+
+The words that an item shares with many others are its template: an instruction, a reading passage,
+or all but a name. A template is aligned once for all of its items. Those of which it then covers
+enough are scored, so boilerplate costs one alignment and not one for each item.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -38,12 +43,15 @@ class LeakSettings:
     """Which n-grams are seeds, and which alignments count as a copy.
 
     A seed has ``seed_words`` words, with up to ``skipped_words`` others before its last. It has a
-    chance of at most ``2 ** -rare_bits`` (or of once in the corpus), and stands in at most
-    ``template_items`` differently worded items. An item with fewer than ``min_seeds`` of those
-    also takes its next rarest.
+    chance of at most ``2 ** -rare_bits`` (or of once in the corpus). An item or template with
+    fewer than ``min_seeds`` of those also takes its next rarest.
 
     A copy reaches ``share`` of the item's full score, but at least the score of ``short_words``
     matching words or else of the whole item. The score of ``long_words`` matches is always enough.
+
+    N-grams that stand in more than ``template_items`` differently worded items make up templates.
+    A passage with only such seeds is a copy if the template's aligned words are more than
+    ``template_share`` of the item, and boilerplate otherwise.
     """
 
     seed_words: int = 3
@@ -54,11 +62,15 @@ class LeakSettings:
     short_words: int = 7
     long_words: int = 13
     skipped_words: int = 1
+    template_share: float = 0.5
 
     def needed_score(self, item_words: Column) -> Column:
         words = F.greatest(item_words * self.share, F.lit(self.short_words))
         return MATCH * F.least(words, F.lit(self.long_words), item_words)
 
+    def beyond_boilerplate(self, template_words: Column, item_words: Column) -> Column:
+        return template_words > item_words * self.template_share
+
 
 class Alignment(NamedTuple):
     """A score, and the half-open range of the passage's words that earns it."""
@@ -165,13 +177,15 @@ def _copies(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFr
     with (
         set_aside(wordings) as wordings,
         set_aside(_word_counts(texts.select("text"), wordings)) as counts,
-        set_aside(_seeds(wordings, counts, settings)) as seeds,
+        set_aside(_rated_grams(wordings, counts, settings)) as grams,
+        set_aside(_templates(wordings, grams, settings)) as templates,
+        set_aside(_seeds(grams, templates)) as seeds,
         set_aside(_passages(texts, wordings, seeds, settings)) as passages,
     ):
-        hits = passages.select("passage_no", F.inline("grams"))
-        pairs = hits.join(broadcast_if_small(seeds), "gram").groupBy("passage_no", "item_no")
-        pairs = pairs.agg(F.min("at").alias("first_seed"), F.max("at").alias("last_seed"))
-        pairs = pairs.join(passages.drop("grams").hint("merge"), "passage_no")
+        hits = _hits(passages, seeds, "item_no")
+        if not templates.isEmpty():
+            hits = hits.unionByName(_template_hits(passages, seeds, templates, settings))
+        pairs = _pairs(hits, passages, "item_no")
         pairs = pairs.join(broadcast_if_small(wordings.drop("grams")), "item_no")
 
         alignment = F.arrow_udf(_align_pairs, "score long, start long, end long")
@@ -189,6 +203,33 @@ def _copies(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFr
         return stored(best.select(*keys, "copy.*"), "leaks")
 
 
+def _hits(passages: DataFrame, seeds: DataFrame, owner: str) -> DataFrame:
+    """Where passages have the seeds of each ``owner``, which is ``item_no`` or ``template_no``."""
+    seeds = broadcast_if_small(seeds.select("gram", owner).dropna())
+    hits = passages.select("passage_no", F.inline("grams")).join(seeds, "gram")
+    return hits.selectExpr("passage_no", owner, "at AS first_seed", "at AS last_seed")
+
+
+def _pairs(hits: DataFrame, passages: DataFrame, owner: str) -> DataFrame:
+    """One row per passage and owner of seeds in it, with the passage's words."""
+    ends = F.min("first_seed").alias("first_seed"), F.max("last_seed").alias("last_seed")
+    pairs = hits.groupBy("passage_no", owner).agg(*ends)
+    return pairs.join(passages.drop("grams").hint("merge"), "passage_no")
+
+
+def _template_hits(
+    passages: DataFrame, seeds: DataFrame, templates: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    """Align each template once, and pass its hits on to the items of which it covers enough."""
+    distinct = templates.select("template_no", "words").distinct()
+    pairs = _pairs(_hits(passages, seeds, "template_no"), passages, "template_no")
+    pairs = _within_reach(pairs.join(broadcast_if_small(distinct), "template_no"))
+    pairs = pairs.withColumn("covered", F.arrow_udf(_covered_words, "long")("words", "passage"))
+    hits = pairs.join(broadcast_if_small(templates.drop("words")), "template_no")
+    hits = hits.where(settings.beyond_boilerplate(F.col("covered"), F.col("item_words")))
+    return hits.select("passage_no", "item_no", "first_seed", "last_seed")
+
+
 def _within_reach(pairs: DataFrame) -> DataFrame:
     """Cut each pair's passage, which has room for the longest item, to what its own can span."""
     reach = F.size("words") * _STRETCH
@@ -227,8 +268,8 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _seeds(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The seeds as distinct rows of ``gram`` and ``item_no``."""
+def _rated_grams(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each item's n-grams, whether one is ``shared`` by many, and whether it is a ``seed``."""
     total = 1 + sum(row.times for row in counts.where("word IS NULL").collect())
     grams, keys = items.select("item_no", "words", F.inline("grams")), ("at", "last", "gram")
     leading = F.slice("words", F.col("at").cast("int") + 1, settings.seed_words - 1)
@@ -238,13 +279,34 @@ def _seeds(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataF
     grams = words.groupBy("item_no", *keys).agg(bits.alias("bits"))
 
     in_items = items.select(F.explode(F.array_distinct("grams.gram")).alias("gram")).groupBy("gram")
-    templates = in_items.count().where(F.col("count") > settings.template_items)
-    grams = grams.join(templates, "gram", "left")
-    rarest_first = Window.partitionBy("item_no").orderBy("count", F.desc("bits"), *keys)
-    rare = F.col("count").isNull() & (F.col("bits") >= min(settings.rare_bits, math.log2(total)))
-    ranked = grams.withColumn("rank", F.row_number().over(rarest_first))
-    chosen = ranked.where(rare | (F.col("rank") <= settings.min_seeds))
-    return chosen.select("gram", "item_no").distinct()
+    shared = in_items.count().where(F.col("count") > settings.template_items)
+    grams = grams.join(shared, "gram", "left").withColumn("shared", F.col("count").isNotNull())
+    rarest_first = Window.partitionBy("item_no", "shared").orderBy(F.desc("bits"), *keys)
+    rare = F.col("bits") >= min(settings.rare_bits, math.log2(total))
+    seed = rare | (F.row_number().over(rarest_first) <= settings.min_seeds)
+    return grams.select("item_no", *keys, "shared", seed.alias("seed"))
+
+
+def _templates(items: DataFrame, grams: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each item's template as ``words`` and ``template_no``, unless all of it is boilerplate."""
+    leading = F.sequence("at", F.col("at") + settings.seed_words - 1)
+    places = F.array_append(F.slice(leading, 1, settings.seed_words - 1), F.col("last"))
+    shared = grams.where("shared").select("item_no", F.explode(places).alias("place"))
+    shared = shared.groupBy("item_no").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    templates = items.join(shared, "item_no").select(
+        "item_no",
+        F.size("words").alias("item_words"),
+        F.transform("places", lambda place: F.col("words")[place]).alias("words"),
+    )
+    templates = templates.where(settings.beyond_boilerplate(F.size("words"), F.col("item_words")))
+    return templates.withColumn("template_no", F.xxhash64("words"))
+
+
+def _seeds(grams: DataFrame, templates: DataFrame) -> DataFrame:
+    """The seeds as distinct rows of ``gram`` and either ``item_no`` or ``template_no``."""
+    own = grams.where("seed AND NOT shared").select("gram", "item_no")
+    shared = grams.where("seed AND shared").join(templates, "item_no").select("gram", "template_no")
+    return own.unionByName(shared, allowMissingColumns=True).distinct()
 
 
 def _passages(
@@ -282,13 +344,32 @@ def _cut_passages(
 
 
 def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [
-        tuple(align(item.values.to_numpy(), np.frombuffer(passage.as_py(), np.int64)))
-        for item, passage in zip(items, passages)
-    ]
+    """Items that differ only in words which a passage lacks share one alignment with it."""
+    known, found = {}, []
+    for item, passage in _word_arrays(items, passages):
+        present = np.isin(item, passage)
+        key = np.trim_zeros(present).tobytes(), item[present].tobytes(), passage.tobytes()
+        if key not in known:
+            known[key] = tuple(align(item, passage))
+        found.append(known[key])
     return pa.array(found, pa.struct([(name, pa.int64()) for name in Alignment._fields]))
 
 
+def _covered_words(templates: pa.Array, passages: pa.Array) -> pa.Array:
+    """How many of each template's words its best alignment with the passage spans."""
+    covered = []
+    for template, passage in _word_arrays(templates, passages):
+        in_passage = align(template, passage)
+        in_template = align(passage[in_passage.start : in_passage.end], template)
+        covered.append(in_template.end - in_template.start)
+    return pa.array(covered, pa.int64())
+
+
+def _word_arrays(items: pa.Array, passages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for item, passage in zip(items, passages):
+        yield item.values.to_numpy(), np.frombuffer(passage.as_py(), np.int64)
+
+
 def _gram_lists(hashes: np.ndarray, bounds: np.ndarray, **places: np.ndarray) -> pa.Array:
     grams = pa.record_batch({"gram": hashes.view(np.int64), **places})
     return _lists(grams.to_struct_array(), bounds)

@@ -97,3 +97,32 @@ def test_a_wording_with_many_ids_is_named_by_the_least_and_listed_for_all(spark)
 def test_an_empty_table_contaminates_nothing(spark, rows, items):
     kept = drop_contaminated(documents(spark, rows), frame(spark, items, ITEMS))
     assert kept.select("doc_id", "text").collect() == rows
+
+
+def test_a_passage_is_caught_however_many_questions_are_asked_on_it(spark):
+    passage, instruction = prose(1, 200).split(), prose(2, 15)
+    items = {n: f"{instruction} {' '.join(passage)} {prose(n, 6 + n % 5)}" for n in range(10, 40)}
+    copies = {
+        1: passage,
+        2: ["other" if at % 3 == 2 else word for at, word in enumerate(passage)],
+        3: items[17].split(),
+    }
+    texts = {key: " ".join(words) for key, words in copies.items()} | {4: instruction}
+    docs = documents(spark, [(key, f"{prose(50 + key, 900)} {texts[key]}") for key in texts])
+    found = find_leaks(docs, frame(spark, list(items.items()), ITEMS))
+    found = found.select("doc_id", "item_id", "score", "word_start").collect()
+    assert len(found) == 90
+    expected = [
+        (key, n, matrix_score(items[n].split(), copies[key]), 900) for key in copies for n in items
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_variants_are_caught_when_the_word_in_which_they_differ_is_edited(spark):
+    before, after = prose(1, 14), prose(2, 15)
+    benchmark = frame(spark, [(n, f"{before} {n} {after}") for n in range(30)], ITEMS)
+    texts = [f"{before} 99 {after}", f"{before} {after}", f"{before} 7 {after}", before]
+    docs = documents(spark, [(at, f"{prose(50 + at, 900)} {own}") for at, own in enumerate(texts)])
+    marked = with_contamination(docs, benchmark).select("doc_id", "n_items", "item_id", "score")
+    expected = [(0, 30, 0, 57), (1, 30, 0, 57), (2, 30, 7, 60), (3, 0, None, None)]
+    assert sorted(map(tuple, marked.collect())) == expected
