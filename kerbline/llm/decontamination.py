@@ -48,6 +48,7 @@ class LeakSettings:
 
     A copy reaches ``share`` of the item's full score, but at least the score of ``short_words``
     matching words or else of the whole item. The score of ``long_words`` matches is always enough.
+    So is that of the item with one word replaced, if it has at least ``editable_words`` words.
 
     N-grams that stand in more than ``template_items`` differently worded items make up templates.
     A passage with only such seeds is a copy if the template's aligned words are more than
@@ -63,10 +64,12 @@ class LeakSettings:
     long_words: int = 13
     skipped_words: int = 1
     template_share: float = 0.5
+    editable_words: int = 5
 
     def needed_score(self, item_words: Column) -> Column:
         words = F.greatest(item_words * self.share, F.lit(self.short_words))
-        return MATCH * F.least(words, F.lit(self.long_words), item_words)
+        edited = F.when(item_words >= self.editable_words, MATCH * (item_words - 1) + MISMATCH)
+        return F.least(MATCH * F.least(words, F.lit(self.long_words), item_words), edited)
 
     def beyond_boilerplate(self, template_words: Column, item_words: Column) -> Column:
         return template_words > item_words * self.template_share
@@ -107,9 +110,10 @@ def find_leaks(
 
     The columns are ``doc_id``, ``text_key`` (a hash of the text), ``item_id``, the alignment's
     ``score``, its ``similarity`` (1 for a full copy), and its ``word_start`` and ``word_end``.
-    Words are runs of letters and digits in any case, over texts of any length. Null and empty
-    texts, and items shorter than a seed, match nothing. Repeated rows count once, null ids are
-    passed on, and other columns are ignored. Either table may be empty, or too large for memory.
+    Words are runs of letters and digits in any case, or single characters of a script without
+    spaces, over texts of any length. Null and empty texts, and items shorter than a seed, match
+    nothing. Repeated rows count once, null ids are passed on, and other columns are ignored.
+    Either table may be empty, or too large for memory.
     """
     items = stored(_items(benchmark, settings), "items")
     copies = _copies(docs, items, settings).drop("item_id")

@@ -18,8 +18,19 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
-# Spaces and punctuation beyond ASCII: the Latin-1, general and ideographic blocks.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Spaces and punctuation beyond ASCII: the Latin-1, general, ideographic and full-width blocks, and
+# the stops of the other scripts that are written without spaces.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{30A0}\x{30FB}\x{FE10}-\x{FE1F}"
+    r"\x{FE30}-\x{FE6F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+    r"\x{E4F}\x{E5A}\x{E5B}\x{F04}-\x{F14}\x{104A}\x{104B}\x{17D4}-\x{17D6}\x{17D8}-\x{17DA}]"
+)
+
+# A character of a script without spaces, or the Japanese sign for a long vowel, with its marks.
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Javanese}\p{Balinese}\x{30FC}\x{FF70}]\p{M}*"
+)
 
 
 @dataclass(frozen=True)
@@ -39,9 +50,12 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> Self:
-        """Runs of letters and digits in lower case, so that punctuation and case do not count."""
+        """Runs of letters and digits in lower case, so that punctuation and case do not count.
+
+        In a script that is written without spaces, each character is a word.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-        data, bounds = from_binary(plain)
+        data, bounds = from_binary(pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 "))
         return cls._find(data, bounds, _LETTER_OR_DIGIT.take(data))
 
     @classmethod

@@ -126,3 +126,33 @@ def test_variants_are_caught_when_the_word_in_which_they_differ_is_edited(spark)
     marked = with_contamination(docs, benchmark).select("doc_id", "n_items", "item_id", "score")
     expected = [(0, 30, 0, 57), (1, 30, 0, 57), (2, 30, 7, 60), (3, 0, None, None)]
     assert sorted(map(tuple, marked.collect())) == expected
+
+
+def test_items_in_a_script_without_spaces_are_caught(spark):
+    # The question and the sentences around it are made up for the test.
+    item = "小明有五个苹果，他吃了两个以后还剩下几个？"
+    texts = [f"今天的练习是{item}请写出答案", item.replace("两", "三"), "小明有一只猫，它喜欢晒太阳。"]
+    found = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, [(1, item)], ITEMS))
+    found = found.select("doc_id", "score", "word_start").collect()
+    assert sorted(map(tuple, found)) == [(0, 38, 6), (1, 35, 0)]
+
+
+def single_edits(words):
+    """The words with each in turn replaced, dropped, and put after an added one."""
+    for at, word in enumerate(words):
+        for new in (["other"], [], ["other", word]):
+            yield " ".join([*words[:at], *new, *words[at + 1 :]])
+
+
+def test_a_short_item_may_have_one_edit_but_not_two(spark):
+    items = {size: prose(size, size).split() for size in range(3, 9)}
+    copies = [(size, text) for size in range(5, 9) for text in single_edits(items[size])]
+    copies += [(size, " ".join(items[size])) for size in (3, 4)]
+    clean = [" ".join([*items[size][:3], "other", *items[size][4:-1]]) for size in range(5, 9)]
+    clean += [" ".join(items[size][:-1]) for size in (3, 4)]
+    texts = [*(text for _, text in copies), *clean]
+    docs = documents(spark, [(at, f"{prose(50 + at, 40)} {own}") for at, own in enumerate(texts)])
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id").collect()
+    assert len(found) == len(copies)
+    assert_same_rows(found, [(at, size) for at, (size, _) in enumerate(copies)])

@@ -34,6 +34,11 @@ def test_normalised_words_ignore_case_and_punctuation():
     assert spelled(words) == ["été", "it", "s", "no", "5"]
 
 
+def test_each_character_of_a_script_without_spaces_is_a_word():
+    words = Words.normalised(pa.array(["有12个，GPU吗？", "コピーOK・です", "ที่นี่", "한국어 да"]))
+    assert spelled(words) == "有 12 个 gpu 吗 コ ピ ー ok で す ที่ นี่ 한국어 да".split()
+
+
 def test_portions_cover_all_texts_and_split_none():
     texts = pa.array(["a" * 500, None, "b" * 5000, "", "c" * 900, "d" * 900])
     assert list(text_portions(texts, 1000)) == [slice(0, 3), slice(3, 5), slice(5, 6)]
