@@ -12,7 +12,6 @@ or all but a name. A template is aligned once for all of its items. Those of whi
 enough are scored, so boilerplate costs one alignment and not one for each item.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +33,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # An alignment that spans this many times its item's words has lost all its score to gaps.
 _STRETCH = 1 + MATCH // -GAP
+# Shares are of at least this many words, or a tiny corpus would make every word look frequent.
+_LEAST_TOTAL = 2**16
 _HASH_BYTES = 8
 _FIGURES = ("score", "similarity", "word_start", "word_end")
 
@@ -43,8 +44,9 @@ class LeakSettings:
     """Which n-grams are seeds, and which alignments count as a copy.
 
     A seed has ``seed_words`` words, with up to ``skipped_words`` others before its last. It has a
-    chance of at most ``2 ** -rare_bits`` (or of once in the corpus). An item or template with
-    fewer than ``min_seeds`` of those also takes its next rarest.
+    chance of at most ``2 ** -rare_bits``, or is the rarest that starts within its ``seed_spacing``
+    words of the item. If an item is so short that one edit could hit all of those, all of its
+    n-grams are seeds.
 
     A copy reaches ``share`` of the item's full score, but at least the score of ``short_words``
     matching words or else of the whole item. The score of ``long_words`` matches is always enough.
@@ -58,7 +60,7 @@ class LeakSettings:
     seed_words: int = 3
     rare_bits: float = 24.0
     template_items: int = 16
-    min_seeds: int = 4
+    seed_spacing: int = 2
     share: float = 0.4
     short_words: int = 7
     long_words: int = 13
@@ -274,20 +276,25 @@ def _word_counts(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 def _rated_grams(items: DataFrame, counts: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each item's n-grams, whether one is ``shared`` by many, and whether it is a ``seed``."""
-    total = 1 + sum(row.times for row in counts.where("word IS NULL").collect())
+    total = max(1 + sum(row.times for row in counts.where("word IS NULL").collect()), _LEAST_TOTAL)
     grams, keys = items.select("item_no", "words", F.inline("grams")), ("at", "last", "gram")
     leading = F.slice("words", F.col("at").cast("int") + 1, settings.seed_words - 1)
     its_words = F.explode(F.array_append(leading, F.col("words")[F.col("last")])).alias("word")
     words = grams.select("item_no", *keys, its_words).join(counts, "word", "left")
     bits = F.sum(F.log2(total / (1 + F.coalesce("times", F.lit(0)))).cast("decimal(9, 4)"))
-    grams = words.groupBy("item_no", *keys).agg(bits.alias("bits"))
+    absent = F.bool_or(F.col("times").isNull())
+    grams = words.groupBy("item_no", *keys).agg(bits.alias("bits"), absent.alias("absent"))
 
     in_items = items.select(F.explode(F.array_distinct("grams.gram")).alias("gram")).groupBy("gram")
     shared = in_items.count().where(F.col("count") > settings.template_items)
     grams = grams.join(shared, "gram", "left").withColumn("shared", F.col("count").isNotNull())
-    rarest_first = Window.partitionBy("item_no", "shared").orderBy(F.desc("bits"), *keys)
-    rare = F.col("bits") >= min(settings.rare_bits, math.log2(total))
-    seed = rare | (F.row_number().over(rarest_first) <= settings.min_seeds)
+
+    # An n-gram with a word that the corpus lacks is the rarest, but can find nothing.
+    nearby = Window.partitionBy("item_no", "shared", F.floor(F.col("at") / settings.seed_spacing))
+    rarest = F.row_number().over(nearby.orderBy("absent", F.desc("bits"), *keys)) == 1
+    span = settings.seed_spacing + settings.seed_words + settings.skipped_words - 1
+    short = F.max("at").over(Window.partitionBy("item_no")) < span + settings.seed_spacing - 1
+    seed = (F.col("bits") >= settings.rare_bits) | rarest | short
     return grams.select("item_no", *keys, "shared", seed.alias("seed"))
 
 

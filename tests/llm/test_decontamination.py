@@ -156,3 +156,24 @@ def test_a_short_item_may_have_one_edit_but_not_two(spark):
     found = find_leaks(docs, benchmark).select("doc_id", "item_id").collect()
     assert len(found) == len(copies)
     assert_same_rows(found, [(at, size) for at, (size, _) in enumerate(copies)])
+
+
+@pytest.mark.parametrize("repeats", [20, 20_000])
+def test_an_item_of_frequent_words_survives_any_edit_at_any_corpus_size(spark, repeats):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in (5, 8, 9, 21)}
+    copies = [(size, text) for size, words in items.items() for text in single_edits(words)]
+    copies += [(21, " ".join(items[21][at : at + 9])) for at in range(13)]
+    frequent = [word for size, words in items.items() for word in words if word != words[size // 2]]
+    texts = [*(text for _, text in copies), *(f"{word} " * repeats for word in frequent)]
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    found = found.select("doc_id", "item_id").collect()
+    assert len(found) == len(copies)
+    assert_same_rows(found, [(at, size) for at, (size, _) in enumerate(copies)])
+
+
+def test_copies_are_caught_when_they_are_the_whole_corpus(spark):
+    item = prose(1, 42)
+    edited = " ".join("other" if at % 3 == 2 else word for at, word in enumerate(item.split()))
+    docs = documents(spark, [(1, item), (2, edited)])
+    assert not drop_contaminated(docs, frame(spark, [(1, item)], ITEMS)).collect()
