@@ -19,7 +19,7 @@ from kerbline.models.linear import LEAST_SQUARES, Penalty
 from kerbline.models.moments import Moments
 from kerbline.models.split import Split
 from kerbline.operators.encoding import Levels
-from kerbline.operators.reuse import cached
+from kerbline.operators.reuse import cached, cached_in_parts
 
 TREE_SETTINGS = {
     "maxIter": 12,
@@ -68,7 +68,8 @@ class BoostedTrees:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows whose levels all occur in training."""
-        scored = self.trees.transform(_with_tree_input(rows, self.design, self.levels))
+        assembler = _tree_assembler(self.design)
+        scored = self.trees.transform(assembler.transform(_with_ranks(rows, self.levels)))
         return scored.select(*rows.columns, "prediction")
 
 
@@ -84,13 +85,18 @@ def fit_boosted_trees(train: DataFrame, moments: Moments, **settings: float) ->
         levels[feature_of(term)].append(level_of(term))
 
     regressor = GBTRegressor(labelCol=design.label, **(TREE_SETTINGS | settings))
-    labelled = _with_tree_input(train.dropna(subset=design.label), design, levels)
-    with cached(labelled.select("features", design.label)) as examples:
-        return BoostedTrees(design, levels, regressor.fit(examples))
+    assembler = _tree_assembler(design)
+    # Plain columns are shuffled and kept, since they take far less room than their vectors.
+    labelled = _with_ranks(train, levels).select(*assembler.getInputCols(), design.label).dropna()
+    with cached_in_parts(labelled, moments.rows) as examples:
+        return BoostedTrees(design, levels, regressor.fit(assembler.transform(examples)))
 
 
-def _with_tree_input(rows: DataFrame, design: Design, levels: Levels) -> DataFrame:
+def _with_ranks(rows: DataFrame, levels: Levels) -> DataFrame:
     ranks = {f"_{name}_rank": level_position(rows.schema[name], levels[name]) for name in levels}
-    inputs = [*design.measures, *ranks]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
-    return assembler.transform(rows.withColumns(ranks))
+    return rows.withColumns(ranks)
+
+
+def _tree_assembler(design: Design) -> VectorAssembler:
+    inputs = [*design.measures, *(f"_{name}_rank" for name in design.categories)]
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")

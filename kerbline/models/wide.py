@@ -11,28 +11,20 @@ from itertools import groupby
 import numpy as np
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.vectors import one_hot, width_metadata
-from kerbline.models.design import feature_of, level_of
+from kerbline.models.design import Design, feature_of, level_of
 from kerbline.models.moments import Moments
-from kerbline.operators.reuse import cached
+from kerbline.operators.reuse import cached_in_parts
 
 
 def fit_sparse(
     moments: Moments, terms: Sequence[str], strength: float, l1_share: float
 ) -> tuple[np.ndarray, float]:
     """The weights of some terms, which are grouped by feature, and the mean squared error."""
-    rows, design, inputs = moments.wide_rows, moments.design, []
-    for feature, own in groupby(terms, feature_of):
-        inputs.append(feature)
-        if feature in design.categories:
-            levels = [level_of(term) for term in own]
-            indexer = StringIndexerModel.from_labels(levels, feature, "_level", "keep")
-            indexed = indexer.transform(rows.withColumn(feature, F.col(feature).cast("string")))
-            rows = indexed.withColumn(feature, one_hot(F.col("_level").cast("int"), len(levels)))
-            rows = rows.drop("_level").withMetadata(feature, width_metadata(len(levels)))
-
+    design = moments.design
     regression = LinearRegression(
         featuresCol="_terms",
         labelCol=design.label,
@@ -43,7 +35,20 @@ def fit_sparse(
         maxIter=1000,
         tol=1e-12,
     )
-    vectors = VectorAssembler(inputCols=inputs, outputCol="_terms").transform(rows)
-    with cached(vectors.select("_terms", design.label)) as examples:
-        model = regression.fit(examples)
+    with cached_in_parts(moments.wide_rows, moments.rows) as examples:
+        model = regression.fit(_term_vectors(examples, design, terms))
         return model.coefficients.toArray(), model.summary.meanSquaredError
+
+
+def _term_vectors(rows: DataFrame, design: Design, terms: Sequence[str]) -> DataFrame:
+    inputs = []
+    for feature, own in groupby(terms, feature_of):
+        inputs.append(feature)
+        if feature in design.categories:
+            levels = [level_of(term) for term in own]
+            indexer = StringIndexerModel.from_labels(levels, feature, "_level", "keep")
+            indexed = indexer.transform(rows.withColumn(feature, F.col(feature).cast("string")))
+            rows = indexed.withColumn(feature, one_hot(F.col("_level").cast("int"), len(levels)))
+            rows = rows.drop("_level").withMetadata(feature, width_metadata(len(levels)))
+    vectors = VectorAssembler(inputCols=inputs, outputCol="_terms").transform(rows)
+    return vectors.select("_terms", design.label)

@@ -1,5 +1,6 @@
 """Not computing the same thing twice."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbline.sources.storage import temporary_folder
 
+PART_ROWS_SETTING = "spark.kerbline.trainingRowsPerTask"
+DEFAULT_PART_ROWS = 250_000
+
 
 @contextmanager
 def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
@@ -25,7 +29,7 @@ def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors until the block ends; for vectors, which are slow to write.
+    """Keep rows on the executors until the block ends, in the partitions that they have.
 
     The lineage stays, so a lost executor's part is computed again.
     """
@@ -36,6 +40,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_in_parts(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """``cached``, with the ``count`` rows dealt evenly into partitions of bounded size.
+
+    MLlib holds each partition unpacked, at many times its size in a file, and one task reads all
+    of it in every step. Each part is sorted, since a shuffle delivers rows in any order and a
+    seeded sample of them would change from run to run.
+    """
+    spark = rows.sparkSession
+    parts = math.ceil(count / int(spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS))))
+    if parts > 1:
+        dealt = rows.repartition(max(parts, spark.sparkContext.defaultParallelism))
+        rows = dealt.sortWithinPartitions(*rows.columns)
+    with cached(rows) as kept:
+        yield kept
+
+
 def observed(observation: Observation, name: str) -> int | None:
     """A figure that a finished pass took on its way, or None if it had no rows to take it from.
 

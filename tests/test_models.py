@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.sql import functions as F
 
 from kerbline import DEFAULT_STUDY, Month
 from kerbline.models import moments, scoring
@@ -21,7 +23,7 @@ from kerbline.models.linear import (
     Penalty,
     fit,
 )
-from kerbline.models.mllib import fit_on_vectors
+from kerbline.models.mllib import fit_boosted_trees, fit_on_vectors
 from kerbline.models.solver import minimise
 from kerbline.models.split import Split, split_by_month
 from kerbline.operators.profiling import correlations
@@ -202,6 +204,48 @@ def test_trees_find_a_zone_by_hour_interaction_that_a_line_cannot(spark, tmp_pat
     assert (stored.count(), stored.columns) == (600, ["earnings", "prediction"])
 
 
+@pytest.fixture
+def fitted_parts(monkeypatch):
+    """For each fit by MLlib, the number of rows in each partition that it was given."""
+    sizes = []
+    for kind in (GBTRegressor, LinearRegression):
+
+        def counting_fit(estimator, rows, own_fit=kind.fit):
+            sizes.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+            return own_fit(estimator, rows)
+
+        monkeypatch.setattr(kind, "fit", counting_fit)
+    return sizes
+
+
+@pytest.fixture
+def one_large_part(spark):
+    """Three thousand rows in one partition, half of them copies of one row."""
+    ids = spark.range(3000, numPartitions=1).selectExpr("greatest(id, 1499) AS id")
+    return ids.selectExpr("sin(id) AS x", "id % 7 AS a", "3 * x + a + cos(id * id) AS y")
+
+
+def test_trees_learn_the_same_from_bounded_parts(one_large_part, fitted_parts, set_conf):
+    measured = moments.measure(one_large_part, Design("y", ("x",), ("a",)))
+    whole = fit_boosted_trees(one_large_part, measured, maxIter=2, maxDepth=2)
+    set_conf("spark.kerbline.trainingRowsPerTask", "250")
+    dealt = fit_boosted_trees(one_large_part, measured, maxIter=2, maxDepth=2)
+    assert fitted_parts[0] == [3000]
+    assert sum(fitted_parts[1]) == 3000 and max(fitted_parts[1]) <= 250
+    assert_same_rows(*(model.predict(one_large_part).collect() for model in (dealt, whole)))
+
+
+def test_a_wide_fit_works_on_bounded_parts(one_large_part, fitted_parts, set_conf, monkeypatch):
+    design = Design("y", ("x",), ("a",))
+    direct = fit(moments.measure(one_large_part, design))
+    set_conf("spark.kerbline.trainingRowsPerTask", "250")
+    monkeypatch.setattr(moments, "DIRECT_INDICATORS", 2)
+    wide = fit(moments.measure(one_large_part, design))
+    (parts,) = fitted_parts
+    assert sum(parts) == 3000 and max(parts) <= 250
+    assert wide.weights == pytest.approx(direct.weights, abs=1e-4)
+
+
 def test_forecast_of_the_coming_month(spark, small_dir):
     rows = dense.model_rows(small_dir)
     statement = f"""
