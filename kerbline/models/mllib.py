@@ -19,7 +19,7 @@ from kerbline.models.linear import LEAST_SQUARES, Penalty
 from kerbline.models.moments import Moments
 from kerbline.models.split import Split
 from kerbline.operators.encoding import Levels
-from kerbline.operators.reuse import cached, cached_in_parts
+from kerbline.operators.reuse import cached_in_parts
 
 TREE_SETTINGS = {
     "maxIter": 12,
@@ -42,9 +42,9 @@ def fit_on_vectors(
         maxIter=1000,
         tol=1e-10,
     )
-    # The estimator reads its rows again for a training summary, and once per step when it iterates.
-    with cached(train.select("features", label).dropna()) as examples:
-        return regression.fit(examples)
+    # Not cached: vectors take several times the room of their source files, and are read just
+    # twice, to fit and for the training summary. A solver that iterates keeps a copy of its own.
+    return regression.fit(train.select("features", label).dropna())
 
 
 def vector_model_errors(

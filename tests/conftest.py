@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
@@ -76,3 +77,24 @@ def set_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Run an action, and give the metrics of the stages that it ran."""
+    context = spark.sparkContext
+
+    def run(action) -> list:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return [store.lastStageAttempt(stage) for stage in stages]
+
+    return run

@@ -177,6 +177,19 @@ def test_mllib_on_the_feature_vectors_reaches_the_same_error(spark, medium_dir):
     assert tuple(errors) == pytest.approx(dense.fit(train).errors(holdout), rel=1e-3)
 
 
+def test_a_fit_on_vectors_reads_no_more_than_their_files(spark, tmp_path, stages_of):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("sin(id) AS x", "3 * x + 1 AS y")
+    rows.write.parquet(f"{tmp_path}/rows")
+    file_bytes = sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet"))
+    assembler = VectorAssembler(inputCols=["x"], outputCol="features")
+    vectors, fitted = assembler.transform(spark.read.parquet(f"{tmp_path}/rows")), []
+    stages = stages_of(lambda: fitted.append(fit_on_vectors(vectors, label="y")))
+    assert max(stage.inputBytes() for stage in stages) < 1.5 * file_bytes
+    (model,) = fitted
+    assert model.summary.numInstances == 50_000
+    assert [model.intercept, *model.coefficients] == pytest.approx([1, 3])
+
+
 def test_boosted_trees_do_about_as_well_on_the_held_out_month(spark, medium_dir):
     train, holdout = dense.split(dense.model_rows(medium_dir))
     scored = dense.seen(holdout, train)
