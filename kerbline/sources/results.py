@@ -1,9 +1,16 @@
 """The folder in which a job keeps its results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources import storage
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group. A task that reaches this many sorts the rest of its rows.
+OPEN_FILES = 4
+
 
 class ResultFolder:
     """Results by name. Saving under a name replaces the result of that name, and nothing else."""
@@ -19,7 +26,8 @@ class ResultFolder:
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write Parquet and return the rows as read back, so no later step repeats the work."""
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        with _folders_side_by_side(rows.sparkSession) if partition_by else nullcontext():
+            writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def save_lines(self, name: str, lines: DataFrame) -> None:
@@ -30,3 +38,18 @@ class ResultFolder:
 def scratch_results(spark: SparkSession, label: str) -> ResultFolder:
     """A new result folder in the cluster's shared folder."""
     return ResultFolder(spark, storage.scratch_folder(spark, label))
+
+
+@contextmanager
+def _folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task streams its rows to an open file in each of a few folders.
+
+    By default it would first hold and sort all of them by folder, unpacked. Spark offers the
+    choice as a session setting only, and not as an option of one write.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, max(int(before), OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)

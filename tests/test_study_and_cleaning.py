@@ -12,7 +12,7 @@ from kerbline.schemas import RAW_TRIPS
 from kerbline.sources.folder import DataFolder
 from kerbline.sources.results import ResultFolder
 from tests.comparison import assert_same_rows
-from tests.made_up import NOT_NUMBERS, frame, trip
+from tests.made_up import NOT_NUMBERS, frame, trip, write_folder
 
 
 def test_the_last_month_is_held_out():
@@ -78,3 +78,16 @@ def test_accepted_and_rejected_rows_together_are_the_input(spark, awkward_dir, t
         accepted, rejected = quarantine(raw, ResultFolder(spark, str(tmp_path)))
     assert rejected.where(F.isnull("reason")).isEmpty()
     assert_same_rows(accepted.union(rejected.select(raw.columns)).collect(), raw.collect())
+
+
+def test_quarantine_streams_rows_to_their_folders_in_one_pass(spark, tmp_path, stages_of):
+    trips = [trip(), trip(driver_pay=0.0), trip(), trip(tips=None)] * 50
+    raw = DataFolder(spark, write_folder(tmp_path / "in", raw_trips=trips)).trips()
+    results, sides = ResultFolder(spark, f"{tmp_path}/out"), []
+    stages = stages_of(lambda: sides.extend(quarantine(raw, results)))
+    assert sum(stage.inputRecords() for stage in stages) == len(trips)
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    accepted, rejected = sides
+    assert accepted.count() == 100
+    assert dict(rejected.groupBy("reason").count().collect()) == {"pay": 50, "tips": 50}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
